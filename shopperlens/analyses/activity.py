@@ -25,6 +25,12 @@ def basket_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def mixed_baskets(lines: DataFrame, column: str) -> DataFrame:
+    """The ids of the baskets whose lines differ in a column."""
+    spread = lines.groupBy("basket_id").agg(F.expr(f"min({column}) < max({column}) AS mixed"))
+    return spread.where("mixed").select("basket_id")
+
+
 def visits(lines: DataFrame) -> DataFrame:
     """One row per household and day with a line of any value. The calendar bounds a household's rows."""
     return lines.groupBy("household_key", "day").agg(F.expr("count(*) AS n_lines"), revenue())

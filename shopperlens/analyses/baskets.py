@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from shopperlens.analyses.products import with_product
 from shopperlens.analyses.segments import labels
 from shopperlens.operators.cooccurrence import co_occurrences
 from shopperlens.operators.execution import materialize, run_together
+from shopperlens.operators.itemsets import frequent_itemsets
 from shopperlens.operators.joins import lookup_join
 
 
@@ -63,7 +63,8 @@ def frequent_product_pairs(
 
     # A product with fewer lines than T cannot be in T baskets. This also bounds the size of a basket's set.
     common = product_lines.where(F.col("count") >= math.ceil(threshold)).select("product_id")
-    sets = lookup_join(bought, common, ["product_id"]).groupBy("basket_id").agg(F.collect_set("product_id").alias("products"))
+    baskets = lookup_join(bought, common, ["product_id"]).groupBy("basket_id")
+    sets = baskets.agg(F.collect_set("product_id").alias("products"))
     return (
         co_occurrences(sets, "products", slack=Fraction(allowed_error, max(all_baskets, 1)))
         .where(f"item_a < item_b AND sets >= {math.ceil(threshold) - allowed_error}")
@@ -74,24 +75,14 @@ def frequent_product_pairs(
 def frequent_category_sets(
     lines: DataFrame, products: DataFrame, min_baskets: int = 20, min_support: Fraction = Fraction(1, 100)
 ) -> DataFrame:
-    """All sets of categories held by at least `min_baskets` and `min_support` of the baskets, by FP-growth."""
+    """All sets of categories, of any size, held by at least `min_baskets` and `min_support` of the baskets."""
     bought = with_product(lines.select("basket_id", "product_id"), products, "category")
-    baskets = materialize(bought.groupBy("basket_id").agg(F.collect_set("category").alias("items")).select("items"))
+    held = bought.groupBy("basket_id").agg(F.collect_set("category").alias("categories"))
+    baskets = materialize(held.select("categories"))
     all_baskets = baskets.count()
-    threshold = max(min_baskets, math.ceil(min_support * all_baskets))
-
-    # FP-growth rounds its share up to a count; half a basket less keeps that clear of floating-point error.
-    share = min(1.0, (threshold - 0.5) / max(all_baskets, 1))
-    return (
-        FPGrowth(minSupport=share)
-        .fit(baskets)
-        .freqItemsets.where(f"freq >= {threshold}")
-        .selectExpr(
-            "sort_array(items) AS categories",
-            "size(items) AS set_size",
-            "freq AS baskets",
-            f"freq / {all_baskets} AS support",
-        )
+    frequent = frequent_itemsets(baskets, "categories", max(min_baskets, math.ceil(min_support * all_baskets)))
+    return frequent.selectExpr(
+        "categories", "size(categories) AS set_size", "sets AS baskets", f"sets / {all_baskets} AS support"
     )
 
 

@@ -50,13 +50,11 @@ def baseline_response(
     )
 
 
-def spend_around_campaigns(daily: DataFrame, targets: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """`baseline_spend`, `window_spend` and `mailed` per campaign and household that paid in the baseline.
-
-    `daily` is a materialized frame of `visits`.
-    """
+def spend_around_campaigns(lines: DataFrame, targets: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """`baseline_spend`, `window_spend` and `mailed` per campaign and household that paid in the baseline."""
+    daily = visits(lines.where("sales_value > 0")).select("household_key", "day", "revenue")
     return (
-        _visits_around(daily.where("revenue > 0").select("household_key", "day", "revenue"), campaigns)
+        lookup_join(daily, _campaign_days(lines, campaigns), ["day"])
         .groupBy("campaign", "household_key")
         .agg(
             total_if("day < start_day", "revenue").alias("baseline_spend"),
@@ -95,24 +93,26 @@ def spend_lift(lines: DataFrame, targets: DataFrame, campaigns: DataFrame) -> Da
     )
     earlier = windows.selectExpr("campaign", f"{_BEFORE_ALL_DAYS}L AS since", "start_day - 1L AS until")
     population = range_join(by_day.where("day = first_day"), earlier, "day", "since", "until")
-    everyone = _visits_around(by_day.drop("households"), campaigns).where("first_day < start_day")
+    everyone = lookup_join(by_day, _campaign_days(by_day, campaigns), ["day"]).where("first_day < start_day")
     parts = [
         windows.select("campaign"),
         mailed,
         population.select("campaign", "households"),
         everyone.select("campaign", change.alias("overall_sum")),
     ]
-    sums = stacked(parts).fillna(0).groupBy("campaign")
+    targeted, untargeted = F.sum("targeted"), F.expr("sum(households - targeted)")
     return (
-        sums.agg(
-            F.expr("sum(targeted) AS targeted"),
-            F.expr("sum(households - targeted) AS untargeted"),
-            ratio(F.sum("targeted_sum"), F.sum("targeted")).alias("targeted_change"),
-            ratio(F.expr("sum(overall_sum - targeted_sum)"), F.expr("sum(households - targeted)")).alias(
-                "untargeted_change"
-            ),
+        stacked(parts)
+        .fillna(0)
+        .groupBy("campaign")
+        .agg(
+            targeted.alias("targeted"),
+            untargeted.alias("untargeted"),
+            ratio(F.sum("targeted_sum"), targeted).alias("targeted_change"),
+            ratio(F.expr("sum(overall_sum - targeted_sum)"), untargeted).alias("untargeted_change"),
         )
-    ).selectExpr("*", "targeted_change - untargeted_change AS lift")
+        .selectExpr("*", "targeted_change - untargeted_change AS lift")
+    )
 
 
 def matched_controls(lines: DataFrame, targets: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def matched_controls(lines: DataFrame, targets: DataFrame, campaigns: DataFrame)
     Both must have paid something in the baseline. A control may serve many households, and the control
     columns are null if a campaign has none.
     """
-    spend = materialize(spend_around_campaigns(materialize(visits(lines)), targets, campaigns))
+    spend = materialize(spend_around_campaigns(lines, targets, campaigns))
     columns = ("campaign", "household_key", "baseline_spend", "window_spend")
     matched = nearest_match(
         spend.where("mailed").select(*columns),
@@ -151,7 +151,7 @@ def control_group(targets: DataFrame, segments: DataFrame, one_in: int = 10, see
     )
 
 
-def _visits_around(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Repeat rows with a `day` for each `campaign`, with its `start_day`, whose baseline or window holds it."""
-    days = range_join(daily.select("day").distinct(), with_baseline(campaigns), "day", "baseline_day", "end_day")
-    return lookup_join(daily, materialize(days.select("day", "campaign", "start_day")), ["day"])
+def _campaign_days(dated: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each `day` that occurs, with every `campaign`, and its `start_day`, whose baseline or window holds it."""
+    days = range_join(dated.select("day").distinct(), with_baseline(campaigns), "day", "baseline_day", "end_day")
+    return materialize(days.select("day", "campaign", "start_day"))

@@ -56,7 +56,7 @@ def estimated_edges(metrics: DataFrame, bins: int, accuracy: int) -> Edges:
         return {}
 
     positions = edge_positions(sketch.population, bins)
-    wanted = [(metric, value, position) for metric in RANKED_METRICS for value, position in zip(sketch[metric], positions)]
+    wanted = [(metric, *edge) for metric in RANKED_METRICS for edge in zip(sketch[metric], positions)]
     counts = metrics.selectExpr(
         *(f"array(count_if({metric} < {value}), count_if({metric} = {value}))" for metric, value, _ in wanted)
     ).first()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopperlens.analyses.activity import mixed_baskets
 from shopperlens.functions.money import AMOUNT
 from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import local_table, stacked
@@ -92,12 +93,14 @@ def clean_discounts(lines: DataFrame) -> DataFrame:
 def flag_resent(lines: DataFrame) -> DataFrame:
     """Add `resent`: whether a row that is equal but for an earlier `load_day` exists.
 
-    Equal rows of the first delivery are true double scans and are not flagged. Copies are counted, never
-    gathered, and only the lines that came on several days are joined back.
+    Equal rows of the first delivery are true double scans and are not flagged. Whole lines are compared only in
+    the few baskets that were loaded on several days, and copies are reduced to one row, never gathered.
     """
-    content = F.struct(*(column for column in lines.columns if column != "load_day")).alias("content")
+    compared = [column for column in lines.columns if column != "load_day"]
+    content = F.struct(*compared).alias("content")
     repeated = (
-        lines.groupBy(*(column for column in lines.columns if column != "load_day"))
+        lookup_join(lines, materialize(mixed_baskets(lines, "load_day")), ["basket_id"])
+        .groupBy(*compared)
         .agg(F.expr("min(load_day) AS first_load_day"), F.expr("max(load_day) AS last_load_day"))
         .where("first_load_day < last_load_day")
         .select(content, "first_load_day")

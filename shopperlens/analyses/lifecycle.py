@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import visits
-from shopperlens.analyses.products import category_spend
+from shopperlens.analyses.products import paid_lines, with_product
 from shopperlens.analyses.segments import CHURN_SEGMENTS, labels
 from shopperlens.functions.calendar import PERIOD_DAYS, period_of
 from shopperlens.functions.money import revenue, total
 from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import side_by_side, stacked
-from shopperlens.operators.joins import lookup_join
 from shopperlens.operators.quantiles import quantiles
 from shopperlens.operators.ranking import with_position
 
@@ -41,9 +40,8 @@ def cohort_retention(lines: DataFrame, period_days: int = PERIOD_DAYS) -> DataFr
         .groupBy("cohort", F.expr("period - cohort AS age"))
         .agg(F.expr("count(*) AS active_households"), total("revenue").alias("revenue"))
         .selectExpr("*", "max(active_households) OVER (PARTITION BY cohort) AS cohort_size")
-        .selectExpr(
-            "cohort", "age", "cohort_size", "active_households", "active_households / cohort_size AS retention", "revenue"
-        )
+        .selectExpr("*", "active_households / cohort_size AS retention")
+        .select("cohort", "age", "cohort_size", "active_households", "retention", "revenue")
     )
 
 
@@ -56,19 +54,18 @@ def rolling_activity(
     off when the window passes or the next visit takes over; the result is the running sum of these changes.
     """
     next_visit = "lead(day) OVER (PARTITION BY household_key ORDER BY day)"
+    arrive, hand_over, expire = "day, visitors, paid", "handover, -visitors, NULL", "expiry, NULL, -paid"
     changes = (
         visits(lines.where(f"day > {first_day - window_days} AND day <= {last_day}"))
         .selectExpr("*", f"day + {window_days} AS expiry", f"least(day + {window_days}, {next_visit}) AS handover")
         .join(labels(segments), "household_key")
         .groupBy("segment", "day", "handover", "expiry")
         .agg(F.expr("count(*) AS visitors"), total("revenue").alias("paid"))
-        .selectExpr(
-            "segment",
-            f"""stack(3, greatest(day, {first_day}), visitors, paid, handover, -visitors, NULL, expiry, NULL, -paid)
-                AS (day, households, revenue)""",
-        )
+        .selectExpr("segment", f"stack(3, {arrive}, {hand_over}, {expire}) AS (day, households, revenue)")
+        .withColumn("day", F.greatest("day", F.lit(first_day)))
     )
-    calendar = segments.select("segment").distinct().selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS day")
+    every_day = f"explode(sequence({first_day}, {last_day})) AS day"
+    calendar = segments.select("segment").distinct().selectExpr("segment", every_day)
     so_far = "OVER (PARTITION BY segment ORDER BY day)"
     return (
         stacked([calendar, changes.where(f"day <= {last_day}")])
@@ -85,12 +82,18 @@ def rolling_activity(
 
 def overdue_households(lines: DataFrame, segments: DataFrame, patience: float = 3) -> DataFrame:
     """Flag households silent for more than `patience` times their median gap. That takes three visit days."""
+    gaps = "transform(slice(days, 2, size(days)), (day, place) -> day - days[place])"
     rhythm = (
         visits(lines)
-        .selectExpr("household_key", "day - lag(day) OVER (PARTITION BY household_key ORDER BY day) AS gap")
         .groupBy("household_key")
-        .agg(F.expr("count(gap) AS gaps"), F.expr("median(gap) AS median_gap_days"), F.expr("max(gap) AS longest_gap_days"))
-        .where("gaps >= 2")
+        .agg(F.sort_array(F.collect_list("day")).alias("days"))
+        .where("size(days) >= 3")
+        .selectExpr("household_key", f"sort_array({gaps}) AS gaps")
+        .selectExpr(
+            "household_key",
+            "(double(gaps[(size(gaps) - 1) >> 1]) + gaps[size(gaps) >> 1]) / 2 AS median_gap_days",
+            "element_at(gaps, -1) AS longest_gap_days",
+        )
     )
     return rhythm.join(segments, "household_key").selectExpr(
         *("household_key", "segment", "recency_days", "median_gap_days", "longest_gap_days"),
@@ -111,14 +114,11 @@ def winback_audience(
         .join(targets.select("household_key").distinct(), "household_key", "left_anti")
         .select("household_key", "segment", "recency_days", "monetary")
     )
-    their_lines = lookup_join(
-        lines.where("sales_value > 0").select("household_key", "product_id", "sales_value"),
-        audience.select("household_key"),
-        ["household_key"],
-    )
     favourites = (
-        category_spend(their_lines, products)
+        with_product(paid_lines(lines, audience.select("household_key")), products, "category")
         .where("category IS NOT NULL")
+        .groupBy("household_key", "category")
+        .agg(revenue())
         .groupBy("household_key")
         .agg(F.expr("min(struct(-revenue, category)).category AS top_category"))
     )

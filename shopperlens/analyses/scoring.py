@@ -14,12 +14,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import METRICS
 from shopperlens.errors import DataCheckError
 from shopperlens.functions.binning import QUINTILES, bin_beyond, edge_position_exprs, edge_positions
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, run_together
+from shopperlens.operators.frames import side_by_side
 from shopperlens.operators.joins import lookup_join
 from shopperlens.operators.quantiles import quantiles
 from shopperlens.operators.ranking import rows_at, with_position
@@ -36,7 +36,7 @@ class Edge(NamedTuple):
 
     def passed_by(self, metric: str) -> str:
         """SQL condition: the household lies above this edge."""
-        above = f"coalesce({metric}, 0) > {self.value}"
+        above = f"{_ordered_value(metric)} > {self.value}"
         if self.household_key is None:
             return above
         return f"{above} OR ({metric} = {self.value} AND household_key > {self.household_key})"
@@ -62,15 +62,13 @@ def score_households(
 
 def exact_edges(metrics: DataFrame, bins: int = QUINTILES) -> Edges:
     """The edges of each metric in a materialized frame of metrics; none if it is empty."""
-    positions = partial(edge_positions, bins=bins)
-    found = rows_at(_one_row_per_metric(metrics), "metric", ["value", "household_key"], positions)
-    return {
-        metric: [
-            Edge(int(row.value), row.household_key) if metric in RANKED_METRICS else Edge(row.value)
-            for row in rows
-        ]
-        for metric, rows in found.items()
-    }
+
+    def edges_of(metric: str) -> list[Edge]:
+        values = metrics.selectExpr(f"{_ordered_value(metric)} AS value", "household_key")
+        rows = rows_at(values, values.columns, partial(edge_positions, bins=bins))
+        return [Edge(row.value, row.household_key if metric in RANKED_METRICS else None) for row in rows]
+
+    return dict(zip(METRICS, run_together(*(partial(edges_of, metric) for metric in METRICS))))
 
 
 def score_against(metrics: DataFrame, edges: Edges, bins: int = QUINTILES) -> DataFrame:
@@ -92,25 +90,33 @@ def require_scorable(metrics: DataFrame, bins: int = QUINTILES) -> None:
         raise DataCheckError(f"The spend quantiles are not distinct: {list(edges)}")
 
 
-def _one_row_per_metric(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def _ordered_value(metric: str) -> str:
     # Spend is positive where there is any, so 0 ranks a missing one lowest.
-    values = [F.expr(f"coalesce({metric}, 0) AS {metric}") for metric in METRICS]
-    keys = [*within, "household_key"]
-    return metrics.select(*keys, *values).unpivot(keys, list(METRICS), "metric", "value")
+    return f"coalesce({metric}, 0)"
 
 
 def _score_groups(metrics: DataFrame, bins: int, within: Sequence[str]) -> DataFrame:
     """The number of groups is open, so their edges stay in a table with one row per group."""
+    edges = {
+        metric: [
+            Edge(f"{metric}_{number}", f"{metric}_key_{number}" if metric in RANKED_METRICS else None)
+            for number in range(1, bins)
+        ]
+        for metric in METRICS
+    }
     positions = edge_position_exprs("population", bins)
-    edges, columns = {metric: [] for metric in METRICS}, []
-    for metric in METRICS:
-        for number, position in enumerate(positions):
-            at_edge = f"FILTER (WHERE metric = '{metric}' AND position = {position})"
-            edge = Edge(f"{metric}_{number}", f"{metric}_key_{number}" if metric in RANKED_METRICS else None)
-            edges[metric].append(edge)
-            columns += [F.expr(f"max({part}) {at_edge} AS {name}") for part, name in edge._asdict().items() if name]
-
-    ranked = with_position(_one_row_per_metric(metrics, within), ["value", "household_key"], [*within, "metric"])
-    per_group = ranked.where(f"position IN ({', '.join(positions)})").groupBy(*within).agg(*columns)
+
+    def edge_rows(metric: str) -> DataFrame:
+        values = metrics.selectExpr(*within, f"{_ordered_value(metric)} AS value", "household_key")
+        columns = (
+            f"IF(position = {position}, {part}, NULL) AS {name}"
+            for edge, position in zip(edges[metric], positions)
+            for part, name in edge._asdict().items()
+            if name
+        )
+        ranked = with_position(values, ["value", "household_key"], within)
+        return ranked.where(f"position IN ({', '.join(positions)})").selectExpr(*within, *columns)
+
+    per_group = side_by_side(*run_together(*(partial(edge_rows, metric) for metric in METRICS)), per=within)
     scored = score_against(lookup_join(metrics, materialize(per_group), within), edges, bins)
     return scored.select(*metrics.columns, *SCORES, "rfm_score")

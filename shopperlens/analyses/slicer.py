@@ -8,10 +8,11 @@ overcounts only the rare baskets that several households share, and those are co
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shopperlens.analyses.activity import mixed_baskets
 from shopperlens.analyses.demographics import with_demographics
 from shopperlens.analyses.products import with_product
 from shopperlens.functions.money import revenue, total
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.frames import stacked
 from shopperlens.operators.joins import lookup_join
 
@@ -25,32 +26,47 @@ def slicer_cube(lines: DataFrame, segments: DataFrame, demographics: DataFrame,
     be those of the same lines and carry `line_count` as an extra.
     """
     profiles = with_demographics(segments, demographics).select("household_key", "segment", "income_desc")
-    bought = with_product(
-        lines.select("household_key", "basket_id", "product_id", "sales_value"), products, "department"
+    profiles, shared = run_together(
+        lambda: materialize(profiles), lambda: materialize(mixed_baskets(lines, "household_key"))
     )
+    parts = run_together(
+        lambda: materialize(_added_up(lines, segments, profiles, products)),
+        lambda: materialize(_corrections(lines, shared, profiles, products)),
+    )
+    return _summed(stacked(parts).groupBy(*CELL))
+
 
-    in_department = bought.groupBy("household_key", "department", F.lit(False).alias("all_departments")).agg(
-        F.expr("count(*) AS n_lines"), F.expr("count(DISTINCT basket_id) AS baskets"), revenue()
+def _added_up(lines: DataFrame, segments: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
+    """The cube in which a basket counts once for each of its households."""
+    in_department = (
+        with_product(lines.select("household_key", "basket_id", "product_id", "sales_value"), products, "department")
+        .groupBy("household_key", "department")
+        .agg(F.expr("count(*) AS n_lines"), F.expr("count(DISTINCT basket_id) AS baskets"), revenue())
+        .withColumn("all_departments", F.lit(False))
     )
     in_all_departments = segments.selectExpr(
         "household_key", "true AS all_departments", "n_lines", "frequency AS baskets", "monetary AS revenue"
     )
-    sums = [F.sum(name).alias(name) for name in ("n_lines", "households", "baskets")]
-    sums.append(total("revenue").alias("revenue"))
-    households = stacked([in_department, in_all_departments]).withColumn("households", F.lit(1))
-    added_up = _by_cell(households.join(profiles, "household_key")).agg(*sums)
-
-    shared_lines = lookup_join(bought.drop("sales_value"), materialize(_shared_baskets(lines)), ["basket_id"])
-    shared_trips = materialize(_and_total(shared_lines, "department", "all_departments").distinct())
-    corrections = _by_cell(lookup_join(shared_trips, profiles, ["household_key"])).agg(
-        F.expr("count(DISTINCT basket_id) - count(*) AS baskets")
+    alike = (
+        stacked([in_department, in_all_departments])
+        .withColumn("households", F.lit(1))
+        .join(profiles, "household_key")
+        .groupBy("segment", "income_desc", "department", "all_departments")
     )
-    return stacked([added_up, corrections]).groupBy(*CELL).agg(*sums)
+    return _summed(_by_cell(_summed(alike)))
+
+
+def _corrections(lines: DataFrame, shared: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
+    """Per cell, the negative number of `baskets` that takes back the repeats of shared baskets."""
+    shared_lines = lookup_join(lines.select("household_key", "basket_id", "product_id"), shared, ["basket_id"])
+    trips = _and_total(with_product(shared_lines, products, "department"), "department", "all_departments").distinct()
+    cells = _by_cell(lookup_join(trips, profiles, ["household_key"]))
+    return cells.agg(F.expr("count(DISTINCT basket_id) - count(*) AS baskets"))
 
 
-def _shared_baskets(lines: DataFrame) -> DataFrame:
-    owners = lines.groupBy("basket_id").agg(F.expr("min(household_key) < max(household_key) AS shared"))
-    return owners.where("shared").select("basket_id")
+def _summed(groups: GroupedData) -> DataFrame:
+    counts = (F.expr(f"sum({name}) AS {name}") for name in ("n_lines", "households", "baskets"))
+    return groups.agg(*counts, total("revenue").alias("revenue"))
 
 
 def _by_cell(rows: DataFrame) -> GroupedData:

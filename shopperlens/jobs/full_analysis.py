@@ -19,6 +19,8 @@ from shopperlens.sources.tables import Tables
 
 REPORTS_FOLDER = "reports"
 
+Report = Callable[[], DataFrame]
+
 # What the analysis reads. A source may have more columns.
 NEEDED_COLUMNS = {
     "basket_lines": ("household_key", "basket_id", "day", *schemas.MONEY_COLUMNS),
@@ -51,7 +53,7 @@ def run_analysis(
             lambda: materialize(campaigns.response_flags(lines, sources["campaign_targets"], sources["campaigns"])),
         )
 
-        def write_report(name: str, build: Callable[[], DataFrame]) -> None:
+        def write_report(name: str, build: Report) -> None:
             publish(build(), f"{output_dir}/{REPORTS_FOLDER}", name)
 
         counts, *_ = run_together(
@@ -91,7 +93,7 @@ def _parse_once(tables: Tables, staging_dir: str) -> dict[str, DataFrame]:
     return sources
 
 
-def _reports(sources: dict[str, DataFrame], segments: DataFrame, flags: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _reports(sources: dict[str, DataFrame], segments: DataFrame, flags: DataFrame) -> dict[str, Report]:
     """The reports by name, slowest first. Some run jobs while they are built, hence the functions."""
     lines, demographics = sources["basket_lines"], sources["demographics"]
     targets, redemptions = sources["campaign_targets"], sources["coupon_redemptions"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import with_recency
 from shopperlens.functions.money import TOTAL, paid
+from shopperlens.operators.joins import within_span_of
 from shopperlens.sources.stored import BatchTable, KeyedTable
 
 _TRIP = ["household_key", "basket_id"]
@@ -34,14 +35,16 @@ class MetricsStore:
         """Merge the next delivery. A replay has no effect, and a stopped merge resumes where it was."""
         if not self._households.needs(delivery):
             return
-        known = self._trips.before(delivery).where("frequency = 1").selectExpr(*_TRIP, "true AS known")
+        earlier = within_span_of(self._trips.before(delivery), lines, "basket_id")
+        known = earlier.where("frequency = 1").selectExpr(*_TRIP, "true AS known")
         trips = lines.groupBy(*_TRIP).agg(
             F.expr("max(day) AS last_day"),
             F.sum(paid()).alias("monetary"),
             F.expr("count(*) AS n_lines"),
             F.expr("max(load_day) AS last_load_day"),
         )
-        self._trips.append(delivery, trips.join(known, _TRIP, "left").selectExpr("*", "int(known IS NULL) AS frequency"))
+        counted = trips.join(known, _TRIP, "left").selectExpr("*", "int(known IS NULL) AS frequency")
+        self._trips.append(delivery, counted)
         changes = self._trips.read([delivery]).groupBy("household_key")
         self._households.merge(delivery, changes.agg(*(how(name).alias(name) for name, how in _COMBINE.items())))
 

@@ -41,8 +41,9 @@ class SegmentTable:
     def with_last_changes(self) -> DataFrame:
         """Every household with its `previous_segment` and what the last run did to it."""
         last_run = self._table.changes.read(self._table.changes.batches()[-1:])
-        changed = self.read().join(last_run.select("household_key", "previous_segment", "action"), "household_key", "left")
-        return changed.selectExpr(
+        actions = last_run.select("household_key", "previous_segment", "action")
+        households = self.read().join(actions, "household_key", "left")
+        return households.selectExpr(
             *_PUBLISHED,
             "IF(action IS NULL, segment, previous_segment) AS previous_segment",
             "coalesce(action, 'unchanged') AS action",

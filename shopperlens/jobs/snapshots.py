@@ -63,7 +63,7 @@ class SegmentHistory:
 
         Snapshots must come in ascending order; one that comes again has no effect.
         """
-        current = self.read().where("is_current").selectExpr("household_key", "valid_from_day", "segment AS old_segment")
+        current = self.read().where("is_current").withColumnRenamed("segment", "old_segment")
         opened, closed = f"{snapshot_day}, NULL, segment", f"valid_from_day, {snapshot_day}, old_segment"
         changes = (
             segments.join(current, "household_key", "left")

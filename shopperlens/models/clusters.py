@@ -32,17 +32,15 @@ def with_cluster(metrics: DataFrame, clusters: int = 8, seed: int = 0) -> DataFr
         .sortWithinPartitions(*METRICS)
         .select(array_to_vector("centre").alias("features"), "households")
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return metrics.withColumn("cluster", F.lit(1))
     model = KMeans(k=clusters, seed=seed, weightCol="households", maxIter=200, tol=3e-3).fit(cells)
     distances = ", ".join(
         " + ".join(f"pow({x} - {value}D, 2)" for x, value in zip(coordinates, centre))
         for centre in sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())
     )
-    return (
-        metrics.selectExpr("*", f"array({distances}) AS _distances")
-        .selectExpr(*metrics.columns, "int(array_position(_distances, array_min(_distances))) AS cluster")
-    )
+    measured = metrics.selectExpr("*", f"array({distances}) AS _distances")
+    return measured.selectExpr(*metrics.columns, "int(array_position(_distances, array_min(_distances))) AS cluster")
 
 
 def _standardised(metrics: DataFrame) -> list[str]:

@@ -66,13 +66,14 @@ def _price_tiers(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
     buyers = lookup_join(bought, own, ["household_key"])
     peers = materialize(buyers.groupBy("product_id").agg(F.expr("sum(own) AS everyone"), F.expr("count(*) AS buyers")))
+    other_buyers = f"(everyone - own) DIV (buyers - 1 + {_PRIOR_PEERS})"
     evidence = f"(count(buyers) + {_PRIOR_PRODUCTS})"
     return (
         lookup_join(buyers, peers, ["product_id"], "left")
         .groupBy("household_key")
         .agg(
             F.expr("max(own) / 1e6 AS own_premium"),
-            F.expr(f"coalesce(sum((everyone - own) DIV (buyers - 1 + {_PRIOR_PEERS})), 0) / {evidence} / 1e6 AS peer_premium"),
+            F.expr(f"coalesce(sum({other_buyers}), 0) / {evidence} / 1e6 AS peer_premium"),
             F.expr(f"count(buyers) / {evidence} AS evidence"),
         )
     )

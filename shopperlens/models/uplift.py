@@ -44,7 +44,8 @@ def uplift_scores(lines: DataFrame, targets: DataFrame, campaigns: DataFrame, re
     ).first()
     split_day = first_day + int(_HABIT_SHARE * (last_day - first_day)) - 1
 
-    moments = daily.select("household_key").distinct().selectExpr("*", f"explode(array({split_day}, {last_day})) AS as_of")
+    buyers = daily.select("household_key").distinct()
+    moments = buyers.selectExpr("*", f"explode(array({split_day}, {last_day})) AS as_of")
     habits, cases = run_together(
         lambda: materialize(with_habits(moments, habit_events(lines, targets, campaigns, redemptions))),
         lambda: _cases(daily.where(f"day > {split_day}"), spells),
@@ -54,34 +55,57 @@ def uplift_scores(lines: DataFrame, targets: DataFrame, campaigns: DataFrame, re
         _FEATURES,
         label="double(exposed_spend) / spend",
         family="binomial",
-        weight=f"least(inner_visits, {_FULL_WEIGHT_VISITS})",
+        weight="weight",
         offset="ln(exposed_demand / (demand - exposed_demand))",
     )
 
-    # Spend since the split, with every day under a campaign counted as 1 + uplift ordinary days.
-    covered = f"greatest(least(spell_end, {last_day}) + 1L - greatest(spell_start, {split_day + 1}), 0) AS exposed_days"
-    recent = stacked([daily.where(f"day > {split_day}"), spells.selectExpr("household_key", covered)])
-    recent = recent.groupBy("household_key").agg(total("revenue").alias("spend"), F.expr("sum(exposed_days) AS exposed_days"))
-    ordinary_days = f"{last_day - split_day} + relative_uplift * coalesce(exposed_days, 0)"
+    # A day under a campaign is worth 1 + uplift ordinary days.
+    ordinary_days = f"{last_day - split_day} + relative_uplift * exposed_days"
     return (
         habits.where(f"as_of = {last_day}")
         .selectExpr("household_key", "campaigns_mailed", f"expm1({model.margin()}) AS relative_uplift")
-        .join(recent, "household_key", "left")
+        .join(_spend_and_exposure(daily, spells, split_day + 1, last_day), "household_key", "left")
         .selectExpr("*", f"coalesce(try_divide({campaign_days}D * spend, {ordinary_days}), 0) AS usual_spend")
-        .selectExpr(
-            *("household_key", "campaigns_mailed", "usual_spend", "relative_uplift"),
-            "usual_spend * relative_uplift AS extra_spend",
-        )
+        .selectExpr("*", "usual_spend * relative_uplift AS extra_spend")
+        .select("household_key", "campaigns_mailed", "usual_spend", "relative_uplift", "extra_spend")
+    )
+
+
+def _spend_and_exposure(daily: DataFrame, spells: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """Each household's `spend` from the first day on, and its `exposed_days` under campaigns up to the last."""
+    days = f"greatest(least(spell_end, {last_day}) + 1L - greatest(spell_start, {first_day}), 0) AS days"
+    return (
+        stacked([daily.where(f"day >= {first_day}"), spells.selectExpr("household_key", days)])
+        .groupBy("household_key")
+        .agg(total("revenue").alias("spend"), F.expr("coalesce(sum(days), 0) AS exposed_days"))
     )
 
 
 def _cases(daily: DataFrame, spells: DataFrame) -> DataFrame:
-    """Per household with both kinds of days, its spend and the chain's demand: in all, and under campaigns.
+    """Per household with both kinds of days, its spend and the chain's demand: in all, and under campaigns."""
+    events = materialize(_timelines(daily, spells))
+    return (
+        lookup_join(events, materialize(_demand_before(events)), ["day"])
+        .groupBy("household_key")
+        .agg(
+            F.expr("max(weight) AS weight"),
+            total("revenue").alias("spend"),
+            total_if("in_spell", "revenue").alias("exposed_spend"),
+            F.expr("double(-sum(watched * demand_before)) AS demand"),
+            F.expr("double(-sum(exposed * demand_before)) AS exposed_demand"),
+        )
+        .where("spend > 0 AND exposed_demand > 0 AND exposed_demand < demand")
+    )
+
+
+def _timelines(daily: DataFrame, spells: DataFrame) -> DataFrame:
+    """Each household's visits, and the days on which it starts (+1) or stops (-1) being `watched` or `exposed`.
 
     A household is watched between its first and last visit. Those two are visits by definition and are left out.
+    Every row carries the household's `weight` and its `level`, the spend per watched day outside campaigns.
     """
-    watched = daily.groupBy("household_key").agg(F.expr("min(day) + 1L AS since"), F.expr("bigint(max(day)) AS until"))
-    watched = materialize(watched.where("since < until"))
+    spans = daily.groupBy("household_key").agg(F.expr("min(day) + 1L AS since"), F.expr("bigint(max(day)) AS until"))
+    watched = materialize(spans.where("since < until"))
     exposed = (
         spells.join(watched, "household_key")
         .selectExpr("household_key", "greatest(since, spell_start) AS since", "least(until, spell_end + 1L) AS until")
@@ -94,35 +118,36 @@ def _cases(daily: DataFrame, spells: DataFrame) -> DataFrame:
         .join(spells.withColumnRenamed("household_key", "mailed"), in_spell, "left")
         .selectExpr("household_key", "day", "revenue", "mailed IS NOT NULL AS in_spell")
     )
-    events = materialize(stacked([inner_visits, _switches(watched, "watched"), _switches(exposed, "exposed")]))
+    switches = (
+        ranges.selectExpr("household_key", f"stack(2, since, 1, until, -1) AS (day, {name})")
+        for name, ranges in {"watched": watched, "exposed": exposed}.items()
+    )
+    own = "OVER (PARTITION BY household_key)"
+    free_spend, free_days = f"sum(IF(in_spell, 0, revenue)) {own}", f"sum((exposed - watched) * day) {own}"
     return (
-        lookup_join(events, materialize(_demand_before(events)), ["day"])
-        .groupBy("household_key")
-        .agg(
-            F.expr("count(revenue) AS inner_visits"),
-            total("revenue").alias("spend"),
-            total_if("in_spell", "revenue").alias("exposed_spend"),
-            F.expr("double(-sum(watched * demand_before)) AS demand"),
-            F.expr("double(-sum(exposed * demand_before)) AS exposed_demand"),
+        stacked([inner_visits, *switches])
+        .fillna(0, ["watched", "exposed"])
+        .selectExpr(
+            "*",
+            f"least(count(revenue) {own}, {_FULL_WEIGHT_VISITS}) AS weight",
+            f"try_divide(double({free_spend}), {free_days}) AS level",
         )
-        .where("spend > 0 AND exposed_demand > 0 AND exposed_demand < demand")
     )
 
 
-def _switches(ranges: DataFrame, name: str) -> DataFrame:
-    """Half-open ranges as +1 on their first day and -1 on the day after their last."""
-    return ranges.selectExpr("household_key", f"stack(2, since, 1, until, -1) AS (day, {name})")
-
-
 def _demand_before(events: DataFrame) -> DataFrame:
-    """Per day, what an average watched household outside any campaign has spent on all earlier days."""
+    """Per day, the demand of all earlier days. One row per day of the calendar goes through the running sums.
+
+    A day's demand is what the households outside any campaign spend relative to their own level. Their plain
+    mean would sink whenever the heavy shoppers are mailed.
+    """
     so_far = "OVER (ORDER BY day)"
     return (
         events.groupBy("day")
         .agg(
-            F.expr("coalesce(sum(watched), 0) - coalesce(sum(exposed), 0) AS joining"),
-            total_if("NOT in_spell", "revenue").alias("spend"),
+            F.expr("sum(weight * (watched - exposed)) FILTER (WHERE level > 0) AS joining"),
+            F.expr("sum(try_divide(weight * revenue, level)) FILTER (WHERE NOT in_spell) AS spend"),
         )
-        .selectExpr("day", f"CAST(coalesce(try_divide(spend, sum(joining) {so_far}), 0) AS DECIMAL(24,6)) AS demand")
+        .selectExpr("day", f"CAST(coalesce(try_divide(spend, sum(joining) {so_far}), 0) AS DECIMAL(18,6)) AS demand")
         .selectExpr("day", f"sum(demand) {so_far} - demand AS demand_before")
     )

@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,10 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row frames, which are computed in parallel."""
+def side_by_side(*summaries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row, or one `per` group, with the columns of several frames that have one value for each.
+
+    The frames are computed in parallel and need no join.
+    """
     rows = stacked(summaries)
-    return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
+    return rows.groupBy(*per).agg(*(F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in per))

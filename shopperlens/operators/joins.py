@@ -41,6 +41,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def within_span_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose integer `column` lies between its extremes in the rows that have just arrived.
+
+    No other row can match in a join on that column. The bounds reach the Parquet scan, so for values that
+    grow with time most of the history is skipped by its statistics.
+    """
+    low, high = arrived.selectExpr(f"min({column})", f"max({column})").first()
+    return stored.where("false" if low is None else f"{column} >= {low} AND {column} <= {high}")
+
+
 def range_join(points: DataFrame, ranges: DataFrame, point: str, first: str, last: str) -> DataFrame:
     """Pair integer points with the closed ranges that hold them, by an equi-join. Pass distinct points.
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import stacked
 from shopperlens.operators.ranking import with_neighbours
 
@@ -18,9 +17,13 @@ def nearest_match(
     Among equally close candidates, above or below, the smallest `key` wins. Both frames have the columns
     `within`, `value` and `key`, none of them null, and `key` is unique within a group.
     """
-    others = [column for column in candidates.columns if column not in (*within, key)]
-    best_per_value = candidates.groupBy(*within, value).agg(F.min(F.struct(key, *others)).alias("candidate"))
-    mixed = materialize(stacked([rows, best_per_value]))
+    others = [column for column in candidates.columns if column not in (*within, value)]
+    best_per_value = (
+        candidates.groupBy(*within, value)
+        .agg(*(F.min_by(column, key).alias(column) for column in others))
+        .select(*within, value, F.struct(key, value, *(name for name in others if name != key)).alias("candidate"))
+    )
+    mixed = stacked([rows, best_per_value])
     below = f"struct({value} - previous.{value} AS distance, previous AS candidate)"
     above = f"struct(next.{value} - {value} AS distance, next AS candidate)"
     nearest = f"IF(previous IS NULL OR next IS NULL, coalesce(previous, next), least({below}, {above}).candidate)"

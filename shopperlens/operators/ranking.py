@@ -7,9 +7,7 @@ Range bounds come from a sample and differ between evaluations, so the slices ar
 `order_by` must be unique within a group: end it with a key.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,6 +15,10 @@ from pyspark.sql import functions as F
 from shopperlens.functions.numeric import ColumnOrName
 from shopperlens.operators.execution import materialize
 
+_SLICE = "spark_partition_id() AS _slice"
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 2**33
+
 
 def with_position(frame: DataFrame, order_by: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's `position`, from 1, and the `population` of its group. Group keys must not be null."""
@@ -85,30 +87,31 @@ def with_neighbours(
 
 
 def rows_at(
-    frame: DataFrame, series: str, order_by: Sequence[ColumnOrName], positions: Callable[[int], Sequence[int]]
-) -> dict[Any, list[Row]]:
-    """Fetch the rows at a few exact positions of each of a few series.
+    frame: DataFrame, order_by: Sequence[ColumnOrName], positions: Callable[[int], Sequence[int]]
+) -> list[Row]:
+    """Fetch the rows at a few exact positions; none from an empty frame.
 
-    `positions` maps the length of a series to the wanted positions, from 1. Only those rows and one count
-    per slice are collected.
+    `positions` maps the number of rows to the wanted positions, from 1. Only the slices that hold one are
+    sorted, and only those rows and one count per slice are collected.
     """
-    rows = _sorted_slices(frame, [series, *order_by])
-    slices = defaultdict(list)
-    for name, _, first_row, size in sorted(_slice_sizes(rows, [series]).collect()):
-        slices[name].append(range(first_row, first_row + size))
-    wanted = {
-        name: [_row_at(position, runs) for position in positions(sum(map(len, runs)))]
-        for name, runs in slices.items()
-    }
-    listed = ", ".join(f"{row}L" for chosen in wanted.values() for row in chosen)
-    found = {row["_row"]: row for row in rows.where(f"_row IN ({listed})").collect()} if listed else {}
-    return {name: [found[row] for row in chosen] for name, chosen in wanted.items()}
+    slices = materialize(frame.repartitionByRange(*order_by).selectExpr("*", _SLICE))
+    sizes = sorted(slices.groupBy("_slice").count().collect())
+    if not sizes:
+        return []
+    wanted = [_locate(position, sizes) for position in positions(sum(size for _, size in sizes))]
+    chosen = (
+        slices.where(f"_slice IN ({', '.join(str(number) for number, _ in wanted)})")
+        .sortWithinPartitions(*order_by)
+        .selectExpr("*", f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} AS _place")
+        .where(" OR ".join(f"_slice = {number} AND _place = {place}" for number, place in wanted))
+    )
+    found = {(row["_slice"], row["_place"]): row for row in chosen.collect()}
+    return [found[location] for location in wanted]
 
 
 def _sorted_slices(frame: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    numbered = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
-    return materialize(numbered)
+    return materialize(ordered.selectExpr("*", _SLICE, "monotonically_increasing_id() AS _row"))
 
 
 def _slice_sizes(rows: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -120,9 +123,10 @@ def _join_slices(rows: DataFrame, offsets: DataFrame, within: Sequence[str]) ->
     return rows.join(offsets if within else F.broadcast(offsets), [*within, "_slice"])
 
 
-def _row_at(position: int, runs: Sequence[range]) -> int:
-    for run in runs:
-        if position <= len(run):
-            return run[position - 1]
-        position -= len(run)
-    raise IndexError("The position lies beyond the end of its series.")
+def _locate(position: int, sizes: Sequence[Row]) -> tuple[int, int]:
+    """The slice that holds a position, and the place within it, from 0."""
+    for number, size in sizes:
+        if position <= size:
+            return number, position - 1
+        position -= size
+    raise IndexError("The position lies beyond the last row.")

@@ -40,6 +40,7 @@ SELECT segments.*, {_each("nullif(@, '') AS @", _ATTRIBUTES)}
 FROM segments LEFT JOIN demographics USING (household_key)"""
 
 FULL_ANALYSIS_RUN = f"""
+WITH campaign_targets AS (SELECT * REPLACE (nullif(description, '') AS description) FROM campaign_targets)
 SELECT segment, e.households, with_income, avg_r, avg_f, avg_m,
        coalesce(targeted_households, 0) AS targeted_households, response_rate, redemption_rate, avg_redemptions
 FROM (SELECT segment, count(*) AS households, count(income_desc) AS with_income

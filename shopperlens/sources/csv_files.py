@@ -11,8 +11,13 @@ from shopperlens.errors import SourceError
 from shopperlens.sources import folders
 from shopperlens.sources.schemas import TEXT
 
-# RFC 4180: a quote is escaped by doubling it, and spaces are data.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180: a quote is escaped by doubling it, no other character is special, and spaces are data.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def source_header(column: str) -> str:

@@ -5,29 +5,31 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)
 
 
@@ -59,8 +61,8 @@ class Scratch:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder; both paths are relative to this folder."""
-        system, origin = _locate(self._spark, f"{self.path}/{source}")
-        _, destination = _locate(self._spark, f"{self.path}/{target}")
+        system, origin = locate(self._spark, f"{self.path}/{source}")
+        _, destination = locate(self._spark, f"{self.path}/{target}")
         system.mkdirs(destination.getParent())
         if not system.rename(origin, destination):
             raise OSError(f"Could not move {source} to {target} in {self.path}")
@@ -73,5 +75,5 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Scratch]:
     try:
         yield folder
     finally:
-        system, location = _locate(spark, folder.path)
+        system, location = locate(spark, folder.path)
         system.delete(location, True)

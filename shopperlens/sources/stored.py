@@ -25,14 +25,18 @@ class BatchTable:
         self._schema = StructType.fromDDL(f"{columns}, batch bigint")
         self.columns = self._schema.names[:-1]
 
+    def folder_of(self, batch: int | str) -> str:
+        """Where a batch's files lie."""
+        return f"{self._path}/batch={batch}"
+
     def batches(self) -> list[int]:
         """The numbers of the whole batches, ascending."""
-        marks = folders.matching(self._spark, f"{self._path}/batch=*/_SUCCESS")
+        marks = folders.matching(self._spark, f"{self.folder_of('*')}/_SUCCESS")
         return sorted(int(re.search(r"batch=(-?\d+)/_SUCCESS$", mark)[1]) for mark in marks)
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been written whole."""
-        return folders.exists(self._spark, f"{self._path}/batch={batch}/_SUCCESS")
+        return folders.exists(self._spark, f"{self.folder_of(batch)}/_SUCCESS")
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Write a batch, unless it is there already."""
@@ -44,11 +48,11 @@ class BatchTable:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema[:-1])
         writer = rows.selectExpr(*typed).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/batch={batch}")
+        writer.parquet(self.folder_of(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all whole ones."""
-        paths = [f"{self._path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
+        paths = [self.folder_of(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths)

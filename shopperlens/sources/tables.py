@@ -11,6 +11,7 @@ from shopperlens.errors import SourceError
 from shopperlens.operators.execution import run_together
 from shopperlens.sources import folders, schemas
 from shopperlens.sources.csv_files import read_csv, source_header, write_csv
+from shopperlens.sources.parquet_files import read_parquet
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Tables:
         schema = schemas.narrowed(declared, columns or declared.names)
         stem = f"{self.folder}/{name}"
         if self.is_parquet(name):
-            return self.spark.read.schema(schema).parquet(f"{stem}.parquet")
+            return read_parquet(self.spark, f"{stem}.parquet", schema)
         if folders.exists(self.spark, f"{stem}.csv"):
             has_text = any(field.dataType == schemas.TEXT for field in declared)
             return read_csv(self.spark, f"{stem}.csv", schema, self.null_tokens, multiline=has_text)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shopperlens.functions.money import total
 from shopperlens.operators.execution import materialize, run_together
-from shopperlens.operators.joins import lookup_join
+from shopperlens.operators.frames import stacked
+from shopperlens.operators.joins import lookup_join, within_span_of
 from shopperlens.sources.schemas import BASKET_LINES
 from shopperlens.sources.stored import BatchTable, KeyedTable
 from shopperlens.streaming.job import StreamingJob
@@ -17,7 +18,7 @@ class BasketAssembly(StreamingJob):
     """Totals every basket, ignoring lines that repeat one with an earlier `load_day`.
 
     A copy may come any time later, so all lines must be remembered. They go to a Parquet ledger, not to the
-    state store, and the baskets that a batch touches are totalled again from there.
+    state store. A basket that was loaded in one go holds no copy; any other is totalled again from the ledger.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,15 +30,25 @@ class BasketAssembly(StreamingJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         if not self._baskets.needs(batch):
             return
-        _, touched = run_together(
-            lambda: self._ledger.append(batch, rows), lambda: materialize(rows.select("basket_id").distinct())
-        )
-        earlier = lookup_join(self._ledger.before(batch).drop("batch"), touched, ["basket_id"])
-        self._baskets.merge(batch, first_delivery_totals(rows.unionByName(earlier)))
+        _, arrived = run_together(lambda: self._ledger.append(batch, rows), lambda: self._arrived_baskets(rows))
+        reopened = arrived.where("reopened").select("basket_id")
+        their_lines = lookup_join(within_span_of(self._ledger.read(), reopened, "basket_id"), reopened, ["basket_id"])
+        self._baskets.merge(batch, stacked([arrived.where("NOT reopened"), first_delivery_totals(their_lines)]))
 
     def result(self) -> DataFrame:
         return self._baskets.read().selectExpr("*", "basket_total = 0 AS fully_zero")
 
+    def _arrived_baskets(self, lines: DataFrame) -> DataFrame:
+        """Plain totals of a batch. They are final unless the basket is `reopened` by a second load or batch."""
+        known = within_span_of(self._baskets.read(), lines, "basket_id").selectExpr("basket_id", "true AS known")
+        baskets = lines.groupBy("basket_id").agg(
+            F.expr("count(*) AS n_lines"),
+            total("sales_value").alias("basket_total"),
+            F.expr("min(load_day) < max(load_day) AS loaded_twice"),
+        )
+        reopened = "loaded_twice OR known IS NOT NULL AS reopened"
+        return materialize(baskets.join(known, "basket_id", "left").selectExpr("*", "0L AS resent_lines", reopened))
+
 
 def first_delivery_totals(lines: DataFrame) -> DataFrame:
     """Per basket, the lines that count, the re-sent ones, and the total of those that count."""

@@ -6,6 +6,7 @@ import pytest
 
 from shopperlens.session import build_session
 from tests import datasets
+from tests.support import AS_ON_A_CLUSTER, configured
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,13 @@ def spark():
     return session
 
 
+@pytest.fixture
+def cluster(spark):
+    """The session, set up so that small inputs take the paths of large ones."""
+    with configured(spark, AS_ON_A_CLUSTER):
+        yield spark
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables with about 800 households."""

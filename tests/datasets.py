@@ -19,7 +19,7 @@ SCHEMAS = {name: to_arrow_schema(schema) for name, schema in BY_TABLE.items()} |
 
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", "NA", "null", "007", "#note", "a,b", '"', '""', 'say "hi"', '"open', "back\\"),
-    *('\\"', "two\nlines", "cr\rlf\r\nend", "\n", "\t", "三世代", "é", "\U0001f6d2", "～", "x" * 5000),
+    *('\\"', "two\nlines", "cr\rlf\r\nend", "\n", "\t", "三世代", "e\u0301", "\U0001f6d2", "\uff5e", "x" * 5000),
 ]
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -48,7 +48,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     windows = [(100, 150), (151, 200), (120, 130), (120, 130), (400, 300), (620, 620), (600, 800), (-50, 5)]
     windows += [(700, INT_MAX), (INT_MIN, -10), (540, 590), (2000, 2001)]
     campaign_ids = [*range(len(windows) - 1), 77]
-    categories = [None, "", "Tea", "tea", "Tea ", "Thé", "Thé", "～", "\U0001f6d2", "Milk", "Milk"]
+    categories = [None, "", "Tea", "tea", "Tea ", "Thé", "The\u0301", "\uff5e", "\U0001f6d2", "Milk", "Milk"]
     lines = _awkward_lines(draw, buyers)
     bound = [None, None, -1, 1, 2, 3, 4, 5, 9]
     prices = [None, 0.0, -3.0, 1.005, 2.675, 0.004, 0.005, 10.0, 1e16, 9e15, float("nan"), float("inf")]
@@ -118,7 +118,7 @@ def _awkward_uploads(draw: random.Random) -> list[str | None]:
     good = ["1", "-7", "007", " 12 ", '"3"', '" 4 "']
     doubtful = ["", "NA", "N/A", "NaN", "NULL", "null", "Null", '""', "1.5", "-0.25", "1.", ".5", "1.234", "+1", "1e3"]
     doubtful += ["2147483648", "9223372036854775807", "9223372036854775808", "9999999999999999.99", "1" + "0" * 16]
-    doubtful += ["٣", "1\t", "1\r", "1 ", '"a,b"', '"say ""hi"", then"', '"open', "1,2", "-", "0" * 60 + "5"]
+    doubtful += ["٣", "1\t", "1\r", "1\u2028", '"a,b"', '"say ""hi"", then"', '"open', "1,2", "-", "0" * 60 + "5"]
     bodies = [None, "", "\n", "household_key,basket_id,day", "\n1\n1,2", '"household_key,basket_id,day\n1,2,3']
     bodies += ["household_key,basket_id,day\r\n1,2,3\r", "household_key,basket_id,day\n\n \n1,2,3\n1,2,3\n"]
     for _ in range(30):

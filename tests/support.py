@@ -1,16 +1,21 @@
 """Helpers for comparing results."""
 
+import io
+import itertools
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.operators.frames import local_table
 from shopperlens.sources.schemas import BY_TABLE
+from shopperlens.sources.stored import BatchTable
 from tests.datasets import SCHEMAS
 
 # Makes small inputs take the paths of large ones: nothing is broadcast and no shuffle shrinks to one partition.
@@ -34,6 +39,33 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_during_write(number: int) -> Iterator[None]:
+    """Crash the block in its `number`-th write of a batch, after the data files and before the closing mark."""
+    writes, rewrite = itertools.count(1), BatchTable.rewrite
+
+    def failing(self: BatchTable, batch: int, rows: DataFrame) -> None:
+        if next(writes) != number:
+            return rewrite(self, batch, rows)
+        partial = rows.select(self.columns[0]).write
+        partial.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(self.folder_of(batch))
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(BatchTable, "rewrite", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of a frame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Rows with the declared schema of an input table."""
     return local_table(spark, rows, BY_TABLE[name])
@@ -67,7 +99,8 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
 
 
 def _columns(data: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in data.schema]
+    types = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in data.schema.types)
+    return list(zip(data.schema.names, types))
 
 
 def _sorted_rows(data: pa.Table) -> list[tuple]:

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from shopperlens.plans.catalogue import all_queries
-from tests.support import AS_ON_A_CLUSTER, assert_same_table, configured, run_sql
+from tests.support import assert_same_table, run_sql
 
 
 def _statement(query) -> str | None:
@@ -27,9 +27,8 @@ def test_typical_tables(spark, sample_dir, query):
 
 
 @exact_queries
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, query):
-    with configured(spark, AS_ON_A_CLUSTER):
-        assert_same_table(query(spark, awkward_dir), run_sql(awkward_dir, _statement(query)))
+def test_awkward_tables_without_broadcasts(cluster, awkward_dir, query):
+    assert_same_table(query(cluster, awkward_dir), run_sql(awkward_dir, _statement(query)))
 
 
 @exact_queries
