@@ -32,7 +32,7 @@ def baseline_response(
     lines: DataFrame, targets: DataFrame, campaigns: DataFrame, segments: DataFrame
 ) -> DataFrame:
     """Per segment, the share of mailings with a visit during the campaign and during its baseline."""
-    mailings = mailed_pairs(targets).join(with_baseline(campaigns), "campaign")
+    mailings = lookup_join(mailed_pairs(targets), with_baseline(campaigns), ["campaign"])
     days = visits(lines).selectExpr("household_key AS visitor", "day")
     nearby = F.expr("visitor = household_key AND day >= baseline_day AND day <= end_day")
     flags = (
@@ -80,7 +80,7 @@ def spend_lift(lines: DataFrame, targets: DataFrame, campaigns: DataFrame) -> Da
     )
     change = F.expr("IF(day >= start_day, revenue, -revenue)")
     mailed = (
-        daily.join(mailed_pairs(targets).join(windows, "campaign"), "household_key")
+        daily.join(lookup_join(mailed_pairs(targets), windows, ["campaign"]), "household_key")
         .where("first_day < start_day AND (day = first_day OR day >= baseline_day AND day <= end_day)")
         .groupBy("campaign")
         .agg(

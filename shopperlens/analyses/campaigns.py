@@ -15,6 +15,8 @@ from shopperlens.analyses.activity import visits
 from shopperlens.analyses.segments import labels
 from shopperlens.functions.money import total, total_if
 from shopperlens.functions.numeric import ratio, report_order, report_total, round_half_even
+from shopperlens.operators.execution import materialize
+from shopperlens.operators.frames import repeat_rows
 from shopperlens.operators.joins import lookup_join
 
 PAIR = ["household_key", "campaign"]
@@ -24,7 +26,7 @@ IN_WINDOW = "day >= start_day AND day <= end_day"
 def campaign_windows(targets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add its campaign's `start_day` and `end_day` to every mailing; both are null for an unknown campaign."""
     windows = campaigns.select("campaign", "start_day", "end_day")
-    return targets.join(windows, "campaign", "left").select(*targets.columns, "start_day", "end_day")
+    return lookup_join(targets, windows, ["campaign"], "left").select(*targets.columns, "start_day", "end_day")
 
 
 def mailed_pairs(targets: DataFrame) -> DataFrame:
@@ -39,9 +41,11 @@ def mailed_windows(targets: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def in_window_lines(lines: DataFrame, targets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per mailing and line that the household bought during it. Repeats on either side multiply."""
-    windows = campaign_windows(targets, campaigns).where("start_day <= end_day")
+    mailings = targets.groupBy(*targets.columns).agg(F.expr("count(*) AS mailings"))
+    windows = materialize(campaign_windows(mailings, campaigns).where("start_day <= end_day"))
     bought = lookup_join(lines.select("household_key", "basket_id", "day"), windows, ["household_key"])
-    return bought.where(IN_WINDOW).select(*windows.columns, "basket_id", "day")
+    matches = bought.where(IN_WINDOW).select(*windows.columns, "basket_id", "day")
+    return repeat_rows(matches, "mailings", most=windows.selectExpr("coalesce(max(mailings), 0)").first()[0])
 
 
 def in_window_activity(lines: DataFrame, windows: DataFrame) -> DataFrame:

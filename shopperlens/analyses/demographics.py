@@ -64,7 +64,7 @@ def income_bands(demographics: DataFrame) -> DataFrame:
 def segment_mix(
     overlay: DataFrame, bands: Mapping[str, Sequence[str]] = BANDS, segments: Sequence[str] = SEGMENTS
 ) -> DataFrame:
-    """For each listed band of each attribute, the share of its households in every segment.
+    """For each listed band of each attribute, in their order, the share of its households in every segment.
 
     Only households with a known income count, also for other attributes. Bands match exactly; a listed band
     without households has null shares, and an unlisted one has no row.
@@ -85,7 +85,8 @@ def segment_mix(
         .groupBy("attribute", "band")
         .agg(F.expr("count(*) AS households"), *shares)
     )
-    return listed.join(F.broadcast(one_row_per_band), ["attribute", "band"], "left").fillna({"households": 0})
+    mix = listed.join(F.broadcast(one_row_per_band), ["attribute", "band"], "left")
+    return mix.fillna({"households": 0}).orderBy("attribute", "band_order")
 
 
 def segment_profile(segments: DataFrame, demographics: DataFrame) -> DataFrame:

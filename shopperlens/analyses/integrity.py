@@ -1,10 +1,11 @@
-"""Audits of keys and coupon redemptions, and the optional cleaning of lines."""
+"""Audits of keys, cards and coupon redemptions, and the optional cleaning of lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import mixed_baskets
-from shopperlens.functions.money import AMOUNT
+from shopperlens.analyses.campaigns import campaign_windows
+from shopperlens.functions.money import AMOUNT, revenue, total
 from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import local_table, stacked
 from shopperlens.operators.joins import lookup_join
@@ -79,8 +80,28 @@ def redemption_validity(
              WHEN made_trip IS NULL THEN 'no_trip'
              ELSE 'valid' END AS status
     """
-    dated = checked.join(campaigns.select("campaign", "start_day", "end_day"), "campaign", "left")
-    return dated.selectExpr(*redemptions.columns, status)
+    return campaign_windows(checked, campaigns).selectExpr(*redemptions.columns, status)
+
+
+def shared_cards(lines: DataFrame, max_daily_trips: int = 3) -> DataFrame:
+    """Loyalty cards that made more than `max_daily_trips` trips on some day, with how usual that is for them.
+
+    A card that cashiers lend out scores as the best of the Champions and inflates every figure of that segment.
+    A `crowded_share` of its days near 1 gives it away; a household has such a day by exception.
+    """
+    return (
+        lines.groupBy("household_key", "day")
+        .agg(F.expr("count(DISTINCT basket_id) AS trips"), revenue())
+        .groupBy("household_key")
+        .agg(
+            F.expr("count(*) AS visit_days"),
+            F.expr(f"count_if(trips > {max_daily_trips}) AS crowded_days"),
+            F.expr("max(trips) AS peak_daily_trips"),
+            total("revenue").alias("revenue"),
+        )
+        .where("crowded_days > 0")
+        .selectExpr("*", "crowded_days / visit_days AS crowded_share")
+    )
 
 
 def clean_discounts(lines: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def score_bucket_sizes(scores: DataFrame) -> DataFrame:
 
 
 def score_distribution(scores: DataFrame) -> DataFrame:
-    """Histogram of the total score."""
-    return scores.groupBy("rfm_score").agg(F.expr("count(*) AS households"))
+    """Histogram of the total score, from the lowest up."""
+    return scores.groupBy("rfm_score").agg(F.expr("count(*) AS households")).orderBy("rfm_score")
 
 
 def segmentation_audit(segments: DataFrame, demographics: DataFrame) -> DataFrame:

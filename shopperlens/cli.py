@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from shopperlens.errors import DataCheckError, SourceError
 from shopperlens.jobs.full_analysis import run_analysis
 from shopperlens.jobs.publish import publish
 from shopperlens.plans.catalogue import all_queries
+from shopperlens.plans.common import FIRST_DATE_SETTING, LAST_DAY_SETTING
 from shopperlens.session import build_session
 
 
@@ -42,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("input_dir")
     run.add_argument("output_dir", nargs="?", help="write the result here as Parquet instead of showing its start")
+    run.add_argument("--last-day", type=int, help="last day that is reported on (default: 711)")
+    run.add_argument("--first-date", type=date.fromisoformat, help="date of day 1 (default: 2021-01-01)")
     run.set_defaults(command=_run)
     return parser
 
@@ -64,9 +68,11 @@ def _analyse(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
+    calendar = {LAST_DAY_SETTING: options.last_day, FIRST_DATE_SETTING: options.first_date}
+    spark = build_session(settings={key: str(value) for key, value in calendar.items() if value is not None})
     query = all_queries()[options.query]
     keeps_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(build_session(), options.input_dir, *([options.output_dir] if keeps_tables else []))
+    result = query(spark, options.input_dir, *([options.output_dir] if keeps_tables else []))
     if options.output_dir:
         publish(result, options.output_dir, options.query)
     else:

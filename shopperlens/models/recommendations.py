@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.operators.execution import materialize, run_together
+from shopperlens.operators.execution import materialize, run_together, shuffle_partitions
 from shopperlens.operators.frames import local_table, stacked
 from shopperlens.operators.joins import lookup_join
 from shopperlens.operators.ranking import with_position
@@ -50,9 +50,8 @@ def recommend_products(
 
     numbered = lookup_join(lookup_join(pairs, users, ["household_key"]), items, ["product_id"])
     owned = materialize(numbered.selectExpr("user", "item", "1F AS rating"))
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     estimator = ALS(rank=rank, maxIter=5, regParam=0.05, implicitPrefs=True, alpha=2.0, seed=seed)
-    model = estimator.setNumBlocks(partitions).fit(owned)
+    model = estimator.setNumBlocks(shuffle_partitions(lines.sparkSession)).fit(owned)
 
     place = "row_number() OVER (PARTITION BY user ORDER BY score DESC, item) AS place"
     offers = stacked(_best_in_block(model.userFactors, model.itemFactors, owned, block, top) for block in blocks)
@@ -79,9 +78,8 @@ def _best_in_block(tastes: DataFrame, traits: DataFrame, owned: DataFrame, block
             for first in range(0, batch.num_rows, step):
                 yield _top_items(batch.slice(first, step), shared.value, block.start, top)
 
-    partitions = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    users = tastes.withColumnRenamed("id", "user").repartition(partitions, "user").join(owned_here, "user", "left")
-    return users.mapInArrow(score, "user int, item int, score double")
+    users = tastes.withColumnRenamed("id", "user").repartition(shuffle_partitions(tastes.sparkSession), "user")
+    return users.join(owned_here, "user", "left").mapInArrow(score, "user int, item int, score double")
 
 
 def _top_items(users: pa.RecordBatch, traits: np.ndarray, first_item: int, top: int) -> pa.RecordBatch:

@@ -18,13 +18,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small stages do not leave the cluster idle.
 
     They inherit the caller's job group. Results come in the order given; the first failure is raised
     once all actions have ended.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # One wrapper per action: threads that share a wrapper would overwrite each other's local properties.
+        running = [pool.submit(inheritable_thread_target(SparkSession.active())(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,4 +1,4 @@
-"""Assembling reports from small frames."""
+"""Building frames from constants, from other frames, and from counted rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopperlens.operators.execution import shuffle_partitions
+
+_COPIES_PER_RUN = 1000
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few constant rows. Passed as Arrow they become part of the plan, with a known size and no job."""
@@ -29,3 +33,17 @@ def side_by_side(*summaries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     rows = stacked(summaries)
     return rows.groupBy(*per).agg(*(F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in per))
+
+
+def repeat_rows(frame: DataFrame, copies: str, most: int) -> DataFrame:
+    """Each row as often as its positive count in `copies` says, without that column. No count exceeds `most`.
+
+    Large counts are cut into runs that are shuffled first, so no task has to write out all copies of a row.
+    """
+    kept = [column for column in frame.columns if column != copies]
+    if most > _COPIES_PER_RUN:
+        runs = frame.selectExpr("*", f"explode(sequence(0, {copies} - 1, {_COPIES_PER_RUN})) AS _done")
+        # The runs are small, so without a fixed number Spark would merge their partitions again.
+        spread = runs.repartition(shuffle_partitions(frame.sparkSession), *runs.columns)
+        frame = spread.withColumn(copies, F.expr(f"least({copies} - _done, {_COPIES_PER_RUN})"))
+    return frame.selectExpr(*kept, f"explode(sequence(1, {copies}))").select(*kept)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
+from shopperlens.operators.execution import shuffle_partitions
+
 _SMALLEST_HOT_SHARE = 1e-4
 _DAY_BITS = 34
 
@@ -69,7 +71,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, first: str, las
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     # Both sides must hash a key as the same type.
     typed_keys = ", ".join(f"CAST({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses import campaign_effects, campaigns
+from shopperlens.analyses.mailing_plan import reallocate_mailings
 from shopperlens.plans.common import current_segments
 from shopperlens.sources.tables import Tables
 
@@ -90,5 +91,11 @@ def control_group_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_effects.control_group(tables.targets, current_segments(tables))
 
 
+def mailing_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who loses and who gains when 35% of the Champions' mailings go to At Risk and Potential Loyalists."""
+    tables = Tables(spark, data_dir)
+    return reallocate_mailings(current_segments(tables), tables.targets)
+
+
 def _inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tables.purchases(), tables.targets, tables.campaigns

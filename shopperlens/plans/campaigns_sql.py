@@ -125,3 +125,18 @@ FROM eligible m LEFT JOIN eligible c ON c.campaign = m.campaign AND NOT c.mailed
 WHERE m.mailed
 QUALIFY row_number() OVER (PARTITION BY m.campaign, m.household_key
                            ORDER BY abs(c.baseline_spend - m.baseline_spend), c.household_key) = 1"""
+
+MAILING_REALLOCATION = f"""{WITH_SEGMENTS},
+mailed AS (
+    SELECT household_key, segment, coalesce(monetary, 0) AS spend, count(campaign) AS mailings
+    FROM segments LEFT JOIN {MAILED} USING (household_key) GROUP BY household_key, segment, monetary),
+cuts AS (
+    SELECT household_key, -1 AS change, row_number() OVER (ORDER BY remaining DESC, spend, household_key) AS turn
+    FROM (SELECT *, unnest(range(mailings)) AS remaining FROM mailed WHERE segment = 'Champions')),
+gains AS (
+    SELECT household_key, 1 AS change, row_number() OVER (ORDER BY mailings, spend DESC, household_key) AS turn
+    FROM mailed WHERE segment IN ('At Risk', 'Potential Loyalists'))
+SELECT household_key, segment, mailings, (mailings + sum(change))::BIGINT AS planned_mailings
+FROM (FROM cuts UNION ALL FROM gains) JOIN mailed USING (household_key)
+WHERE turn <= 0.35 * (SELECT count(*) FROM cuts) AND turn <= (SELECT count(*) FROM gains)
+GROUP BY household_key, segment, mailings"""

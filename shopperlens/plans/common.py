@@ -1,25 +1,55 @@
 """The reporting calendar of the ready-made queries, and the wiring that they share."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shopperlens.analyses.activity import household_metrics
 from shopperlens.analyses.segments import segment_households
 from shopperlens.functions.calendar import QUARTER_DAYS
 from shopperlens.sources.folders import new_folder
 from shopperlens.sources.tables import Tables
 
-FIRST_DATE = date(2021, 1, 1)
-LAST_DAY = 711
-REFERENCE_DAY = LAST_DAY + 1
-QUARTER_ENDS = tuple(range(LAST_DAY % QUARTER_DAYS, LAST_DAY + 1, QUARTER_DAYS))
-HALF_YEAR_AGO, QUARTER_AGO = QUARTER_ENDS[-3:-1]
-MONTH_AGO = LAST_DAY - 30
+LAST_DAY_SETTING = "spark.shopperlens.lastDay"
+FIRST_DATE_SETTING = "spark.shopperlens.firstDate"
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """The last day that is reported on, and the date of day 1."""
+
+    last_day: int
+    first_date: date
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Calendar":
+        """The calendar in the session's settings."""
+        last_day = int(spark.conf.get(LAST_DAY_SETTING, "711"))
+        return cls(last_day, date.fromisoformat(spark.conf.get(FIRST_DATE_SETTING, "2021-01-01")))
+
+    @property
+    def reference_day(self) -> int:
+        """The day from which recency is counted."""
+        return self.last_day + 1
+
+    def quarters_ago(self, quarters: int) -> int:
+        """The last day of an earlier quarter."""
+        return self.last_day - quarters * QUARTER_DAYS
+
+    def quarter_ends(self, quarters: int) -> list[int]:
+        """The last days of the most recent quarters, ascending."""
+        return [self.quarters_ago(back) for back in reversed(range(quarters))]
+
+
+def current_metrics(tables: Tables) -> DataFrame:
+    """The household metrics over all lines."""
+    return household_metrics(tables.purchases(), Calendar.of(tables.spark).reference_day)
 
 
 def current_segments(tables: Tables, *extra: Column) -> DataFrame:
     """The standard segments over all lines, with any `extra` aggregates per household."""
-    return segment_households(tables.purchases(), REFERENCE_DAY, extra=extra)
+    return segment_households(tables.purchases(), Calendar.of(tables.spark).reference_day, extra=extra)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

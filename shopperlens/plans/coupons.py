@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses import coupons
-from shopperlens.analyses.activity import household_metrics
 from shopperlens.analyses.segments import labels, segment_households
-from shopperlens.plans.common import REFERENCE_DAY, current_segments
+from shopperlens.plans.common import Calendar, current_metrics, current_segments
 from shopperlens.sources.tables import Tables
 
 
@@ -30,11 +29,11 @@ def redemption_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def redemption_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether redemptions follow the number of trips or income."""
     tables = Tables(spark, data_dir)
-    metrics = household_metrics(tables.purchases(), REFERENCE_DAY)
-    return coupons.redemption_correlations(metrics, tables.redemptions, tables.demographics)
+    return coupons.redemption_correlations(current_metrics(tables), tables.redemptions, tables.demographics)
 
 
 def coupon_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the money given away in coupons divides over the segments."""
     lines = Tables(spark, data_dir).purchases("coupon_disc", "coupon_match_disc")
-    return coupons.coupon_value_share(segment_households(lines, REFERENCE_DAY, extra=[coupons.coupon_value()]))
+    segments = segment_households(lines, Calendar.of(spark).reference_day, extra=[coupons.coupon_value()])
+    return coupons.coupon_value_share(segments)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopperlens.analyses import baskets, products, revenue
 from shopperlens.analyses.slicer import slicer_cube
 from shopperlens.jobs.publish import publish
-from shopperlens.plans.common import FIRST_DATE, current_segments, output_folder
+from shopperlens.plans.common import Calendar, current_segments, output_folder
 from shopperlens.sources.tables import Tables
 
 
@@ -26,7 +26,7 @@ def segment_basket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, baskets and buying households per calendar month."""
-    return revenue.monthly_revenue(Tables(spark, data_dir).purchases(), FIRST_DATE)
+    return revenue.monthly_revenue(Tables(spark, data_dir).purchases(), Calendar.of(spark).first_date)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses import estimates
-from shopperlens.analyses.activity import household_metrics
 from shopperlens.analyses.baskets import frequent_product_pairs
 from shopperlens.analyses.segments import with_segment
-from shopperlens.plans.common import REFERENCE_DAY
+from shopperlens.plans.common import current_metrics
 from shopperlens.sources.tables import Tables
 
 
@@ -17,8 +16,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact metrics, scored and segmented against quintile edges that are within 0.02% in rank."""
-    metrics = household_metrics(Tables(spark, data_dir).purchases(), REFERENCE_DAY)
-    return with_segment(estimates.estimated_scores(metrics))
+    return with_segment(estimates.estimated_scores(current_metrics(Tables(spark, data_dir))))
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

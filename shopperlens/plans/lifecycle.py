@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses import lifecycle, migration
-from shopperlens.plans.common import LAST_DAY, QUARTER_AGO, current_segments
+from shopperlens.plans.common import Calendar, current_segments
 from shopperlens.sources.tables import Tables
 
 
@@ -21,7 +21,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's active households and revenue over the trailing four weeks, for every day."""
     tables = Tables(spark, data_dir)
-    return lifecycle.rolling_activity(tables.purchases(), current_segments(tables), 1, LAST_DAY)
+    return lifecycle.rolling_activity(tables.purchases(), current_segments(tables), 1, Calendar.of(spark).last_day)
 
 
 def overdue_households(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How households moved between segments in the last quarter, and what they spent meanwhile."""
-    return migration.segment_migration(Tables(spark, data_dir).purchases(), QUARTER_AGO)
+    return migration.segment_migration(Tables(spark, data_dir).purchases(), Calendar.of(spark).quarters_ago(1))
 
 
 def segment_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shopperlens.jobs.full_analysis import NEEDED_COLUMNS, run_analysis, segment
 from shopperlens.jobs.resent_lines import remove_resent_lines
 from shopperlens.jobs.till_uploads import TillStore
 from shopperlens.operators.execution import materialize
-from shopperlens.plans.common import REFERENCE_DAY, current_segments, output_folder
+from shopperlens.plans.common import Calendar, current_segments, output_folder
 from shopperlens.sources.tables import Tables
 
 SOURCES = tuple(NEEDED_COLUMNS)
@@ -32,7 +32,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """From the five CSV sources to the export and every report; returns each segment's main figures."""
     folder = output_folder(spark, output_dir)
     with Tables(spark, data_dir).delivered_as_csv(SOURCES) as delivery:
-        run_analysis(spark, delivery.folder, folder, REFERENCE_DAY)
+        run_analysis(spark, delivery.folder, folder, Calendar.of(spark).reference_day)
     return segment_summary(spark, folder)
 
 

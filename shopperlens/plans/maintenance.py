@@ -11,7 +11,7 @@ from shopperlens.jobs.metrics_store import MetricsStore
 from shopperlens.jobs.segment_table import SegmentTable
 from shopperlens.jobs.snapshots import SegmentHistory, SnapshotTable
 from shopperlens.operators.execution import run_together
-from shopperlens.plans.common import MONTH_AGO, QUARTER_AGO, QUARTER_ENDS, REFERENCE_DAY, output_folder
+from shopperlens.plans.common import Calendar, current_metrics, output_folder
 from shopperlens.sources.tables import Tables
 
 
@@ -19,20 +19,22 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str, output_dir: st
     """Merge four deliveries, cut at the last three quarter ends, into the stored household metrics."""
     lines = Tables(spark, data_dir).purchases("load_day")
     store = MetricsStore(spark, output_folder(spark, output_dir))
-    cuts = QUARTER_ENDS[-3:]
+    cuts = Calendar.of(spark).quarter_ends(3)
     between = (f"load_day > {after} AND load_day <= {until}" for after, until in pairwise(cuts))
     for delivery, arrived in enumerate([f"load_day <= {cuts[0]}", *between, f"load_day > {cuts[-1]}"]):
         store.merge(delivery, lines.where(arrived))
-    return store.metrics(REFERENCE_DAY)
+    return store.metrics(Calendar.of(spark).reference_day)
 
 
 def segment_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the segments of the lines loaded a month ago, upsert today's, and show what changed."""
     lines = Tables(spark, data_dir).purchases("load_day")
     table = SegmentTable(spark, output_folder(spark, output_dir))
+    calendar = Calendar.of(spark)
+    loaded_earlier = lines.where(f"load_day <= {calendar.last_day - 30}")
     _, rescored = run_together(
-        lambda: table.upsert(0, segment_households(lines.where(f"load_day <= {MONTH_AGO}"), REFERENCE_DAY)),
-        lambda: segment_households(lines, REFERENCE_DAY),
+        lambda: table.upsert(0, segment_households(loaded_earlier, calendar.reference_day)),
+        lambda: segment_households(lines, calendar.reference_day),
     )
     table.upsert(1, rescored)
     return table.with_last_changes()
@@ -47,19 +49,20 @@ def segment_history_merge(spark: SparkSession, data_dir: str, output_dir: str |
     """Apply the eight quarterly snapshots to every household's segment history."""
     folder = output_folder(spark, output_dir)
     snapshots, history = _backfilled(spark, data_dir, folder), SegmentHistory(spark, folder)
-    for day in QUARTER_ENDS:
+    for day in snapshots.days():
         history.apply(day, snapshots.read([day]))
     return history.read()
 
 
 def frozen_edge_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save last quarter's quintile edges and segment today's households against them."""
-    lines, folder = Tables(spark, data_dir).purchases(), output_folder(spark, output_dir)
-    save_edges(household_metrics(lines.where(f"day <= {QUARTER_AGO}"), QUARTER_AGO + 1), folder)
-    return with_segment(score_with_saved_edges(household_metrics(lines, REFERENCE_DAY), folder))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    frozen_on = Calendar.of(spark).quarters_ago(1)
+    save_edges(household_metrics(tables.purchases().where(f"day <= {frozen_on}"), frozen_on + 1), folder)
+    return with_segment(score_with_saved_edges(current_metrics(tables), folder))
 
 
 def _backfilled(spark: SparkSession, data_dir: str, folder: str) -> SnapshotTable:
     snapshots = SnapshotTable(spark, folder)
-    snapshots.backfill(Tables(spark, data_dir).purchases(), QUARTER_ENDS)
+    snapshots.backfill(Tables(spark, data_dir).purchases(), Calendar.of(spark).quarter_ends(8))
     return snapshots

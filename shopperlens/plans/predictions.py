@@ -8,7 +8,7 @@ from shopperlens.models.next_quarter import churn_probabilities, spend_forecasts
 from shopperlens.models.recommendations import recommend_products
 from shopperlens.models.redemption import redemption_probabilities, with_redeemed
 from shopperlens.models.uplift import uplift_scores
-from shopperlens.plans.common import HALF_YEAR_AGO, QUARTER_AGO, current_segments
+from shopperlens.plans.common import Calendar, current_segments
 from shopperlens.sources.tables import Tables
 
 
@@ -19,23 +19,23 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, as seen a quarter ago, that each household would stop shopping, and whether it did."""
-    lines = Tables(spark, data_dir).purchases()
-    backtest = with_outcome(churn_probabilities(lines, QUARTER_AGO), lines, QUARTER_AGO)
+    lines, cutoff = Tables(spark, data_dir).purchases(), Calendar.of(spark).quarters_ago(1)
+    backtest = with_outcome(churn_probabilities(lines, cutoff), lines, cutoff)
     return backtest.select("household_key", "days_silent", "churned", "churn_probability")
 
 
 def future_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's spend in the last quarter, and the forecast of it made a quarter ago."""
-    lines = Tables(spark, data_dir).purchases()
-    backtest = with_outcome(spend_forecasts(lines, QUARTER_AGO), lines, QUARTER_AGO)
+    lines, cutoff = Tables(spark, data_dir).purchases(), Calendar.of(spark).quarters_ago(1)
+    backtest = with_outcome(spend_forecasts(lines, cutoff), lines, cutoff)
     return backtest.select("household_key", "actual_spend", "predicted_spend")
 
 
 def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, as seen half a year ago, that each later mailing would be redeemed, and whether it was."""
-    tables = Tables(spark, data_dir)
+    tables, cutoff = Tables(spark, data_dir), Calendar.of(spark).quarters_ago(2)
     predicted = redemption_probabilities(
-        tables.purchases("coupon_disc"), tables.targets, tables.campaigns, tables.redemptions, HALF_YEAR_AGO
+        tables.purchases("coupon_disc"), tables.targets, tables.campaigns, tables.redemptions, cutoff
     )
     backtest = with_redeemed(predicted, tables.redemptions)
     return backtest.select("household_key", "campaign", "redeemed", "redeem_probability")
@@ -49,7 +49,7 @@ def income_band_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products, new to it a quarter ago, to offer each household on coupons."""
-    return recommend_products(Tables(spark, data_dir).purchases("product_id"), QUARTER_AGO)
+    return recommend_products(Tables(spark, data_dir).purchases("product_id"), Calendar.of(spark).quarters_ago(1))
 
 
 def campaign_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:

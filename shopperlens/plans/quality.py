@@ -60,6 +60,11 @@ def redemption_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.redemption_validity(tables.redemptions, tables.campaigns, tables.targets, tables.purchases())
 
 
+def shared_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyalty cards with more trips in a day than one household makes."""
+    return integrity.shared_cards(Tables(spark, data_dir).purchases())
+
+
 def clean_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with positive retail discounts set to zero."""
     return integrity.clean_discounts(Tables(spark, data_dir).lines)

@@ -1,6 +1,6 @@
 """The results of `quality` in DuckDB's SQL."""
 
-from shopperlens.plans.common_sql import quintile, summary_of
+from shopperlens.plans.common_sql import REVENUE, quintile, summary_of
 
 BASKET_TOTALS = """
 SELECT basket_id, coalesce(sum(sales_value), 0)::DECIMAL(28,2) AS basket_total, count(*) AS n_lines,
@@ -74,6 +74,12 @@ SELECT r.household_key, r.coupon_upc, r.campaign, r.day,
             ELSE 'valid' END AS status
 FROM coupon_redemptions r LEFT JOIN campaigns c ON c.campaign = r.campaign"""
 
+SHARED_CARD_AUDIT = f"""
+SELECT household_key, count(DISTINCT day) AS visit_days, count(DISTINCT day) FILTER (trips > 3) AS crowded_days,
+       max(trips) AS peak_daily_trips, {REVENUE} AS revenue, crowded_days / visit_days AS crowded_share
+FROM (SELECT *, count(DISTINCT basket_id) OVER (PARTITION BY household_key, day) AS trips FROM basket_lines)
+GROUP BY household_key HAVING max(trips) > 3"""
+
 CLEAN_DISCOUNTS = """
 SELECT * REPLACE (CASE WHEN l.retail_disc > 0 THEN 0 ELSE l.retail_disc END AS retail_disc),
        (l.retail_disc > 0) IS TRUE AS corrected

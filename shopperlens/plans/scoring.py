@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses import score_reports, segments
-from shopperlens.analyses.activity import METRICS, household_metrics
+from shopperlens.analyses.activity import METRICS
 from shopperlens.analyses.scoring import score_households
 from shopperlens.operators.execution import materialize
 from shopperlens.operators.quantiles import describe
-from shopperlens.plans.common import REFERENCE_DAY, current_segments
+from shopperlens.plans.common import Calendar, current_metrics, current_segments
 from shopperlens.sources.orders import order_purchases
 from shopperlens.sources.tables import Tables
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend of every buying household."""
-    return household_metrics(Tables(spark, data_dir).purchases(), REFERENCE_DAY)
+    return current_metrics(Tables(spark, data_dir))
 
 
 def rfm_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def rule_set_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households scored and segmented within each store."""
     lines = Tables(spark, data_dir).purchases("store_id")
-    return segments.segment_households(lines, REFERENCE_DAY, within=["store_id"])
+    return segments.segment_households(lines, Calendar.of(spark).reference_day, within=["store_id"])
 
 
 def dated_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:

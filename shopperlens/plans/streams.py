@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopperlens.plans.common import REFERENCE_DAY, output_folder
+from shopperlens.plans.common import Calendar, output_folder
 from shopperlens.sources.tables import Tables
 from shopperlens.streaming.baskets import BasketAssembly
 from shopperlens.streaming.campaigns import ResponseTracker
@@ -15,7 +15,7 @@ from shopperlens.streaming.weekly_revenue import WeeklyRevenue
 
 def stream_segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the published segments current while lines stream in."""
-    job = SegmentRefresh(spark, output_folder(spark, output_dir), REFERENCE_DAY)
+    job = SegmentRefresh(spark, output_folder(spark, output_dir), Calendar.of(spark).reference_day)
     return replay(job, [Feed(Tables(spark, data_dir).purchases("load_day"))])
 
 

@@ -93,6 +93,7 @@ def _awkward_lines(draw: random.Random, buyers: list[int]) -> list[tuple]:
     discounts = [None, "0", "0", "-0.50", "-1.25", "0.10"]
     lines = [line(70, 9001, 5, 0), line(71, 9002, 650, None), line(72, 9003, 705, "-1"), line(73, 9004, 9, "2.50")]
     lines += [line(74, 9005, 9, "2.50"), line(75, 9006, 300, "99999999999.99", store=9)]
+    lines += [line(76, basket, 200, None) for basket in range(9010, 9014)]
     for basket in range(420):
         household = buyers[5] if draw.random() < 0.3 else pick(buyers)
         day = pick(edge_days) if draw.random() < 0.4 else draw.randint(1, 711)

@@ -19,6 +19,7 @@ from shopperlens.jobs.till_uploads import TillStore
 from shopperlens.operators.frames import local_table
 from shopperlens.plans import (
     campaigns_sql,
+    common_sql,
     coupons_sql,
     demographics_sql,
     loading,
@@ -29,7 +30,7 @@ from shopperlens.plans import (
     scoring,
     scoring_sql,
 )
-from shopperlens.plans.common import QUARTER_ENDS
+from shopperlens.plans.common import LAST_DAY_SETTING, Calendar
 from shopperlens.sources.tables import Tables
 from tests.datasets import line
 from tests.support import assert_same_table, rows_of, run_sql, stop_during_write, table
@@ -149,7 +150,7 @@ def test_the_backfill_builds_only_what_is_missing(spark, awkward_dir, tmp_path):
     (unfinished / "part-0.parquet").write_text("half a file")
     assert snapshots.days() == [-500, 74, 711]
 
-    snapshots.backfill(lines, QUARTER_ENDS)
+    snapshots.backfill(lines, Calendar.of(spark).quarter_ends(8))
     assert finished < data_files(tmp_path)
     others = data_files(tmp_path) - data_files(unfinished)
     snapshots.rebuild(lines, [165])
@@ -183,9 +184,12 @@ def test_frozen_edges_show_drift_that_relative_scores_hide(spark, tmp_path):
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "rfm_segments" in capsys.readouterr().out
-    main(["run", "campaign_windows", awkward_dir, str(tmp_path)])
-    written = spark.read.parquet(str(tmp_path / "campaign_windows"))
-    assert_same_table(written, run_sql(awkward_dir, campaigns_sql.CAMPAIGN_WINDOWS))
+    try:
+        main(["run", "rfm_metrics", awkward_dir, str(tmp_path), "--last-day", "800"])
+    finally:
+        spark.conf.unset(LAST_DAY_SETTING)
+    written = spark.read.parquet(str(tmp_path / "rfm_metrics"))
+    assert_same_table(written, run_sql(awkward_dir, common_sql.metrics_of(reference_day=801)))
 
 
 def test_the_command_line_names_a_missing_source(spark, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, on skewed rows that are spread over several partitions."""
 
 import random
+import threading
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, combinations_with_replacement
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from shopperlens.operators import cooccurrence
 from shopperlens.operators.cooccurrence import co_occurrences
 from shopperlens.operators.execution import run_together
-from shopperlens.operators.frames import local_table
+from shopperlens.operators.frames import local_table, repeat_rows
 from shopperlens.operators.itemsets import frequent_itemsets
 from shopperlens.operators.joins import fits_broadcast, lookup_join, range_join
 from shopperlens.operators.nearest import nearest_match
@@ -118,6 +119,13 @@ def test_a_lookup_is_broadcast_only_if_its_rows_fit(spark):
         assert "Broadcast" not in plan_of(lookup_join(spark.range(1000), long, ["id"]))
 
 
+def test_a_row_with_very_many_copies_is_repeated_by_many_tasks(cluster):
+    frame = local_table(cluster, [("once", 1), ("even", 2000), ("hot", 100_001)], "name string, copies long")
+    repeated = repeat_rows(frame, "copies", most=100_001)
+    assert rows_of(repeated.groupBy("name").count()) == rows_of(frame)
+    assert largest_partition_share(repeated) < 0.4
+
+
 def test_range_join_needs_no_nested_loop_even_for_endless_ranges(cluster):
     draw = random.Random(0)
     points = [INT_MIN, INT_MAX, *range(-70, 70)]
@@ -187,3 +195,14 @@ def test_concurrent_actions_keep_their_order_job_group_and_errors(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
         run_together(lambda: 1, lambda: 1 / 0)
+
+
+def test_concurrent_actions_do_not_see_each_others_properties(spark):
+    both_set = threading.Barrier(2, timeout=60)
+
+    def own_label(label: str) -> str:
+        spark.sparkContext.setLocalProperty("label", label)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("label")
+
+    assert run_together(lambda: own_label("a"), lambda: own_label("b")) == ["a", "b"]

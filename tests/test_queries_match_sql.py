@@ -2,35 +2,40 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shopperlens.plans.catalogue import all_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, run_sql
 
 
-def _statement(query) -> str | None:
+def statement_of(query) -> str | None:
     module = f"{query.__module__}_sql"
     if importlib.util.find_spec(module):
         return getattr(importlib.import_module(module), query.__name__.upper(), None)
     return None
 
 
-exact_queries = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if _statement(query)]
-)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running a few at a time: on small tables one query leaves most cores idle."""
+    without_broadcasts = spark.newSession()
+    for key, value in AS_ON_A_CLUSTER.items():
+        without_broadcasts.conf.set(key, value)
+    inputs = {"typical": (spark, sample_dir), "awkward": (without_broadcasts, awkward_dir), "empty": (spark, empty_dir)}
 
+    def compare(query, tables: str) -> None:
+        session, data_dir = inputs[tables]
+        assert_same_table(query(session, data_dir), run_sql(data_dir, statement_of(query)))
 
-@exact_queries
-def test_typical_tables(spark, sample_dir, query):
-    assert_same_table(query(spark, sample_dir), run_sql(sample_dir, _statement(query)))
+    pool = ThreadPoolExecutor(4)
+    selected = (item for item in request.session.items if item.module is request.module)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@exact_queries
-def test_awkward_tables_without_broadcasts(cluster, awkward_dir, query):
-    assert_same_table(query(cluster, awkward_dir), run_sql(awkward_dir, _statement(query)))
-
-
-@exact_queries
-def test_empty_tables(spark, empty_dir, query):
-    assert_same_table(query(spark, empty_dir), run_sql(empty_dir, _statement(query)))
+@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
+@pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
+def test_query_equals_its_sql(comparisons, request, query, tables):
+    comparisons[request.node.name].result()

@@ -7,9 +7,9 @@ import pytest
 
 from shopperlens.analyses import campaigns, coupons
 from shopperlens.analyses.activity import household_metrics
-from shopperlens.analyses.demographics import checked_overlay, segment_mix
+from shopperlens.analyses.demographics import INCOME_BANDS, SIZE_BANDS, checked_overlay, segment_mix
 from shopperlens.analyses.profiling import data_quality_report
-from shopperlens.analyses.score_reports import segment_overview, segmentation_audit
+from shopperlens.analyses.score_reports import score_distribution, segment_overview, segmentation_audit
 from shopperlens.analyses.scoring import SCORES, score_households
 from shopperlens.analyses.segments import Rule, segment_households, with_segment
 from shopperlens.errors import DataCheckError
@@ -130,6 +130,10 @@ def test_the_overview_comes_largest_first(segments):
     ]
 
 
+def test_the_histogram_comes_in_order_of_score(segments):
+    assert score_distribution(segments).collect() == [(6, 1), (7, 2), (8, 2), (11, 1), (15, 1)]
+
+
 def test_window_ends_count_and_repeated_mailings_multiply_lines(mailings):
     counts = rows_of(campaigns.responders(*mailings), "household_key", "campaign", "txn_count")
     assert counts == [(1, 1, 2), (1, 2, 4), (2, 1, 1), (7, 1, 1), (7, 2, 2)]
@@ -153,7 +157,8 @@ def test_coverage_counts_non_buyers_and_a_null_income_is_unknown(lines, segments
 def test_segment_mix_keeps_empty_bands_and_drops_unlisted_ones(segments, demographics):
     mix = segment_mix(checked_overlay(segments, demographics)).collect()
     shares = {row.band: {name: share for name, share in list(row.asDict().items())[4:] if share} for row in mix}
-    assert len(mix) == 17 and all((row.champions is None) == (row.households == 0) for row in mix)
+    assert [row.band for row in mix] == [*SIZE_BANDS, *INCOME_BANDS]
+    assert all((row.champions is None) == (row.households == 0) for row in mix)
     assert {band: found for band, found in shares.items() if found} == {
         "Under 15K": {"potential_loyalists": 1},
         "50-74K": {"champions": 0.5, "loyal": 0.5},
