@@ -36,6 +36,14 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("output_dir")
     analyse.add_argument("--reference-day", type=int, help="day that recency counts from (default: last day + 1)")
     analyse.add_argument("--null-token", action="append", default=[], help="CSV text that means null; repeatable")
+    analyse.add_argument(
+        "--file-name",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "NAME"),
+        help="read TABLE from NAME.csv or NAME.parquet; repeatable",
+    )
     analyse.add_argument("--strict", action="store_true", help="fail if spend does not divide into five bins")
     analyse.add_argument("--single-file", action="store_true", help="export one sorted CSV file (small data only)")
     analyse.set_defaults(command=_analyse)
@@ -61,9 +69,10 @@ def _analyse(options: argparse.Namespace) -> None:
         options.input_dir,
         options.output_dir,
         options.reference_day,
-        options.null_token,
-        options.strict,
-        options.single_file,
+        null_tokens=options.null_token,
+        file_names=dict(options.file_name),
+        strict=options.strict,
+        single_file=options.single_file,
     )
 
 

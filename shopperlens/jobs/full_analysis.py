@@ -1,6 +1,6 @@
 """The whole analysis in one call: from the five sources to the household export and every report."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,9 @@ def run_analysis(
     input_dir: str,
     output_dir: str,
     reference_day: int | None = None,
+    *,
     null_tokens: Sequence[str] = (),
+    file_names: Mapping[str, str] | None = None,
     strict: bool = False,
     single_file: bool = False,
 ) -> dict[str, int]:
@@ -46,7 +48,7 @@ def run_analysis(
     running again, also after a stop midway, leaves what one clean run leaves.
     """
     with folders.scratch(spark, "sources") as staging:
-        sources = _parse_once(Tables(spark, input_dir, null_tokens), staging.path)
+        sources = _parse_once(Tables(spark, input_dir, null_tokens, file_names or {}), staging.path)
         lines = sources["basket_lines"]
         segments, flags = run_together(
             lambda: segment_households(lines, reference_day, strict=strict),

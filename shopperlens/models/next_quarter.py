@@ -21,6 +21,10 @@ _MEMORY_DAYS = 180
 _SETTLING_DAYS = 14
 # Households weigh by their usual spend up to this amount, so that a few huge cards do not set the model.
 _FULL_WEIGHT_SPEND = 500
+# A visit counts up to this many times the household's typical one. A few ordinary visits are mixed into that,
+# so that a lone huge purchase is not typical of itself.
+_SPIKE_FACTOR = 20
+_ORDINARY_VISITS, _ORDINARY_SPEND = 3, 30
 
 _CHURN_FEATURES = (
     "log1p(days_silent)",
@@ -78,7 +82,7 @@ def _quarters(lines: DataFrame, cutoff_day: int) -> tuple[DataFrame, DataFrame]:
     known, ahead = "FILTER (WHERE age >= 0)", "FILTER (WHERE age < 0)"
     remembered_days = f"{_MEMORY_DAYS} * (1 - exp(-(tenure + {_SETTLING_DAYS}) / {_MEMORY_DAYS}))"
     households = materialize(
-        visits(lines.where(f"day <= {cutoff_day}"))
+        _without_spikes(visits(lines.where(f"day <= {cutoff_day}")))
         .selectExpr("*", f"explode(array({starts})) AS as_of")
         .selectExpr("*", "as_of - day AS age")
         .where(f"age >= -{QUARTER_DAYS}")
@@ -90,9 +94,9 @@ def _quarters(lines: DataFrame, cutoff_day: int) -> tuple[DataFrame, DataFrame]:
             F.expr(f"count_if(age < 28) {known} AS visits_month"),
             F.expr(f"count_if(age < {QUARTER_DAYS}) {known} AS visits_quarter"),
             F.expr(f"count_if(age < 182) {known} AS visits_half_year"),
-            F.expr(f"sum(bigint(100 * double(revenue) * exp(-abs(age) / {_MEMORY_DAYS}))) {known} AS remembered_cents"),
+            F.expr(f"sum(bigint(cents * exp(-abs(age) / {_MEMORY_DAYS}))) {known} AS remembered_cents"),
             F.expr(f"count(*) {ahead} AS next_visits"),
-            F.expr(f"coalesce(sum(revenue) {ahead}, 0) AS next_spend"),
+            F.expr(f"coalesce(sum(cents) {ahead}, 0) / 100 AS next_spend"),
         )
         .where("visits > 0")
         .selectExpr(
@@ -102,3 +106,12 @@ def _quarters(lines: DataFrame, cutoff_day: int) -> tuple[DataFrame, DataFrame]:
         )
     )
     return households.where(f"as_of < {cutoff_day}"), households.where(f"as_of = {cutoff_day}")
+
+
+def _without_spikes(daily: DataFrame) -> DataFrame:
+    """Each visit's spend in `cents`, damped where a one-off bulk order or a till fault would pass for a habit."""
+    own = "OVER (PARTITION BY household_key)"
+    logs = f"sum(bigint(1e6 * log1p(revenue))) {own} / 1e6 + {_ORDINARY_VISITS} * log1p({_ORDINARY_SPEND})"
+    typical = f"exp(({logs}) / (count(*) {own} + {_ORDINARY_VISITS}))"
+    cents = f"bigint(rint(100 * least(double(revenue), {_SPIKE_FACTOR} * {typical}))) AS cents"
+    return daily.selectExpr("household_key", "day", cents)

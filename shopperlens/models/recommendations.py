@@ -23,6 +23,9 @@ from shopperlens.operators.ranking import with_position
 # The task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The start of ALS depends on its blocks, so their number follows the data and not the cluster.
+_MIN_TRAINING_BLOCKS = 8
+_PAIRS_PER_TRAINING_BLOCK = 10_000_000
 # At most 8 MB of factors at rank 16.
 PRODUCTS_PER_BLOCK = 2**16
 _SCORES_PER_STEP = 2**21
@@ -51,7 +54,7 @@ def recommend_products(
     numbered = lookup_join(lookup_join(pairs, users, ["household_key"]), items, ["product_id"])
     owned = materialize(numbered.selectExpr("user", "item", "1F AS rating"))
     estimator = ALS(rank=rank, maxIter=5, regParam=0.05, implicitPrefs=True, alpha=2.0, seed=seed)
-    model = estimator.setNumBlocks(shuffle_partitions(lines.sparkSession)).fit(owned)
+    model = estimator.setNumBlocks(max(_MIN_TRAINING_BLOCKS, owned.count() // _PAIRS_PER_TRAINING_BLOCK)).fit(owned)
 
     place = "row_number() OVER (PARTITION BY user ORDER BY score DESC, item) AS place"
     offers = stacked(_best_in_block(model.userFactors, model.itemFactors, owned, block, top) for block in blocks)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.functions.binning import QUINTILES, bin_beyond, bin_of_position, edge_position_exprs
-from shopperlens.functions.numeric import ColumnOrName
+from shopperlens.functions.numeric import ColumnOrName, round_half_even
 from shopperlens.operators.frames import local_table, stacked
 from shopperlens.operators.ranking import with_position, with_running_totals
 
@@ -26,8 +26,11 @@ def quantiles(frame: DataFrame, column: str, fractions: Mapping[str, Fraction])
     )
 
 
-def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles."""
+def describe(frame: DataFrame, columns: Sequence[str], places: int | None = None) -> DataFrame:
+    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles.
+
+    Figures are unrounded unless `places` is given.
+    """
     deviation = "double(value) - double(total_mass) / total_copies"
     summaries = (
         _cumulative_counts(frame, columns)
@@ -41,6 +44,8 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("double(max(value)) AS max"),
         )
     )
+    if places is not None:
+        summaries = summaries.withColumns({name: round_half_even(name, places) for name in summaries.columns[2:]})
     names = local_table(frame.sparkSession, [[column] for column in columns], "column_name string")
     return names.join(F.broadcast(summaries), "column_name", "left").fillna({"n": 0})
 

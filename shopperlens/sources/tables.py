@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,24 @@ from shopperlens.sources.parquet_files import read_parquet
 class Tables:
     """A folder that holds each table as `<name>.parquet` or `<name>.csv`, a file or a folder of files.
 
-    `null_tokens` lists the texts, such as "NA", that stand for null in CSV.
+    `null_tokens` lists the texts, such as "NA", that stand for null in CSV. `file_names` gives the name, without
+    its extension, of any table whose file is called otherwise.
     """
 
     spark: SparkSession
     folder: str
     null_tokens: Sequence[str] = ()
+    file_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read a table with its declared types. A source need only have the `columns` asked for."""
         declared = schemas.BY_TABLE[name]
         schema = schemas.narrowed(declared, columns or declared.names)
-        stem = f"{self.folder}/{name}"
+        stem = self._stem(name)
         if self.is_parquet(name):
             return read_parquet(self.spark, f"{stem}.parquet", schema)
         if folders.exists(self.spark, f"{stem}.csv"):
-            has_text = any(field.dataType == schemas.TEXT for field in declared)
+            has_text = any(column.dataType == schemas.TEXT for column in declared)
             return read_csv(self.spark, f"{stem}.csv", schema, self.null_tokens, multiline=has_text)
         raise SourceError(f"The source {name} is missing: found neither {stem}.parquet nor {stem}.csv")
 
@@ -51,13 +53,9 @@ class Tables:
             run_together(*(partial(self._deliver, name, delivery.path) for name in names))
             yield Tables(self.spark, delivery.path)
 
-    def _deliver(self, name: str, folder: str) -> None:
-        frame = self.read(name)
-        write_csv(frame, f"{folder}/{name}.csv", [source_header(column) for column in frame.columns])
-
     def is_parquet(self, name: str) -> bool:
         """Whether the table is there as Parquet, which is preferred to CSV."""
-        return folders.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return folders.exists(self.spark, f"{self._stem(name)}.parquet")
 
     @property
     def lines(self) -> DataFrame:
@@ -92,3 +90,10 @@ class Tables:
     def products(self) -> DataFrame:
         """The catalogue."""
         return self.read("products")
+
+    def _stem(self, name: str) -> str:
+        return f"{self.folder}/{self.file_names.get(name, name)}"
+
+    def _deliver(self, name: str, folder: str) -> None:
+        frame = self.read(name)
+        write_csv(frame, f"{folder}/{name}.csv", [source_header(column) for column in frame.columns])

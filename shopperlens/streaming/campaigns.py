@@ -1,10 +1,13 @@
 """Campaign response tracked while purchases stream in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.campaigns import PAIR, in_window_activity, mailed_pairs, mailed_windows
 from shopperlens.functions.money import total
+from shopperlens.operators.execution import materialize
 from shopperlens.sources.stored import KeyedTable
 from shopperlens.streaming.job import StreamingJob
 
@@ -36,9 +39,13 @@ class ResponseTracker(StreamingJob):
         return lines
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        self._responses.merge(batch, in_window_activity(rows, mailed_windows(self._targets, self._campaigns)))
+        self._responses.merge(batch, in_window_activity(rows, self._windows))
 
     def result(self) -> DataFrame:
         return self._responses.read().selectExpr(
             *PAIR, "int(first_response_day IS NOT NULL) AS responded", "first_response_day", "revenue"
         )
+
+    @cached_property
+    def _windows(self) -> DataFrame:
+        return materialize(mailed_windows(self._targets, self._campaigns))

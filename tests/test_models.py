@@ -98,8 +98,11 @@ def test_churn_beats_silence_alone_and_any_constant(spark, sample_dir):
     assert ((result.churn_probability - result.churned) ** 2).mean() < 0.6 * result.churned.var(ddof=0)
 
 
-def test_the_spend_forecast_beats_the_median(spark, sample_dir):
-    result = pandas_of(predictions.future_spend_forecast(spark, sample_dir))
+@pytest.mark.parametrize("one_off_purchase", [0, 5_000_000])
+def test_the_spend_forecast_beats_the_median(spark, sample_dir, tmp_path, one_off_purchase):
+    spiked = f"""FROM basket_lines UNION ALL (SELECT * REPLACE ({one_off_purchase} AS sales_value)
+                 FROM basket_lines WHERE day = 600 ORDER BY household_key DESC LIMIT 1)"""
+    result = pandas_of(predictions.future_spend_forecast(spark, altered(sample_dir, tmp_path, basket_lines=spiked)))
     actual = result.actual_spend.astype(float)
     assert (result.predicted_spend - actual).abs().sum() < 0.7 * (actual.median() - actual).abs().sum()
 

@@ -84,12 +84,14 @@ def test_nearest_match_takes_the_smallest_key_among_the_closest(cluster, candida
     assert rows_of(matched.selectExpr("id", "nearest.id AS partner")) == expected
 
 
-def test_describe_agrees_with_pandas(cluster):
+@pytest.mark.parametrize("places", [None, 2])
+def test_describe_agrees_with_pandas(cluster, places):
     rows = [(value, None if key % 3 else key, 5 if key == 0 else None, None) for _, value, key in skewed_rows(101)]
     names = ["tied", "gappy", "single", "absent"]
-    summary = describe(local_table(cluster, rows, ", ".join(f"{name} int" for name in names)), names)
+    summary = describe(local_table(cluster, rows, ", ".join(f"{name} int" for name in names)), names, places)
     actual = summary.toArrow().to_pandas().set_index("column_name").loc[names]
-    np.testing.assert_allclose(actual, pd.DataFrame(rows, columns=names, dtype=float).describe().T)
+    expected = pd.DataFrame(rows, columns=names, dtype=float).describe().T
+    np.testing.assert_allclose(actual, expected if places is None else expected.round(places))
 
 
 @pytest.mark.parametrize("count", [7, 8, 104])

@@ -31,8 +31,9 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
 def test_csv_columns_match_by_name_and_others_are_ignored(spark, tmp_path):
     text = "\ufeffDAY,TRANS_TIME,SALES_VALUE,household_key,Basket_Id\r\n3,1631,1.39,23,70000000001\r\n4,12,,1,7\r\n"
-    (tmp_path / "basket_lines.csv").write_text(text, newline="")
-    assert rows_of(Tables(spark, str(tmp_path)).purchases()) == [(1, 7, 4, None), (23, 70000000001, 3, Decimal("1.39"))]
+    (tmp_path / "receipts.csv").write_text(text, newline="")
+    tables = Tables(spark, str(tmp_path), file_names={"basket_lines": "receipts"})
+    assert rows_of(tables.purchases()) == [(1, 7, 4, None), (23, 70000000001, 3, Decimal("1.39"))]
 
 
 def test_null_tokens_are_text_unless_declared(spark, tmp_path):
