@@ -1,17 +1,39 @@
-"""Command line: run the whole analysis, or any ready-made query."""
+"""Command line: the whole analysis, any ready-made query, and the jobs that keep tables current."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from shopperlens.errors import DataCheckError, SourceError
 from shopperlens.jobs.full_analysis import run_analysis
+from shopperlens.jobs.metrics_store import MetricsStore
 from shopperlens.jobs.publish import publish
 from shopperlens.plans.catalogue import all_queries
-from shopperlens.plans.common import FIRST_DATE_SETTING, LAST_DAY_SETTING
+from shopperlens.plans.common import FIRST_DATE_SETTING, LAST_DAY_SETTING, Calendar
 from shopperlens.session import build_session
+from shopperlens.sources.schemas import BY_TABLE
+from shopperlens.sources.tables import Tables
+from shopperlens.streaming.baskets import BasketAssembly
+from shopperlens.streaming.campaigns import ResponseTracker
+from shopperlens.streaming.job import StreamingJob
+from shopperlens.streaming.lapse_alerts import LapseAlerts
+from shopperlens.streaming.redemption_trips import RedemptionMatcher
+from shopperlens.streaming.replay import landed_files
+from shopperlens.streaming.segments import SegmentRefresh
+from shopperlens.streaming.weekly_revenue import WeeklyRevenue
+
+STREAMING_JOBS: dict[str, Callable[[Tables, str], StreamingJob]] = {
+    "segments": lambda tables, folder: SegmentRefresh(tables.spark, folder, Calendar.of(tables.spark).reference_day),
+    "weekly-revenue": lambda tables, folder: WeeklyRevenue(tables.spark, folder),
+    "baskets": lambda tables, folder: BasketAssembly(tables.spark, folder),
+    "campaign-response": lambda tables, folder: ResponseTracker(tables.spark, folder, tables.targets, tables.campaigns),
+    "redemption-trips": lambda tables, folder: RedemptionMatcher(tables.spark, folder),
+    "lapse-alerts": lambda tables, folder: LapseAlerts(tables.spark, folder),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,44 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"error: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shopperlens", description="Loyalty-card analytics on Apache Spark.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
-
-    analyse = commands.add_parser("analyse", help="write the household export and every standard report")
-    analyse.add_argument("input_dir", help="folder with the five sources, as <table>.csv or <table>.parquet")
-    analyse.add_argument("output_dir")
-    analyse.add_argument("--reference-day", type=int, help="day that recency counts from (default: last day + 1)")
-    analyse.add_argument("--null-token", action="append", default=[], help="CSV text that means null; repeatable")
-    analyse.add_argument(
-        "--file-name",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("TABLE", "NAME"),
-        help="read TABLE from NAME.csv or NAME.parquet; repeatable",
-    )
-    analyse.add_argument("--strict", action="store_true", help="fail if spend does not divide into five bins")
-    analyse.add_argument("--single-file", action="store_true", help="export one sorted CSV file (small data only)")
-    analyse.set_defaults(command=_analyse)
-
-    run = commands.add_parser("run", help="run one ready-made query")
-    run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("input_dir")
-    run.add_argument("output_dir", nargs="?", help="write the result here as Parquet instead of showing its start")
-    run.add_argument("--last-day", type=int, help="last day that is reported on (default: 711)")
-    run.add_argument("--first-date", type=date.fromisoformat, help="date of day 1 (default: 2021-01-01)")
-    run.set_defaults(command=_run)
-    return parser
-
-
-def _list(_: argparse.Namespace) -> None:
+def list_queries(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _analyse(options: argparse.Namespace) -> None:
+def analyse(options: argparse.Namespace) -> None:
+    """Write the household export and every standard report."""
     run_analysis(
         build_session(),
         options.input_dir,
@@ -76,13 +68,78 @@ def _analyse(options: argparse.Namespace) -> None:
     )
 
 
-def _run(options: argparse.Namespace) -> None:
-    calendar = {LAST_DAY_SETTING: options.last_day, FIRST_DATE_SETTING: options.first_date}
-    spark = build_session(settings={key: str(value) for key, value in calendar.items() if value is not None})
+def run(options: argparse.Namespace) -> None:
+    """Run one ready-made query."""
     query = all_queries()[options.query]
     keeps_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.input_dir, *([options.output_dir] if keeps_tables else []))
+    result = query(_session(options), options.input_dir, *([options.output_dir] if keeps_tables else []))
     if options.output_dir:
         publish(result, options.output_dir, options.query)
     else:
         result.show()
+
+
+def merge(options: argparse.Namespace) -> None:
+    """Merge one delivery of lines into the stored household metrics, and publish them."""
+    spark = _session(options)
+    store = MetricsStore(spark, options.store_dir)
+    store.merge(options.delivery, Tables(spark, options.input_dir).purchases("load_day"))
+    publish(store.metrics(Calendar.of(spark).reference_day), options.store_dir, "household_metrics")
+
+
+def stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    spark = _session(options)
+    job = STREAMING_JOBS[options.job](Tables(spark, options.input_dir), options.job_dir)
+    streams = (
+        landed_files(spark, f"{options.input_dir}/{name}.parquet", BY_TABLE[name], options.batch_bytes)
+        for name in job.inputs
+    )
+    job.start(*streams, every=options.every).awaitTermination()
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    calendar = {LAST_DAY_SETTING: options.last_day, FIRST_DATE_SETTING: options.first_date}
+    return build_session(settings={key: str(value) for key, value in calendar.items() if value is not None})
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shopperlens", description="Loyalty-card analytics on Apache Spark.")
+    commands = parser.add_subparsers(required=True)
+    calendar = argparse.ArgumentParser(add_help=False)
+    calendar.add_argument("--last-day", type=int, help="last day that is reported on (default: 711)")
+    calendar.add_argument("--first-date", type=date.fromisoformat, help="date of day 1 (default: 2021-01-01)")
+
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> Callable:
+        subparser = commands.add_parser(name, help=action.__doc__, parents=list(parents))
+        subparser.set_defaults(command=action)
+        return subparser.add_argument
+
+    command("list", list_queries)
+
+    add = command("analyse", analyse)
+    add("input_dir", help="folder with the five sources, as <table>.csv or <table>.parquet")
+    add("output_dir")
+    add("--reference-day", type=int, help="day that recency counts from (default: the day after the last line)")
+    add("--null-token", action="append", default=[], help="CSV text that means null; repeatable")
+    add("--file-name", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="read TABLE from NAME.*")
+    add("--strict", action="store_true", help="fail if spend does not divide into five bins")
+    add("--single-file", action="store_true", help="export one sorted CSV file (small data only)")
+
+    add = command("run", run, calendar)
+    add("query", choices=all_queries(), metavar="query")
+    add("input_dir")
+    add("output_dir", nargs="?", help="write the result here as Parquet instead of showing its start")
+
+    add = command("merge", merge, calendar)
+    add("input_dir", help="folder whose basket_lines are the delivery")
+    add("store_dir")
+    add("--delivery", type=int, required=True, help="ascending number; one that was merged before has no effect")
+
+    add = command("stream", stream, calendar)
+    add("job", choices=STREAMING_JOBS)
+    add("input_dir", help="folder in which files land under <table>.parquet/")
+    add("job_dir")
+    add("--every", help='keep running at this interval, such as "1 hour" (default: take what is there and stop)')
+    add("--batch-bytes", type=int, help="input per micro-batch (default: all that has landed)")
+    return parser

@@ -48,7 +48,7 @@ def run_analysis(
     running again, also after a stop midway, leaves what one clean run leaves.
     """
     with folders.scratch(spark, "sources") as staging:
-        sources = _parse_once(Tables(spark, input_dir, null_tokens, file_names or {}), staging.path)
+        sources = _parse_once(Tables(spark, input_dir, null_tokens, file_names or {}), staging)
         lines = sources["basket_lines"]
         segments, flags = run_together(
             lambda: segment_households(lines, reference_day, strict=strict),

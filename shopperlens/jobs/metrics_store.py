@@ -32,10 +32,10 @@ class MetricsStore:
         self._households = KeyedTable(spark, f"{folder}/households", "household_key bigint", _MEASURES, _COMBINE)
 
     def merge(self, delivery: int, lines: DataFrame) -> None:
-        """Merge the next delivery. A replay has no effect, and a stopped merge resumes where it was."""
+        """Merge the next delivery. A replay has no effect, and a stopped merge leaves no trace."""
         if not self._households.needs(delivery):
             return
-        earlier = within_span_of(self._trips.before(delivery), lines, "basket_id")
+        earlier = within_span_of(self._trips.read(self._households.changes.batches()), lines, "basket_id")
         known = earlier.where("frequency = 1").selectExpr(*_TRIP, "true AS known")
         trips = lines.groupBy(*_TRIP).agg(
             F.expr("max(day) AS last_day"),
@@ -44,7 +44,7 @@ class MetricsStore:
             F.expr("max(load_day) AS last_load_day"),
         )
         counted = trips.join(known, _TRIP, "left").selectExpr("*", "int(known IS NULL) AS frequency")
-        self._trips.append(delivery, counted)
+        self._trips.rewrite(delivery, counted)
         changes = self._trips.read([delivery]).groupBy("household_key")
         self._households.merge(delivery, changes.agg(*(how(name).alias(name) for name, how in _COMBINE.items())))
 

@@ -30,6 +30,10 @@ class SegmentTable:
         )
         self._table.merge(run, changes)
 
+    def runs(self) -> list[int]:
+        """The numbers of the runs that have been applied, ascending."""
+        return self._table.changes.batches()
+
     def read(self) -> DataFrame:
         """The table as published now."""
         return self._table.read().select(*_PUBLISHED)
@@ -40,7 +44,7 @@ class SegmentTable:
 
     def with_last_changes(self) -> DataFrame:
         """Every household with its `previous_segment` and what the last run did to it."""
-        last_run = self._table.changes.read(self._table.changes.batches()[-1:])
+        last_run = self._table.changes.read(self.runs()[-1:])
         actions = last_run.select("household_key", "previous_segment", "action")
         households = self.read().join(actions, "household_key", "left")
         return households.selectExpr(

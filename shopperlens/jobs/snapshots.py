@@ -33,8 +33,12 @@ class SnapshotTable:
 
     def rebuild(self, lines: DataFrame, days: Sequence[int]) -> None:
         """Build these snapshots together, in place of any earlier ones. Other days are not touched."""
-        writer = segment_snapshots(lines, days).write.partitionBy("snapshot_day")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        snapshots = segment_snapshots(lines, days)
+        writer = snapshots.write.partitionBy("snapshot_day").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        # A mark that has survived belongs to a snapshot that has no rows any more.
+        for day in set(days) & set(self.days()):
+            snapshots.drop("snapshot_day").where("false").write.mode("overwrite").parquet(self._partition(day))
         for day in days:
             folders.touch(self._spark, f"{self._partition(day)}/_SUCCESS")
 

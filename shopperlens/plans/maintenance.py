@@ -27,16 +27,22 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def segment_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the segments of the lines loaded a month ago, upsert today's, and show what changed."""
-    lines = Tables(spark, data_dir).purchases("load_day")
+    """Upsert today's segments into the published table and show what changed.
+
+    A table that is still empty first gets the segments of the lines that had been loaded thirty days ago.
+    """
+    lines, calendar = Tables(spark, data_dir).purchases("load_day"), Calendar.of(spark)
     table = SegmentTable(spark, output_folder(spark, output_dir))
-    calendar = Calendar.of(spark)
-    loaded_earlier = lines.where(f"load_day <= {calendar.last_day - 30}")
+
+    def publish_first_edition(day: int) -> None:
+        if not table.runs():
+            table.upsert(day, segment_households(lines.where(f"load_day <= {day}"), calendar.reference_day))
+
     _, rescored = run_together(
-        lambda: table.upsert(0, segment_households(loaded_earlier, calendar.reference_day)),
+        lambda: publish_first_edition(calendar.last_day - 30),
         lambda: segment_households(lines, calendar.reference_day),
     )
-    table.upsert(1, rescored)
+    table.upsert(calendar.last_day, rescored)
     return table.with_last_changes()
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a replay of the stored tables. Each needs an `output_dir` not used before."""
+"""The streaming jobs, run over a replay of the stored tables. Given the same `output_dir` again, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -33,6 +33,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -52,28 +60,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-class Scratch:
-    """A private folder that the current run has made; see `scratch`."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self.path = new_folder(spark, label)
-
-    def move(self, source: str, target: str) -> None:
-        """Move a file or folder; both paths are relative to this folder."""
-        system, origin = locate(self._spark, f"{self.path}/{source}")
-        _, destination = locate(self._spark, f"{self.path}/{target}")
-        system.mkdirs(destination.getParent())
-        if not system.rename(origin, destination):
-            raise OSError(f"Could not move {source} to {target} in {self.path}")
-
-
 @contextmanager
-def scratch(spark: SparkSession, label: str) -> Iterator[Scratch]:
+def scratch(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder in the shared folder for intermediate files, removed when the block ends."""
-    folder = Scratch(spark, label)
+    path = new_folder(spark, label)
     try:
-        yield folder
+        yield path
     finally:
-        system, location = locate(spark, folder.path)
+        system, location = locate(spark, path)
         system.delete(location, True)

@@ -57,10 +57,6 @@ class BatchTable:
             return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths)
 
-    def before(self, batch: int) -> DataFrame:
-        """The rows of the batches before this one."""
-        return self.read([earlier for earlier in self.batches() if earlier < batch])
-
     def newest(self) -> DataFrame:
         """The last batch alone, for a table in which every batch is a complete edition."""
         return self.read(self.batches()[-1:]).drop("batch")

@@ -50,8 +50,8 @@ class Tables:
             yield self
             return
         with folders.scratch(self.spark, "delivery") as delivery:
-            run_together(*(partial(self._deliver, name, delivery.path) for name in names))
-            yield Tables(self.spark, delivery.path)
+            run_together(*(partial(self._deliver, name, delivery) for name in names))
+            yield Tables(self.spark, delivery)
 
     def is_parquet(self, name: str) -> bool:
         """Whether the table is there as Parquet, which is preferred to CSV."""

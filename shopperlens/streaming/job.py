@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamingJob(ABC):
-    """A job that folds micro-batches into the tables in its folder."""
+    """A job that folds micro-batches into the tables in its folder. `inputs` names the tables that it streams."""
+
+    inputs: tuple[str, ...] = ("basket_lines",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -20,6 +20,8 @@ class RedemptionMatcher(StreamingJob):
     and day. They go to one ledger, and the keys that a batch touches are matched again.
     """
 
+    inputs = ("basket_lines", "coupon_redemptions")
+
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = 3):
         super().__init__(spark, folder)
         self._max_delay_days = max_delay_days

@@ -20,34 +20,38 @@ class Feed(NamedTuple):
     arrival: str = "load_day"
 
 
-def landed_files(spark: SparkSession, folder: str, schema: StructType, batch_bytes: str | None = None) -> DataFrame:
+def landed_files(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in or below a folder, as a stream in batches of about `batch_bytes`."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
 
 
 def replay(job: StreamingJob, feeds: Sequence[Feed], deliveries: int = 3) -> DataFrame:
-    """Feed stored tables to a new job as they once arrived, and return its result.
+    """Feed stored tables to a job as they once arrived, and return its result.
 
-    The tables are cut into deliveries in one pass. These land one after the other, and the job is started
-    from its checkpoint for each, as a scheduler would do.
+    The tables are cut into deliveries in one pass, inside the job's folder. These land one after the other,
+    and the job is started from its checkpoint for each, as a scheduler would do. A replay that was stopped
+    goes on with the deliveries that are still waiting; a finished one changes nothing.
     """
     spark = job.spark
-    with folders.scratch(spark, "replay") as area:
-        run_together(*(partial(_cut, feed, deliveries, f"{area.path}/waiting/{n}") for n, feed in enumerate(feeds)))
-        for number in range(len(feeds)):
-            folders.touch(spark, f"{area.path}/landed/{number}/_OPEN")
-        streams = [landed_files(spark, f"{area.path}/landed/{n}", feed.rows.schema) for n, feed in enumerate(feeds)]
-        for delivery in range(deliveries):
-            for part in (f"{number}/delivery={delivery}" for number in range(len(feeds))):
-                if folders.exists(spark, f"{area.path}/waiting/{part}"):
-                    area.move(f"waiting/{part}", f"landed/{part}")
-            job.start(*streams).awaitTermination()
+    areas = [f"{job.folder}/replay/{number}" for number in range(len(feeds))]
+    streams = run_together(*(partial(_staged, feed, deliveries, area) for feed, area in zip(feeds, areas)))
+    for delivery in range(deliveries):
+        for area in areas:
+            if folders.exists(spark, waiting := f"{area}/waiting/delivery={delivery}"):
+                folders.move(spark, waiting, f"{area}/landed/{delivery}")
+        job.start(*streams).awaitTermination()
     return job.result()
 
 
-def _cut(feed: Feed, deliveries: int, folder: str) -> None:
-    feed.rows.withColumn("delivery", _delivery_of(feed, deliveries)).write.partitionBy("delivery").parquet(folder)
+def _staged(feed: Feed, deliveries: int, area: str) -> DataFrame:
+    """Write a feed's deliveries to the waiting folder, once, and return the stream of those that land."""
+    spark, ready = feed.rows.sparkSession, f"{area}/landed/_READY"
+    if not folders.exists(spark, ready):
+        numbered = feed.rows.withColumn("delivery", _delivery_of(feed, deliveries))
+        numbered.write.mode("overwrite").partitionBy("delivery").parquet(f"{area}/waiting")
+        folders.touch(spark, ready)
+    return landed_files(spark, f"{area}/landed", feed.rows.schema)
 
 
 def _delivery_of(feed: Feed, deliveries: int) -> Column:

@@ -1,10 +1,9 @@
 """Helpers for comparing results."""
 
-import io
 import itertools
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from unittest import mock
 
 import duckdb
@@ -61,9 +60,7 @@ def stop_during_write(number: int) -> Iterator[None]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan of a frame, as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:

@@ -7,7 +7,6 @@ import pytest
 
 from shopperlens.analyses.activity import household_metrics
 from shopperlens.analyses.segments import segment_households
-from shopperlens.cli import main
 from shopperlens.errors import DataCheckError
 from shopperlens.jobs.export import EXPORT_NAME, export_segments, read_export, verify_export
 from shopperlens.jobs.frozen_edges import save_edges, score_with_saved_edges
@@ -19,7 +18,6 @@ from shopperlens.jobs.till_uploads import TillStore
 from shopperlens.operators.frames import local_table
 from shopperlens.plans import (
     campaigns_sql,
-    common_sql,
     coupons_sql,
     demographics_sql,
     loading,
@@ -30,7 +28,7 @@ from shopperlens.plans import (
     scoring,
     scoring_sql,
 )
-from shopperlens.plans.common import LAST_DAY_SETTING, Calendar
+from shopperlens.plans.common import Calendar
 from shopperlens.sources.tables import Tables
 from tests.datasets import line
 from tests.support import assert_same_table, rows_of, run_sql, stop_during_write, table
@@ -134,10 +132,10 @@ def test_the_upsert_resumes_and_its_change_file_holds_only_changes(spark, awkwar
     assert_same_table(result, run_sql(awkward_dir, maintenance_sql.SEGMENT_TABLE_UPSERT))
 
     published = SegmentTable(spark, str(tmp_path))
-    assert rows_of(published.changes(1)) == rows_of(result.where("action != 'unchanged'"))
+    assert rows_of(published.changes(711)) == rows_of(result.where("action != 'unchanged'"))
     before = rows_of(published.read())
-    published.upsert(2, scoring.rfm_segments(spark, awkward_dir).where("household_key > 0"))
-    assert published.changes(2).isEmpty() and rows_of(published.read()) == before
+    published.upsert(712, scoring.rfm_segments(spark, awkward_dir).where("household_key > 0"))
+    assert published.changes(712).isEmpty() and rows_of(published.read()) == before
 
 
 def test_the_backfill_builds_only_what_is_missing(spark, awkward_dir, tmp_path):
@@ -157,6 +155,9 @@ def test_the_backfill_builds_only_what_is_missing(spark, awkward_dir, tmp_path):
     assert others == data_files(tmp_path) - data_files(unfinished)
     assert_same_table(snapshots.read(), run_sql(awkward_dir, maintenance_sql.SEGMENT_SNAPSHOT_BACKFILL))
 
+    snapshots.rebuild(lines.where("day > 100"), [74])
+    assert 74 in snapshots.days() and snapshots.read([74]).isEmpty()
+
 
 def test_history_opens_a_row_per_change_and_ignores_replays(spark, tmp_path):
     history = SegmentHistory(spark, str(tmp_path))
@@ -179,20 +180,3 @@ def test_frozen_edges_show_drift_that_relative_scores_hide(spark, tmp_path):
     frozen = score_with_saved_edges(household_metrics(spending(1), 11), str(tmp_path))
     assert set(rows_of(frozen, "m_score")) == {(1,)}
     assert len(set(rows_of(segment_households(spending(1)), "m_score"))) == 5
-
-
-def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
-    main(["list"])
-    assert "rfm_segments" in capsys.readouterr().out
-    try:
-        main(["run", "rfm_metrics", awkward_dir, str(tmp_path), "--last-day", "800"])
-    finally:
-        spark.conf.unset(LAST_DAY_SETTING)
-    written = spark.read.parquet(str(tmp_path / "rfm_metrics"))
-    assert_same_table(written, run_sql(awkward_dir, common_sql.metrics_of(reference_day=801)))
-
-
-def test_the_command_line_names_a_missing_source(spark, tmp_path, capsys):
-    with pytest.raises(SystemExit) as stop:
-        main(["analyse", str(tmp_path), str(tmp_path / "out")])
-    assert stop.value.code == 1 and "basket_lines is missing" in capsys.readouterr().err

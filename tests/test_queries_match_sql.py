@@ -2,12 +2,15 @@
 
 import importlib
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shopperlens.plans.catalogue import all_queries
-from tests.support import AS_ON_A_CLUSTER, assert_same_table, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, plan_of, run_sql
 
 
 def statement_of(query) -> str | None:
@@ -17,6 +20,12 @@ def statement_of(query) -> str | None:
     return None
 
 
+def checked_plan(frame: DataFrame) -> DataFrame:
+    """No result, final or intermediate, may need a cross join or a Python call per row."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+    return frame
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, running a few at a time: on small tables one query leaves most cores idle."""
@@ -27,12 +36,14 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
 
     def compare(query, tables: str) -> None:
         session, data_dir = inputs[tables]
-        assert_same_table(query(session, data_dir), run_sql(data_dir, statement_of(query)))
+        assert_same_table(checked_plan(query(session, data_dir)), run_sql(data_dir, statement_of(query)))
 
     pool = ThreadPoolExecutor(4)
     selected = (item for item in request.session.items if item.module is request.module)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    checkpoint = DataFrame.checkpoint
+    with mock.patch.object(DataFrame, "checkpoint", lambda frame: checkpoint(checked_plan(frame))):
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])

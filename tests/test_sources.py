@@ -68,9 +68,9 @@ def test_a_bad_value_or_a_differing_header_fails_instead_of_loading_wrongly(spar
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with folders.scratch(spark, "test") as folder:
-        folders.touch(spark, f"{folder.path}/file")
-        assert folder.path.startswith(spark.sparkContext.getCheckpointDir())
-    assert not folders.exists(spark, folder.path)
+        folders.touch(spark, f"{folder}/file")
+        assert folder.startswith(spark.sparkContext.getCheckpointDir())
+    assert not folders.exists(spark, folder)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopperlens.plans import streams_sql
+from shopperlens.plans.streams import stream_weekly_revenue
 from shopperlens.sources.schemas import BY_TABLE
 from shopperlens.sources.tables import Tables
 from shopperlens.streaming.baskets import BasketAssembly
@@ -72,6 +73,14 @@ def test_shuffled_batches_and_a_stop_in_the_last_write_change_nothing(spark, awk
     assert_same_table(job.result(), run_sql(awkward_dir, statement))
 
 
+def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(spark, awkward_dir, tmp_path):
+    with stop_during_write(4):
+        stream_weekly_revenue(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        totals = stream_weekly_revenue(spark, awkward_dir, str(tmp_path))
+        assert_same_table(totals, run_sql(awkward_dir, streams_sql.STREAM_WEEKLY_REVENUE))
+
+
 def test_alerts_are_raised_for_silent_households_then_corrected_and_withdrawn(spark, tmp_path):
     landing, job = Landing(spark, tmp_path), LapseAlerts(spark, str(tmp_path / "job"))
 
