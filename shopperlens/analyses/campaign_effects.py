@@ -19,6 +19,7 @@ from shopperlens.operators.nearest import nearest_match
 from shopperlens.operators.ranking import with_position
 
 _BEFORE_ALL_DAYS = -(2**31)
+_CHANGE = "IF(day >= start_day, revenue, -revenue)"
 
 
 def with_baseline(campaigns: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def baseline_response(
     lines: DataFrame, targets: DataFrame, campaigns: DataFrame, segments: DataFrame
 ) -> DataFrame:
     """Per segment, the share of mailings with a visit during the campaign and during its baseline."""
-    mailings = lookup_join(mailed_pairs(targets), with_baseline(campaigns), ["campaign"])
+    mailings = _mailed_baselines(targets, campaigns)
     days = visits(lines).selectExpr("household_key AS visitor", "day")
     nearby = F.expr("visitor = household_key AND day >= baseline_day AND day <= end_day")
     flags = (
@@ -72,33 +73,12 @@ def spend_lift(lines: DataFrame, targets: DataFrame, campaigns: DataFrame) -> Da
     Only households that had shopped before the campaign count. The unmailed are never listed per campaign:
     their figures are those of everyone, taken from totals per day, less those of the mailed.
     """
-    windows = with_baseline(campaigns)
-    daily = materialize(
-        visits(lines).selectExpr(
-            "household_key", "day", "revenue", "min(day) OVER (PARTITION BY household_key) AS first_day"
-        )
-    )
-    change = F.expr("IF(day >= start_day, revenue, -revenue)")
-    mailed = (
-        daily.join(lookup_join(mailed_pairs(targets), windows, ["campaign"]), "household_key")
-        .where("first_day < start_day AND (day = first_day OR day >= baseline_day AND day <= end_day)")
-        .groupBy("campaign")
-        .agg(
-            F.expr("count_if(day = first_day) AS targeted"),
-            total_if("day >= baseline_day", change).alias("targeted_sum"),
-        )
-    )
-    by_day = materialize(
-        daily.groupBy("first_day", "day").agg(F.expr("count(*) AS households"), total("revenue").alias("revenue"))
-    )
-    earlier = windows.selectExpr("campaign", f"{_BEFORE_ALL_DAYS}L AS since", "start_day - 1L AS until")
-    population = range_join(by_day.where("day = first_day"), earlier, "day", "since", "until")
-    everyone = lookup_join(by_day, _campaign_days(by_day, campaigns), ["day"]).where("first_day < start_day")
+    first_day = "min(day) OVER (PARTITION BY household_key) AS first_day"
+    daily = materialize(visits(lines).selectExpr("household_key", "day", "revenue", first_day))
     parts = [
-        windows.select("campaign"),
-        mailed,
-        population.select("campaign", "households"),
-        everyone.select("campaign", change.alias("overall_sum")),
+        with_baseline(campaigns).select("campaign"),
+        _change_of_mailed(daily, targets, campaigns),
+        _change_of_everyone(daily, campaigns),
     ]
     targeted, untargeted = F.sum("targeted"), F.expr("sum(households - targeted)")
     return (
@@ -151,6 +131,34 @@ def control_group(targets: DataFrame, segments: DataFrame, one_in: int = 10, see
     )
 
 
+def _mailed_baselines(targets: DataFrame, campaigns: DataFrame) -> DataFrame:
+    return lookup_join(mailed_pairs(targets), with_baseline(campaigns), ["campaign"])
+
+
+def _change_of_mailed(daily: DataFrame, targets: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign, the `targeted` earlier shoppers, each counted at its first visit, and their `targeted_sum`."""
+    return (
+        daily.join(_mailed_baselines(targets, campaigns), "household_key")
+        .where("first_day < start_day AND (day = first_day OR day BETWEEN baseline_day AND end_day)")
+        .groupBy("campaign")
+        .agg(
+            F.expr("count_if(day = first_day) AS targeted"),
+            total_if("day >= baseline_day", F.expr(_CHANGE)).alias("targeted_sum"),
+        )
+    )
+
+
+def _change_of_everyone(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Rows that add up, per campaign, to all earlier shoppers (`households`) and their change (`overall_sum`)."""
+    by_day = materialize(
+        daily.groupBy("first_day", "day").agg(F.expr("count(*) AS households"), total("revenue").alias("revenue"))
+    )
+    earlier = with_baseline(campaigns).selectExpr("*", f"{_BEFORE_ALL_DAYS}L AS since", "start_day - 1L AS until")
+    shoppers = range_join(by_day.where("day = first_day"), earlier, "day", "since", "until")
+    spend = lookup_join(by_day, _campaign_days(by_day, campaigns), ["day"]).where("first_day < start_day")
+    return stacked([shoppers.select("campaign", "households"), spend.selectExpr("campaign", f"{_CHANGE} overall_sum")])
+
+
 def _campaign_days(dated: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each `day` that occurs, with every `campaign`, and its `start_day`, whose baseline or window holds it."""
     days = range_join(dated.select("day").distinct(), with_baseline(campaigns), "day", "baseline_day", "end_day")

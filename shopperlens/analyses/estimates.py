@@ -19,7 +19,10 @@ PERCENTS = (1, 20, 25, 40, 50, 60, 75, 80, 99)
 
 
 def value_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000) -> DataFrame:
-    """Percentiles of line, basket and household value, each within n / `accuracy` positions of the exact one."""
+    """Percentiles of line, basket and household value, each within n / `accuracy` positions of the exact one.
+
+    The sketch holds doubles, so an estimate keeps its exact cents up to 15 digits.
+    """
     measures = {"sales_value": lines, "basket_total": basket_totals(lines), "monetary": household_metrics(lines, 0)}
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     sketched = stacked(

@@ -101,6 +101,26 @@ def overdue_households(lines: DataFrame, segments: DataFrame, patience: float =
     )
 
 
+def return_curve(lines: DataFrame, last_day: int) -> DataFrame:
+    """For each length of absence, the chance that a household is still away: a Kaplan-Meier curve.
+
+    Every visit starts an absence. One that is still open on `last_day` counts as long as it has been watched,
+    and is neither a return nor a loss. Where the curve flattens, silence has come to mean churn.
+    """
+    next_visit = "lead(day) OVER (PARTITION BY household_key ORDER BY day) AS next_visit"
+    # The windows below see one row per length, which the calendar bounds.
+    so_far = "OVER (ORDER BY days_away)"
+    return (
+        visits(lines.where(f"day <= {last_day}"))
+        .selectExpr("day", next_visit)
+        .where(f"day < {last_day}")
+        .groupBy(F.expr(f"coalesce(next_visit, {last_day}) - day AS days_away"))
+        .agg(F.expr("count(*) AS absences"), F.expr("count(next_visit) AS returned"))
+        .selectExpr("days_away", "sum(absences) OVER (ORDER BY days_away DESC) AS watched", "returned")
+        .selectExpr("*", f"IF(returned = watched, 0, exp(sum(log1p(-returned / watched)) {so_far})) AS still_away")
+    )
+
+
 def winback_audience(
     lines: DataFrame,
     targets: DataFrame,

@@ -32,9 +32,10 @@ def with_cluster(metrics: DataFrame, clusters: int = 8, seed: int = 0) -> DataFr
         .sortWithinPartitions(*METRICS)
         .select(array_to_vector("centre").alias("features"), "households")
     )
-    if cells.count() < 2:
+    if cells.isEmpty():
         return metrics.withColumn("cluster", F.lit(1))
-    model = KMeans(k=clusters, seed=seed, weightCol="households", maxIter=200, tol=3e-3).fit(cells)
+    # The default block solver fails when seeding finds fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, weightCol="households", maxIter=200, tol=3e-3, solver="row").fit(cells)
     distances = ", ".join(
         " + ".join(f"pow({x} - {value}D, 2)" for x, value in zip(coordinates, centre))
         for centre in sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())

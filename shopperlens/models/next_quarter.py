@@ -21,6 +21,8 @@ _MEMORY_DAYS = 180
 _SETTLING_DAYS = 14
 # Households weigh by their usual spend up to this amount, so that a few huge cards do not set the model.
 _FULL_WEIGHT_SPEND = 500
+# A quarter counts as at most this many times the usual spend. Unbounded ratios make the fit diverge.
+_MAX_GROWTH = 20
 # A visit counts up to this many times the household's typical one. A few ordinary visits are mixed into that,
 # so that a lone huge purchase is not typical of itself.
 _SPIKE_FACTOR = 20
@@ -61,9 +63,10 @@ def spend_forecasts(lines: DataFrame, cutoff_day: int) -> DataFrame:
     The model learns what share of its usual spend a household keeps up, so forecasts scale with the household.
     """
     past, present = _quarters(lines, cutoff_day)
-    weight = f"least(usual_spend, {_FULL_WEIGHT_SPEND})"
-    model = fit(past.where("usual_spend >= 1"), _SPEND_FEATURES, "next_spend / usual_spend", "poisson", weight)
-    return present.select("household_key", (F.col("usual_spend") * model.predict()).alias("predicted_spend"))
+    kept_up, weight = f"least(next_spend / usual_spend, {_MAX_GROWTH})", f"least(usual_spend, {_FULL_WEIGHT_SPEND})"
+    model = fit(past.where("usual_spend >= 1"), _SPEND_FEATURES, kept_up, "poisson", weight)
+    forecast = F.col("usual_spend") * F.least(model.predict(), F.lit(_MAX_GROWTH))
+    return present.select("household_key", forecast.alias("predicted_spend"))
 
 
 def with_outcome(predictions: DataFrame, lines: DataFrame, cutoff_day: int) -> DataFrame:

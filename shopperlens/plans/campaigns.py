@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses import campaign_effects, campaigns
+from shopperlens.analyses.holdout import holdout_readout
 from shopperlens.analyses.mailing_plan import reallocate_mailings
 from shopperlens.plans.common import current_segments
 from shopperlens.sources.tables import Tables
@@ -91,6 +92,12 @@ def control_group_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_effects.control_group(tables.targets, current_segments(tables))
 
 
+def control_group_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, the spend of mailed against held-out households, and the smallest effect that could show."""
+    tables = Tables(spark, data_dir)
+    return holdout_readout(tables.purchases(), control_group_draw(spark, data_dir), tables.campaigns)
+
+
 def mailing_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who loses and who gains when 35% of the Champions' mailings go to At Risk and Potential Loyalists."""
     tables = Tables(spark, data_dir)

@@ -113,8 +113,8 @@ _SPEND = f"""
 CAMPAIGN_SPEND_LIFT = f"""
 SELECT *, targeted_change - untargeted_change AS lift
 FROM (SELECT campaign, count(*) FILTER (mailed) AS targeted, count(*) FILTER (NOT mailed) AS untargeted,
-             avg((window_spend - baseline_spend)::DOUBLE) FILTER (mailed) AS targeted_change,
-             avg((window_spend - baseline_spend)::DOUBLE) FILTER (NOT mailed) AS untargeted_change
+             avg(window_spend - baseline_spend) FILTER (mailed) AS targeted_change,
+             avg(window_spend - baseline_spend) FILTER (NOT mailed) AS untargeted_change
       FROM {_BASELINES} LEFT JOIN ({_SPEND}) USING (campaign) GROUP BY campaign)"""
 
 MATCHED_CONTROL_PAIRS = f"""

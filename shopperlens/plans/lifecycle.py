@@ -30,6 +30,11 @@ def overdue_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.overdue_households(tables.purchases(), current_segments(tables))
 
 
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a household is still away some days after a visit, to choose when silence means churn."""
+    return lifecycle.return_curve(Tables(spark, data_dir).purchases(), Calendar.of(spark).last_day)
+
+
 def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The At Risk and Lost households that were never mailed, with a category to offer."""
     tables = Tables(spark, data_dir)

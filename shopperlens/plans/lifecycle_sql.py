@@ -33,6 +33,18 @@ SELECT household_key, segment, recency_days, median(gap) AS median_gap_days, max
        recency_days > 3 * median(gap) AS overdue
 FROM gaps JOIN segments USING (household_key) GROUP BY household_key, segment, recency_days HAVING count(*) >= 3"""
 
+RETURN_CURVE = """
+WITH visits AS (SELECT DISTINCT household_key, day FROM basket_lines WHERE day <= 711),
+absences AS (
+    SELECT coalesce(later.day, 711) - v.day AS length, later.day IS NOT NULL AS ended
+    FROM visits v ASOF LEFT JOIN visits later ON later.household_key = v.household_key AND later.day > v.day
+    WHERE v.day < 711),
+steps AS (
+    SELECT days_away, count(*) AS watched, count(*) FILTER (ended AND length = days_away) AS returned
+    FROM (SELECT DISTINCT length AS days_away FROM absences) JOIN absences ON length >= days_away
+    GROUP BY days_away)
+SELECT *, product(1 - returned / watched) OVER (ORDER BY days_away) AS still_away FROM steps"""
+
 WINBACK_AUDIENCE = f"""{WITH_SEGMENTS},
 favourites AS (
     SELECT household_key, category FROM basket_lines JOIN products USING (product_id)

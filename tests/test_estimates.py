@@ -2,16 +2,20 @@
 
 from bisect import bisect_left, bisect_right
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from shopperlens.analyses.campaign_effects import control_group
 from shopperlens.analyses.estimates import estimated_scores
+from shopperlens.analyses.holdout import holdout_readout
 from shopperlens.analyses.scoring import score_households
+from shopperlens.operators.frames import local_table
 from shopperlens.plans import estimates, quality_sql, scoring_sql
-from shopperlens.plans.campaigns import control_group_draw
+from shopperlens.plans.campaigns import control_group_draw, control_group_readout
 from shopperlens.plans.common_sql import WITH_SEGMENTS
-from tests.support import assert_same_table, rows_of, run_sql, sql_frame
+from tests.datasets import line
+from tests.support import assert_same_table, rows_of, run_sql, sql_frame, table
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -130,3 +134,33 @@ def test_the_draw_is_repeatable_fair_and_independent_between_campaigns(cluster):
     assert 60 < len(first & second) < 140
     assert 60 < len(first & controls(targets, seed=1)[0]) < 140
     assert 440 < sum(key < 5000 for key in first) < 560
+
+
+def test_the_readout_finds_a_planted_effect_and_equals_its_definition(spark):
+    draw = np.random.default_rng(0)
+    is_control, earlier = np.arange(1000) % 10 == 0, draw.integers(0, 400, 1000)
+    spend = earlier + draw.integers(0, 30, 1000) + np.where(is_control, 0, 8)
+    earlier[:3] = spend[:3] = 0
+    lines = [line(key, key, day, paid[key]) for key in range(3, 1000) for day, paid in [(1, earlier), (20, spend)]]
+    drawn = [(key, 1, bool(held)) for key, held in enumerate(is_control)] + [(5, 2, False), (5, 99, False)]
+    result, lone = rows_of(
+        holdout_readout(
+            table(spark, "basket_lines", [*lines, line(5, 0, 0, 999), line(5, 0, 21, 999), line(5, 0, 15, None)]),
+            local_table(spark, drawn, "household_key long, campaign long, is_control boolean"),
+            table(spark, "campaigns", [(1, None, 11, 20), (2, None, 11, 20)]),
+        )
+    )
+    adjusted = pd.Series(spend - np.polyfit(earlier, spend, 1)[0] * earlier).groupby(is_control)
+    effect, error = adjusted.mean()[False] - adjusted.mean()[True], np.sqrt((adjusted.sem() ** 2).sum())
+    assert result == pytest.approx((1, 900, 100, effect, error, 2.8 * error))
+    assert abs(effect - 8) < 3 * error < 4
+    assert lone == (2, 1, 0, None, None, None)
+
+
+def test_the_readout_covers_every_drawn_household_of_a_known_campaign(spark, data_dir):
+    listed = f"""{WITH_SEGMENTS}
+        SELECT campaign, count(DISTINCT household_key) AS households
+        FROM campaign_targets JOIN segments USING (household_key) JOIN campaigns USING (campaign)
+        WHERE start_day <= end_day GROUP BY campaign"""
+    readout = control_group_readout(spark, data_dir)
+    assert_same_table(readout.selectExpr("campaign", "mailed + controls AS households"), run_sql(data_dir, listed))

@@ -66,6 +66,17 @@ def lone_dir(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("lone"), tables)
 
 
+@pytest.fixture(scope="module")
+def erratic_dir(tmp_path_factory):
+    """Fewer households than clusters, whose spend leaps by many orders of magnitude."""
+    lines = [
+        line(household, 1000 * household + day, day, 10**14 if day > 150 * household else 1, product=household)
+        for household in range(1, 6)
+        for day in range(household, 712, 9 * household)
+    ]
+    return datasets.write(tmp_path_factory.mktemp("erratic"), {"basket_lines": lines})
+
+
 def pandas_of(frame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
@@ -83,7 +94,7 @@ def altered(data_dir: str, folder: Path, **replacements: str) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "lone_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["awkward_dir", "lone_dir", "erratic_dir", "empty_dir"])
 @pytest.mark.parametrize("model", FACTS, ids=lambda model: model.__name__)
 def test_every_row_gets_a_valid_prediction(spark, request, model, tables):
     data_dir = request.getfixturevalue(tables)
