@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.functions.money import TOTAL, paid, revenue, total
+from shopperlens.functions.money import TOTAL, net_value, revenue, spend
 from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import stacked
 
@@ -19,7 +19,7 @@ METRICS = ("recency_days", "frequency", "monetary")
 def basket_totals(lines: DataFrame) -> DataFrame:
     """Each basket's net value and its numbers of lines and of zero-value lines."""
     return lines.groupBy("basket_id").agg(
-        total("sales_value").alias("basket_total"),
+        net_value().alias("basket_total"),
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(sales_value = 0) AS zero_lines"),
     )
@@ -51,7 +51,7 @@ def household_metrics(
     households = lines.groupBy(*within, "household_key").agg(
         F.expr("max(day) AS last_day"),
         F.expr("count(DISTINCT basket_id) AS frequency"),
-        F.sum(paid()).cast(TOTAL).alias("monetary"),
+        spend().alias("monetary"),
         *extra,
     )
     if reference_day is None:
@@ -75,13 +75,11 @@ def activity_as_of(lines: DataFrame, snapshot_days: Sequence[int]) -> DataFrame:
     days = sorted(set(snapshot_days))
     first_seen = F.expr(f"CASE {' '.join(f'WHEN day <= {day} THEN {day}' for day in days)} END AS first_seen")
     seen = lines.where(f"day <= {days[-1]}")
-    spend = seen.groupBy("household_key", first_seen).agg(
-        F.expr("max(day) AS last_day"), F.sum(paid()).alias("monetary")
-    )
+    paid = seen.groupBy("household_key", first_seen).agg(F.expr("max(day) AS last_day"), spend().alias("monetary"))
     trips = seen.groupBy("household_key", "basket_id").agg(F.expr("min(day) AS day"))
     new_trips = trips.groupBy("household_key", first_seen).agg(F.expr("count(*) AS frequency"))
     return (
-        stacked([spend, new_trips])
+        stacked([paid, new_trips])
         .selectExpr("*", f"explode(array({', '.join(map(str, days))})) AS snapshot_day")
         .where("snapshot_day >= first_seen")
         .groupBy("snapshot_day", "household_key")

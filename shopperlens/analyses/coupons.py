@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.demographics import income_bands
-from shopperlens.functions.money import total
+from shopperlens.functions.money import line_sum, total
 from shopperlens.functions.numeric import (
     correlation,
     or_zero,
@@ -74,7 +74,7 @@ def redemption_correlations(metrics: DataFrame, redemptions: DataFrame, demograp
 
 def coupon_value() -> Column:
     """Aggregate over lines: the money given away in coupons and top-ups, which are booked as negatives."""
-    return total(F.expr("-(coalesce(coupon_disc, 0) + coalesce(coupon_match_disc, 0))")).alias("coupon_value")
+    return (-or_zero(line_sum("coupon_disc")) - or_zero(line_sum("coupon_match_disc"))).alias("coupon_value")
 
 
 def coupon_value_share(segments: DataFrame) -> DataFrame:

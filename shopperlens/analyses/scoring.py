@@ -44,6 +44,9 @@ class Edge(NamedTuple):
 
 Edges = Mapping[str, Sequence[Edge]]
 
+# Stands in where there are no edges. Constant scores would turn later joins on them into nested loops.
+_OUT_OF_REACH = Edge("double('inf')")
+
 
 def score_households(
     metrics: DataFrame, bins: int = QUINTILES, within: Sequence[str] = (), strict: bool = False
@@ -74,7 +77,7 @@ def exact_edges(metrics: DataFrame, bins: int = QUINTILES) -> Edges:
 def score_against(metrics: DataFrame, edges: Edges, bins: int = QUINTILES) -> DataFrame:
     """Score households against given edges, which may be exact, estimated or saved earlier."""
     recency, frequency, monetary = (
-        bin_beyond(edge.passed_by(metric) for edge in edges.get(metric, ())) for metric in METRICS
+        bin_beyond(edge.passed_by(metric) for edge in edges.get(metric) or [_OUT_OF_REACH]) for metric in METRICS
     )
     scored = metrics.withColumns(dict(zip(SCORES, (bins + 1 - recency, frequency, monetary))))
     return scored.selectExpr("*", "r_score + f_score + m_score AS rfm_score")

@@ -10,11 +10,6 @@ AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)
 
 
-def paid() -> Column:
-    """A line's `sales_value` if it is positive, else null: free and voided lines are not netted."""
-    return F.expr("CASE WHEN sales_value > 0 THEN sales_value END")
-
-
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of an amount, 0 if there is none."""
     return or_zero(F.sum(amount)).cast(TOTAL)
@@ -25,6 +20,28 @@ def total_if(condition: str, amount: ColumnOrName) -> Column:
     return total(F.when(F.expr(condition), as_column(amount)))
 
 
+def line_sum(amount: str) -> Column:
+    """Aggregate for raw lines: the exact sum of a SQL amount, null if there is none.
+
+    Spark adds wide decimals as `BigDecimal` objects but narrow ones as plain longs. Summing the whole thousands
+    and the remainder apart keeps to longs, which takes about a quarter off an aggregation of lines. It holds
+    for up to 10^13 lines in a group and totals up to 10^21.
+    """
+    thousands = f"sum(bigint({amount}) DIV 1000)"
+    remainder = f"sum(CAST(coalesce(try_cast({amount} AS DECIMAL(5,2)), ({amount}) % 1000) AS DECIMAL(8,2)))"
+    return F.expr(f"CAST(1000BD * {thousands} + {remainder} AS {TOTAL.simpleString()})")
+
+
+def spend(condition: str = "true") -> Column:
+    """Aggregate over lines: their positive sales, null if there are none. Free and voided lines are not netted."""
+    return line_sum(f"CASE WHEN sales_value > 0 AND ({condition}) THEN sales_value END")
+
+
 def revenue() -> Column:
-    """Aggregate over lines: what was paid, as the column `revenue`."""
-    return total(paid()).alias("revenue")
+    """Aggregate over lines: `spend` or 0, as the column `revenue`."""
+    return or_zero(spend()).alias("revenue")
+
+
+def net_value() -> Column:
+    """Aggregate over lines: all their sales, voids included, or 0."""
+    return or_zero(line_sum("sales_value"))

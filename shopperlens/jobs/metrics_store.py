@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import with_recency
-from shopperlens.functions.money import TOTAL, paid
+from shopperlens.functions.money import TOTAL, spend
 from shopperlens.operators.joins import within_span_of
 from shopperlens.sources.stored import BatchTable, KeyedTable
 
@@ -39,7 +39,7 @@ class MetricsStore:
         known = earlier.where("frequency = 1").selectExpr(*_TRIP, "true AS known")
         trips = lines.groupBy(*_TRIP).agg(
             F.expr("max(day) AS last_day"),
-            F.sum(paid()).alias("monetary"),
+            spend().alias("monetary"),
             F.expr("count(*) AS n_lines"),
             F.expr("max(load_day) AS last_load_day"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import visits
 from shopperlens.functions.calendar import QUARTER_DAYS
-from shopperlens.functions.money import paid, total
+from shopperlens.functions.money import spend
 from shopperlens.models.linear import fit
 from shopperlens.operators.execution import materialize
 
@@ -74,7 +74,7 @@ def with_outcome(predictions: DataFrame, lines: DataFrame, cutoff_day: int) -> D
     outcome = (
         lines.where(f"day > {cutoff_day} AND day <= {cutoff_day + QUARTER_DAYS}")
         .groupBy("household_key")
-        .agg(F.lit(0).alias("churned"), total(paid()).alias("actual_spend"))
+        .agg(F.lit(0).alias("churned"), spend().alias("actual_spend"))
     )
     return predictions.join(outcome, "household_key", "left").fillna({"churned": 1, "actual_spend": 0})
 

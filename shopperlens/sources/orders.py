@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.functions.calendar import day_number
-from shopperlens.functions.money import AMOUNT, paid
+from shopperlens.functions.money import AMOUNT, spend
 
 
 def order_purchases(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -13,14 +13,14 @@ def order_purchases(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     Prices are rounded to cents line by line; those that are not finite or too large are null. `sales_value`
     is the sum of an order's positive lines, taken before the join so that a huge order is a single row.
     """
-    spend = (
+    paid = (
         order_lines.select("l_orderkey", F.col("l_extendedprice").try_cast(AMOUNT).alias("sales_value"))
         .groupBy(F.col("l_orderkey").alias("basket_id"))
-        .agg(F.sum(paid()).alias("sales_value"))
+        .agg(spend().alias("sales_value"))
     )
     placed = orders.dropna(subset=["o_custkey", "o_orderdate"]).select(
         F.col("o_custkey").cast("long").alias("household_key"),
         F.col("o_orderkey").alias("basket_id"),
         day_number("o_orderdate", orders.schema["o_orderdate"].dataType).alias("day"),
     )
-    return placed.join(spend, "basket_id")
+    return placed.join(paid, "basket_id")

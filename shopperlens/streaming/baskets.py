@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopperlens.functions.money import total
+from shopperlens.functions.money import net_value, total
 from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.frames import stacked
 from shopperlens.operators.joins import lookup_join, within_span_of
@@ -43,7 +43,7 @@ class BasketAssembly(StreamingJob):
         known = within_span_of(self._baskets.read(), lines, "basket_id").selectExpr("basket_id", "true AS known")
         baskets = lines.groupBy("basket_id").agg(
             F.expr("count(*) AS n_lines"),
-            total("sales_value").alias("basket_total"),
+            net_value().alias("basket_total"),
             F.expr("min(load_day) < max(load_day) AS loaded_twice"),
         )
         reopened = "loaded_twice OR known IS NOT NULL AS reopened"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopperlens.functions.calendar import WEEK_DAYS, period_of
-from shopperlens.functions.money import paid, total, total_if
+from shopperlens.functions.money import spend, total
 from shopperlens.operators.execution import run_together
 from shopperlens.sources.schemas import BASKET_LINES
 from shopperlens.sources.stored import BatchTable, KeyedTable
@@ -36,9 +36,9 @@ class WeeklyRevenue(StreamingJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         additions = rows.groupBy("week", "store_id").agg(
             F.expr("count_if(NOT late) AS n_lines"),
-            total_if("NOT late", paid()).alias("revenue"),
+            spend("NOT late").alias("revenue"),
             F.expr("count_if(late) AS late_lines"),
-            total_if("late", paid()).alias("late_revenue"),
+            spend("late").alias("late_revenue"),
         )
         run_together(
             lambda: self._late_lines.append(batch, rows.where("late")),

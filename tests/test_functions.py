@@ -1,6 +1,7 @@
 """Column expressions against their definitions."""
 
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shopperlens.functions import delimited
 from shopperlens.functions.binning import bin_of_position, edge_position_exprs, edge_positions
 from shopperlens.functions.calendar import day_number, month_of, period_of
+from shopperlens.functions.money import line_sum
 from shopperlens.functions.numeric import correlation, ratio, round_half_even
 from shopperlens.operators.frames import local_table
 from tests.support import configured, rows_of
@@ -45,6 +47,17 @@ def test_rounding_agrees_with_numpy(spark, places):
     assert list(rounded) == np.round(exact, places).tolist()
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_line_sums_are_exact_at_every_magnitude(spark, ansi):
+    texts = ["0", "0.01", "999.99", "1000", "1000.01", "123456789.87", "9999999999999999.99"]
+    amounts = [sign * Decimal(text) for text in texts for sign in (1, -1)]
+    groups = [[amount] * 1001 for amount in amounts] + [amounts[::3], [None, amounts[2]]]
+    rows = [(key, amount) for key, group in enumerate(groups) for amount in group] + [(99, None)]
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        sums = local_table(spark, rows, "key int, amount decimal(18,2)").groupBy("key").agg(line_sum("amount"))
+        assert rows_of(sums) == [(key, sum(filter(None, group))) for key, group in enumerate(groups)] + [(99, None)]
+
+
 def test_zero_divisors_give_null(spark):
     frame = local_table(spark, [(1, 0), (2, 0)], "a int, b int")
     assert rows_of(frame.select(ratio("a", "b"))) == [(None,), (None,)]
