@@ -4,6 +4,8 @@ Spark's CSV reader needs one layout for all rows and forgives open quotes and lo
 each bring their own header, and that must be validated strictly, are therefore taken apart here.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -37,6 +39,11 @@ def field_text(field: Column) -> Column:
     return F.trim(F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field))
 
 
+def column_name(field: Column) -> Column:
+    """A header field as a name, with its ASCII letters in lower case."""
+    return F.translate(field_text(field), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def is_missing(text: Column) -> Column:
     """Whether a field is absent or holds a null token."""
     return text.isNull() | text.isin(*NULL_TOKENS)

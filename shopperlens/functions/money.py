@@ -27,9 +27,10 @@ def line_sum(amount: str) -> Column:
     and the remainder apart keeps to longs, which takes about a quarter off an aggregation of lines. It holds
     for up to 10^13 lines in a group and totals up to 10^21.
     """
-    thousands = f"sum(bigint({amount}) DIV 1000)"
-    remainder = f"sum(CAST(coalesce(try_cast({amount} AS DECIMAL(5,2)), ({amount}) % 1000) AS DECIMAL(8,2)))"
-    return F.expr(f"CAST(1000BD * {thousands} + {remainder} AS {TOTAL.simpleString()})")
+    thousands = f"bigint({amount}) DIV 1000"
+    small, large = (f"CAST({part} AS DECIMAL(8,2))" for part in (amount, f"({amount}) - 1000 * ({thousands})"))
+    remainder = f"IF({thousands} = 0, {small}, {large})"
+    return F.expr(f"CAST(1000BD * sum({thousands}) + sum({remainder}) AS {TOTAL.simpleString()})")
 
 
 def spend(condition: str = "true") -> Column:

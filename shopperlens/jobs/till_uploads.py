@@ -79,7 +79,7 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     header = delimited.split_fields(F.col("lines")[0])
     return (
         files.select("file_id", delimited.split_lines(F.col("body")).alias("lines"))
-        .withColumn("names", F.transform(header, lambda field: F.lower(delimited.field_text(field))))
+        .withColumn("names", F.transform(header, delimited.column_name))
         .selectExpr(
             "file_id",
             "lines",
