@@ -13,6 +13,9 @@ from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.itemsets import frequent_itemsets
 from shopperlens.operators.joins import lookup_join
 
+_GIANT_LINES = 300
+_GIANTS_SET_ASIDE = 100
+
 
 def category_affinity(lines: DataFrame, products: DataFrame, segments: DataFrame, min_trips: int = 5) -> DataFrame:
     """Per segment, support, confidence and lift of the category pairs that `min_trips` trips hold together.
@@ -53,23 +56,31 @@ def frequent_product_pairs(
 
     Counts may fall short by `tolerance` times T, and are never too high. So no pair that reaches T is missed,
     and none below (1 - tolerance) T is listed. A tolerance of 0 gives the exact answer with a larger shuffle.
+
+    The few largest baskets cannot make a pair frequent by themselves. So their pairs are never formed; they are
+    only asked whether they hold the pairs that the other baskets have put forward.
     """
     bought = lines.where("product_id IS NOT NULL").select("basket_id", "product_id")
-    all_baskets, product_lines = run_together(
+    (all_baskets, largest), product_lines = run_together(
         lambda: _count_baskets(lines), lambda: materialize(bought.groupBy("product_id").count())
     )
     threshold = max(min_baskets, min_support * all_baskets)
     allowed_error = math.floor(tolerance * threshold)
+    enough = math.ceil(threshold) - allowed_error
+    giants = largest[: enough - 1]
 
     # A product with fewer lines than T cannot be in T baskets. This also bounds the size of a basket's set.
     common = product_lines.where(F.col("count") >= math.ceil(threshold)).select("product_id")
-    baskets = lookup_join(bought, common, ["product_id"]).groupBy("basket_id")
+    baskets = lookup_join(bought.where(~F.col("basket_id").isin(giants)), common, ["product_id"]).groupBy("basket_id")
     sets = baskets.agg(F.collect_set("product_id").alias("products"))
-    return (
+    pairs = (
         co_occurrences(sets, "products", slack=Fraction(allowed_error, max(all_baskets, 1)))
-        .where(f"item_a < item_b AND sets >= {math.ceil(threshold) - allowed_error}")
+        .where(f"item_a < item_b AND sets >= {enough - len(giants)}")
         .selectExpr("item_a AS product_a", "item_b AS product_b", "sets AS baskets")
     )
+    if giants:
+        pairs = _with_counts_from(pairs, bought.where(F.col("basket_id").isin(giants)))
+    return pairs.where(f"baskets >= {enough}")
 
 
 def frequent_category_sets(
@@ -86,5 +97,24 @@ def frequent_category_sets(
     )
 
 
-def _count_baskets(lines: DataFrame) -> int:
-    return lines.select("basket_id").distinct().count()
+def _count_baskets(lines: DataFrame) -> tuple[int, list[int]]:
+    """The number of baskets, and the ids of the largest giant ones from the largest down."""
+    sizes = materialize(
+        lines.groupBy("basket_id")
+        .agg(F.expr("count(*) AS n_lines"))
+        .groupBy(F.expr(f"IF(n_lines > {_GIANT_LINES}, basket_id, NULL) AS giant"))
+        .agg(F.expr("count(*) AS baskets"), F.expr("max(n_lines) AS n_lines"))
+    )
+    largest = sizes.where("giant IS NOT NULL").orderBy(F.desc("n_lines"), "giant").take(_GIANTS_SET_ASIDE)
+    return sizes.selectExpr("coalesce(sum(baskets), 0)").first()[0], [row.giant for row in largest]
+
+
+def _with_counts_from(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to each pair's `baskets` those among a few more baskets that hold both products."""
+    holders = materialize(lines.groupBy("product_id").agg(F.collect_set("basket_id")))
+    return (
+        pairs.join(holders.toDF("product_a", "hold_a"), "product_a", "left")
+        .join(holders.toDF("product_b", "hold_b"), "product_b", "left")
+        .withColumn("baskets", F.expr("baskets + coalesce(array_size(array_intersect(hold_a, hold_b)), 0)"))
+        .select(*pairs.columns)
+    )

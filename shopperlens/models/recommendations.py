@@ -53,7 +53,7 @@ def recommend_products(
 
     numbered = lookup_join(lookup_join(pairs, users, ["household_key"]), items, ["product_id"])
     owned = materialize(numbered.selectExpr("user", "item", "1F AS rating"))
-    estimator = ALS(rank=rank, maxIter=5, regParam=0.05, implicitPrefs=True, alpha=2.0, seed=seed)
+    estimator = ALS(rank=rank, maxIter=8, regParam=0.15, implicitPrefs=True, alpha=2.0, seed=seed)
     model = estimator.setNumBlocks(max(_MIN_TRAINING_BLOCKS, owned.count() // _PAIRS_PER_TRAINING_BLOCK)).fit(owned)
 
     place = "row_number() OVER (PARTITION BY user ORDER BY score DESC, item) AS place"

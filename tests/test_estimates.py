@@ -1,11 +1,14 @@
 """Approximate and random results stay within their stated bounds."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from shopperlens.analyses.baskets import frequent_product_pairs
 from shopperlens.analyses.campaign_effects import control_group
 from shopperlens.analyses.estimates import estimated_scores
 from shopperlens.analyses.holdout import holdout_readout
@@ -111,6 +114,16 @@ def test_no_frequent_product_pair_is_missed_and_no_rare_one_listed(spark, data_d
     assert all(0 <= true[pair] - count <= 0.2 * threshold for pair, count in listed.items())
 
 
+@pytest.mark.parametrize("giants", [1, 3, 4])
+def test_giant_baskets_count_in_full(cluster, giants):
+    baskets = [[*range(first, 40), *[0] * 400] for first in range(giants)]
+    baskets += [[1, 2], [1, 2, 3], [2, 3, 50], [2, 50]] * 2
+    lines = [line(1, basket, 1, 1, product) for basket, products in enumerate(baskets) for product in products]
+    true = Counter(pair for products in baskets for pair in combinations(sorted(set(products)), 2))
+    pairs = frequent_product_pairs(table(cluster, "basket_lines", lines), min_baskets=4, tolerance=0)
+    assert rows_of(pairs) == sorted((*pair, count) for pair, count in true.items() if count >= 4)
+
+
 def test_the_control_group_is_exactly_a_tenth_of_each_stratum(spark, data_dir):
     drawn = control_group_draw(spark, data_dir)
     strata = f"""{WITH_SEGMENTS}
