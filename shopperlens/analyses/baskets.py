@@ -13,6 +13,7 @@ from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.itemsets import frequent_itemsets
 from shopperlens.operators.joins import lookup_join
 
+# A basket with more lines is a giant. So many are counted apart; any others are counted like every basket.
 _GIANT_LINES = 300
 _GIANTS_SET_ASIDE = 100
 

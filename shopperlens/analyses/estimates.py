@@ -12,7 +12,7 @@ from shopperlens.analyses.activity import METRICS, basket_totals, household_metr
 from shopperlens.analyses.scoring import RANKED_METRICS, Edge, Edges, score_against
 from shopperlens.functions.binning import QUINTILES, edge_positions
 from shopperlens.functions.calendar import period_of
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, shuffle_partitions
 from shopperlens.operators.frames import stacked
 
 PERCENTS = (1, 20, 25, 40, 50, 60, 75, 80, 99)
@@ -23,7 +23,12 @@ def value_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS, accura
 
     The sketch holds doubles, so an estimate keeps its exact cents up to 15 digits.
     """
-    measures = {"sales_value": lines, "basket_total": basket_totals(lines), "monetary": household_metrics(lines, 0)}
+    measures = {
+        # One task merges the sketches of all partitions, and a scan has far more of those than a shuffle.
+        "sales_value": lines.coalesce(shuffle_partitions(lines.sparkSession)),
+        "basket_total": basket_totals(lines),
+        "monetary": household_metrics(lines, reference_day=0),
+    }
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     sketched = stacked(
         frame.selectExpr(
@@ -44,7 +49,7 @@ def estimated_scores(metrics: DataFrame, bins: int = QUINTILES, accuracy: int =
 
 
 def estimated_edges(metrics: DataFrame, bins: int, accuracy: int) -> Edges:
-    """Edges from three passes without a shuffle.
+    """Edges from three passes that shuffle no rows.
 
     The first estimates the value at each edge. Many households may share it, so the second counts those below
     it and at it, and the third estimates the key at which the edge runs through those ties.

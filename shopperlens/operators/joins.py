@@ -9,8 +9,10 @@ from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
 from shopperlens.operators.execution import shuffle_partitions
 
-_SMALLEST_HOT_SHARE = 1e-4
-_DAY_BITS = 34
+# Bounds the copies of a hot key's lookup rows. Adaptive execution splits any partition that is still too large.
+_MAX_SALTS = 10_000
+# Enough for a range twice as long as all 32-bit integers.
+_RANGE_BITS = 34
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,7 +66,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, first: str, las
         .selectExpr("*", f"length(bin(bigint({last}) - {first})) AS _bits")
         .selectExpr("*", f"explode(sequence(bigint({first}) >> _bits, bigint({last}) >> _bits)) AS _block")
     )
-    asking = points.selectExpr("*", f"explode(sequence(1, {_DAY_BITS})) AS _bits")
+    asking = points.selectExpr("*", f"explode(sequence(1, {_RANGE_BITS})) AS _bits")
     asking = asking.selectExpr("*", f"bigint({point}) >> _bits AS _block")
     matches = asking.join(filed, ["_bits", "_block"]).where(f"{point} BETWEEN {first} AND {last}")
     return matches.drop("_bits", "_block")
@@ -76,13 +78,13 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     typed_keys = ", ".join(f"CAST({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"
 
-    # A bounded sketch names every key that would fill half a partition; a false alarm only costs copies.
-    hot_share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
-    hot = facts.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], hot_share).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    # A key is hot if it would fill half a partition, so there are fewer hot keys than twice the partitions.
+    counts = facts.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
+    hot = counts.where(2 * partitions * F.col("count") > counts.agg(F.sum("count")).scalar()).collect()
+    is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})" if hot else "false"
 
     # The input partition spreads even identical rows, and unlike rand() it is the same when a task reruns.
-    salts = 4 * partitions
+    salts = min(4 * partitions, _MAX_SALTS)
     salted = facts.selectExpr("*", f"IF({is_hot}, pmod(hash(*, spark_partition_id()), {salts}), 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
