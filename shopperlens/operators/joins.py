@@ -26,7 +26,26 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle both sides of an inner or left join, after counting the keys of the facts to spread the hot ones."""
+    partitions = shuffle_partitions(facts.sparkSession)
+    # Both sides must hash a key as the same type.
+    typed_keys = ", ".join(f"CAST({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({typed_keys})"
+
+    # A key is hot if it would fill half a partition, so there are fewer hot keys than twice the partitions.
+    counts = facts.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
+    hot = counts.where(2 * partitions * F.col("count") > counts.agg(F.sum("count")).scalar()).collect()
+    is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})" if hot else "false"
+
+    # The input partition spreads even identical rows, and unlike rand() it is the same when a task reruns.
+    salts = min(4 * partitions, _MAX_SALTS)
+    salted = facts.selectExpr("*", f"IF({is_hot}, pmod(hash(*, spark_partition_id()), {salts}), 0) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -72,24 +91,6 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, first: str, las
     return matches.drop("_bits", "_block")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    partitions = shuffle_partitions(facts.sparkSession)
-    # Both sides must hash a key as the same type.
-    typed_keys = ", ".join(f"CAST({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
-    key_hash = f"xxhash64({typed_keys})"
-
-    # A key is hot if it would fill half a partition, so there are fewer hot keys than twice the partitions.
-    counts = facts.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
-    hot = counts.where(2 * partitions * F.col("count") > counts.agg(F.sum("count")).scalar()).collect()
-    is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})" if hot else "false"
-
-    # The input partition spreads even identical rows, and unlike rand() it is the same when a task reruns.
-    salts = min(4 * partitions, _MAX_SALTS)
-    salted = facts.selectExpr("*", f"IF({is_hot}, pmod(hash(*, spark_partition_id()), {salts}), 0) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
 def _bytes_of(column: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return f"16 + coalesce(octet_length({column}), 0)"
