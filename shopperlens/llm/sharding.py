@@ -102,10 +102,10 @@ def _last_started(steps: Column, most: int, value: Column) -> Column:
     """Binary search among at `most` so many sorted structs for the last whose `start` is not after the value."""
     strides = F.lit([2**power for power in reversed(range(max(most, 1).bit_length()))])
 
-    def search(wanted: Column) -> Column:
+    def search(listed: Column, wanted: Column) -> Column:
         def advance(at: Column, stride: Column) -> Column:
-            return F.when(F.get(steps, at + stride).start <= wanted, at + stride).otherwise(at)
+            return F.when(F.get(listed, at + stride).start <= wanted, at + stride).otherwise(at)
 
-        return F.get(steps, F.aggregate(strides, F.lit(0), advance))
+        return F.get(listed, F.aggregate(strides, F.lit(0), advance))
 
-    return let(value, search)
+    return let(steps, lambda listed: let(value, partial(search, listed)))
