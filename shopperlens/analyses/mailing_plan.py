@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.frames import stacked
 from shopperlens.operators.ranking import with_position
 
@@ -19,25 +19,38 @@ def reallocate_mailings(
 ) -> DataFrame:
     """A plan that keeps the number of mailings: each household whose count changes, before and after.
 
-    Up to `cut_percent` of the donor segment's mailings are taken, always from whoever has most left, and the
-    smaller spender among those. Each goes to another household of the receiving segments, least mailed and then
-    most valuable first. No more are taken than there are households to receive one.
+    `cut_percent` of the donor segment's mailings move, rounded down. Each is taken from whoever has most left, the
+    smaller spender first, and given to whoever in the receiving segments has fewest, the larger spender first. A
+    household may give or get several. Without any receiver nothing moves.
     """
+    if not 0 <= cut_percent <= 100 or donor in receivers:
+        raise ValueError("The cut lies between 0 and 100 percent, and the donor segment cannot also receive.")
     counts = targets.groupBy("household_key").agg(F.expr("count(DISTINCT campaign) AS mailings"))
     households = materialize(
         segments.select("household_key", "segment", "monetary").join(counts, "household_key", "left").fillna(0)
     )
-    given_up = households.where((F.col("segment") == donor) & (F.col("mailings") > 0)).selectExpr(
-        "*", "-1 AS change", "explode(sequence(-mailings, -1)) AS need", "monetary AS worth"
-    )
-    received = households.where(F.col("segment").isin(*receivers)).selectExpr(
-        "*", "1 AS change", "mailings AS need", "-monetary AS worth"
-    )
-    queues = stacked([given_up, received])
-    offered, wanted = queues.selectExpr("count_if(change < 0)", "count_if(change > 0)").first()
+    donors = households.where(F.col("segment") == donor)
+    takers = households.where(F.col("segment").isin(*receivers))
+    offered = 0 if takers.isEmpty() else donors.selectExpr("coalesce(sum(mailings), 0)").first()[0]
+    moved = offered * cut_percent // 100
+    return stacked(run_together(lambda: _levelled(donors, -1, moved), lambda: _levelled(takers, 1, moved)))
+
+
+def _levelled(households: DataFrame, step: int, moves: int) -> DataFrame:
+    """Make so many moves of one `step` up or down, each for a household that is furthest behind.
+
+    The level that all reach follows from the histogram of counts, which has at most one row per campaign.
+    """
+    level, behind = 0, 0
+    for height, count in sorted(households.groupBy(step * F.col("mailings")).count().collect()):
+        if behind * (height - level) > moves:
+            break
+        moves, level, behind = moves - behind * (height - level), height, behind + count
+    rounds, left_over = divmod(moves, max(behind, 1))
+    reached = households.where(step * F.col("mailings") <= level)
     return (
-        with_position(queues, ["need", "worth", "household_key"], within=["change"])
-        .where(f"position <= {min(offered * cut_percent // 100, wanted)}")
-        .groupBy("household_key", "segment", "mailings")
-        .agg(F.expr("mailings + sum(change) AS planned_mailings"))
+        with_position(reached, [-step * F.col("monetary"), "household_key"])
+        .withColumn("planned_mailings", step * F.expr(f"{level + rounds} + bigint(position <= {left_over})"))
+        .where("planned_mailings != mailings")
+        .select("household_key", "segment", "mailings", "planned_mailings")
     )

@@ -133,10 +133,12 @@ mailed AS (
 cuts AS (
     SELECT household_key, -1 AS change, row_number() OVER (ORDER BY remaining DESC, spend, household_key) AS turn
     FROM (SELECT *, unnest(range(mailings)) AS remaining FROM mailed WHERE segment = 'Champions')),
+takers AS (FROM mailed WHERE segment IN ('At Risk', 'Potential Loyalists')),
+enough AS (SELECT max(mailings) + (SELECT count(*) FROM cuts) // count(*) + 1 AS level FROM takers),
 gains AS (
-    SELECT household_key, 1 AS change, row_number() OVER (ORDER BY mailings, spend DESC, household_key) AS turn
-    FROM mailed WHERE segment IN ('At Risk', 'Potential Loyalists'))
+    SELECT household_key, 1 AS change, row_number() OVER (ORDER BY reached, spend DESC, household_key) AS turn
+    FROM (SELECT *, unnest(range(mailings, level)) AS reached FROM takers, enough))
 SELECT household_key, segment, mailings, (mailings + sum(change))::BIGINT AS planned_mailings
 FROM (FROM cuts UNION ALL FROM gains) JOIN mailed USING (household_key)
-WHERE turn <= 0.35 * (SELECT count(*) FROM cuts) AND turn <= (SELECT count(*) FROM gains)
+WHERE turn <= 0.35 * (SELECT count(*) FROM cuts) AND EXISTS (FROM takers)
 GROUP BY household_key, segment, mailings"""
