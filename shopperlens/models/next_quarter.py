@@ -1,7 +1,7 @@
 """Will a household come back in the next quarter, and what will it spend?
 
-Both models learn from the quarters before the cutoff: what was known at the start of each, against what
-happened in it. They are then applied to what is known at the cutoff.
+Both models learn from every quarter before the cutoff: what was known at its start, against what happened in it.
+They are then applied to what is known at the cutoff.
 """
 
 from pyspark.sql import DataFrame
@@ -11,22 +11,32 @@ from shopperlens.analyses.activity import visits
 from shopperlens.functions.calendar import QUARTER_DAYS
 from shopperlens.functions.money import spend
 from shopperlens.models.linear import fit
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, run_together
 
-TRAINING_QUARTERS = 3
-
-# Spend counts less by a factor of e for every this many days that it lies back.
+# A visit counts less by a factor of e for every this many days that it lies back.
 _MEMORY_DAYS = 180
 # Days added to a household's time as a customer, so that one recent trip is not taken for a daily habit.
 _SETTLING_DAYS = 14
-# Households weigh by their usual spend up to this amount, so that a few huge cards do not set the model.
-_FULL_WEIGHT_SPEND = 500
-# A quarter counts as at most this many times the usual spend. Unbounded ratios make the fit diverge.
-_MAX_GROWTH = 20
-# A visit counts up to this many times the household's typical one. A few ordinary visits are mixed into that,
-# so that a lone huge purchase is not typical of itself.
-_SPIKE_FACTOR = 20
-_ORDINARY_VISITS, _ORDINARY_SPEND = 3, 30
+# Fractions are summed as whole millionths, so that the order of rows cannot change a feature.
+_MILLION = "1e6"
+
+_KNOWN, _AHEAD = "FILTER (WHERE age >= 0)", "FILTER (WHERE age < 0)"
+_VISIT_AGGREGATES = (
+    f"1 + min(age) {_KNOWN} AS days_silent",
+    f"1 + max(age) {_KNOWN} AS tenure",
+    f"count(*) {_KNOWN} AS visits",
+    f"count_if(age < 28) {_KNOWN} AS visits_month",
+    f"count_if(age < {QUARTER_DAYS}) {_KNOWN} AS visits_quarter",
+    f"count_if(age < 182) {_KNOWN} AS visits_half_year",
+    f"count(*) {_AHEAD} AS next_visits",
+)
+_SPEND_AGGREGATES = (
+    f"sum(bigint({_MILLION} * exp(-abs(age) / {_MEMORY_DAYS})) + 1) {_KNOWN} / {_MILLION} AS remembered_visits",
+    f"count(log_bill) {_KNOWN} AS bills",
+    f"percentile_disc(array(0.25, 0.5)) WITHIN GROUP (ORDER BY log_bill) {_KNOWN} AS lower_quartiles",
+    f"count(log_bill) {_AHEAD} AS next_bills",
+    f"sum(revenue) {_AHEAD} AS next_spend",
+)
 
 _CHURN_FEATURES = (
     "log1p(days_silent)",
@@ -39,33 +49,51 @@ _CHURN_FEATURES = (
     "log1p(missed_visits)",
     "visits = 1",
 )
-_SPEND_FEATURES = (
-    "least(missed_visits, 12)",
+_BILL_COUNT_FEATURES = (
+    "exp(-missed_visits / 6)",
     "log1p(missed_visits)",
     "log1p(days_silent)",
-    "log1p(tenure)",
     "1 / visits",
+    "(bills + 1) / (visits + 1)",
     f"ln((visits_month + 2) / (visits_half_year * 28 / least(tenure + {_SETTLING_DAYS}, 182) + 2))",
     f"ln((visits_quarter + 2) / (visits * {QUARTER_DAYS} / (tenure + {_SETTLING_DAYS}) + 2))",
 )
+# The median of few bills is trusted little, so that a lone huge purchase is not typical of itself.
+_BILL_SIZE_FEATURES = (
+    "coalesce(lower_quartiles[1], 0) * bills / (bills + 2)",
+    "coalesce(tanh(lower_quartiles[1] - lower_quartiles[0]), 0)",
+    "1 / (bills + 1)",
+)
 
 
 def churn_probabilities(lines: DataFrame, cutoff_day: int) -> DataFrame:
     """Each household's `days_silent` and its `churn_probability` of having no line in the next quarter."""
-    past, present = _quarters(lines, cutoff_day)
+    daily = materialize(visits(lines.where(f"day <= {cutoff_day}")).select("household_key", "day"))
+    past, present = quarterly_histories(daily, cutoff_day)
     model = fit(past, _CHURN_FEATURES, "next_visits = 0", "binomial")
-    return present.select("household_key", "days_silent", model.predict().alias("churn_probability"))
+    return present.select("household_key", F.col("days_silent").cast("int"), model.predict().alias("churn_probability"))
 
 
 def spend_forecasts(lines: DataFrame, cutoff_day: int) -> DataFrame:
-    """Each household's `predicted_spend` in the next quarter.
+    """Each household's `predicted_spend` in the next quarter: its number of bills times their size.
 
-    The model learns what share of its usual spend a household keeps up, so forecasts scale with the household.
+    A bill is what it pays on one day. The number is a Poisson regression. The size is fitted on the logarithm and
+    predicted from the household's median, so bulk orders and till faults need no clipping. Amounts enter only
+    relative to the chain's typical bill, so the currency does not matter.
     """
-    past, present = _quarters(lines, cutoff_day)
-    kept_up, weight = f"least(next_spend / usual_spend, {_MAX_GROWTH})", f"least(usual_spend, {_FULL_WEIGHT_SPEND})"
-    model = fit(past.where("usual_spend >= 1"), _SPEND_FEATURES, kept_up, "poisson", weight)
-    forecast = F.col("usual_spend") * F.least(model.predict(), F.lit(_MAX_GROWTH))
+    daily = materialize(visits(lines.where(f"day <= {cutoff_day}")))
+    typical = daily.selectExpr("coalesce(avg(CAST(ln(revenue) AS DECIMAL(8,6))), 0)").first()[0]
+    daily = daily.selectExpr("*", f"ln(revenue) - {float(typical)}D AS log_bill")
+    past, present = quarterly_histories(daily, cutoff_day, *_SPEND_AGGREGATES)
+
+    remembered_days = f"{_MEMORY_DAYS} * (1 - exp(-(tenure + {_SETTLING_DAYS}) / {_MEMORY_DAYS}))"
+    usual_visits = f"remembered_visits * {QUARTER_DAYS} / ({remembered_days})"
+    next_size = f"ln(double(next_spend) / next_bills) - {float(typical)}D"
+    count, size = run_together(
+        lambda: fit(past, _BILL_COUNT_FEATURES, "next_bills", "poisson", offset=f"ln({usual_visits})"),
+        lambda: fit(past.where("next_bills > 0"), _BILL_SIZE_FEATURES, next_size, "gaussian", weight="next_bills"),
+    )
+    forecast = F.expr(f"{usual_visits} * exp({count.margin()} + {size.margin()} + {float(typical)}D)")
     return present.select("household_key", forecast.alias("predicted_spend"))
 
 
@@ -79,42 +107,17 @@ def with_outcome(predictions: DataFrame, lines: DataFrame, cutoff_day: int) -> D
     return predictions.join(outcome, "household_key", "left").fillna({"churned": 1, "actual_spend": 0})
 
 
-def _quarters(lines: DataFrame, cutoff_day: int) -> tuple[DataFrame, DataFrame]:
-    """Household features at the start of each training quarter, with its outcome, and at the cutoff."""
-    starts = ", ".join(str(cutoff_day - back * QUARTER_DAYS) for back in range(TRAINING_QUARTERS + 1))
-    known, ahead = "FILTER (WHERE age >= 0)", "FILTER (WHERE age < 0)"
-    remembered_days = f"{_MEMORY_DAYS} * (1 - exp(-(tenure + {_SETTLING_DAYS}) / {_MEMORY_DAYS}))"
+def quarterly_histories(daily: DataFrame, cutoff_day: int, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Each household's past and next quarter `as_of` the start of every quarter with a visit, and of the cutoff."""
+    quarters_back = daily.selectExpr(f"({cutoff_day}L - day) div {QUARTER_DAYS} + 1").distinct().collect()
+    starts = [cutoff_day, *(cutoff_day - back * QUARTER_DAYS for (back,) in quarters_back)]
     households = materialize(
-        _without_spikes(visits(lines.where(f"day <= {cutoff_day}")))
-        .selectExpr("*", f"explode(array({starts})) AS as_of")
+        daily.withColumn("as_of", F.explode(F.lit(starts).cast("array<long>")))
         .selectExpr("*", "as_of - day AS age")
         .where(f"age >= -{QUARTER_DAYS}")
         .groupBy("as_of", "household_key")
-        .agg(
-            F.expr(f"1 + min(age) {known} AS days_silent"),
-            F.expr(f"1 + max(age) {known} AS tenure"),
-            F.expr(f"count(*) {known} AS visits"),
-            F.expr(f"count_if(age < 28) {known} AS visits_month"),
-            F.expr(f"count_if(age < {QUARTER_DAYS}) {known} AS visits_quarter"),
-            F.expr(f"count_if(age < 182) {known} AS visits_half_year"),
-            F.expr(f"sum(bigint(cents * exp(-abs(age) / {_MEMORY_DAYS}))) {known} AS remembered_cents"),
-            F.expr(f"count(*) {ahead} AS next_visits"),
-            F.expr(f"coalesce(sum(cents) {ahead}, 0) / 100 AS next_spend"),
-        )
+        .agg(*map(F.expr, (*_VISIT_AGGREGATES, *more)))
         .where("visits > 0")
-        .selectExpr(
-            "*",
-            f"days_silent * visits / (tenure - days_silent + {2 * _SETTLING_DAYS}) AS missed_visits",
-            f"remembered_cents / 100 * {QUARTER_DAYS} / ({remembered_days}) AS usual_spend",
-        )
+        .selectExpr("*", f"days_silent * visits / (tenure - days_silent + {2 * _SETTLING_DAYS}) AS missed_visits")
     )
     return households.where(f"as_of < {cutoff_day}"), households.where(f"as_of = {cutoff_day}")
-
-
-def _without_spikes(daily: DataFrame) -> DataFrame:
-    """Each visit's spend in `cents`, damped where a one-off bulk order or a till fault would pass for a habit."""
-    own = "OVER (PARTITION BY household_key)"
-    logs = f"sum(bigint(1e6 * log1p(revenue))) {own} / 1e6 + {_ORDINARY_VISITS} * log1p({_ORDINARY_SPEND})"
-    typical = f"exp(({logs}) / (count(*) {own} + {_ORDINARY_VISITS}))"
-    cents = f"bigint(rint(100 * least(double(revenue), {_SPIKE_FACTOR} * {typical}))) AS cents"
-    return daily.selectExpr("household_key", "day", cents)
