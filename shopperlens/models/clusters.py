@@ -1,5 +1,7 @@
 """Groups of households learned by k-means, to set against the rule-based segments."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,37 +10,30 @@ from pyspark.sql import functions as F
 from shopperlens.analyses.activity import METRICS
 from shopperlens.operators.execution import materialize
 
-# Cells per standard deviation. Training on the cells' centres of mass keeps its cost independent of the
-# number of households, every one of which still counts.
-_CELLS_PER_UNIT = 25
-# The seeding of k-means draws per partition, so the cells are always laid out in the same way.
-_TRAINING_PARTITIONS = 8
-_PLACES = 6
+# The seeding of k-means draws per partition, so the layout follows from the points alone and not from the session.
+_POINTS_PER_PARTITION = 100_000
+# Sums over partitions come in any order. Keeping so many digits of a standard deviation removes that noise.
+_DIGITS = 6
 
 
 def with_cluster(metrics: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Add `cluster`, from 1, by the standardised logarithms of recency, frequency and spend.
 
-    `metrics` is read three times, so pass a materialized frame such as the segments.
+    The model is fitted on all distinct points, each weighted by its households. `metrics` is read three times, so
+    pass a materialized frame such as the segments.
     """
     coordinates = _standardised(metrics)
-    cells = materialize(
-        metrics.groupBy(*(F.expr(f"floor({_CELLS_PER_UNIT} * {x}) AS {name}") for name, x in zip(METRICS, coordinates)))
-        .agg(
-            F.expr(f"array({', '.join(f'sum(bigint(1e6 * {x})) / count(*) / 1e6' for x in coordinates)}) AS centre"),
-            F.expr("count(*) AS households"),
-        )
-        .repartition(_TRAINING_PARTITIONS, *METRICS)
-        .sortWithinPartitions(*METRICS)
-        .select(array_to_vector("centre").alias("features"), "households")
-    )
-    if cells.isEmpty():
+    points = materialize(metrics.groupBy(F.expr(f"array({', '.join(coordinates)}) AS point")).count())
+    partitions = math.ceil(points.count() / _POINTS_PER_PARTITION)
+    if not partitions:
         return metrics.withColumn("cluster", F.lit(1))
+    laid_out = points.repartition(partitions, "point").sortWithinPartitions("point")
     # The default block solver fails when seeding finds fewer distinct points than clusters.
-    model = KMeans(k=clusters, seed=seed, weightCol="households", maxIter=200, tol=3e-3, solver="row").fit(cells)
+    k_means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=200, tol=1e-6, solver="row")
+    model = k_means.fit(laid_out.withColumn("features", array_to_vector("point")))
     distances = ", ".join(
         " + ".join(f"pow({x} - {value}D, 2)" for x, value in zip(coordinates, centre))
-        for centre in sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())
+        for centre in sorted(centre.round(2 * _DIGITS).tolist() for centre in model.clusterCenters())
     )
     measured = metrics.selectExpr("*", f"array({distances}) AS _distances")
     return measured.selectExpr(*metrics.columns, "int(array_position(_distances, array_min(_distances))) AS cluster")
@@ -47,7 +42,10 @@ def with_cluster(metrics: DataFrame, clusters: int = 8, seed: int = 0) -> DataFr
 def _standardised(metrics: DataFrame) -> list[str]:
     """SQL for each coordinate, scaled to mean 0 and variance 1. Null and negative values count as 0."""
     logs = [f"log1p(greatest({metric}, 0))" for metric in METRICS]
-    moments = metrics.selectExpr(
-        *(f"array(round(avg({log}), {_PLACES}), round(stddev_pop({log}), {_PLACES}))" for log in logs)
-    ).first()
-    return [f"(({log} - {mean}D) / {spread}D)" if spread else "0D" for log, (mean, spread) in zip(logs, moments)]
+    moments = metrics.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    return [_scaled(log, mean, spread) if spread else "0D" for log, (mean, spread) in zip(logs, moments)]
+
+
+def _scaled(value: str, mean: float, spread: float) -> str:
+    places = _DIGITS - math.floor(math.log10(spread))
+    return f"(({value} - {round(mean, places)}D) / {round(spread, places)}D)"
