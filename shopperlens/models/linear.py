@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -61,3 +62,34 @@ def fit(
     model = GeneralizedLinearRegression(family=family, regParam=ridge, **columns).fit(examples)
     weights = model.coefficients.toArray().round(_PLACES).tolist()
     return LinearModel(family, round(model.intercept, _PLACES), dict(zip(features, weights)))
+
+
+def logistic_margin_error(rows: DataFrame, model: LinearModel, label: str, weight: str, offset: str, unit: str) -> str:
+    """SQL for the standard error of a fitted logistic model's margin; null if there are too few units to tell.
+
+    It is the sandwich estimate, which assumes only that the rows of different values of `unit` are independent.
+    """
+    terms = ["1D", *(f"double({feature})" for feature in model.weights)]
+    places = range(len(terms))
+    pairs = [(one, other) for one in places for other in places]
+    units = (
+        rows.withColumn("_chance", F.expr(_INVERSE_LINK["binomial"].format(f"{offset} + {model.margin()}")))
+        .groupBy(unit)
+        .agg(
+            F.array(*(F.expr(f"sum(({weight}) * ({label} - _chance) * {term})") for term in terms)).alias("score"),
+            F.array(
+                *(F.expr(f"sum(({weight}) * _chance * (1 - _chance) * {terms[i]} * {terms[j]})") for i, j in pairs)
+            ).alias("curvature"),
+        )
+    )
+    count, *sums = units.selectExpr(
+        "count(*)",
+        *(f"sum(curvature[{cell}])" for cell in range(len(pairs))),
+        *(f"sum(score[{i}] * score[{j}])" for i, j in pairs),
+    ).first()
+    if count <= len(terms):
+        return "double(NULL)"
+    curvature, scatter = np.reshape(sums, (2, len(terms), len(terms)))
+    inverse = np.linalg.pinv(curvature, rtol=1e-10, hermitian=True)
+    covariance = inverse @ scatter @ inverse * count / (count - len(terms))
+    return f"sqrt(greatest({' + '.join(f'{covariance[i, j]}D * {terms[i]} * {terms[j]}' for i, j in pairs)}, 0))"

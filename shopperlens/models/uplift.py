@@ -3,7 +3,8 @@
 Heavy shoppers are mailed most, so comparing mailed with unmailed households would credit campaigns with habits.
 Here every household is its own control (a self-controlled case series, Farrington 1995). Without any effect,
 its spend falls on days under a campaign in proportion to how much unmailed households spend on those days. A
-logistic model explains the excess by the household's earlier habits, and its odds ratio is the relative uplift.
+logistic model explains the excess in each spell of campaigns by the household's coupon habits on the day before,
+and its odds ratio is the relative uplift. Scores use the habits before the next mailing in the same way.
 
 This is observational. It removes differences between households and chain-wide seasons, but not a mailing that
 is timed to a change in the household itself.
@@ -14,19 +15,22 @@ from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import visits
 from shopperlens.analyses.campaigns import exposure_spells
-from shopperlens.functions.money import total, total_if
+from shopperlens.functions.money import total
 from shopperlens.models.coupon_habits import COUPON_LINE_RATE, REDEMPTION_RATE, habit_events, with_habits
-from shopperlens.models.linear import fit
+from shopperlens.models.linear import fit, logistic_margin_error
 from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.frames import side_by_side, stacked
 from shopperlens.operators.joins import lookup_join
 
-_FEATURES = (REDEMPTION_RATE, COUPON_LINE_RATE, "log1p(visits_quarter)", "log1p(days_silent)")
-
-# A household weighs by its visits up to this number, so that a few huge cards do not set the model.
-_FULL_WEIGHT_VISITS = 50
-# Habits come from this share of the calendar and effects from the rest, so that no effect leaks into a habit.
-_HABIT_SHARE = 1 / 3
+# Shares, not volumes: how much a household bought before a spell is also part of what the spell is compared with.
+_FEATURES = (REDEMPTION_RATE, COUPON_LINE_RATE)
+_DEMAND_ROUNDS = 2
+_CASE = {
+    "label": "double(spell_spend) / (spell_spend + free_spend)",
+    # Spend is counted in the household's own average visits, so neither the currency nor a huge card sets the model.
+    "weight": "double(spell_spend + free_spend) / spend * visit_days",
+    "offset": "ln(spell_demand / free_demand)",
+}
 
 
 def uplift_scores(lines: DataFrame, targets: DataFrame, campaigns: DataFrame, redemptions: DataFrame) -> DataFrame:
@@ -34,67 +38,76 @@ def uplift_scores(lines: DataFrame, targets: DataFrame, campaigns: DataFrame, re
 
     `usual_spend` is what it would spend in that time unmailed, `relative_uplift` the share that a mailing adds,
     and `extra_spend` their product. Households with little extra spend would buy anyway, or not at all.
+    `uplift_error` is the standard error of the share: an uplift within two of them of zero may be chance.
     """
-    daily, spells = run_together(
-        lambda: materialize(visits(lines)), lambda: materialize(exposure_spells(targets, campaigns))
+    daily, spells, events = run_together(
+        lambda: materialize(visits(lines)),
+        lambda: materialize(exposure_spells(targets, campaigns)),
+        lambda: materialize(habit_events(lines, targets, campaigns, redemptions)),
     )
     first_day, last_day, campaign_days = side_by_side(
         daily.selectExpr("coalesce(min(day), 0) AS first_day", "coalesce(max(day), 0) AS last_day"),
         campaigns.where("start_day <= end_day").selectExpr("coalesce(avg(end_day + 1L - start_day), 0) AS days"),
     ).first()
-    split_day = first_day + int(_HABIT_SHARE * (last_day - first_day)) - 1
 
-    buyers = daily.select("household_key").distinct()
-    moments = buyers.selectExpr("*", f"explode(array({split_day}, {last_day})) AS as_of")
-    habits, cases = run_together(
-        lambda: materialize(with_habits(moments, habit_events(lines, targets, campaigns, redemptions))),
-        lambda: _cases(daily.where(f"day > {split_day}"), spells),
-    )
-    model = fit(
-        cases.join(habits.where(f"as_of = {split_day}"), "household_key"),
-        _FEATURES,
-        label="double(exposed_spend) / spend",
-        family="binomial",
-        weight="weight",
-        offset="ln(exposed_demand / (demand - exposed_demand))",
-    )
+    timelines = materialize(_timelines(daily, spells))
+    calendar = _calendar(timelines)
+    cases = materialize(with_habits(_cases(timelines, calendar), events))
+    model = fit(cases, _FEATURES, family="binomial", **_CASE)
+    error = logistic_margin_error(cases, model, unit="household_key", **_CASE)
+    # Demand is an estimate too. As in a two-sample test, that widens the variance by one plus mailed over unmailed.
+    widening = calendar.selectExpr("1 + coalesce(try_divide(sum(try_divide(pow(mailed, 2), free)), sum(mailed)), 0)")
+    error = f"{error} * sqrt({widening.first()[0]}D)"
 
+    households = _spend_and_exposure(daily, spells, first_day, last_day).withColumn("as_of", F.lit(last_day))
     # A day under a campaign is worth 1 + uplift ordinary days.
-    ordinary_days = f"{last_day - split_day} + relative_uplift * exposed_days"
+    ordinary_days = f"{last_day - first_day + 1} + relative_uplift * exposed_days"
     return (
-        habits.where(f"as_of = {last_day}")
-        .selectExpr("household_key", "campaigns_mailed", f"expm1({model.margin()}) AS relative_uplift")
-        .join(_spend_and_exposure(daily, spells, split_day + 1, last_day), "household_key", "left")
+        with_habits(households, events)
+        .selectExpr("*", f"expm1({model.margin()}) AS relative_uplift")
         .selectExpr("*", f"coalesce(try_divide({campaign_days}D * spend, {ordinary_days}), 0) AS usual_spend")
-        .selectExpr("*", "usual_spend * relative_uplift AS extra_spend")
-        .select("household_key", "campaigns_mailed", "usual_spend", "relative_uplift", "extra_spend")
+        .selectExpr(
+            *("household_key", "campaigns_mailed", "usual_spend", "relative_uplift"),
+            "usual_spend * relative_uplift AS extra_spend",
+            f"(1 + relative_uplift) * {error} AS uplift_error",
+        )
     )
 
 
 def _spend_and_exposure(daily: DataFrame, spells: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    """Each household's `spend` from the first day on, and its `exposed_days` under campaigns up to the last."""
+    """Each buying household's `spend`, and its `exposed_days` under campaigns from the first day to the last."""
     days = f"greatest(least(spell_end, {last_day}) + 1L - greatest(spell_start, {first_day}), 0) AS days"
     return (
-        stacked([daily.where(f"day >= {first_day}"), spells.selectExpr("household_key", days)])
+        stacked([daily, spells.selectExpr("household_key", days)])
         .groupBy("household_key")
-        .agg(total("revenue").alias("spend"), F.expr("coalesce(sum(days), 0) AS exposed_days"))
+        .agg(F.expr("sum(revenue) AS spend"), F.expr("coalesce(sum(days), 0) AS exposed_days"))
+        .where("spend IS NOT NULL")
     )
 
 
-def _cases(daily: DataFrame, spells: DataFrame) -> DataFrame:
-    """Per household with both kinds of days, its spend and the chain's demand: in all, and under campaigns."""
-    events = materialize(_timelines(daily, spells))
+def _cases(timelines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per spell, `as_of` the day before: the household's spend and the chain's demand in it, and on its free days."""
+    own = "OVER (PARTITION BY household_key)"
+    # The row without a spell has the spend outside campaigns, but the demand of all watched days.
     return (
-        lookup_join(events, materialize(_demand_before(events)), ["day"])
-        .groupBy("household_key")
+        lookup_join(timelines, calendar.select("day", "demand_before"), ["day"])
+        .groupBy("household_key", "spell_start")
         .agg(
-            F.expr("max(weight) AS weight"),
-            total("revenue").alias("spend"),
-            total_if("in_spell", "revenue").alias("exposed_spend"),
-            F.expr("double(-sum(watched * demand_before)) AS demand"),
-            F.expr("double(-sum(exposed * demand_before)) AS exposed_demand"),
+            F.expr("max(weight) AS visit_days"),
+            total("revenue").alias("revenue"),
+            F.expr("-sum((watched + exposed) * demand_before) AS demand"),
+        )
+        .selectExpr(
+            "household_key",
+            "spell_start - 1L AS as_of",
+            "visit_days",
+            "revenue AS spell_spend",
+            "double(demand) AS spell_demand",
+            f"sum(revenue) {own} AS spend",
+            f"sum(IF(spell_start IS NULL, revenue, 0)) {own} AS free_spend",
+            f"double(sum(IF(spell_start IS NULL, demand, -demand)) {own}) AS free_demand",
         )
-        .where("spend > 0 AND exposed_demand > 0 AND exposed_demand < demand")
+        .where("as_of IS NOT NULL AND spell_spend + free_spend > 0 AND spell_demand > 0 AND free_demand > 0")
     )
 
 
@@ -102,13 +115,14 @@ def _timelines(daily: DataFrame, spells: DataFrame) -> DataFrame:
     """Each household's visits, and the days on which it starts (+1) or stops (-1) being `watched` or `exposed`.
 
     A household is watched between its first and last visit. Those two are visits by definition and are left out.
-    Every row carries the household's `weight` and its `level`, the spend per watched day outside campaigns.
+    Every row has the number of the household's other visits as its `weight`.
     """
     spans = daily.groupBy("household_key").agg(F.expr("min(day) + 1L AS since"), F.expr("bigint(max(day)) AS until"))
     watched = materialize(spans.where("since < until"))
     exposed = (
         spells.join(watched, "household_key")
-        .selectExpr("household_key", "greatest(since, spell_start) AS since", "least(until, spell_end + 1L) AS until")
+        .withColumns({"since": F.expr("greatest(since, spell_start)"), "until": F.expr("least(until, spell_end + 1L)")})
+        .select(*watched.columns, "spell_start")
         .where("since < until")
     )
     in_spell = F.expr("mailed = household_key AND day >= spell_start AND day <= spell_end")
@@ -116,38 +130,38 @@ def _timelines(daily: DataFrame, spells: DataFrame) -> DataFrame:
         daily.join(watched, "household_key")
         .where("day >= since AND day < until")
         .join(spells.withColumnRenamed("household_key", "mailed"), in_spell, "left")
-        .selectExpr("household_key", "day", "revenue", "mailed IS NOT NULL AS in_spell")
+        .selectExpr("household_key", "day", "revenue", "spell_start", "mailed IS NOT NULL AS in_spell")
     )
     switches = (
-        ranges.selectExpr("household_key", f"stack(2, since, 1, until, -1) AS (day, {name})")
+        ranges.selectExpr("* EXCEPT (since, until)", f"stack(2, since, 1, until, -1) AS (day, {name})")
         for name, ranges in {"watched": watched, "exposed": exposed}.items()
     )
-    own = "OVER (PARTITION BY household_key)"
-    free_spend, free_days = f"sum(IF(in_spell, 0, revenue)) {own}", f"sum((exposed - watched) * day) {own}"
-    return (
-        stacked([inner_visits, *switches])
-        .fillna(0, ["watched", "exposed"])
-        .selectExpr(
-            "*",
-            f"least(count(revenue) {own}, {_FULL_WEIGHT_VISITS}) AS weight",
-            f"try_divide(double({free_spend}), {free_days}) AS level",
-        )
-    )
+    rows = stacked([inner_visits, *switches]).fillna(0, ["watched", "exposed"])
+    return rows.selectExpr("*", "count(revenue) OVER (PARTITION BY household_key) AS weight")
 
 
-def _demand_before(events: DataFrame) -> DataFrame:
-    """Per day, the demand of all earlier days. One row per day of the calendar goes through the running sums.
+def _calendar(timelines: DataFrame) -> DataFrame:
+    """Per day, the demand of all earlier days, and the weights of the `mailed` and of the `free` households.
 
-    A day's demand is what the households outside any campaign spend relative to their own level. Their plain
-    mean would sink whenever the heavy shoppers are mailed.
+    A day's demand is what the households outside any campaign spend relative to their own level; their plain mean
+    would sink whenever the heavy shoppers are mailed. A level is in turn spend per unit of demand, so the two are
+    fitted alternately, starting from equal days. One row per day of the calendar goes through the running sums.
     """
-    so_far = "OVER (ORDER BY day)"
-    return (
-        events.groupBy("day")
-        .agg(
-            F.expr("sum(weight * (watched - exposed)) FILTER (WHERE level > 0) AS joining"),
-            F.expr("sum(try_divide(weight * revenue, level)) FILTER (WHERE NOT in_spell) AS spend"),
+    own, so_far = "OVER (PARTITION BY household_key)", "OVER (ORDER BY day)"
+    free_spend, free_demand = f"sum(IF(in_spell, 0, revenue)) {own}", f"sum((exposed - watched) * demand_before) {own}"
+    calendar = timelines.selectExpr("day", "day AS demand_before").distinct()
+    for _ in range(_DEMAND_ROUNDS):
+        calendar = materialize(
+            lookup_join(timelines, calendar.select("day", "demand_before"), ["day"])
+            .selectExpr("*", f"try_divide(double({free_spend}), {free_demand}) AS level")
+            .groupBy("day")
+            .agg(
+                F.expr("sum(weight * exposed) AS mailed"),
+                F.expr("sum(weight * (watched - exposed)) FILTER (WHERE level > 0) AS free"),
+                F.expr("sum(try_divide(weight * revenue, level)) FILTER (WHERE NOT in_spell) AS spend"),
+            )
+            .selectExpr("day", "spend", f"sum(mailed) {so_far} AS mailed", f"sum(free) {so_far} AS free")
+            .selectExpr("*", "CAST(coalesce(try_divide(spend, free), 0) AS DECIMAL(18,6)) AS demand")
+            .selectExpr("day", "mailed", "free", f"sum(demand) {so_far} - demand AS demand_before")
         )
-        .selectExpr("day", f"CAST(coalesce(try_divide(spend, sum(joining) {so_far}), 0) AS DECIMAL(18,6)) AS demand")
-        .selectExpr("day", f"sum(demand) {so_far} - demand AS demand_before")
-    )
+    return calendar

@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from shopperlens.analyses.activity import visits
+from shopperlens.models.next_quarter import quarterly_histories
 from shopperlens.models.recommendations import recommend_products
 from shopperlens.models.uplift import uplift_scores
 from shopperlens.plans import predictions, scoring_sql
@@ -118,6 +120,21 @@ def test_the_spend_forecast_beats_the_median(spark, sample_dir, tmp_path, one_of
     assert (result.predicted_spend - actual).abs().sum() < 0.7 * (actual.median() - actual).abs().sum()
 
 
+def test_every_earlier_quarter_is_learned_from(spark, sample_dir):
+    past, _ = quarterly_histories(visits(Tables(spark, sample_dir).purchases().where("day <= 620")), 620)
+    assert rows_of(past.select("as_of").distinct()) == [(day,) for day in range(74, 620, 91)]
+
+
+def test_the_spend_forecast_does_not_depend_on_the_currency(spark, sample_dir, tmp_path):
+    dearer = "SELECT * REPLACE (sales_value * 1000 AS sales_value) FROM basket_lines"
+    inflated = altered(sample_dir, tmp_path, basket_lines=dearer)
+    before, after = (
+        np.array(rows_of(predictions.future_spend_forecast(spark, folder), "household_key", "predicted_spend"))[:, 1]
+        for folder in (sample_dir, inflated)
+    )
+    assert after == pytest.approx(1000 * before, rel=1e-4)
+
+
 def test_redemption_chances_rank_and_beat_any_constant(spark, sample_dir):
     result = pandas_of(predictions.redemption_propensity(spark, sample_dir))
     assert area_under_roc(result.redeem_probability, result.redeemed) > 0.8
@@ -147,6 +164,12 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, sample_dir):
     assert cost(households.cluster) < 0.7 * cost(households.segment)
 
 
+def test_points_that_lie_close_together_still_fill_all_clusters(spark, tmp_path):
+    lines = [line(key, key, 700, f"{1000 + key / 100:.2f}" if key < 600 else 0) for key in range(605)]
+    clusters = predictions.behaviour_clusters(spark, datasets.write(tmp_path, {"basket_lines": lines}))
+    assert clusters.select("cluster").distinct().count() == 8
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "lone_dir", "empty_dir"])
 def test_recommendations_are_ten_new_products_or_all_there_are(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -208,8 +231,11 @@ def test_a_households_own_income_never_reaches_its_prediction(spark, awkward_dir
     assert any(after[key][1] != before[key][1] for key in before)
 
 
-def test_uplift_finds_a_planted_effect_despite_biased_mailing_and_a_season(spark):
-    """Made-up shoppers: coupon users buy 60% more when mailed, and the heavy shoppers, mailed most, do not react."""
+def planted_uplift(spark, effect: float, first_days: int = 600) -> pd.DataFrame:
+    """Mean scores of three kinds of made-up shoppers, of which only the coupon users react, and only so long.
+
+    Campaigns fall in a busy season, and the heavy shoppers are mailed most.
+    """
     draw = random.Random(0)
     windows = [(number, None, start, start + 29) for number, start in enumerate(range(20, 580, 50))]
     lines, targets, redemptions = [], [], []
@@ -220,12 +246,27 @@ def test_uplift_finds_a_planted_effect_despite_biased_mailing_and_a_season(spark
         redemptions += [(household, 1, number, start) for number, _, start, _ in mailed if reacts]
         for day in range(1, 601):
             season = 1.5 if any(start <= day <= end for *_, start, end in windows) else 1
-            boost = 1.6 if reacts and any(start <= day <= end for *_, start, end in mailed) else 1
+            boost = 1 + effect * (reacts and any(start <= day <= end <= first_days for *_, start, end in mailed))
             if draw.random() < (0.3 if heavy else 0.15) * season * boost:
                 lines.append(line(household, len(lines), day, 20, coupon=-1 if reacts and draw.random() < 0.4 else 0))
 
     inputs = dict(basket_lines=lines, campaign_targets=targets, campaigns=windows, coupon_redemptions=redemptions)
     scores = pandas_of(uplift_scores(*(table(spark, name, rows) for name, rows in inputs.items())))
-    by_kind = scores.groupby(scores.household_key % 3).mean()
+    return scores.groupby(scores.household_key % 3).mean()
+
+
+def test_uplift_finds_a_planted_effect_despite_biased_mailing_and_a_season(spark):
+    by_kind = planted_uplift(spark, 0.6)
     assert list(by_kind.relative_uplift) == pytest.approx([0.6, 0, 0], abs=0.1)
     assert by_kind.extra_spend[0] == pytest.approx(0.6 * 30 * 0.15 * 1.3 * 20, rel=0.2)
+
+
+def test_without_an_effect_the_uplift_is_within_its_error_of_zero(spark):
+    by_kind = planted_uplift(spark, 0)
+    assert (by_kind.relative_uplift.abs() < 2 * by_kind.uplift_error).all()
+    assert by_kind.uplift_error.between(0.005, 0.03).all()
+
+
+def test_the_earliest_campaigns_count_too(spark):
+    coupon_users = planted_uplift(spark, 1.0, first_days=200).iloc[0]
+    assert abs(coupon_users.relative_uplift) > 3 * coupon_users.uplift_error
