@@ -1,13 +1,14 @@
 """Exact frequent item sets of any size, by Apriori with distributed counting (Agrawal and Shafer 1996).
 
-The sets never move. For each size, every task counts a bounded block of candidates in its own sets, using one
-bitmap per item, and Spark adds up the counts. FP-growth would instead shuffle a copy of every set for each of
-its items, and send all those of a popular item to one task.
+The sets are turned once into bitmaps, one per item and chunk of sets. Each level's candidates come from joining the
+previous level with itself on all but the last item. A task counts one block of candidates in one stripe of chunks,
+and Spark adds up the counts. FP-growth would instead shuffle a copy of every set for each of its items, and send all
+those of a popular item to one task.
 """
 
+import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, combinations, groupby
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,73 +17,83 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.operators.frames import local_table
+from shopperlens.operators.execution import materialize
+from shopperlens.operators.frames import stacked
 
 # The task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CANDIDATES_PER_PASS = 200_000
-_CANDIDATES_PER_STEP = 2_000
-
-ItemSet = tuple[int, ...]
+CANDIDATES_PER_TASK = 50_000
+_BITMAP_BYTES_PER_TASK = 32 * 2**20
+_CANDIDATES_PER_STEP = 1_000
 
 
 def frequent_itemsets(
-    sets: DataFrame, items: str, min_sets: int, candidates_per_pass: int = CANDIDATES_PER_PASS
+    sets: DataFrame, items: str, min_sets: int, candidates_per_task: int = CANDIDATES_PER_TASK
 ) -> DataFrame:
     """Every sorted array of `items` that at least `min_sets` rows hold whole, with that number as `sets`.
 
-    `items` names an array of distinct, non-null items. The frame is read once per size, so materialize it.
-    Only frequent sets are collected; for a fixed share of the rows, their number does not grow with the data.
+    `items` names an array of distinct, non-null items. The frame is read once. Every level stays distributed: only
+    its number of candidates is collected.
     """
-    singles = sets.select(F.explode(items).alias("item")).groupBy("item").count().where(f"count >= {min_sets}")
-    counted = sorted(singles.collect())
-    vocabulary = [item for item, _ in counted]
-    level = {(number,): count for number, (_, count) in enumerate(counted)}
-    found = dict(level)
-    while level:
-        blocks = batched(_candidates(sorted(level)), candidates_per_pass)
-        level = dict(pair for block in blocks for pair in _frequent_among(block, sets, items, vocabulary, min_sets))
-        found |= level
-    rows = (([vocabulary[number] for number in itemset], count) for itemset, count in found.items())
-    return local_table(sets.sparkSession, rows, f"{items} {sets.schema[items].dataType.simpleString()}, sets long")
-
-
-def _candidates(level: Sequence[ItemSet]) -> Iterator[ItemSet]:
-    """The sets with one more item whose subsets are all in the sorted `level`."""
-    frequent = set(level)
-    for prefix, siblings in groupby(level, key=lambda itemset: itemset[:-1]):
-        for ending in combinations([itemset[-1] for itemset in siblings], 2):
-            if frequent.issuperset(combinations(prefix + ending, len(prefix) + 1)):
-                yield prefix + ending
-
-
-def _frequent_among(
-    candidates: Sequence[ItemSet], sets: DataFrame, items: str, vocabulary: Sequence, min_sets: int
-) -> list[tuple[ItemSet, int]]:
-    members = np.array(candidates, dtype=np.int32)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            holders = _bitmaps(batch[items], vocabulary)
-            for first in range(0, len(members), _CANDIDATES_PER_STEP):
-                step = slice(first, first + _CANDIDATES_PER_STEP)
-                hold_all = np.bitwise_and.reduce(holders[members[step]], axis=1)
-                totals[step] += np.bitwise_count(hold_all).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"candidate": seen, "sets": totals[seen]})
-
-    large_enough = sets.select(items).where(f"size({items}) >= {members.shape[1]}")
-    counts = large_enough.mapInArrow(count, "candidate long, sets long").groupBy("candidate")
-    frequent = counts.agg(F.sum("sets").alias("sets")).where(f"sets >= {min_sets}")
-    return [(candidates[row.candidate], row.sets) for row in frequent.collect()]
-
-
-def _bitmaps(sets: pa.ListArray, vocabulary: Sequence) -> np.ndarray:
-    """One row per item of the vocabulary, with one bit for each set that holds it."""
-    item = pc.index_in(sets.flatten(), pa.array(vocabulary, sets.type.value_type)).fill_null(-1).to_numpy()
-    holder = np.repeat(np.arange(len(sets)), sets.value_lengths())
-    held = np.zeros((len(vocabulary), 64 * (len(sets) // 64 + 1)), dtype=bool)
-    held[item[item >= 0], holder[item >= 0]] = True
-    return np.packbits(held, axis=1).view(np.uint64)
+    item_list = sets.schema[items].dataType.simpleString()
+    chunks = sets.select(items).mapInArrow(_chunks, f"items {item_list}, sets array<long>, bitmaps binary")
+    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    size = chunks.selectExpr("coalesce(sum(length(bitmaps)), 1)").first()[0]
+    stripes = math.ceil(size / _BITMAP_BYTES_PER_TASK)
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return materialize(counts.groupBy("items").agg(F.expr("sum(sets) AS sets")).where(f"sets >= {min_sets}"))
+
+    levels = [frequent(chunks.selectExpr("inline(arrays_zip(items, sets))").withColumn("items", F.array("items")))]
+    while blocks := math.ceil(_count_candidates(levels[-1]) / candidates_per_task):
+        asked = _candidates(levels[-1]).selectExpr(
+            "items", f"pmod(hash(items), {blocks}) AS block", f"explode(sequence(0, {stripes - 1})) AS stripe"
+        )
+        held = chunks.selectExpr(
+            "*", f"explode(sequence(0, {blocks - 1})) AS block", f"pmod(hash(chunk), {stripes}) AS stripe"
+        )
+        tiles = asked.groupBy("block", "stripe").cogroup(held.groupBy("block", "stripe"))
+        levels.append(frequent(tiles.applyInArrow(_count, f"items {item_list}, sets long")))
+    return stacked(levels).withColumnRenamed("items", items)
+
+
+def _endings(level: DataFrame) -> DataFrame:
+    return level.selectExpr("slice(items, 1, size(items) - 1) AS prefix", "element_at(items, -1) AS ending")
+
+
+def _count_candidates(level: DataFrame) -> int:
+    siblings = _endings(level).groupBy("prefix").count()
+    return siblings.selectExpr("coalesce(sum(count * (count - 1) div 2), 0)").first()[0]
+
+
+def _candidates(level: DataFrame) -> DataFrame:
+    endings = _endings(level)
+    siblings = endings.join(endings.toDF("prefix", "later"), "prefix").where("ending < later")
+    return siblings.selectExpr("concat(prefix, array(ending, later)) AS items")
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch of sets: its items, how many sets hold each, and for each a bitmap of those sets."""
+    for batch in batches:
+        held = batch[0].flatten().dictionary_encode()
+        holder = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), batch[0].value_lengths())
+        bitmaps = np.zeros((len(held.dictionary), batch.num_rows // 64 + 1), np.uint64)
+        np.bitwise_or.at(bitmaps, (held.indices.to_numpy(), holder // 64), 1 << holder % 64)
+        if len(held):
+            items = pa.ListArray.from_arrays([0, len(held.dictionary)], held.dictionary)
+            yield pa.record_batch({"items": items, "sets": [np.bincount(held.indices)], "bitmaps": [bitmaps.tobytes()]})
+
+
+def _count(candidates: pa.Table, chunks: pa.Table) -> pa.Table:
+    wanted = candidates["items"].combine_chunks().flatten().dictionary_encode()
+    totals = np.zeros(candidates.num_rows, np.int64)
+    for items, packed in zip(chunks["items"], chunks["bitmaps"]) if len(totals) else ():
+        bitmaps = np.frombuffer(packed.as_buffer(), np.uint64).reshape(len(items), -1)
+        rows = pc.index_in(wanted.dictionary, items.values).fill_null(-1).to_numpy()
+        members = rows[wanted.indices.to_numpy()].reshape(len(totals), -1)
+        present = np.flatnonzero((members >= 0).all(axis=1))
+        for step in np.array_split(present, len(present) // _CANDIDATES_PER_STEP + 1):
+            hold_all = np.bitwise_and.reduce(bitmaps[members[step]], axis=1)
+            totals[step] += np.bitwise_count(hold_all).sum(axis=1, dtype=np.int64)
+    return pa.table({"items": candidates["items"], "sets": totals}).filter(totals > 0)

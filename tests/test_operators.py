@@ -185,7 +185,15 @@ def test_frequent_itemsets_equal_exhaustive_counting(cluster):
     expected = sorted((list(subset), count + 1) for subset, count in true.items() if count + 1 >= 12)
     frame = local_table(cluster, [(items,) for items in [*sets, huge]], "items array<int>")
     assert max(len(subset) for subset, _ in expected) >= 4
-    assert rows_of(frequent_itemsets(frame, "items", 12, candidates_per_pass=50)) == expected
+    assert rows_of(frequent_itemsets(frame, "items", 12, candidates_per_task=50)) == expected
+
+
+def test_item_sets_have_no_size_limit_and_stay_distributed(spark):
+    frequent = frequent_itemsets(local_table(spark, [(list(range(18)),)] * 20, "items array<int>"), "items", 20)
+    assert "LocalTableScan" not in plan_of(frequent)
+    assert rows_of(frequent.selectExpr("count(DISTINCT items)", "max(size(items))", "sum(sets)")) == [
+        (2**18 - 1, 18, 20 * (2**18 - 1))
+    ]
 
 
 def test_concurrent_actions_keep_their_order_job_group_and_errors(spark):
