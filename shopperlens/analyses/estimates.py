@@ -4,42 +4,44 @@ Every row is read, but only summaries of bounded size leave a task.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.analyses.activity import METRICS, basket_totals, household_metrics
+from shopperlens.analyses.activity import basket_totals, household_metrics
 from shopperlens.analyses.scoring import RANKED_METRICS, Edge, Edges, score_against
 from shopperlens.functions.binning import QUINTILES, edge_positions
 from shopperlens.functions.calendar import period_of
-from shopperlens.operators.execution import materialize, shuffle_partitions
-from shopperlens.operators.frames import stacked
+from shopperlens.operators.execution import materialize, run_together, shuffle_partitions
+from shopperlens.operators.frames import local_table
 
 PERCENTS = (1, 20, 25, 40, 50, 60, 75, 80, 99)
 
+# Below this, a double tells amounts apart that differ by a cent.
+_EXACT_AS_DOUBLE = 1e13
 
-def value_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000) -> DataFrame:
-    """Percentiles of line, basket and household value, each within n / `accuracy` positions of the exact one.
 
-    The sketch holds doubles, so an estimate keeps its exact cents up to 15 digits.
-    """
+def value_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000) -> DataFrame:
+    """Percentiles of line, basket and household value: each a real value, within n / `accuracy` positions."""
     measures = {
         # One task merges the sketches of all partitions, and a scan has far more of those than a shuffle.
         "sales_value": lines.coalesce(shuffle_partitions(lines.sparkSession)),
         "basket_total": basket_totals(lines),
         "monetary": household_metrics(lines, reference_day=0),
     }
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = stacked(
-        frame.selectExpr(
-            f"'{measure}' AS measure",
-            f"count({measure}) AS n",
-            f"percentile_approx(double({measure}), array({fractions}), {accuracy}) AS estimates",
-        )
-        for measure, frame in measures.items()
-    )
-    listed = sketched.selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (place, percent)")
-    return listed.selectExpr("measure", "percent", "n", "CAST(estimates[place] AS DECIMAL(28,2)) AS estimate")
+    fractions = [percent / 100 for percent in percents]
+
+    def described(measure: str) -> list[tuple]:
+        frame = measures[measure]
+        n, sketched = frame.agg(F.count(measure), _sketch(measure, fractions, accuracy)).first()
+        amounts = _amounts(frame, measure, sketched, fractions, accuracy) if n else [None] * len(percents)
+        return [(measure, percent, n, amount) for percent, amount in zip(percents, amounts)]
+
+    rows = chain.from_iterable(run_together(*(partial(described, measure) for measure in measures)))
+    return local_table(lines.sparkSession, rows, "measure string, percent int, n long, estimate decimal(28,2)")
 
 
 def estimated_scores(metrics: DataFrame, bins: int = QUINTILES, accuracy: int = 10_000) -> DataFrame:
@@ -54,11 +56,12 @@ def estimated_edges(metrics: DataFrame, bins: int, accuracy: int) -> Edges:
     The first estimates the value at each edge. Many households may share it, so the second counts those below
     it and at it, and the third estimates the key at which the edge runs through those ties.
     """
-    fractions = ", ".join(f"{edge / bins}D" for edge in range(1, bins))
-    sketch = metrics.selectExpr(
-        "count(*) AS population",
-        "percentile_approx(household_key, 0.5, 100) AS middle_key",
-        *(f"percentile_approx(coalesce({name}, 0), array({fractions}), {accuracy}) AS {name}" for name in METRICS),
+    fractions, spend = [edge / bins for edge in range(1, bins)], "coalesce(monetary, 0)"
+    sketch = metrics.agg(
+        F.expr("count(*) AS population"),
+        F.expr("percentile_approx(household_key, 0.5, 100) AS middle_key"),
+        *(F.percentile_approx(name, fractions, accuracy).alias(name) for name in RANKED_METRICS),
+        _sketch(spend, fractions, accuracy).alias("monetary"),
     ).first()
     if not sketch.population:
         return {}
@@ -79,7 +82,8 @@ def estimated_edges(metrics: DataFrame, bins: int, accuracy: int) -> Edges:
         )
     ).first()
 
-    edges = {metric: [] for metric in RANKED_METRICS} | {"monetary": [Edge(value) for value in sketch.monetary]}
+    amounts = _amounts(metrics, spend, sketch.monetary, fractions, accuracy)
+    edges = {metric: [] for metric in RANKED_METRICS} | {"monetary": [Edge(amount) for amount in amounts]}
     for (metric, value, _), from_middle in zip(wanted, distances):
         edges[metric].append(Edge(value, sketch.middle_key + int(from_middle)))
     return edges
@@ -101,3 +105,33 @@ def distinct_rollup(lines: DataFrame, precision: int = 14) -> DataFrame:
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
     return totals.select("grain", "store_id", "period", "n_lines", *counted)
+
+
+def _sketch(amount: str, fractions: Sequence[float], accuracy: int) -> Column:
+    return F.percentile_approx(F.expr(f"double({amount})"), list(fractions), accuracy)
+
+
+def _amounts(
+    rows: DataFrame, amount: str, sketched: Sequence[float], fractions: Sequence[float], accuracy: int
+) -> list[Decimal]:
+    """The amounts behind sketched doubles. A huge one may stand for several, and two more passes choose among them."""
+    amounts = [Decimal(f"{value:.2f}") for value in sketched]
+    huge = {place: f"{value}D" for place, value in enumerate(sketched) if abs(value) >= _EXACT_AS_DOUBLE}
+    if not huge:
+        return amounts
+
+    tied = {place: f"FILTER (WHERE double({amount}) = {value})" for place, value in huge.items()}
+    spans = rows.selectExpr(
+        *(
+            f"struct(min({amount}) {tied[place]}, "
+            f"({fractions[place]}D * count({amount}) - count_if(double({amount}) < {value})) / count(*) {tied[place]})"
+            for place, value in huge.items()
+        )
+    ).first()
+    chosen = rows.selectExpr(
+        *(
+            f"{least}BD + percentile_approx({amount} - {least}BD, {min(max(share, 0), 1)}D, {accuracy}) {tied[place]}"
+            for place, (least, share) in zip(huge, spans)
+        )
+    ).first()
+    return list((dict(enumerate(amounts)) | dict(zip(huge, chosen))).values())

@@ -2,15 +2,17 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from shopperlens.analyses.activity import household_metrics
 from shopperlens.analyses.baskets import frequent_product_pairs
 from shopperlens.analyses.campaign_effects import control_group
-from shopperlens.analyses.estimates import estimated_scores
+from shopperlens.analyses.estimates import estimated_scores, value_quantiles
 from shopperlens.analyses.holdout import holdout_readout
 from shopperlens.analyses.scoring import score_households
 from shopperlens.operators.frames import local_table
@@ -49,6 +51,18 @@ def test_quantile_estimates_are_values_near_the_wanted_position(spark, data_dir)
             assert first - (0.001 * n + 1) <= n * percent / 100 <= last + (0.001 * n + 1)
 
 
+def test_amounts_that_a_double_cannot_tell_apart_keep_their_cents_and_their_rank(spark):
+    amounts = [Decimal("1234567890123456.78") + Decimal(cents) / 100 for cents in range(200)]
+    lines = table(spark, "basket_lines", [line(key, key, 1, amount) for key, amount in enumerate(amounts)])
+    for _, percent, _, estimate in rows_of(value_quantiles(lines)):
+        assert abs(amounts.index(estimate) + 1 - 2 * percent) <= 1
+
+
+def test_equal_huge_spenders_share_the_lowest_score(spark):
+    lines = table(spark, "basket_lines", [line(key, key, 1, "1234567890123456.01") for key in range(100)])
+    assert set(rows_of(estimated_scores(household_metrics(lines, 2)), "m_score")) == {(1,)}
+
+
 def assert_scores_near_exact(scores: pd.DataFrame, slack: float) -> None:
     n = len(scores)
     scores = scores.assign(monetary=scores.monetary.astype(float).fillna(0), r_score=6 - scores.r_score)
