@@ -3,11 +3,12 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from shopperlens.errors import SourceError
+from shopperlens.operators.ranking import with_running_totals
 from shopperlens.sources import folders
 from shopperlens.sources.schemas import TEXT
 
@@ -18,6 +19,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_LEAVES_QUOTE_OPEN = """IF(contains(value, '"'), regexp_count(value, '"') % 2, 0)"""
+# Digits this far beyond an amount's last place are the noise of a program that held it as a float.
+_CHECKED_EXTRA_PLACES = 4
 
 
 def source_header(column: str) -> str:
@@ -36,27 +42,35 @@ def read_csv(
     path: str,
     schema: StructType,
     null_tokens: Sequence[str] = (),
-    multiline: bool = True,
+    split_files: bool = True,
 ) -> DataFrame:
     """Read the columns of `schema` from a CSV file, or from a folder of files that share one header.
 
-    Names match in any case and order, and other columns are ignored. Empty fields and `null_tokens` are
-    null. A value that does not fit its type, or a file with another header, fails the job that reads it.
-    Spark cannot split a file whose values may hold line breaks: turn `multiline` off for large files.
+    Names match in any case and order, and other columns are ignored. Empty fields and `null_tokens` are null. A value
+    that does not fit its type, or a file with another header, fails the job that reads it. An amount does not fit if
+    it has a comma or a fraction of a cent; only noise below half a millionth, as in 1.3900000000000001, is rounded.
+
+    Many tasks share a large file, and a quoted line break in any column stays within its record. That takes a first
+    pass to look for such breaks. With `split_files` off, each file is read whole by one task in a single pass.
     """
     header = read_header(spark, path)
     names = [name.strip().lower() for name in header]
     if missing := [name for name in schema.names if name not in names]:
         raise SourceError(f"{path} lacks the column(s) {', '.join(missing)}; its header is {header}")
 
-    typed_on_read = {} if null_tokens else {field.name: field.dataType for field in schema}
+    # Spark's own parser would drop the commas in an amount and round it.
+    typed_on_read = {f.name: f.dataType for f in schema if not null_tokens and not isinstance(f.dataType, DecimalType)}
     layout = StructType([StructField(raw, typed_on_read.get(name, TEXT)) for raw, name in zip(header, names)])
-    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": multiline}
-    frame = spark.read.options(**options, **_DIALECT).csv(path, layout).toDF(*names).select(*schema.names)
-    if not null_tokens:
-        return frame
-    known = frame.replace(list(null_tokens), None)
-    return known.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    has_breaks, is_split = _find_line_breaks(spark, path) if split_files else (True, False)
+    if has_breaks and is_split:
+        records = _read_across_splits(spark, path, layout)
+    else:
+        options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": has_breaks}
+        records = spark.read.options(**options, **_DIALECT).csv(path, layout)
+
+    frame = records.toDF(*names).select(*schema.names)
+    known = frame.replace(list(null_tokens), None) if null_tokens else frame
+    return known.select(*map(_typed, schema))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -65,3 +79,49 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         raise SourceError(f"{path} does not exist")
     first_line = spark.read.text(path).first()
     return next(csv.reader([first_line.value])) if first_line else []
+
+
+def _typed(field: StructField) -> Column:
+    text, kind = F.col(field.name), field.dataType
+    if not isinstance(kind, DecimalType):
+        return text.cast(kind)
+    finer = text.try_cast(DecimalType(38, kind.scale + _CHECKED_EXTRA_PLACES))
+    fits = finer == finer.try_cast(kind)
+    complaint = F.concat(F.lit(f"The column {field.name} takes numbers with {kind.scale} decimal places, not "), text)
+    return F.when(fits | text.isNull(), finer.try_cast(kind)).otherwise(F.raise_error(complaint)).alias(field.name)
+
+
+def _find_line_breaks(spark: SparkSession, path: str) -> tuple[bool, bool]:
+    """Whether any line ends inside quotes, and whether Spark cuts any file into several splits."""
+    lines = spark.read.text(path)
+    return lines.selectExpr(f"count_if({_LEAVES_QUOTE_OPEN} = 1) > 0", "max(_metadata.file_block_start) > 0").first()
+
+
+def _read_across_splits(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Join lines to records: a line starts one if an even number of quotes precedes it in its file."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"{_LEAVES_QUOTE_OPEN} AS quotes",
+    )
+    counted = with_running_totals(lines, ["quotes"], ["place"], within=["file"])
+    marked = counted.selectExpr("file", "place", "value", "1 - (running_quotes - quotes) % 2 AS starts")
+    joined = F.expr("array_join(sort_array(collect_list(struct(place, value))).value, chr(10))")
+    records = (
+        with_running_totals(marked, ["starts"], ["place"], within=["file"])
+        .groupBy("file", "running_starts")
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    )
+
+    # The parser must not take any character of a record for its end.
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST", "lineSep": "\uffff"}
+    header = F.from_csv("record", StructType([StructField(name, TEXT) for name in layout.names]).toDDL(), options)
+    is_header = F.col("running_starts") == 1
+    is_data = (
+        F.when(is_header & (header == F.struct(*(F.lit(name or None).alias(name) for name in layout.names))), False)
+        .when(is_header, F.raise_error(F.concat("file", F.lit(" has another header"))))
+        .when(F.col("record").rlike(_WELL_QUOTED), F.col("record") != "")
+        .otherwise(F.raise_error(F.concat("file", F.lit(" has a stray quote in "), F.left("record", F.lit(200)))))
+    )
+    return records.where(is_data).select(F.from_csv("record", layout.toDDL(), options).alias("row")).select("row.*")

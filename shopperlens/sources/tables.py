@@ -35,8 +35,7 @@ class Tables:
         if self.is_parquet(name):
             return read_parquet(self.spark, f"{stem}.parquet", schema)
         if folders.exists(self.spark, f"{stem}.csv"):
-            has_text = any(column.dataType == schemas.TEXT for column in declared)
-            return read_csv(self.spark, f"{stem}.csv", schema, self.null_tokens, multiline=has_text)
+            return read_csv(self.spark, f"{stem}.csv", schema, self.null_tokens)
         raise SourceError(f"The source {name} is missing: found neither {stem}.parquet nor {stem}.csv")
 
     def read_all(self, columns: Mapping[str, Sequence[str] | None]) -> dict[str, DataFrame]:

@@ -14,10 +14,20 @@ from shopperlens.sources.csv_files import read_csv, write_csv
 from shopperlens.sources.stored import KeyedTable
 from shopperlens.sources.tables import Tables
 from tests.datasets import AWKWARD_TEXTS
-from tests.support import rows_of, stop_during_write
+from tests.support import configured, rows_of, stop_during_write
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k"}
+LINES_HEADER = "household_key,BASKET_ID,DAY,SALES_VALUE,NOTE\r\n"
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+
+@pytest.fixture(params=["whole files", "split files"])
+def splits(request, spark):
+    """Run a test once as it is, and once with files cut into splits of two kilobytes."""
+    with configured(spark, SMALL_SPLITS if request.param == "split files" else {}):
+        yield
+
+
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, splits):
     draw = random.Random(0)
     # Random strings of the characters that CSV dialects stumble over.
     noise = ["".join(draw.choices("a,\"\\\n\r \t'#\0\ufeff\u2028é", k=draw.randint(1, 6))) for _ in range(4000)]
@@ -66,6 +76,43 @@ def test_a_bad_value_or_a_differing_header_fails_instead_of_loading_wrongly(spar
         Tables(spark, str(tmp_path)).read("campaign_targets", ["household_key", "campaign"]).collect()
 
 
+@pytest.mark.parametrize("amount", ['"1,50"', "1.005", "12345678901234567", "1 50"])
+def test_an_amount_is_never_altered_to_make_it_fit(spark, tmp_path, amount):
+    (tmp_path / "basket_lines.csv").write_text(f"{LINES_HEADER}1,1,5,{amount},\n")
+    with pytest.raises(Exception, match="sales_value takes numbers with 2 decimal places"):
+        Tables(spark, str(tmp_path)).purchases().collect()
+
+
+def test_padding_zeros_and_float_noise_are_not_fractions_of_a_cent(spark, tmp_path):
+    amounts = {"1.500": "1.5", "1.3900000000000001": "1.39", "5.551115e-17": "0", "-9999999999999999.99": None}
+    rows = "".join(f"{key},1,5,{text},\n" for key, text in enumerate(amounts))
+    (tmp_path / "basket_lines.csv").write_text(LINES_HEADER + rows)
+    loaded = [amount for *_, amount in rows_of(Tables(spark, str(tmp_path)).purchases())]
+    assert loaded == [Decimal(exact or text) for text, exact in amounts.items()]
+
+
+def test_a_line_break_in_an_ignored_column_adds_no_row(spark, tmp_path, splits):
+    rows = "".join(f'{key},1,5,1.50,"see\n7,8,9,100.00,x"\r\n\r\n' for key in range(300))
+    (tmp_path / "basket_lines.csv").write_text(f"\ufeff{LINES_HEADER}{rows}", newline="")
+    assert rows_of(Tables(spark, str(tmp_path)).purchases()) == [(key, 1, 5, Decimal("1.5")) for key in range(300)]
+
+
+@pytest.mark.parametrize("description", ["one, line", "two\nlines"])
+def test_many_tasks_share_one_large_file_with_text(cluster, tmp_path, description):
+    rows = "".join(f'{key},1,"{description}"\n' for key in range(1000))
+    (tmp_path / "campaign_targets.csv").write_text(f"household_key,CAMPAIGN,DESCRIPTION\n{rows}")
+    with configured(cluster, SMALL_SPLITS):
+        targets = Tables(cluster, str(tmp_path)).targets
+        assert targets.select(F.spark_partition_id()).distinct().count() >= 4
+        assert rows_of(targets) == [(key, 1, description) for key in range(1000)]
+
+
+def test_stray_quotes_in_a_split_file_fail_instead_of_merging_rows(spark, tmp_path):
+    (tmp_path / "basket_lines.csv").write_text(LINES_HEADER + '1,1,5,1.50,5" nail\n' * 300)
+    with configured(spark, SMALL_SPLITS), pytest.raises(Exception, match="stray quote"):
+        Tables(spark, str(tmp_path)).purchases().collect()
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with folders.scratch(spark, "test") as folder:
         folders.touch(spark, f"{folder}/file")
