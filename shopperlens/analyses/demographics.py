@@ -15,8 +15,8 @@ from shopperlens.analyses.scoring import SCORES
 from shopperlens.analyses.segments import SEGMENTS, labels
 from shopperlens.errors import DataCheckError
 from shopperlens.functions.numeric import ratio
-from shopperlens.operators.execution import materialize
-from shopperlens.operators.frames import local_table, side_by_side
+from shopperlens.operators.execution import materialize, run_together
+from shopperlens.operators.frames import local_table
 from shopperlens.sources.schemas import DEMOGRAPHIC_ATTRIBUTES
 
 # The bands of the demographics source from lowest to highest, which is not their alphabetical order.
@@ -46,10 +46,9 @@ def with_demographics(segments: DataFrame, demographics: DataFrame) -> DataFrame
 
 
 def checked_overlay(segments: DataFrame, demographics: DataFrame) -> DataFrame:
-    """`with_demographics`, but raise if a repeated demographics row would count a household twice."""
-    overlay = with_demographics(segments, demographics)
-    sizes = side_by_side(segments.selectExpr("count(*) AS households"), overlay.selectExpr("count(*) AS n_rows"))
-    households, n_rows = sizes.first()
+    """`with_demographics`, computed once. Raises if a repeated demographics row would count a household twice."""
+    overlay = materialize(with_demographics(segments, demographics))
+    households, n_rows = run_together(segments.count, overlay.count)
     if n_rows != households:
         raise DataCheckError(f"Adding demographics turns {households} households into {n_rows} rows.")
     return overlay

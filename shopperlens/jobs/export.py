@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -45,11 +45,17 @@ def export_segments(
     The export is a folder of CSV files written in parallel. `single_file` makes it one file in order of
     household, for desktop tools; one task then writes it all, so use it for small populations only.
     """
-    rows = checked_overlay(segments, demographics).select(*EXPORT_COLUMNS)
+    return export_overlay(checked_overlay(segments, demographics), output_dir, single_file)
+
+
+def export_overlay(overlay: DataFrame, output_dir: str, single_file: bool = False) -> dict[str, int]:
+    """`export_segments` for households that already have their demographics."""
+    rows, households = overlay.select(*EXPORT_COLUMNS), Observation()
     if single_file:
         rows = rows.repartition(1).sortWithinPartitions("household_key")
+    rows = rows.observe(households, F.expr("count(*) AS count"))
     write_csv(rows, f"{output_dir}/{EXPORT_NAME}", EXPORT_HEADER, mode="overwrite")
-    counts = verify_export(segments.sparkSession, output_dir, segments.count())
+    counts = verify_export(overlay.sparkSession, output_dir, households.get["count"])
     log.info("Exported %d households: %s", sum(counts.values()), counts)
     return counts
 
@@ -58,7 +64,7 @@ def read_export(spark: SparkSession, output_dir: str) -> DataFrame:
     """The export in an output folder, with the library's column names and types."""
     types = [field.dataType for field in StructType.fromDDL(SEGMENT_DDL)] + [TEXT] * len(DEMOGRAPHIC_ATTRIBUTES)
     schema = StructType([StructField(name.lower(), kind) for name, kind in zip(EXPORT_HEADER, types)])
-    return read_csv(spark, f"{output_dir}/{EXPORT_NAME}", schema).toDF(*EXPORT_COLUMNS)
+    return read_csv(spark, f"{output_dir}/{EXPORT_NAME}", schema, split_files=False).toDF(*EXPORT_COLUMNS)
 
 
 def verify_export(spark: SparkSession, output_dir: str, households: int) -> dict[str, int]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shopperlens.analyses import campaigns, coupons, profiling, revenue, score_reports
 from shopperlens.analyses.activity import METRICS
 from shopperlens.analyses.demographics import checked_overlay, segment_mix
-from shopperlens.analyses.segments import segment_households
-from shopperlens.jobs.export import export_segments, read_export
+from shopperlens.analyses.segments import SEGMENT_COLUMNS, segment_households
+from shopperlens.jobs.export import export_overlay, read_export
 from shopperlens.jobs.publish import publish
 from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.quantiles import describe
@@ -54,13 +54,14 @@ def run_analysis(
             lambda: segment_households(lines, reference_day, strict=strict),
             lambda: materialize(campaigns.response_flags(lines, sources["campaign_targets"], sources["campaigns"])),
         )
+        overlay = checked_overlay(segments, sources["demographics"])
 
         def write_report(name: str, build: Report) -> None:
             publish(build(), f"{output_dir}/{REPORTS_FOLDER}", name)
 
         counts, *_ = run_together(
-            partial(export_segments, segments, sources["demographics"], output_dir, single_file),
-            *(partial(write_report, *report) for report in _reports(sources, segments, flags).items()),
+            partial(export_overlay, overlay, output_dir, single_file),
+            *(partial(write_report, *report) for report in _reports(sources, overlay, flags).items()),
         )
     return counts
 
@@ -88,22 +89,25 @@ def segment_summary(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _parse_once(tables: Tables, staging_dir: str) -> dict[str, DataFrame]:
-    """Read the sources. Several reports scan the lines, so lines in CSV are first turned into Parquet."""
-    sources = tables.read_all(NEEDED_COLUMNS)
-    if not tables.is_parquet("basket_lines"):
-        sources["basket_lines"] = publish(sources["basket_lines"], staging_dir, "basket_lines")
-    return sources
+    """Read the sources. Several reports scan each, so those in CSV are first turned into Parquet."""
 
+    def staged(name: str) -> DataFrame:
+        source = tables.read(name, NEEDED_COLUMNS[name])
+        return source if tables.is_parquet(name) else publish(source, staging_dir, name)
 
-def _reports(sources: dict[str, DataFrame], segments: DataFrame, flags: DataFrame) -> dict[str, Report]:
+    return dict(zip(NEEDED_COLUMNS, run_together(*(partial(staged, name) for name in NEEDED_COLUMNS))))
+
+
+def _reports(sources: dict[str, DataFrame], overlay: DataFrame, flags: DataFrame) -> dict[str, Report]:
     """The reports by name, slowest first. Some run jobs while they are built, hence the functions."""
     lines, demographics = sources["basket_lines"], sources["demographics"]
     targets, redemptions = sources["campaign_targets"], sources["coupon_redemptions"]
+    segments = overlay.select(*SEGMENT_COLUMNS)
     return {
         "line_values": lambda: describe(lines, schemas.MONEY_COLUMNS),
         "household_metrics": lambda: describe(segments, METRICS),
         "data_quality": lambda: profiling.data_quality_report(lines, demographics),
-        "demographic_mix": lambda: segment_mix(checked_overlay(segments, demographics)),
+        "demographic_mix": lambda: segment_mix(overlay),
         "source_shapes": lambda: profiling.source_shapes(sources),
         "segmentation_audit": lambda: score_reports.segmentation_audit(segments, demographics),
         "score_bucket_sizes": lambda: score_reports.score_bucket_sizes(segments),
