@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.segments import CHURN_SEGMENTS
-from shopperlens.functions.calendar import month_of
-from shopperlens.functions.money import TOTAL, revenue, total
+from shopperlens.functions.calendar import month_of, period_of
+from shopperlens.functions.money import TOTAL, revenue, total, total_if
 from shopperlens.functions.numeric import or_zero, ratio, report_share
 from shopperlens.operators.ranking import with_running_totals
 
@@ -68,3 +68,43 @@ def revenue_concentration(segments: DataFrame) -> DataFrame:
         F.col("running_revenue").cast(TOTAL),
         ratio("running_revenue", "total_revenue").alias("running_share"),
     )
+
+
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Why revenue changed from each four-week period to the next, empty periods included.
+
+    A period's revenue is the last one's, plus that of new and of returning households, less what the lapsed ones had
+    spent, plus the change among those who stayed. That change is split into the `frequency_effect` of their number
+    of trips at the old basket size, and the `basket_effect` of the size itself.
+    """
+    # The calendar bounds the periods of a household, and the rows of the finished report.
+    own, in_order = "OVER (PARTITION BY household_key ORDER BY period)", "OVER (ORDER BY period)"
+    stayed = "before.period = period - 1"
+    periods = (
+        lines.groupBy("household_key", period_of("day").alias("period"))
+        .agg(F.expr("count(DISTINCT basket_id) AS trips"), revenue())
+        .selectExpr("*", f"lag(struct(period, trips, revenue)) {own} AS before")
+        .groupBy("period")
+        .agg(
+            total("revenue").alias("revenue"),
+            total_if("before IS NULL", "revenue").alias("new_revenue"),
+            total_if("before.period < period - 1", "revenue").alias("returned_revenue"),
+            total_if(stayed, "before.revenue").alias("old_spend"),
+            total_if(stayed, "revenue").alias("spend"),
+            F.expr(f"sum(before.trips) FILTER (WHERE {stayed}) AS old_trips"),
+            F.expr(f"sum(trips) FILTER (WHERE {stayed}) AS trips"),
+        )
+    )
+    filled = (
+        periods.selectExpr("period AS active", "struct(* EXCEPT (period)) AS sums", f"lead(period) {in_order} AS next")
+        .selectExpr("*", "explode(sequence(active, coalesce(next - 1, active))) AS period")
+        .selectExpr("period", "IF(period = active, sums, NULL) AS sums")
+        .select("period", "sums.*")
+        .fillna(0)
+    )
+    return filled.select(
+        *("period", "revenue", "new_revenue", "returned_revenue"),
+        F.expr(f"coalesce(lag(revenue) {in_order}, 0) - old_spend").cast(TOTAL).alias("lapsed_revenue"),
+        or_zero(ratio(F.expr("(trips - old_trips) * old_spend"), "old_trips")).alias("frequency_effect"),
+        or_zero(ratio(F.expr("spend * old_trips - old_spend * trips"), "old_trips")).alias("basket_effect"),
+    )

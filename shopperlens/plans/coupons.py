@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopperlens.analyses import coupons
+from shopperlens.analyses import coupons, promotions
 from shopperlens.analyses.segments import labels, segment_households
 from shopperlens.plans.common import Calendar, current_metrics, current_segments
 from shopperlens.sources.tables import Tables
@@ -34,6 +34,23 @@ def redemption_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the money given away in coupons divides over the segments."""
-    lines = Tables(spark, data_dir).purchases("coupon_disc", "coupon_match_disc")
-    segments = segment_households(lines, Calendar.of(spark).reference_day, extra=[coupons.coupon_value()])
-    return coupons.coupon_value_share(segments)
+    return coupons.coupon_value_share(_segments_with_coupon_value(Tables(spark, data_dir)))
+
+
+def coupon_loyalty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether coupons start new buying habits or reward old ones, per segment and department."""
+    tables = Tables(spark, data_dir)
+    lines = tables.purchases("product_id", "coupon_disc")
+    return promotions.coupon_loyalty(lines, tables.products, current_segments(tables), Calendar.of(spark).last_day)
+
+
+def promotion_waste_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's mailing and coupon costs against the extra spend that randomised trials measure."""
+    tables = Tables(spark, data_dir)
+    costs, trials = tables.read("campaign_costs"), tables.read("mailing_trials")
+    return promotions.promotion_waste(_segments_with_coupon_value(tables), tables.targets, costs, trials)
+
+
+def _segments_with_coupon_value(tables: Tables) -> DataFrame:
+    lines = tables.purchases("coupon_disc", "coupon_match_disc")
+    return segment_households(lines, Calendar.of(tables.spark).reference_day, extra=[coupons.coupon_value()])

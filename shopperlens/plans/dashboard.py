@@ -34,6 +34,11 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_concentration(current_segments(Tables(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's change in revenue, by new, returning and lapsed households, trips and basket size."""
+    return revenue.revenue_bridge(Tables(spark, data_dir).purchases())
+
+
 def segment_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories on which each segment spends its money."""
     tables = Tables(spark, data_dir)

@@ -85,3 +85,23 @@ grown AS (
 SELECT categories, len(categories)::INTEGER AS set_size, count(*) AS baskets,
        count(*) / (SELECT n FROM totals) AS support
 FROM grown GROUP BY categories"""
+
+REVENUE_BRIDGE = """
+WITH active AS (
+    SELECT household_key, (floor((day - 1) / 28) + 1)::INTEGER AS period, count(DISTINCT basket_id) AS trips,
+           coalesce(sum(sales_value) FILTER (sales_value > 0), 0) AS spend
+    FROM basket_lines GROUP BY ALL),
+moves AS (
+    SELECT period, sum(a.spend) AS revenue, sum(a.spend) FILTER (period = joined) AS gained,
+           sum(a.spend) FILTER (period > joined AND b.trips IS NULL) AS regained,
+           sum(b.spend) FILTER (a.trips IS NULL) AS lost,
+           sum(b.spend) FILTER (a.trips > 0) AS s0, sum(b.trips) FILTER (a.trips > 0) AS t0,
+           sum(a.spend) FILTER (b.trips > 0) AS s1, sum(a.trips) FILTER (b.trips > 0) AS t1
+    FROM active a FULL JOIN (SELECT * REPLACE (period + 1 AS period) FROM active) b USING (household_key, period)
+    JOIN (SELECT household_key, min(period) AS joined FROM active GROUP BY ALL) USING (household_key)
+    GROUP BY period)
+SELECT period::INTEGER AS period, coalesce(revenue, 0)::DECIMAL(28,2) AS revenue,
+       coalesce(gained, 0)::DECIMAL(28,2) AS new_revenue, coalesce(regained, 0)::DECIMAL(28,2) AS returned_revenue,
+       coalesce(lost, 0)::DECIMAL(28,2) AS lapsed_revenue, coalesce((t1 - t0) * s0::DOUBLE / t0, 0) AS frequency_effect,
+       coalesce((s1 * t0::BIGINT - s0 * t1::BIGINT)::DOUBLE / t0, 0) AS basket_effect
+FROM (SELECT unnest(generate_series(min(period), max(period))) AS period FROM active) LEFT JOIN moves USING (period)"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from shopperlens.functions.money import AMOUNT
 
@@ -43,6 +43,8 @@ DEMOGRAPHICS = schema_of(
 )
 CAMPAIGNS = schema_of(campaign=LONG, description=TEXT, start_day=INT, end_day=INT)
 CAMPAIGN_TARGETS = schema_of(household_key=LONG, campaign=LONG, description=TEXT)
+CAMPAIGN_COSTS = schema_of(campaign=LONG, unit_cost=AMOUNT)
+MAILING_TRIALS = schema_of(household_key=LONG, trial=LONG, mailed=BooleanType(), spend=AMOUNT)
 COUPON_REDEMPTIONS = schema_of(household_key=LONG, coupon_upc=LONG, campaign=LONG, day=INT)
 PRODUCTS = schema_of(product_id=LONG, department=TEXT, category=TEXT, product_desc=TEXT)
 TILL_FILES = schema_of(file_id=LONG, file_name=TEXT, load_day=INT, body=TEXT)
@@ -64,6 +66,8 @@ BY_TABLE = {
     "demographics": DEMOGRAPHICS,
     "campaigns": CAMPAIGNS,
     "campaign_targets": CAMPAIGN_TARGETS,
+    "campaign_costs": CAMPAIGN_COSTS,
+    "mailing_trials": MAILING_TRIALS,
     "coupon_redemptions": COUPON_REDEMPTIONS,
     "products": PRODUCTS,
     "till_files": TILL_FILES,

@@ -79,6 +79,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         + [(50, "never", 1, "Y", 4, 2, None, None, None, None)],
         "orders": [(key, pick([None, *range(23)]), pick(moments)) for key in range(120)],
         "lineitem": [(draw.randrange(10, 130), pick(prices)) for _ in range(300)],
+        "campaign_costs": [(number, _money(pick([None, "0", "0.35", "1.20"]))) for number in [*campaign_ids[2:], 88]],
+        "mailing_trials": [
+            (pick(people), pick([1, 2]), pick([True, False]), _money(pick([None, "0", "0", "-4.00", "17.35", "900"])))
+            for _ in range(170)
+        ],
     }
 
 

@@ -8,7 +8,11 @@ import pytest
 from shopperlens.analyses import campaigns, coupons
 from shopperlens.analyses.activity import household_metrics
 from shopperlens.analyses.demographics import INCOME_BANDS, SIZE_BANDS, checked_overlay, segment_mix
+from shopperlens.analyses.integrity import shared_cards
+from shopperlens.analyses.lifecycle import return_curve
+from shopperlens.analyses.mailing_plan import reallocate_mailings
 from shopperlens.analyses.profiling import data_quality_report
+from shopperlens.analyses.revenue import revenue_bridge
 from shopperlens.analyses.score_reports import score_distribution, segment_overview, segmentation_audit
 from shopperlens.analyses.scoring import SCORES, score_households
 from shopperlens.analyses.segments import Rule, segment_households, with_segment
@@ -182,3 +186,40 @@ def test_redemptions_count_repeats_but_not_null_coupons_or_strangers(spark, segm
     assert third == ("At Risk", 1, 0, 0, 2 / 7, 3, 3)
     assert rows_of(coupons.redemption_concentration(segments, redemptions)) == [(3, 1, 3 / 4, 1 / 7)]
     assert rows_of(coupons.redemption_concentration(segments, redemptions, "Loyal")) == [(1, 3, 1 / 4, 2 / 7)]
+
+
+def test_more_mailings_than_receivers_fill_up_the_least_mailed(spark):
+    # Per household: segment, spend and mailings. 35% of the Champions' 23 mailings is 8.
+    households = {1: ("Champions", 90, 12), 2: ("Champions", 80, 9), 3: ("Champions", 70, 2), 4: ("At Risk", 10, 0)}
+    households |= {5: ("Potential Loyalists", 20, 3), 6: ("At Risk", 30, 11), 7: ("Lost", 5, 0)}
+    rows = [(key, segment, spend) for key, (segment, spend, _) in households.items()]
+    segments = local_table(spark, rows, "household_key long, segment string, monetary long")
+    mailings = [(key, campaign, None) for key, (*_, count) in households.items() for campaign in range(count)]
+    targets = table(spark, "campaign_targets", mailings)
+    plan = reallocate_mailings(segments, targets)
+    assert rows_of(plan.drop("segment")) == [(1, 12, 7), (2, 9, 6), (4, 0, 5), (5, 3, 6)]
+    assert reallocate_mailings(segments, targets, receivers=["Loyal"]).isEmpty()
+
+
+def test_a_card_is_shared_from_four_trips_in_a_day(spark):
+    trips = [(1, 1, 5), (1, 2, 5), (1, 3, 5), (1, 4, 5), (1, 5, 6), (2, 6, 5), (2, 7, 5), (2, 8, 5), (2, 8, 5)]
+    lines = table(spark, "basket_lines", [line(*trip, 2) for trip in trips])
+    assert rows_of(shared_cards(lines)) == [(1, 2, 1, 4, 10, 0.5)]
+
+
+def test_an_open_absence_is_watched_but_is_no_return(spark):
+    # Absences of 2, 2 and 5 days end; those of 3 and 8 days are open on day 20.
+    days = [(1, 10), (1, 12), (1, 17), (2, 10), (2, 12), (3, 20)]
+    curve = return_curve(table(spark, "basket_lines", [line(key, 0, day, 1) for key, day in days]), 20)
+    expected = [(2, 5, 2, 0.6), (3, 3, 0, 0.6), (5, 2, 1, 0.3), (8, 1, 0, 0.3)]
+    assert rows_of(curve) == [pytest.approx(row) for row in expected]
+
+
+def test_the_revenue_bridge_leads_from_each_period_to_the_next(spark):
+    receipts = [(1, 1, 1, 10), (1, 2, 29, 8), (1, 3, 30, 6), (2, 4, 28, 7), (2, 5, 85, 5), (3, 6, 56, 3)]
+    assert rows_of(revenue_bridge(table(spark, "basket_lines", [line(*receipt) for receipt in receipts]))) == [
+        (1, 17, 17, 0, 0, 0, 0),
+        (2, 17, 3, 0, 7, 10, -6),
+        (3, 0, 0, 0, 17, 0, 0),
+        (4, 5, 0, 5, 0, 0, 0),
+    ]
