@@ -25,7 +25,8 @@ def category_affinity(lines: DataFrame, products: DataFrame, segments: DataFrame
     """
     bought = with_product(lines.select("household_key", "basket_id", "product_id"), products, "category")
     trips = bought.groupBy("household_key", "basket_id").agg(F.collect_set("category").alias("categories"))
-    labelled = lookup_join(trips, labels(segments), ["household_key"])
+    trip_counts = segments.selectExpr("household_key", "frequency AS count")
+    labelled = lookup_join(trips, labels(segments), ["household_key"], key_counts=trip_counts)
     counts = materialize(co_occurrences(labelled, "categories", within="segment").where(f"sets >= {min_trips}"))
 
     singles = counts.where("item_a = item_b")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopperlens.analyses.activity import mixed_baskets
 from shopperlens.analyses.campaigns import campaign_windows
 from shopperlens.functions.money import AMOUNT, revenue, total
 from shopperlens.operators.execution import materialize
@@ -111,25 +110,23 @@ def clean_discounts(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"retail_disc": cleaned, "corrected": corrected})
 
 
-def flag_resent(lines: DataFrame) -> DataFrame:
-    """Add `resent`: whether a row that is equal but for an earlier `load_day` exists.
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its first `load_day`, its `copies` on that day, and how often it was `resent` later.
 
-    Equal rows of the first delivery are true double scans and are not flagged. Whole lines are compared only in
-    the few baskets that were loaded on several days, and copies are reduced to one row, never gathered.
+    Equal rows of the first delivery are true double scans. Copies are counted where they are read, never gathered.
     """
-    compared = [column for column in lines.columns if column != "load_day"]
-    content = F.struct(*compared).alias("content")
-    repeated = (
-        lookup_join(lines, materialize(mixed_baskets(lines, "load_day")), ["basket_id"])
-        .groupBy(*compared)
-        .agg(F.expr("min(load_day) AS first_load_day"), F.expr("max(load_day) AS last_load_day"))
-        .where("first_load_day < last_load_day")
-        .select(content, "first_load_day")
+    content = [column for column in lines.columns if column != "load_day"]
+    return (
+        lines.groupBy(*lines.columns)
+        .count()
+        .groupBy(*content)
+        .agg(
+            F.expr("min(load_day) AS load_day"),
+            F.expr("min_by(count, load_day) AS copies"),
+            F.expr("sum(count) - min_by(count, load_day) AS resent"),
+        )
+        .select(*lines.columns, "copies", "resent")
     )
-    # Unlike plain columns, structs with nulls in the same places are equal in a join.
-    dated = lookup_join(lines.select(content, "load_day"), materialize(repeated), ["content"], "left")
-    flagged = dated.selectExpr("content.*", "load_day", "coalesce(load_day > first_load_day, false) AS resent")
-    return flagged.select(*lines.columns, "resent")
 
 
 def _orphans(key: str, parent: DataFrame, **children: DataFrame) -> DataFrame:

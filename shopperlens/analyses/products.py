@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.segments import labels
-from shopperlens.functions.money import revenue
+from shopperlens.functions.money import revenue, total
 from shopperlens.functions.numeric import ratio
-from shopperlens.operators.execution import materialize
 from shopperlens.operators.joins import lookup_join
 
 
@@ -15,47 +14,36 @@ def with_product(lines: DataFrame, products: DataFrame, attribute: str) -> DataF
     return lookup_join(lines, products.select("product_id", attribute), ["product_id"], "left").drop("product_id")
 
 
-def paid_lines(lines: DataFrame, households: DataFrame) -> DataFrame:
-    """The product and value of the lines with a positive sale of some households, with the households' columns."""
-    bought = lines.where("sales_value > 0").select("household_key", "product_id", "sales_value")
-    return lookup_join(bought, households, ["household_key"])
+def category_spend(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The `revenue` of every household and category with a positive sale. The catalogue bounds a household's rows."""
+    paid = lines.where("sales_value > 0").select("household_key", "product_id", "sales_value")
+    return with_product(paid, products, "category").groupBy("household_key", "category").agg(revenue())
 
 
 def segment_product_mix(lines: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
     """Each segment's revenue per category and that category's share of it."""
     return (
-        with_product(paid_lines(lines, labels(segments)), products, "category")
+        category_spend(lines, products)
+        .join(labels(segments), "household_key")
         .groupBy("segment", "category")
-        .agg(revenue())
+        .agg(total("revenue").alias("revenue"))
         .withColumn("share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("segment"))))
     )
 
 
 def segment_top_products(lines: DataFrame, products: DataFrame, segments: DataFrame, top: int = 10) -> DataFrame:
-    """The `top` products of each segment by revenue, ties by id, with their numbers of buying households.
-
-    Distinct households are costly to count, so that is done afterwards and for the winners only.
-    """
+    """The `top` products of each segment by revenue, ties by id, with their numbers of buying households."""
     # Spark keeps only the top rows of each partition before it brings a segment together.
     place = "row_number() OVER (PARTITION BY segment ORDER BY revenue DESC, product_id) AS place"
-    winners = materialize(
-        paid_lines(lines.where("product_id IS NOT NULL"), labels(segments))
-        .groupBy("segment", "product_id")
+    return (
+        lines.where("sales_value > 0 AND product_id IS NOT NULL")
+        .groupBy("household_key", "product_id")
         .agg(revenue())
-        .selectExpr("*", place)
-        .where(f"place <= {top}")
-    )
-    buyers = (
-        lines.where("sales_value > 0")
-        .join(F.broadcast(winners), "product_id", "left_semi")
-        .select("household_key", "product_id")
-        .distinct()
         .join(labels(segments), "household_key")
         .groupBy("segment", "product_id")
-        .agg(F.expr("count(*) AS households"))
-    )
-    return (
-        buyers.join(F.broadcast(winners), ["segment", "product_id"])
+        .agg(total("revenue").alias("revenue"), F.expr("count(*) AS households"))
+        .selectExpr("*", place)
+        .where(f"place <= {top}")
         .join(products, "product_id", "left")
         .select("segment", "place", "product_id", "category", "product_desc", "revenue", "households")
     )

@@ -3,6 +3,7 @@
 A plain cube with two exact distinct counts would copy each line 24 times before its first shuffle. But segment
 and income belong to the household, so households and their trips can be counted once and then added up. That
 overcounts only the rare baskets that several households share, and those are corrected separately.
+Both start from one reduction of the lines to stops: a household's basket in a department.
 """
 
 from pyspark.sql import DataFrame, GroupedData
@@ -26,22 +27,23 @@ def slicer_cube(lines: DataFrame, segments: DataFrame, demographics: DataFrame,
     be those of the same lines and carry `line_count` as an extra.
     """
     profiles = with_demographics(segments, demographics).select("household_key", "segment", "income_desc")
-    profiles, shared = run_together(
-        lambda: materialize(profiles), lambda: materialize(mixed_baskets(lines, "household_key"))
+    stops = (
+        with_product(lines.select("household_key", "basket_id", "product_id", "sales_value"), products, "department")
+        .groupBy("household_key", "basket_id", "department")
+        .agg(F.expr("count(*) AS n_lines"), revenue())
     )
+    profiles, stops = run_together(lambda: materialize(profiles), lambda: materialize(stops))
     parts = run_together(
-        lambda: materialize(_added_up(lines, segments, profiles, products)),
-        lambda: materialize(_corrections(lines, shared, profiles, products)),
+        lambda: materialize(_added_up(stops, segments, profiles)), lambda: materialize(_corrections(stops, profiles))
     )
     return _summed(stacked(parts).groupBy(*CELL))
 
 
-def _added_up(lines: DataFrame, segments: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
+def _added_up(stops: DataFrame, segments: DataFrame, profiles: DataFrame) -> DataFrame:
     """The cube in which a basket counts once for each of its households."""
     in_department = (
-        with_product(lines.select("household_key", "basket_id", "product_id", "sales_value"), products, "department")
-        .groupBy("household_key", "department")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("count(DISTINCT basket_id) AS baskets"), revenue())
+        stops.groupBy("household_key", "department")
+        .agg(F.expr("sum(n_lines) AS n_lines"), F.expr("count(*) AS baskets"), total("revenue").alias("revenue"))
         .withColumn("all_departments", F.lit(False))
     )
     in_all_departments = segments.selectExpr(
@@ -56,10 +58,11 @@ def _added_up(lines: DataFrame, segments: DataFrame, profiles: DataFrame, produc
     return _summed(_by_cell(_summed(alike)))
 
 
-def _corrections(lines: DataFrame, shared: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
+def _corrections(stops: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per cell, the negative number of `baskets` that takes back the repeats of shared baskets."""
-    shared_lines = lookup_join(lines.select("household_key", "basket_id", "product_id"), shared, ["basket_id"])
-    trips = _and_total(with_product(shared_lines, products, "department"), "department", "all_departments").distinct()
+    shared = materialize(mixed_baskets(stops, "household_key"))
+    shared_stops = lookup_join(stops.select("household_key", "basket_id", "department"), shared, ["basket_id"])
+    trips = materialize(_and_total(shared_stops, "department", "all_departments").distinct())
     cells = _by_cell(lookup_join(trips, profiles, ["household_key"]))
     return cells.agg(F.expr("count(DISTINCT basket_id) - count(*) AS baskets"))
 

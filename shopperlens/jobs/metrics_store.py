@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import with_recency
+from shopperlens.errors import DataCheckError
 from shopperlens.functions.money import TOTAL, spend
-from shopperlens.operators.joins import within_span_of
+from shopperlens.operators.joins import near_values_of
+from shopperlens.sources import folders
 from shopperlens.sources.stored import BatchTable, KeyedTable
 
 _TRIP = ["household_key", "basket_id"]
@@ -31,11 +33,17 @@ class MetricsStore:
         self._trips = BatchTable(spark, f"{folder}/trips", f"household_key bigint, basket_id bigint, {_MEASURES}")
         self._households = KeyedTable(spark, f"{folder}/households", "household_key bigint", _MEASURES, _COMBINE)
 
-    def merge(self, delivery: int, lines: DataFrame) -> None:
-        """Merge the next delivery. A replay has no effect, and a stopped merge leaves no trace."""
+    def merge(self, delivery: int, lines: DataFrame, scope: str = "") -> None:
+        """Merge the next delivery. A replay has no effect, and a stopped merge leaves no trace.
+
+        `scope` says briefly which lines the delivery covers. A known number with another scope is refused.
+        """
+        scope_mark = f"{self._trips.folder_of(delivery)}/_scope-{scope.encode().hex()}"
         if not self._households.needs(delivery):
+            if scope and not folders.exists(lines.sparkSession, scope_mark):
+                raise DataCheckError(f"Delivery {delivery} is already merged, but not for the lines with {scope}.")
             return
-        earlier = within_span_of(self._trips.read(self._households.changes.batches()), lines, "basket_id")
+        earlier = near_values_of(self._trips.read(self._households.changes.batches()), lines, "basket_id")
         known = earlier.where("frequency = 1").selectExpr(*_TRIP, "true AS known")
         trips = lines.groupBy(*_TRIP).agg(
             F.expr("max(day) AS last_day"),
@@ -45,6 +53,7 @@ class MetricsStore:
         )
         counted = trips.join(known, _TRIP, "left").selectExpr("*", "int(known IS NULL) AS frequency")
         self._trips.rewrite(delivery, counted)
+        folders.touch(lines.sparkSession, scope_mark)
         changes = self._trips.read([delivery]).groupBy("household_key")
         self._households.merge(delivery, changes.agg(*(how(name).alias(name) for name, how in _COMBINE.items())))
 

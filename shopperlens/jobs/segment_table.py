@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopperlens.analyses.scoring import SCORES
+from shopperlens.operators.execution import materialize
 from shopperlens.sources.stored import KeyedTable
 
 _PUBLISHED = ("household_key", *SCORES, "segment")
@@ -15,11 +16,14 @@ class SegmentTable:
         values = "r_score int, f_score int, m_score int, segment string, previous_segment string, action string"
         self._table = KeyedTable(spark, f"{folder}/segments", "household_key bigint", values)
 
-    def upsert(self, run: int, segments: DataFrame) -> None:
-        """Insert new households and update those whose scores or segment differ. None is removed."""
+    def upsert(self, segments: DataFrame, record_unchanged: bool = False) -> None:
+        """Insert new households and update those whose scores or segment differ, as the next run. None is removed.
+
+        If nothing differs, as in a replay, no run is added unless `record_unchanged` asks for an empty one.
+        """
         scored = f"struct({', '.join(SCORES)}, segment)"
         published = self.read().selectExpr("household_key", f"{scored} AS published")
-        changes = (
+        changes = materialize(
             segments.join(published, "household_key", "left")
             .where(f"published IS NULL OR published != {scored}")
             .selectExpr(
@@ -28,7 +32,8 @@ class SegmentTable:
                 "IF(published IS NULL, 'inserted', 'updated') AS action",
             )
         )
-        self._table.merge(run, changes)
+        if record_unchanged or not changes.isEmpty():
+            self._table.merge(max(self.runs(), default=0) + 1, changes)
 
     def runs(self) -> list[int]:
         """The numbers of the runs that have been applied, ascending."""

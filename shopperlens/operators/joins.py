@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,31 +14,41 @@ from shopperlens.operators.execution import shuffle_partitions
 _MAX_SALTS = 10_000
 # Enough for a range twice as long as all 32-bit integers.
 _RANGE_BITS = 34
+# Arrived values are summed up in about 2 ** _BLOCK_BITS blocks, which are merged into at most so many ranges.
+_BLOCK_BITS, _MAX_RANGES = 10, 16
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Inner or left join of many facts, whose keys may be very uneven, to a smaller table.
 
     The lookup is measured and is broadcast only if it fits `spark.sql.autoBroadcastJoinThreshold`. Otherwise
-    both sides are shuffled, with the hot keys of the facts salted. Either side may be evaluated twice:
-    materialize a costly one, and pass only the columns that are needed.
+    it is a `salted_join`. Either side may be evaluated twice: materialize a costly one, and pass only the
+    columns that are needed.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, key_counts)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle both sides of an inner or left join, after counting the keys of the facts to spread the hot ones."""
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle both sides of an inner or left join, with the hot keys of the facts spread over many tasks.
+
+    Finding those takes a pass over the facts, unless `key_counts` already has the keys with their `count` of facts.
+    """
     partitions = shuffle_partitions(facts.sparkSession)
     # Both sides must hash a key as the same type.
     typed_keys = ", ".join(f"CAST({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"
 
     # A key is hot if it would fill half a partition, so there are fewer hot keys than twice the partitions.
-    counts = facts.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
+    hashed = F.expr(f"{key_hash} AS key_hash")
+    counts = facts.groupBy(hashed).count() if key_counts is None else key_counts.select(hashed, "count")
     hot = counts.where(2 * partitions * F.col("count") > counts.agg(F.sum("count")).scalar()).collect()
     is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})" if hot else "false"
 
@@ -64,14 +75,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def within_span_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose integer `column` lies between its extremes in the rows that have just arrived.
+def near_values_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose integer `column` lies in one of a few ranges that cover the rows that have just arrived.
 
-    No other row can match in a join on that column. The bounds reach the Parquet scan, so for values that
-    grow with time most of the history is skipped by its statistics.
+    No other row can match in a join on that column. The ranges reach the Parquet scan, so for values that grow with
+    time most of the history is skipped by its statistics. A stray old value adds a narrow range of its own.
     """
     low, high = arrived.selectExpr(f"min({column})", f"max({column})").first()
-    return stored.where("false" if low is None else f"{column} >= {low} AND {column} <= {high}")
+    if low is None:
+        return stored.where("false")
+    block = f"bigint({column}) >> {max((high - low).bit_length() - _BLOCK_BITS, 0)}"
+    blocks = arrived.dropna(subset=column).groupBy(F.expr(block)).agg(F.min(column), F.max(column))
+    gaps = [(end, start) for (_, _, end), (_, start, _) in pairwise(sorted(blocks.collect())) if start > end + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    borders = [low, *chain.from_iterable(sorted(widest)), high]
+    return stored.where(" OR ".join(f"{column} >= {start} AND {column} <= {end}" for start, end in batched(borders, 2)))
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str, first: str, last: str) -> DataFrame:

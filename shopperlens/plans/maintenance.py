@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current. Given the same `output_dir` again, they resume or do nothing."""
+"""Jobs that keep stored tables current. Given an `output_dir` again, they resume and add only what is new."""
 
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str, output_dir: st
     cuts = Calendar.of(spark).quarter_ends(3)
     between = (f"load_day > {after} AND load_day <= {until}" for after, until in pairwise(cuts))
     for delivery, arrived in enumerate([f"load_day <= {cuts[0]}", *between, f"load_day > {cuts[-1]}"]):
-        store.merge(delivery, lines.where(arrived))
+        store.merge(delivery, lines.where(arrived), scope=arrived)
     return store.metrics(Calendar.of(spark).reference_day)
 
 
@@ -36,13 +36,15 @@ def segment_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def publish_first_edition(day: int) -> None:
         if not table.runs():
-            table.upsert(day, segment_households(lines.where(f"load_day <= {day}"), calendar.reference_day))
+            loaded = lines.where(f"load_day <= {day}")
+            table.upsert(segment_households(loaded, calendar.reference_day), record_unchanged=True)
 
     _, rescored = run_together(
         lambda: publish_first_edition(calendar.last_day - 30),
         lambda: segment_households(lines, calendar.reference_day),
     )
-    table.upsert(calendar.last_day, rescored)
+    # The first edition alone would show every household as just inserted.
+    table.upsert(rescored, record_unchanged=len(table.runs()) == 1)
     return table.with_last_changes()
 
 

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopperlens.analyses.integrity import first_deliveries
 from shopperlens.functions.money import net_value, total
 from shopperlens.operators.execution import materialize, run_together
 from shopperlens.operators.frames import stacked
-from shopperlens.operators.joins import lookup_join, within_span_of
+from shopperlens.operators.joins import lookup_join, near_values_of
 from shopperlens.sources.schemas import BASKET_LINES
 from shopperlens.sources.stored import BatchTable, KeyedTable
 from shopperlens.streaming.job import StreamingJob
 
-_CONTENT = [name for name in BASKET_LINES.names if name != "load_day"]
-
 
 class BasketAssembly(StreamingJob):
     """Totals every basket, ignoring lines that repeat one with an earlier `load_day`.
@@ -32,7 +31,7 @@ class BasketAssembly(StreamingJob):
             return
         _, arrived = run_together(lambda: self._ledger.append(batch, rows), lambda: self._arrived_baskets(rows))
         reopened = arrived.where("reopened").select("basket_id")
-        their_lines = lookup_join(within_span_of(self._ledger.read(), reopened, "basket_id"), reopened, ["basket_id"])
+        their_lines = lookup_join(near_values_of(self._ledger.read(), reopened, "basket_id"), reopened, ["basket_id"])
         self._baskets.merge(batch, stacked([arrived.where("NOT reopened"), first_delivery_totals(their_lines)]))
 
     def result(self) -> DataFrame:
@@ -40,7 +39,7 @@ class BasketAssembly(StreamingJob):
 
     def _arrived_baskets(self, lines: DataFrame) -> DataFrame:
         """Plain totals of a batch. They are final unless the basket is `reopened` by a second load or batch."""
-        known = within_span_of(self._baskets.read(), lines, "basket_id").selectExpr("basket_id", "true AS known")
+        known = near_values_of(self._baskets.read(), lines, "basket_id").selectExpr("basket_id", "true AS known")
         baskets = lines.groupBy("basket_id").agg(
             F.expr("count(*) AS n_lines"),
             net_value().alias("basket_total"),
@@ -53,14 +52,11 @@ class BasketAssembly(StreamingJob):
 def first_delivery_totals(lines: DataFrame) -> DataFrame:
     """Per basket, the lines that count, the re-sent ones, and the total of those that count."""
     return (
-        lines.groupBy(*_CONTENT, "load_day")
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy(*_CONTENT)
-        .agg(F.expr("min_by(copies, load_day) AS counted"), F.expr("sum(copies) AS copies"))
+        first_deliveries(lines.select(*BASKET_LINES.names))
         .groupBy("basket_id")
         .agg(
-            F.expr("sum(counted) AS n_lines"),
-            F.expr("sum(copies - counted) AS resent_lines"),
-            total(F.expr("sales_value * counted")).alias("basket_total"),
+            F.expr("sum(copies) AS n_lines"),
+            F.expr("sum(resent) AS resent_lines"),
+            total(F.expr("sales_value * copies")).alias("basket_total"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import stacked
-from shopperlens.operators.joins import lookup_join, within_span_of
+from shopperlens.operators.joins import lookup_join, near_values_of
 from shopperlens.sources.stored import BatchTable, KeyedTable
 from shopperlens.streaming.job import StreamingJob
 
@@ -42,7 +42,7 @@ class RedemptionMatcher(StreamingJob):
             return
         entries = rows.groupBy(*_BOOKING, "coupon_upc", "delay").agg(F.expr("min(basket_id) AS basket_id"))
         self._ledger.append(batch, entries)
-        ledger = within_span_of(self._ledger.read(), self._ledger.read([batch]), "day")
+        ledger = near_values_of(self._ledger.read(), self._ledger.read([batch]), "day")
         best_offers = (
             ledger.groupBy(*_BOOKING)
             .agg(

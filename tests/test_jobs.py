@@ -28,8 +28,9 @@ from shopperlens.plans import (
     scoring,
     scoring_sql,
 )
-from shopperlens.plans.common import Calendar
+from shopperlens.plans.common import LAST_DAY_SETTING, Calendar
 from shopperlens.sources.tables import Tables
+from tests import datasets
 from tests.datasets import line
 from tests.support import assert_same_table, rows_of, run_sql, stop_during_write, table
 
@@ -132,10 +133,33 @@ def test_the_upsert_resumes_and_its_change_file_holds_only_changes(spark, awkwar
     assert_same_table(result, run_sql(awkward_dir, maintenance_sql.SEGMENT_TABLE_UPSERT))
 
     published = SegmentTable(spark, str(tmp_path))
-    assert rows_of(published.changes(711)) == rows_of(result.where("action != 'unchanged'"))
+    assert rows_of(published.changes(2)) == rows_of(result.where("action != 'unchanged'"))
     before = rows_of(published.read())
-    published.upsert(712, scoring.rfm_segments(spark, awkward_dir).where("household_key > 0"))
-    assert published.changes(712).isEmpty() and rows_of(published.read()) == before
+    published.upsert(scoring.rfm_segments(spark, awkward_dir).where("household_key > 0"))
+    assert published.runs() == [1, 2] and rows_of(published.read()) == before
+
+
+def test_a_rerun_of_the_upsert_takes_in_late_lines_and_a_replay_changes_nothing(spark, tmp_path):
+    def actions(lines: list[tuple]) -> dict[int, str]:
+        data_dir = datasets.write(tmp_path / "data", {"basket_lines": lines})
+        result = maintenance.segment_table_upsert(spark, data_dir, str(tmp_path / "out"))
+        return dict(rows_of(result.where("action != 'unchanged'"), "household_key", "action"))
+
+    early = [line(key, key, 10 * key, key) for key in range(1, 11)]
+    late = [line(11, 11, 700, 50, load_day=720), line(1, 12, 701, 60, load_day=720)]
+    assert actions(early) == {}
+    changed = actions(early + late)
+    assert (changed[11], changed[1]) == ("inserted", "updated")
+    written = data_files(tmp_path / "out")
+    assert actions(early + late) == changed and data_files(tmp_path / "out") == written
+
+
+def test_a_delivery_number_cannot_come_again_for_other_days(spark, empty_dir, tmp_path):
+    maintenance.incremental_metrics_merge(spark, empty_dir, str(tmp_path))
+    later = spark.newSession()
+    later.conf.set(LAST_DAY_SETTING, "720")
+    with pytest.raises(DataCheckError, match="Delivery 0 is already merged"):
+        maintenance.incremental_metrics_merge(later, empty_dir, str(tmp_path))
 
 
 def test_the_backfill_builds_only_what_is_missing(spark, awkward_dir, tmp_path):

@@ -1,9 +1,14 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from unittest import mock
+
+import pytest
+from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import activity_as_of
-from shopperlens.operators.joins import within_span_of
+from shopperlens.operators import joins
+from shopperlens.plans import dashboard, lifecycle, loading
 from shopperlens.plans.campaigns import campaign_response_flags
 from shopperlens.plans.quality import clean_discounts, quantile_by_value
 from shopperlens.plans.scoring import rfm_metrics, rfm_segments
@@ -45,5 +50,39 @@ def test_cutoffs_and_spans_reach_the_scan(spark, sample_dir):
     lines = Tables(spark, sample_dir).purchases()
     assert plan_of(activity_as_of(lines, [100, 300])).count("LessThanOrEqual(day,300)") == 2
     arrived = spark.range(40, 51).selectExpr("id AS basket_id")
-    pruned = plan_of(within_span_of(lines, arrived, "basket_id"))
+    pruned = plan_of(joins.near_values_of(lines, arrived, "basket_id"))
     assert "GreaterThanOrEqual(basket_id,40), LessThanOrEqual(basket_id,50)" in pruned
+
+
+def test_one_late_basket_does_not_widen_the_history_that_is_read(spark):
+    arrived = spark.range(90_000, 100_000).union(spark.range(5, 6))
+    assert joins.near_values_of(spark.range(100_000), arrived, "id").count() == 10_001
+
+
+@pytest.mark.parametrize(
+    ("query", "passes"),
+    [
+        (dashboard.segment_product_mix, 2),
+        (dashboard.segment_top_products, 2),
+        (dashboard.segment_category_affinity, 2),
+        (dashboard.segment_slicer_cube, 2),
+        (dashboard.frequent_category_sets, 1),
+        (dashboard.revenue_bridge, 1),
+        (lifecycle.winback_audience, 2),
+        (loading.resent_line_removal, 1),
+    ],
+)
+def test_passes_over_the_lines_when_only_the_catalogue_fits_a_broadcast(cluster, awkward_dir, query, passes):
+    rows_read, read = cluster.sparkContext.accumulator(0), Tables.read
+    tallied = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+
+    def counting_read(tables: Tables, name: str, columns=None):
+        rows = read(tables, name, columns)
+        return rows.where(tallied()) if name == "basket_lines" else rows
+
+    with (
+        mock.patch.object(Tables, "read", counting_read),
+        mock.patch.object(joins, "fits_broadcast", lambda lookup: "product_id" in lookup.columns),
+    ):
+        query(cluster, awkward_dir).collect()
+    assert rows_read.value == passes * Tables(cluster, awkward_dir).lines.count()
