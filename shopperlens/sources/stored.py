@@ -106,13 +106,16 @@ class KeyedTable:
         if len(unfolded) >= self._fold_every:
             self._folded.append(batch, self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. `narrow` may pick some by their key; only those are then shuffled and merged."""
+        grouped = narrow(self.versions()).groupBy(*self._keys)
+        return grouped.agg(*(how(name).alias(name) for name, how in self._combine.items()))
+
+    def versions(self) -> DataFrame:
+        """The stored rows before they are merged, possibly several per key."""
         folded, unfolded = self._parts()
         rows = self.changes.read(unfolded)
-        if folded:
-            rows = rows.unionByName(self._folded.read(folded))
-        return rows.groupBy(*self._keys).agg(*(how(name).alias(name) for name, how in self._combine.items()))
+        return rows.unionByName(self._folded.read(folded)) if folded else rows
 
     def _parts(self) -> tuple[list[int], list[int]]:
         folded = self._folded.batches()[-1:]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopperlens.operators.execution import materialize
+from shopperlens.operators.frames import side_by_side, stacked
+from shopperlens.operators.joins import fits_broadcast
 from shopperlens.sources.stored import KeyedTable
 from shopperlens.streaming.job import StreamingJob
 
@@ -39,21 +41,13 @@ class LapseAlerts(StreamingJob):
         fresh = materialize(rows)
         if not self._absences.needs(batch):
             return
-        stored = self._absences.read().where("status != 'withdrawn'")
-        touched = fresh.where("return_day IS NULL").selectExpr("household_key", "true AS touched")
-        compared = materialize(
-            stored.selectExpr(*_ABSENCE, "struct(return_day, status) AS old")
-            .join(fresh.selectExpr("*", "true AS confirmed"), _ABSENCE, "full")
-            .join(touched, "household_key", "left")
-        )
-        latest_day = compared.selectExpr("coalesce(max(last_visit_day), 0)").first()[0]
-        status = f"""
-            CASE WHEN touched AND confirmed IS NULL THEN 'withdrawn'
-                 WHEN last_visit_day <= {latest_day - self._silent_days} THEN 'raised'
-                 ELSE 'waiting' END AS status
-        """
-        updated = compared.selectExpr(*_ABSENCE, "old", "IF(touched, return_day, old.return_day) AS return_day", status)
-        self._absences.merge(batch, updated.where("old IS DISTINCT FROM struct(return_day, status)"))
+        latest_before, latest_now = side_by_side(
+            self._absences.versions().selectExpr("max(last_visit_day) AS before"),
+            fresh.selectExpr("max(last_visit_day) AS now"),
+        ).first()
+        days = [day for day in (latest_before, latest_now) if day is not None] or [0]
+        was_due, is_due = (f"last_visit_day <= {day - self._silent_days}" for day in (days[0], max(days)))
+        self._absences.merge(batch, self._changes(fresh, was_due, is_due))
 
     def result(self) -> DataFrame:
         standing = self._absences.read().where("status = 'raised'")
@@ -62,3 +56,21 @@ class LapseAlerts(StreamingJob):
     def changes(self) -> DataFrame:
         """Every change of an absence with its `batch`: the feed from which to send or retract alerts."""
         return self._absences.changes.read()
+
+    def _changes(self, fresh: DataFrame, was_due: str, is_due: str) -> DataFrame:
+        """Of the stored absences, only those of the touched households and those that have just come due are merged."""
+        touched = fresh.where("return_day IS NULL").select("household_key")
+        if fits_broadcast(touched):
+            touched = F.broadcast(touched)
+        theirs = self._absences.read(lambda rows: rows.join(touched, "household_key", "left_semi"))
+        status = f"CASE WHEN confirmed IS NULL THEN 'withdrawn' WHEN {is_due} THEN 'raised' ELSE 'waiting' END"
+        corrected = (
+            theirs.where("status != 'withdrawn'")
+            .selectExpr(*_ABSENCE, "struct(return_day, status) AS old")
+            .join(fresh.selectExpr("*", "true AS confirmed"), _ABSENCE, "full")
+            .withColumn("status", F.expr(status))
+            .where("old IS DISTINCT FROM struct(return_day, status)")
+        )
+        come_due = self._absences.read(lambda rows: rows.where(f"{is_due} AND NOT {was_due}"))
+        raised = come_due.where("status = 'waiting'").join(touched, "household_key", "left_anti")
+        return stacked([corrected, raised.withColumn("status", F.lit("raised"))])
