@@ -25,7 +25,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def settled(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint of a frame. The shuffles that led to it give their disk space back."""
     with releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+        # A frame reads the setting when it is made.
+        return materialize(frame.select("*"))
 
 
 def written(frame: DataFrame, path: str) -> DataFrame:
