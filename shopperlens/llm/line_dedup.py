@@ -1,6 +1,6 @@
 """Fuzzy line deduplication across a corpus, with DataFrame operations only.
 
-1. A line is normalised to its lower-case words. Lines with equal words are merged by a hash.
+1. A line is normalised to its lower-case words without punctuation. Lines with equal words are merged by a hash.
 2. Each distinct line gets a SimHash, which is cut into blocks. By the pigeonhole principle, fingerprints that differ
    in fewer bits than there are blocks agree on a block; many that differ in more do too. Those lines are candidates.
 3. Candidates are linked if their edit similarity is high enough.
@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.llm.components import followers
-from shopperlens.llm.frames import let, one_per_id, settled, unused_name
-
-# One long holds the vote counts of four fingerprint bits, in lanes of 16 bits.
-_LANE_BITS = 16
-_LANE_ONES = "281479271743489L"
+from shopperlens.llm.frames import let, one_per_id, settled, unused_name, written
+from shopperlens.sources.folders import scratch
+
+# Votes are counted for many fingerprint bits at once, in the lanes of a long. A panel of seven words is added up in
+# lanes of four bits, and only the panels go through the aggregation, in lanes of sixteen.
+_PANEL_WORDS = 7
+_NARROW_ONES = f"{0x1111111111111111}L"
+_WIDE_ONES = f"{0x0001000100010001}L"
 _VOTE_BITS = 14
 # A line with more distinct words than a lane can count gets one fingerprint for each part of this size.
-_PART_WORDS = 2**_VOTE_BITS - 1
+_PART_WORDS = (2**_VOTE_BITS - 1) // _PANEL_WORDS * _PANEL_WORDS
 
 
 @dataclass(frozen=True)
@@ -54,37 +57,51 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimH
     Candidates link from an edit similarity of `percent`: one minus the Levenshtein distance of the normalised lines
     over the longer one's length.
 
-    Lines end at "\\n" and may have any length. Lines without a letter or digit always stay, a null text stays null,
-    and a text that loses all its lines becomes empty. Rows that repeat a `doc_id` count once, with the smallest text;
-    rows without one are left out. Other columns pass through, except an earlier `lines_removed`.
+    Lines end at "\\n" and may have any length. Blank lines and those of punctuation alone stay, a null text stays
+    null, and a text that loses all its lines becomes empty. Rows that repeat a `doc_id` count once, with the smallest
+    text; rows without one are left out. Other columns pass through, except an earlier `lines_removed`.
     """
-    documents = one_per_id(documents, "doc_id", "text")
-    identity = ["digest", "part", *simhash.columns]
-    prints = settled(fingerprints(documents, simhash))
-    distinct = settled(prints.groupBy(*identity).agg(F.expr("min(line) AS line"), F.expr("count(*) > 1 AS repeated")))
+    if documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count():
+        documents = one_per_id(documents, "doc_id", "text")
+    with scratch(documents.sparkSession, "lines") as folder:
+        identity = ["digest", "part", *simhash.columns]
+        prints = written(fingerprints(documents, simhash), f"{folder}/prints")
+        distinct = prints.groupBy(*identity).agg(F.expr("min(line) AS first"), F.expr("count(*) > 1 AS repeated"))
+        distinct = written(distinct, f"{folder}/distinct")
 
-    firsts = distinct.where("repeated AND part = 0").select(*identity, F.col("line").alias("first"))
-    repeats = prints.join(firsts, identity).where("line != first").select("line")
-    filed = distinct.select("line", F.explode(simhash.buckets()).alias("bucket"))
-    return _without_lines(documents, repeats.union(_near_repeats(documents, filed, percent)))
+        repeated = prints.join(distinct.where("repeated AND part = 0").hint("shuffle_hash"), identity)
+        filed = distinct.select(F.col("first").alias("line"), F.explode(simhash.buckets()).alias("bucket"))
+        removed = repeated.where("line != first").select("line").union(_near_repeats(documents, filed, percent))
+        return _without_lines(documents, settled(_line_numbers(removed)))
 
 
 def fingerprints(documents: DataFrame, simhash: SimHash) -> DataFrame:
     """The `digest` and SimHash of every `line` with a word. Each distinct word has one vote on every bit."""
     lines = documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (number, raw)")
     words = lines.select("doc_id", "number", _words(F.col("raw")).alias("words"))
-    words = words.selectExpr("*", "xxhash64(words) AS digest")
-    voters = words.selectExpr("doc_id", "number", "digest", "posexplode(array_distinct(words)) AS (place, word)")
-    ballots = voters.selectExpr(
-        "doc_id",
-        "number",
-        "digest",
-        f"place div {_PART_WORDS} AS part",
-        *(f"xxhash64(xxhash64(word), {seed}) AS {name}" for seed, name in enumerate(simhash.columns)),
+    words = words.selectExpr("doc_id", "number", "xxhash64(words) AS digest", "array_distinct(words) AS voters")
+    panels = words.selectExpr("*", f"explode(sequence(0, greatest(size(voters) - 1, 0), {_PANEL_WORDS})) AS first")
+    seats = range(_PANEL_WORDS)
+    panels = panels.selectExpr(
+        *("doc_id", "number", "digest", f"first div {_PART_WORDS} AS part"),
+        f"least(size(voters) - first, {_PANEL_WORDS}) AS seated",
+        *(f"xxhash64(get(voters, first + {seat})) AS word{seat}" for seat in seats),
+    )
+    for seed, name in enumerate(simhash.columns):
+        ballots = (f"IF({seat} < seated, xxhash64(word{seat}, {seed}), 0L) AS {name}_of{seat}" for seat in seats)
+        votes = (" + ".join(f"(({name}_of{seat} >>> {shift}) & {_NARROW_ONES})" for seat in seats) for shift in range(4))
+        panels = panels.selectExpr("*", *ballots)
+        panels = panels.selectExpr("*", *(f"{total} AS {name}_at{shift}" for shift, total in enumerate(votes)))
+
+    counts = (
+        F.expr(f"sum(({name}_at{bit % 4} >>> {bit - bit % 4}) & 15 * {_WIDE_ONES}) AS {name}_{bit}")
+        for name in simhash.columns
+        for bit in range(16)
     )
-    majorities = (F.expr(f"{_majority_bits(name)} AS {name}") for name in simhash.columns)
-    prints = ballots.groupBy("doc_id", "number", "digest", "part").agg(*majorities)
-    return prints.selectExpr("struct(doc_id, number) AS line", "digest", "part", *simhash.columns)
+    # With this head start, a lane carries into its flag bit exactly when it has a majority.
+    head_start = F.expr(f"({2**_VOTE_BITS - 1} - sum(seated) div 2) * {_WIDE_ONES} AS head_start")
+    counted = panels.where("seated > 0").groupBy("doc_id", "number", "digest", "part").agg(head_start, *counts)
+    return counted.selectExpr("struct(doc_id, number) AS line", "digest", "part", *map(_majority, simhash.columns))
 
 
 def are_similar(one: Column, other: Column, percent: int) -> Column:
@@ -93,26 +110,26 @@ def are_similar(one: Column, other: Column, percent: int) -> Column:
     Bounds from both sides settle most pairs, since the distance itself takes time quadratic in the length.
     """
     allowed = F.floor(F.greatest(F.length(one), F.length(other)).cast("long") * (100 - percent) / 100).cast("int")
-    unmatched = F.length(one) + F.length(other) + 2 - 2 * _common_characters(F.split(one, " "), F.split(other, " "))
+    words = F.split(one, " "), F.split(other, " ")
+    rewritten = F.zip_with(*words, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
+    unmatched = F.length(one) + F.length(other) + 2 - 2 * _common_characters(*words)
     return (
         F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
+        .when(F.aggregate(rewritten, F.lit(0), lambda total, cost: total + cost) <= allowed, True)
         .when(unmatched <= allowed, True)
         .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
     )
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    for space in "\t\r\N{NO-BREAK SPACE}":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"\p{P}", ""), " "), "")
 
 
-def _majority_bits(ballot: str) -> str:
-    """An aggregate with the bits that are set in more than half of the ballots."""
-    # With this head start, a lane carries into its flag bit exactly when it has a majority.
-    head_start = f"({_PART_WORDS} - count(*) div 2) * {_LANE_ONES}"
-    return " | ".join(
-        f"((((sum(({ballot} >>> {bit}) & {_LANE_ONES}) + {head_start}) >>> {_VOTE_BITS}) & {_LANE_ONES}) << {bit})"
-        for bit in range(_LANE_BITS)
-    )
+def _majority(name: str) -> str:
+    flags = (f"(((({name}_{bit} + head_start) >>> {_VOTE_BITS}) & {_WIDE_ONES}) << {bit})" for bit in range(16))
+    return f"{' | '.join(flags)} AS {name}"
 
 
 def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int) -> DataFrame:
@@ -127,10 +144,11 @@ def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int) -> DataF
 
     leaders = settled(members.groupBy("bucket").agg(F.expr("min(line) AS other")))
     led = members.join(leaders, "bucket").where("line != other")
-    groups = followers(_verified(led, texts, percent))
+    groups = followers(_verified(led.drop("bucket"), texts, percent))
 
-    bridges = settled(_verified(_pairs_across_groups(led.drop("other"), groups), texts, percent))
-    return (groups if bridges.isEmpty() else followers(groups.union(bridges))).select("node")
+    contested = _pairs_across_groups(led.drop("other"), groups)
+    bridges = _verified(contested, texts, percent).select("component", "outside")
+    return groups.union(followers(bridges)).select("node")
 
 
 def _pairs_across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -144,13 +162,13 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     contested = settled(grouped.join(settled(buckets.where("mixed")), "bucket"))
 
     outsiders = contested.where("component != largest").selectExpr("bucket", "line AS other", "component AS outside")
-    return contested.join(outsiders, "bucket").where("component = largest OR component < outside")
+    pairs = contested.join(outsiders, "bucket").where("component = largest OR component < outside")
+    return pairs.select("line", "component", "other", "outside")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    pairs = pairs.select("line", "other").distinct()
-    both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
-    return both.where(are_similar(F.col("text"), F.col("other_text"), percent)).select("line", "other")
+    both = pairs.distinct().join(texts, "line").join(texts.toDF("other", "other_text"), "other")
+    return both.where(are_similar(F.col("text"), F.col("other_text"), percent)).select(*pairs.columns)
 
 
 def _common_characters(one: Column, other: Column) -> Column:
@@ -179,13 +197,13 @@ def _common_characters(one: Column, other: Column) -> Column:
     return let(let(other, anchored), walk)
 
 
-def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
+def _line_numbers(lines: DataFrame) -> DataFrame:
     """The numbers of these lines by document; no list is longer than its document."""
-    return lines.groupBy(F.col("line.doc_id").alias("doc_id")).agg(F.collect_set("line.number").alias(name))
+    return lines.groupBy(F.col("line.doc_id").alias("doc_id")).agg(F.collect_set("line.number").alias("numbers"))
 
 
 def _normalised_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    chosen = documents.select("doc_id", "text").join(_line_numbers(wanted, "numbers"), "doc_id")
+    chosen = documents.select("doc_id", "text").join(_line_numbers(wanted).hint("shuffle_hash"), "doc_id")
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("numbers", lambda at: F.struct(at.alias("number"), lines[at].alias("raw"))),
@@ -202,7 +220,7 @@ def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    marked = documents.join(_line_numbers(removed, numbers), "doc_id", "left")
+    marked = documents.join(removed.toDF("doc_id", numbers).hint("shuffle_hash"), "doc_id", "left")
     text = F.when(F.isnull(numbers), F.col("text")).otherwise(let(F.split("text", "\n"), remainder))
     count = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
     return marked.withColumns({"text": text, "lines_removed": count}).drop(numbers)
