@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shopperlens.llm.frames import settled
 
+_EDGES_PER_PARTITION = 500_000
+
 
 def followers(links: DataFrame) -> DataFrame:
     """(node, component) for every node that can reach a smaller one; `component` is the smallest that it can reach.
@@ -18,11 +20,18 @@ def followers(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = settled(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"))
+    # No step adds an edge, so their number sizes the checkpoints of all rounds.
+    partitions = max(edges.count() // _EDGES_PER_PARTITION, links.sparkSession.sparkContext.defaultParallelism)
+
+    def kept(frame: DataFrame) -> DataFrame:
+        return settled(frame.coalesce(partitions))
+
     while True:
-        nodes = settled(_nodes_with_parents(edges))
-        if not nodes.where("NOT is_leaf").count():
+        nodes = kept(_nodes_with_parents(edges))
+        if nodes.where("NOT is_leaf").isEmpty():
             return nodes.selectExpr("node", "parent AS component")
-        edges = settled(_small_star(settled(_large_star(edges, nodes))))
+        edges = kept(_large_star(edges, nodes))
+        edges = kept(_small_star(edges, kept(edges.groupBy("high").agg(F.expr("min(low) AS parent")))))
 
 
 def _nodes_with_parents(edges: DataFrame) -> DataFrame:
@@ -37,11 +46,10 @@ def _nodes_with_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its parent."""
     joined = edges.join(nodes.selectExpr("node AS low", "parent"), "low", "left")
-    return joined.selectExpr("high", "coalesce(parent, low) AS low").distinct()
+    return joined.selectExpr("high", "coalesce(parent, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    parents = settled(edges.groupBy("high").agg(F.expr("min(low) AS parent")))
     handed = edges.join(parents, "high").where("low != parent").selectExpr("low AS high", "parent AS low")
     return handed.union(parents).distinct()
