@@ -8,6 +8,7 @@ last is full, and the result does not depend on how the input is partitioned.
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -49,9 +50,23 @@ class TextTokenizer:
         """Cut texts where no token can cross."""
         return arrays.split_words(texts) if self.keeps_words_apart else arrays.coded(texts, np.arange(len(texts) + 1))
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> pa.ListArray:
         """The ids of each word, without special tokens around them."""
-        return [encoding.ids for encoding in self._loaded.encode_batch_fast(words, add_special_tokens=False)]
+        if self.keeps_words_apart and (together := self._encode_together(words)) is not None:
+            return together
+        encodings = self._loaded.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray | None:
+        """One call for all words is three times as fast. None unless the tokens' spans fit the words exactly."""
+        encoding = self._loaded.encode(" ".join(words), add_special_tokens=False)
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
+        borders = arrays.offsets_of([len(word) + 1 for word in words])
+        offsets = np.searchsorted(spans[:, 0], borders)
+        has_tokens, has_text = np.diff(offsets) > 0, np.diff(borders) > 1
+        covered = spans[offsets[:-1][has_tokens], 0], spans[offsets[1:][has_tokens] - 1, 1]
+        fit = np.array_equal(covered, (borders[:-1][has_text], borders[1:][has_text] - 1))
+        return arrays.as_lists(np.array(encoding.ids, np.int32), offsets) if fit else None
 
     @cached_property
     def _loaded(self) -> Tokenizer:

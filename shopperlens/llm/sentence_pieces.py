@@ -45,9 +45,9 @@ class PieceModel:
         borders = np.flatnonzero(is_border)
         return arrays.coded(arrays.as_binary(data, borders).view(pa.string()), np.searchsorted(borders, offsets))
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> pa.ListArray:
         """The ids of words that are already normalised and marked."""
-        return self._for_words.encode(words, num_threads=1)
+        return pa.array(self._for_words.encode(words, num_threads=1), pa.list_(pa.int32()))
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids."""

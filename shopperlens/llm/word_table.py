@@ -11,7 +11,7 @@ bucket, which keeps all shuffles together smaller than the compressed corpus.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -27,7 +27,7 @@ from shopperlens.llm import arrays
 from shopperlens.llm.frames import settled
 
 BLOCK_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 2**13
+_BYTES_PER_CALL = 2**14
 
 _BLOCK = "doc_ids array<long>, lengths binary, ranks binary, counts binary, sizes binary, words binary"
 _REQUEST = "bucket long, block long, gaps binary, sizes binary, words binary"
@@ -40,8 +40,8 @@ class WordTokenizer(Protocol):
     def split(self, texts: pa.Array) -> arrays.Words:
         """Cut texts where no token can cross."""
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word."""
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word, as lists of 32-bit integers."""
 
 
 def encode_by_word(
@@ -136,12 +136,8 @@ def _replies(tokenizer: WordTokenizer, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _segment(tokenizer: WordTokenizer, words: pa.Array) -> pa.ListArray:
-    sizes, ids = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        lists = tokenizer.encode(words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
-        sizes.append(np.fromiter(map(len, lists), np.int32))
-        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-    return arrays.as_lists(np.concatenate(ids), arrays.offsets_of(np.concatenate(sizes)))
+    calls = arrays.spans_of(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL)
+    return pa.concat_arrays([tokenizer.encode(words[call].to_numpy(zero_copy_only=False).tolist()) for call in calls])
 
 
 def _ids_in_place(block: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
