@@ -10,27 +10,28 @@ bucket, which keeps all shuffles together smaller than the compressed corpus.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopperlens.llm import arrays
-from shopperlens.llm.frames import settled
 
 BLOCK_BYTES = 16 * 2**20
+_BLOCKS_PER_BUCKET = 2
 _BYTES_PER_CALL = 2**14
 
-_BLOCK = "doc_ids array<long>, lengths binary, ranks binary, counts binary, sizes binary, words binary"
-_REQUEST = "bucket long, block long, gaps binary, sizes binary, words binary"
+# One shuffle carries two kinds of parcel: a block's layout to its own negative key, and its words to their buckets.
+_LAYOUT = "doc_ids array<long>, lengths binary, ranks binary, counts binary"
+_REQUEST = "block long, gaps binary, sizes binary, words binary"
 _REPLY = "block long, gaps binary, sizes binary, ids binary"
 
 
@@ -56,83 +57,70 @@ def encode_by_word(
     A null text is empty.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    blocks = texts.mapInArrow(partial(_blocks, tokenizer, block_bytes), _BLOCK)
-    # The checkpoint fixes what each block holds, whichever tasks have to run again.
-    blocks = settled(blocks.withColumn("block", F.monotonically_increasing_id()))
-    buckets = max(blocks.count(), documents.sparkSession.sparkContext.defaultParallelism)
-
-    requests = blocks.select("block", "sizes", "words").mapInArrow(partial(_requests, buckets), _REQUEST)
-    # Requests are small for the work that they cause, so their partitions must not be merged by size.
-    dealt = requests.repartitionById(buckets, F.col("bucket").cast("int"))
-    replies = dealt.mapInArrow(partial(_replies, tokenizer), _REPLY)
-
-    schema = StructType.fromDDL(f"doc_id long, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table([block["doc_ids"][0].values, *describe(*_ids_in_place(block, answers))], schema=arrow_schema)
-
-    layouts = blocks.drop("sizes", "words").groupBy("block")
-    return layouts.cogroup(replies.groupBy("block")).applyInArrow(assemble, schema)
-
-
-def _blocks(tokenizer: WordTokenizer, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words are sorted, and referred to by their rank in frequency, because both compress well."""
-    for chunk in arrays.text_chunks(batches, block_bytes):
-        words = tokenizer.split(chunk["text"])
-        order = pc.sort_indices(words.distinct).to_numpy()
-        counts = np.bincount(words.codes, minlength=len(order))[order]
-        ranks = np.empty(len(order), np.int32)
-        ranks[order[_by_frequency(counts)]] = np.arange(len(order))
-        data, offsets = arrays.string_bytes(words.distinct.take(order))
-        yield pa.record_batch(
-            {
-                "doc_ids": arrays.as_lists(chunk["doc_id"], np.array([0, chunk.num_rows])),
-                "lengths": [_pack(np.diff(words.offsets))],
-                "ranks": [_pack(ranks[words.codes])],
-                "counts": [_pack(counts)],
-                "sizes": [_pack(np.diff(offsets))],
-                "words": [zstandard.compress(data, 1)],
-            }
-        )
-
-
-def _requests(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's words by bucket, with the `gaps` between their places in the block's list."""
-    for batch in batches:
-        for block, sizes, spelled in zip(*batch.columns):
-            words = _unpack_words(sizes.as_py(), spelled.as_py())
-            homes = (arrays.hash_strings(words) % buckets).astype(np.min_scalar_type(buckets))
-            places = np.argsort(homes, kind="stable")
-            data, offsets = arrays.string_bytes(words.take(places))
-            rows = [
-                {
-                    "bucket": int(homes[places[start]]),
-                    "block": block.as_py(),
-                    "gaps": _pack(np.diff(places[start:end], prepend=0)),
-                    "sizes": _pack(np.diff(offsets[start : end + 1])),
-                    "words": zstandard.compress(data[offsets[start] : offsets[end]], 1),
-                }
-                for start, end in pairwise(arrays.run_offsets(homes[places]))
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-
-def _replies(tokenizer: WordTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the requests of one bucket. There are as many buckets as blocks, so it holds a block's worth of words."""
-    requests = [row for batch in batches for row in batch.to_pylist()]
-    if not requests:
-        return
+    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    buckets = max(size // (_BLOCKS_PER_BUCKET * block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    parcel_schema, schema = map(StructType.fromDDL, (f"key long, {_LAYOUT}, {_REQUEST}", f"doc_id long, {columns}"))
+    as_parcels, as_replies, as_result = map(to_arrow_schema, (parcel_schema, StructType.fromDDL(_REPLY), schema))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in enumerate(arrays.text_chunks(batches, block_bytes)):
+            place = TaskContext.get().partitionId() << 32 | number
+            yield pa.RecordBatch.from_pylist(list(_parcels(chunk, tokenizer, place, buckets)), as_parcels)
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        requests = parcels.filter(parcels["words"].is_valid()).to_pylist()
+        return pa.Table.from_pylist(list(_replies(requests, tokenizer)) if requests else [], as_replies)
+
+    def assemble(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        if not parcels["ranks"][0].is_valid:
+            return as_result.empty_table()
+        return pa.table([parcels["doc_ids"][0].values, *describe(*_ids_in_place(parcels, replies))], schema=as_result)
+
+    # Sorted input makes a task that runs again form the same blocks.
+    delivered = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, parcel_schema).groupBy("key")
+    return delivered.cogroup(delivered.applyInArrow(answer, _REPLY).groupBy("block")).applyInArrow(assemble, schema)
+
+
+def _parcels(chunk: pa.RecordBatch, tokenizer: WordTokenizer, place: int, buckets: int) -> Iterator[dict]:
+    """A block's layout and requests. Words are sorted, and referred to by frequency rank, as both compress well."""
+    words = tokenizer.split(chunk["text"])
+    order = pc.sort_indices(words.distinct).to_numpy()
+    counts = np.bincount(words.codes, minlength=len(order))[order]
+    ranks = np.empty(len(order), np.int32)
+    ranks[order[_by_frequency(counts)]] = np.arange(len(order))
+    listed = words.distinct.take(order)
+    hashes = arrays.hash_strings(listed)
+    block = ~(xxhash.xxh3_64_intdigest(hashes, place) >> 1)
+    yield {
+        "key": block,
+        "doc_ids": chunk["doc_id"],
+        "lengths": _pack(np.diff(words.offsets)),
+        "ranks": _pack(ranks[words.codes]),
+        "counts": _pack(counts),
+    }
+
+    homes = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    places = np.argsort(homes, kind="stable")
+    data, offsets = arrays.string_bytes(listed.take(places))
+    for start, end in pairwise(arrays.run_offsets(homes[places])):
+        yield {
+            "key": int(homes[places[start]]),
+            "block": block,
+            "gaps": _pack(np.diff(places[start:end], prepend=0)),
+            "sizes": _pack(np.diff(offsets[start : end + 1])),
+            "words": zstandard.compress(data[offsets[start] : offsets[end]], 1),
+        }
+
+
+def _replies(requests: list[dict], tokenizer: WordTokenizer) -> Iterator[dict]:
+    """Answer the requests of one bucket. The `gaps` between the words' places in their block's list go back as well."""
     asked = [_unpack_words(request["sizes"], request["words"]) for request in requests]
     words = arrays.coded(pa.concat_arrays(asked), arrays.offsets_of([len(some) for some in asked]))
     table = _segment(tokenizer, words.distinct)
-    rows = []
     for request, (start, end) in zip(requests, pairwise(words.offsets)):
         found = table.take(words.codes[start:end])
         sizes, ids = _pack(found.value_lengths().to_numpy()), _pack(found.flatten().to_numpy())
-        rows.append({"block": request["block"], "gaps": request["gaps"], "sizes": sizes, "ids": ids})
-    yield pa.RecordBatch.from_pylist(rows)
+        yield {"block": request["block"], "gaps": request["gaps"], "sizes": sizes, "ids": ids}
 
 
 def _segment(tokenizer: WordTokenizer, words: pa.Array) -> pa.ListArray:
