@@ -13,7 +13,7 @@ from shopperlens.llm.jaccard_join import similar_documents
 from shopperlens.llm.language_id import fit_language_model, identify_languages
 from shopperlens.llm.line_dedup import remove_repeated_lines
 from shopperlens.llm.packing import TextTokenizer, pack_documents
-from shopperlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from shopperlens.llm.sentence_pieces import PieceModel, encode_pieces
 from shopperlens.llm.sharding import write_shards
 from shopperlens.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, with_rules
 from shopperlens.sources.folders import scratch
@@ -125,7 +125,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and decode it again, with digests of the ids and of the text."""
     model = PieceModel(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model).selectExpr(
+    return encode_pieces(read_table(spark, data_dir, "documents"), model, decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +16,6 @@ MARKER = "▁"
 # Appended to a serialised model, this protobuf field overrides its normaliser: no character map, no leading
 # marker, no merging of white space.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-_IDS_PER_BATCH = 2**20
 
 
 class PieceModel:
@@ -49,9 +47,11 @@ class PieceModel:
         """The ids of words that are already normalised and marked."""
         return pa.array(self._for_words.encode(words, num_threads=1), pa.list_(pa.int32()))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids."""
-        return self._for_texts.decode(ids) if ids else ""
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        rows = lists.to_numpy(zero_copy_only=False)
+        texts = ("" if ids is None or not len(ids) else self._for_texts.decode(ids.tolist()) for ids in rows)
+        return pa.array(texts, pa.string())
 
     @cached_property
     def _for_texts(self) -> SentencePieceProcessor:
@@ -62,14 +62,24 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self._serialised.value + _NO_NORMALISATION)
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: PieceModel, decoded: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """(doc_id, ids) for every row, without begin or end ids. Each distinct marked word is segmented once.
 
+    `decoded` adds the `text` of `decode_pieces`, without a second Python worker per task.
+
     A null or empty text has no ids. Texts of any length are encoded whole, rows with a repeated or null `doc_id` each
     get their row, other columns are ignored, and no rows give no rows. With a model whose pieces can span words, the
     table holds distinct texts instead.
     """
-    return encode_by_word(documents, model, _as_column, "ids array<int>", block_bytes)
+
+    def describe(ids: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        lists = arrays.as_lists(ids, offsets)
+        return [lists, model.decode(lists)] if decoded else [lists]
+
+    columns = "ids array<int>, text string" if decoded else "ids array<int>"
+    return encode_by_word(documents, model, describe, columns, block_bytes)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -78,14 +88,6 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return rows.mapInArrow(partial(_decode, model), f"{rows.schema.toDDL()}, text string")
 
 
-def _as_column(ids: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    return [arrays.as_lists(ids, offsets)]
-
-
 def _decode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
-        for span in arrays.spans_of(sizes, _IDS_PER_BATCH):
-            ids = batch["ids"][span].flatten().to_numpy()
-            texts = [model.decode(ids[start:end].tolist()) for start, end in pairwise(arrays.offsets_of(sizes[span]))]
-            yield batch[span].append_column("text", pa.array(texts, pa.string()))
+        yield batch.append_column("text", model.decode(batch["ids"]))

@@ -66,6 +66,7 @@ def encode_by_word(
         for number, chunk in enumerate(arrays.text_chunks(batches, block_bytes)):
             place = TaskContext.get().partitionId() << 32 | number
             yield pa.RecordBatch.from_pylist(list(_parcels(chunk, tokenizer, place, buckets)), as_parcels)
+            _release_memory()
 
     def answer(parcels: pa.Table) -> pa.Table:
         requests = parcels.filter(parcels["words"].is_valid()).to_pylist()
@@ -74,6 +75,7 @@ def encode_by_word(
     def assemble(parcels: pa.Table, replies: pa.Table) -> pa.Table:
         if not parcels["ranks"][0].is_valid:
             return as_result.empty_table()
+        _release_memory()
         return pa.table([parcels["doc_ids"][0].values, *describe(*_ids_in_place(parcels, replies))], schema=as_result)
 
     # Sorted input makes a task that runs again form the same blocks.
@@ -141,6 +143,12 @@ def _ids_in_place(block: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.nd
     return in_place.flatten().to_numpy(), in_place.offsets.to_numpy()[arrays.offsets_of(lengths)]
 
 
+def _release_memory() -> None:
+    """NumPy's and Arrow's allocators each keep what they have freed, so a worker would hold both peaks at once."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _by_frequency(counts: np.ndarray) -> np.ndarray:
     return np.argsort(-counts, kind="stable")
 
