@@ -28,8 +28,8 @@ def archive_pages(pages: DataFrame, folder: str, crawl: str, captured: datetime)
     URL; rows without one get no record. Other columns are ignored, and no rows give an empty archive.
     """
     rows = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
-    digest = warc.payload_digest(F.col("payload")).alias("digest")
-    described = rows.select("page_id", "url", digest, F.expr("length(payload) AS size"), F.expr(f"{_ADDRESS} AS address"))
+    described = rows.withColumn("digest", warc.payload_digest(F.col("payload")))
+    described = described.selectExpr("page_id", "url", "digest", "length(payload) AS size", f"{_ADDRESS} AS address")
     described = settled(one_per_id(described, "page_id", "url", "address"))
     originals = described.groupBy("address").agg(F.expr("min(page_id) AS original"))
 
@@ -65,7 +65,8 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     headers = spark.read.schema(_HEADERS).parquet(f"{folder}/headers")
     intact = spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads").where(f"address = {_ADDRESS}")
     lost = "raise_error('The archive has no intact payload for ' || hex(address))"
-    joined = salted_join(headers, intact, ["address"], "left").withColumn("payload", F.expr(f"coalesce(payload, {lost})"))
+    joined = salted_join(headers, intact, ["address"], "left")
+    joined = joined.withColumn("payload", F.expr(f"coalesce(payload, {lost})"))
     record = F.concat("header", F.expr("IF(embedded, payload, X'')"), F.lit(warc.RECORD_END))
     return joined.select("file", "position", record.alias("record"), "payload")
 

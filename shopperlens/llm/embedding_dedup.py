@@ -29,7 +29,9 @@ _LEAF_VECTORS = 512
 _SLACK = 1e-6
 
 
-def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, axes: int = 8, run_size: int = 4096) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, cosine: float = 0.95, axes: int = 8, run_size: int = 4096
+) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every (vec_id, embedding).
 
     Vectors link if their cosine, in double precision, is at least `cosine`. `component_id` is the smallest id
@@ -56,8 +58,8 @@ def grid_runs(classes: DataFrame, epsilon: float, axes: int, run_size: int) -> D
     """The (content, id, copies) vectors of each length in grid order, one row per run, with its box `low` to `high`."""
     basis = _principal_axes(classes, axes)
     projected = classes.mapInArrow(partial(_project, basis), f"{classes.schema.toDDL()}, point array<double>")
-    celled = projected.selectExpr("*", "size(content) AS length", f"transform(point, x -> floor(x / {epsilon}D)) AS cell")
-    ordered = with_position(celled, ["cell", "id"], within=["length"])
+    cell = f"transform(point, x -> floor(x / {epsilon}D)) AS cell"
+    ordered = with_position(projected.selectExpr("*", "size(content) AS length", cell), ["cell", "id"], ["length"])
     runs = ordered.groupBy("length", F.expr(f"(position - 1) div {run_size} AS run")).agg(
         F.expr("sort_array(collect_list(struct(position, id, copies, content, point))) AS members"),
         *_enclosing_box("point", "point", basis.shape[1]),
@@ -85,7 +87,8 @@ def close_runs(runs: DataFrame, epsilon: float) -> DataFrame:
     while width := width // _FAN_OUT:
         intervals = boxes.groupBy("length", F.expr(f"run div {width} AS one")).agg(*_enclosing_box("low", "high", axes))
         for side in ("one", "other"):
-            pairs = pairs.withColumn(side, F.expr(f"explode(sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1))"))
+            first_child = F.col(side) * _FAN_OUT
+            pairs = pairs.withColumn(side, F.explode(F.sequence(first_child, first_child + _FAN_OUT - 1)))
         boxed = pairs.where("one <= other").join(intervals, ["length", "one"])
         boxed = boxed.join(intervals.toDF("length", "other", "other_low", "other_high"), ["length", "other"])
         pairs = boxed.where(is_close).select("length", "one", "other")

@@ -127,7 +127,7 @@ def _family_row(members: list[dict], percent: int) -> dict:
 
 
 def _candidates(families: DataFrame, list_size: int) -> DataFrame:
-    """The distinct pairs (family, other) that meet in the index. A long list is cut, and every two parts form a tile."""
+    """The pairs (family, other) that meet in the index. A long list is cut, and every two parts form a tile."""
     entries = families.selectExpr("family", "inline(arrays_zip(shingle, size, reach))")
     lengths = entries.groupBy("shingle").count().where("count > 1")
     lists = settled(lengths.selectExpr("*", f"ceil(count / {list_size}) AS parts"))

@@ -74,7 +74,9 @@ class LanguageModel:
         return forward_backward(scores[words.codes], words.offsets, self.transitions)
 
 
-def fit_language_model(labelled: DataFrame, passages_per_language: int = 1000, lexicon_size: int = 500) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, passages_per_language: int = 1000, lexicon_size: int = 500
+) -> LanguageModel:
     """Learn from (text, lang). Rows without a language or without a letter teach nothing.
 
     Each language's lexicon is its `lexicon_size` most frequent words, counted over all its documents. The weights are

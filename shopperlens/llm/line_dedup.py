@@ -81,17 +81,13 @@ def fingerprints(documents: DataFrame, simhash: SimHash) -> DataFrame:
     words = lines.select("doc_id", "number", _words(F.col("raw")).alias("words"))
     words = words.selectExpr("doc_id", "number", "xxhash64(words) AS digest", "array_distinct(words) AS voters")
     panels = words.selectExpr("*", f"explode(sequence(0, greatest(size(voters) - 1, 0), {_PANEL_WORDS})) AS first")
-    seats = range(_PANEL_WORDS)
     panels = panels.selectExpr(
         *("doc_id", "number", "digest", f"first div {_PART_WORDS} AS part"),
         f"least(size(voters) - first, {_PANEL_WORDS}) AS seated",
-        *(f"xxhash64(get(voters, first + {seat})) AS word{seat}" for seat in seats),
+        *(f"xxhash64(get(voters, first + {seat})) AS word{seat}" for seat in range(_PANEL_WORDS)),
     )
     for seed, name in enumerate(simhash.columns):
-        ballots = (f"IF({seat} < seated, xxhash64(word{seat}, {seed}), 0L) AS {name}_of{seat}" for seat in seats)
-        votes = (" + ".join(f"(({name}_of{seat} >>> {shift}) & {_NARROW_ONES})" for seat in seats) for shift in range(4))
-        panels = panels.selectExpr("*", *ballots)
-        panels = panels.selectExpr("*", *(f"{total} AS {name}_at{shift}" for shift, total in enumerate(votes)))
+        panels = _with_votes(panels, name, seed)
 
     counts = (
         F.expr(f"sum(({name}_at{bit % 4} >>> {bit - bit % 4}) & 15 * {_WIDE_ONES}) AS {name}_{bit}")
@@ -127,6 +123,15 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"\p{P}", ""), " "), "")
 
 
+def _with_votes(panels: DataFrame, name: str, seed: int) -> DataFrame:
+    """Add a panel's votes on 64 bits: lane i of the column `<name>_at<shift>` counts those on bit 4i + shift."""
+    seats = range(_PANEL_WORDS)
+    ballots = (f"IF({seat} < seated, xxhash64(word{seat}, {seed}), 0L) AS {name}_of{seat}" for seat in seats)
+    votes = (" + ".join(f"(({name}_of{seat} >>> {shift}) & {_NARROW_ONES})" for seat in seats) for shift in range(4))
+    totals = (f"{total} AS {name}_at{shift}" for shift, total in enumerate(votes))
+    return panels.selectExpr("*", *ballots).selectExpr("*", *totals)
+
+
 def _majority(name: str) -> str:
     flags = (f"(((({name}_{bit} + head_start) >>> {_VOTE_BITS}) & {_WIDE_ONES}) << {bit})" for bit in range(16))
     return f"{' | '.join(flags)} AS {name}"

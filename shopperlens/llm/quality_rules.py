@@ -68,8 +68,8 @@ def measure_texts(documents: DataFrame, host: str = "source") -> DataFrame:
 
 def host_rates(measured: DataFrame) -> DataFrame:
     """Each host's documents, failures and `host_rate`, the posterior mean of its failure rate."""
-    counted = measured.where("host IS NOT NULL").groupBy("host")
-    hosts = settled(counted.agg(F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")))
+    counts = F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")
+    hosts = settled(measured.where("host IS NOT NULL").groupBy("host").agg(*counts))
     prior = fit_prior(hosts)
     rate = (F.col("failures") + prior.mean * prior.weight) / (F.col("documents") + prior.weight)
     return hosts.withColumn("host_rate", rate)

@@ -58,7 +58,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_prefix_size(size: np.ndarray, shared: np.ndarray, percent: int) -> np.ndarray:
-    """How many of a set's first shared shingles hold, for certain, the first that it has in common with a similar set."""
+    """How many of a set's first shared shingles are sure to include one of any set that is similar to it."""
     return shared - -(-size * percent // 100) + 1
 
 
@@ -118,5 +118,12 @@ def _order_block(block: pa.Table, answers: pa.Table, width: int, percent: int, b
         order = offsets[row] + np.argsort(tiers[offsets[row] : offsets[row + 1]], kind="stable")[-n_shared[row] :]
         ordered = shingles[order].view(np.int64)
         families[row], lists[row] = int(ordered[tiers[order[: prefix_sizes[row]]].argmax()]), ordered.tobytes()
-    columns = [ids, sizes, pa.array(contents, pa.binary()), pa.array(families, pa.int64()), pa.array(lists, pa.binary())]
-    return pa.table(columns, names=["id", "n_shingles", "content", "family", "shared"])
+    return pa.table(
+        {
+            "id": ids,
+            "n_shingles": sizes,
+            "content": pa.array(contents, pa.binary()),
+            "family": pa.array(families, pa.int64()),
+            "shared": pa.array(lists, pa.binary()),
+        }
+    )
