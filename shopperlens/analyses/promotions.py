@@ -48,8 +48,12 @@ def coupon_loyalty(
         .groupBy("segment", "department")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .where("coupon_purchases > 0")
-        .withColumns({"repeats": ratio("repeats", "followed"), "plain_repeats": ratio("plain_repeats", "plain_followed")})
-        .withColumnsRenamed({"repeats": "repeat_rate", "plain_repeats": "plain_repeat_rate"})
+        .select(
+            *("segment", "department", "coupon_purchases", "coupon_firsts", "followed"),
+            ratio("repeats", "followed").alias("repeat_rate"),
+            "plain_followed",
+            ratio("plain_repeats", "plain_followed").alias("plain_repeat_rate"),
+        )
     )
 
 

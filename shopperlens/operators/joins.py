@@ -6,7 +6,7 @@ from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from shopperlens.operators.execution import shuffle_partitions
 
@@ -110,8 +110,11 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, first: str, las
 
 
 def _bytes_of(column: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16 + coalesce(octet_length({column}), 0)"
+    if isinstance(data_type, ArrayType):
+        element = _bytes_of("item", data_type.elementType)
+        return f"16 + coalesce(aggregate({column}, 0L, (total, item) -> total + {element}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(["16", *(_bytes_of(f"{column}.`{f.name}`", f.dataType) for f in data_type)])
     return "24" if isinstance(data_type, DecimalType) and data_type.precision > 18 else "8"

@@ -1,5 +1,7 @@
 """File system access through Hadoop, so that every path may be local, HDFS or an object store."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,14 +46,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shopperlens-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -69,3 +71,9 @@ def scratch(spark: SparkSession, label: str) -> Iterator[str]:
     finally:
         system, location = locate(spark, path)
         system.delete(location, True)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="shopperlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
