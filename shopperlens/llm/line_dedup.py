@@ -1,8 +1,9 @@
 """Fuzzy line deduplication across a corpus, with DataFrame operations only.
 
 1. A line is normalised to its lower-case words without punctuation. Lines with equal words are merged by a hash.
-2. Each distinct line gets a SimHash, which is cut into blocks. By the pigeonhole principle, fingerprints that differ
-   in fewer bits than there are blocks agree on a block; many that differ in more do too. Those lines are candidates.
+2. Each distinct line gets a SimHash, which is cut into blocks. Lines that agree on a block are candidates; by the
+   pigeonhole principle, those include all that differ in fewer bits than there are blocks. The projections are
+   sparse: a word votes in one block of every pair, so even in a short line a changed word leaves some blocks alone.
 3. Candidates are linked if their edit similarity is high enough.
 4. Of each connected group, the first occurrence in order of (doc_id, line number) stays.
 """
@@ -24,6 +25,8 @@ _WIDE_ONES = f"{0x0001000100010001}L"
 _VOTE_BITS = 14
 # A line with more distinct words than a lane can count gets one fingerprint for each part of this size.
 _PART_WORDS = (2**_VOTE_BITS - 1) // _PANEL_WORDS * _PANEL_WORDS
+# Fewer words would often agree by chance. Their block is set to zero, which matches nothing.
+_MIN_VOTERS = 4
 
 
 @dataclass(frozen=True)
@@ -34,22 +37,32 @@ class SimHash:
     block_bits: int = 32
 
     def __post_init__(self):
-        if self.blocks < 1 or not 1 <= self.block_bits <= 56:
-            raise ValueError("A fingerprint has at least one block, of 1 to 56 bits.")
+        if self.blocks not in range(2, 65, 2) or not 1 <= self.block_bits <= 56:
+            raise ValueError("A fingerprint has an even number of blocks, up to 64, of 1 to 56 bits each.")
 
     @property
     def columns(self) -> list[str]:
         """The 64-bit columns that hold the blocks."""
-        return [f"bits{number}" for number in range(-(-self.blocks // (64 // self.block_bits)))]
+        return [f"bits{number}" for number in range(self.blocks // self._blocks_per_column)]
+
+    def vote_mask(self, word_hash: str, column: int) -> str:
+        """SQL for the bits of a column on which a word votes."""
+        if self._blocks_per_column == 2:
+            return f"({2**32 - 1}L << int(({word_hash} >>> {column}) & 32))"
+        return f"IF(({word_hash} >>> {column // 2}) & 1 = {column % 2}, -1L, 0L)"
 
     def buckets(self) -> Column:
-        """Each block's bits, tagged with the block's number."""
+        """Each block's bits, tagged with the block's number; null for a block of zeros."""
         keys = []
         for block in range(self.blocks):
-            column, place = divmod(block, 64 // self.block_bits)
-            keys.append(f"((bits{column} >>> {place * self.block_bits}) & {2**self.block_bits - 1}L) | {block << 56}L")
+            column, half = divmod(block, self._blocks_per_column)
+            keys.append(f"nullif((bits{column} >>> {32 * half}) & {2**self.block_bits - 1}L, 0) | {block << 56}L")
         return F.array(*map(F.expr, keys))
 
+    @property
+    def _blocks_per_column(self) -> int:
+        return 2 if self.block_bits <= 32 else 1
+
 
 def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimHash = SimHash()) -> DataFrame:
     """The documents with repeated and nearly repeated lines cut from `text`, and their number in `lines_removed`.
@@ -70,13 +83,13 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimH
         distinct = written(distinct, f"{folder}/distinct")
 
         repeated = prints.join(distinct.where("repeated AND part = 0").hint("shuffle_hash"), identity)
-        filed = distinct.select(F.col("first").alias("line"), F.explode(simhash.buckets()).alias("bucket"))
+        filed = distinct.select(F.col("first").alias("line"), F.explode(simhash.buckets()).alias("bucket")).dropna()
         removed = repeated.where("line != first").select("line").union(_near_repeats(documents, filed, percent))
         return _without_lines(documents, settled(_line_numbers(removed)))
 
 
 def fingerprints(documents: DataFrame, simhash: SimHash) -> DataFrame:
-    """The `digest` and SimHash of every `line` with a word. Each distinct word has one vote on every bit."""
+    """The `digest` and SimHash of every `line` with a word. A repeated word votes only once."""
     lines = documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (number, raw)")
     words = lines.select("doc_id", "number", _words(F.col("raw")).alias("words"))
     words = words.selectExpr("doc_id", "number", "xxhash64(words) AS digest", "array_distinct(words) AS voters")
@@ -86,17 +99,16 @@ def fingerprints(documents: DataFrame, simhash: SimHash) -> DataFrame:
         f"least(size(voters) - first, {_PANEL_WORDS}) AS seated",
         *(f"xxhash64(get(voters, first + {seat})) AS word{seat}" for seat in range(_PANEL_WORDS)),
     )
-    for seed, name in enumerate(simhash.columns):
-        panels = _with_votes(panels, name, seed)
+    for column in range(len(simhash.columns)):
+        panels = _with_votes(panels, simhash, column)
 
     counts = (
         F.expr(f"sum(({name}_at{bit % 4} >>> {bit - bit % 4}) & 15 * {_WIDE_ONES}) AS {name}_{bit}")
         for name in simhash.columns
         for bit in range(16)
     )
-    # With this head start, a lane carries into its flag bit exactly when it has a majority.
-    head_start = F.expr(f"({2**_VOTE_BITS - 1} - sum(seated) div 2) * {_WIDE_ONES} AS head_start")
-    counted = panels.where("seated > 0").groupBy("doc_id", "number", "digest", "part").agg(head_start, *counts)
+    voters = (F.expr(f"sum({name}_voters) AS {name}_voters") for name in simhash.columns)
+    counted = panels.where("seated > 0").groupBy("doc_id", "number", "digest", "part").agg(*voters, *counts)
     return counted.selectExpr("struct(doc_id, number) AS line", "digest", "part", *map(_majority, simhash.columns))
 
 
@@ -123,18 +135,29 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"\p{P}", ""), " "), "")
 
 
-def _with_votes(panels: DataFrame, name: str, seed: int) -> DataFrame:
-    """Add a panel's votes on 64 bits: lane i of the column `<name>_at<shift>` counts those on bit 4i + shift."""
-    seats = range(_PANEL_WORDS)
-    ballots = (f"IF({seat} < seated, xxhash64(word{seat}, {seed}), 0L) AS {name}_of{seat}" for seat in seats)
+def _with_votes(panels: DataFrame, simhash: SimHash, column: int) -> DataFrame:
+    """Add a panel's votes on 64 bits: lane i of `<name>_at<shift>` counts those for bit 4i + shift."""
+    name, seats = simhash.columns[column], range(_PANEL_WORDS)
+    masks = [f"IF({seat} < seated, {simhash.vote_mask(f'word{seat}', column)}, 0L)" for seat in seats]
+    panels = panels.selectExpr("*", *(f"{mask} AS {name}_mask{seat}" for seat, mask in enumerate(masks)))
+    ballots = (f"xxhash64(word{seat}, {column}) & {name}_mask{seat} AS {name}_of{seat}" for seat in seats)
+    voters = " + ".join(f"({name}_mask{seat} & {_WIDE_ONES})" for seat in seats)
     votes = (" + ".join(f"(({name}_of{seat} >>> {shift}) & {_NARROW_ONES})" for seat in seats) for shift in range(4))
     totals = (f"{total} AS {name}_at{shift}" for shift, total in enumerate(votes))
-    return panels.selectExpr("*", *ballots).selectExpr("*", *totals)
+    return panels.selectExpr("*", *ballots).selectExpr("*", f"{voters} AS {name}_voters", *totals)
 
 
 def _majority(name: str) -> str:
-    flags = (f"(((({name}_{bit} + head_start) >>> {_VOTE_BITS}) & {_WIDE_ONES}) << {bit})" for bit in range(16))
-    return f"{' | '.join(flags)} AS {name}"
+    """The bits that more than half of their voters chose. A head start makes just those lanes carry into a flag."""
+
+    def flags(lanes: str) -> str:
+        return f"((({lanes}) >>> {_VOTE_BITS}) & {_WIDE_ONES})"
+
+    full = f"{2**_VOTE_BITS - 1} * {_WIDE_ONES}"
+    head_start = f"(~({name}_voters >>> 1) & {full})"
+    chosen = " | ".join(f"({flags(f'{name}_{bit} + {head_start}')} << {bit})" for bit in range(16))
+    quorate = flags(f"{name}_voters + {2**_VOTE_BITS - _MIN_VOTERS} * {_WIDE_ONES}")
+    return f"({chosen}) & (({quorate} << 16) - {quorate}) AS {name}"
 
 
 def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int) -> DataFrame:

@@ -5,10 +5,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shopperlens.llm.line_dedup import SimHash, are_similar, remove_repeated_lines
+from shopperlens.llm.line_dedup import SimHash, are_similar, fingerprints, remove_repeated_lines
 from shopperlens.operators.frames import local_table
 from tests.llm.graphs import groups_of
 from tests.llm.texts import CLASHING_NAMES, documents_of, edited, prose
@@ -28,10 +29,15 @@ def similar(one: str, other: str) -> bool:
     return 100 * distance(one, other) <= 20 * max(len(one), len(other))
 
 
-def simhash(line: str) -> int:
-    hashes = [xxh64_intdigest(word.encode(), 42).to_bytes(8, "little") for word in set(line.split())]
-    ballots = [xxh64_intdigest(bytes(4), xxh64_intdigest(hashed, 42)) for hashed in hashes]
-    return sum((2 * sum(ballot >> bit & 1 for ballot in ballots) > len(ballots)) << bit for bit in range(64))
+def buckets(line: str) -> set[tuple[int, int]]:
+    """The blocks of a fingerprint of twice three bits."""
+    hashes, found = [xxh64_intdigest(word.encode(), 42) for word in set(line.split())], set()
+    for shift in (0, 32):
+        voters = [hashed.to_bytes(8, "little") for hashed in hashes if hashed & 32 == shift]
+        ballots = [xxh64_intdigest(bytes(4), xxh64_intdigest(voter, 42)) >> shift for voter in voters]
+        bits = sum((2 * sum(ballot >> bit & 1 for ballot in ballots) > len(ballots)) << bit for bit in range(3))
+        found |= {(shift, bits)} if bits and len(voters) >= 4 else set()
+    return found
 
 
 def test_odd_rows_and_variants_of_a_line(spark):
@@ -77,13 +83,12 @@ def test_groups_are_those_of_comparing_all_candidates(cluster):
             line = edited(line, 100 * seed + step, draw.randint(1, 3))
             lines += [line, " ".join(sorted(line.split()))]
     draw.shuffle(lines)
-    prints = [simhash(line) for line in lines]
+    prints = [buckets(line) for line in lines]
     # Narrow blocks put unrelated lines into one bucket, often in front of those that belong together.
     links = [
         (one, other)
         for one, other in combinations(range(len(lines)), 2)
-        if any((prints[one] ^ prints[other]) >> shift & 7 == 0 for shift in (0, 3))
-        and similar(lines[one], lines[other])
+        if prints[one] & prints[other] and similar(lines[one], lines[other])
     ]
     kept = [place for place, (_, first) in groups_of(range(len(lines)), links).items() if place == first]
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
@@ -100,3 +105,12 @@ def test_the_bounds_never_change_a_similarity_verdict(spark):
     table = local_table(spark, pairs, "one string, other string")
     verdicts = table.select("one", "other", are_similar(F.col("one"), F.col("other"), 80).alias("similar"))
     assert rows_of(verdicts) == sorted((one, other, similar(one, other)) for one, other in pairs)
+
+
+@pytest.mark.parametrize("simhash", [SimHash(), SimHash(block_bits=56)])
+def test_most_lines_with_one_other_word_are_candidates_and_unrelated_ones_are_not(spark, simhash):
+    rows = [(key, f"{prose(key, 15)} this\n{prose(key, 15)} {key}") for key in range(500)]
+    filed = fingerprints(documents_of(spark, rows), simhash).select("line", F.explode(simhash.buckets())).dropna()
+    met = rows_of(filed.groupBy("col").agg(F.collect_list("line.doc_id").alias("keys")).where("size(keys) > 1"), "keys")
+    assert all(len(set(keys)) == 1 for (keys,) in met)
+    assert len({keys[0] for (keys,) in met}) > 0.7 * len(rows)
