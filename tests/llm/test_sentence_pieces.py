@@ -9,7 +9,7 @@ from shopperlens.llm import queries
 from shopperlens.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from shopperlens.operators.frames import local_table
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, sample_rows
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,14 @@ def test_odd_rows_in_small_blocks_match_the_library(cluster, model, library, by_
     assert rows_of(found) == [(key, ids := library.encode(text or ""), library.decode(ids)) for key, text in rows]
 
 
+def test_tasks_that_run_twice_form_the_same_blocks(cluster, model, library):
+    rows = [(key, prose(key % 50, 20)) for key in range(200)]
+    shuffled = documents_of(cluster, rows).repartition(4, "text")
+    with configured(cluster, {"spark.sql.exchange.reuse": "false"}):
+        found = rows_of(encode_pieces(shuffled, model, block_bytes=1000))
+    assert found == [(key, library.encode(text)) for key, text in rows]
+
+
 def test_tables_without_ids(spark, model):
     assert encode_pieces(documents_of(spark, []), model).count() == 0
     assert rows_of(encode_pieces(documents_of(spark, [(1, None)]), model)) == [(1, [])]
