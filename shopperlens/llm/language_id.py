@@ -80,7 +80,7 @@ def fit_language_model(
     """Learn from (text, lang). Rows without a language or without a letter teach nothing.
 
     Each language's lexicon is its `lexicon_size` most frequent words, counted over all its documents. The weights are
-    fitted on one passage from each of at most `passages_per_language` documents, chosen by the hash of their text.
+    fitted on one passage from each of at most `passages_per_language` distinct texts, chosen by their hash.
     """
     rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr("string(lang) AS lang", "text")
     if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
@@ -167,7 +167,7 @@ def _first_per_language(rows: DataFrame, count: int, *order_by) -> DataFrame:
 def _passages(rows: DataFrame, count: int) -> DataFrame:
     start = f"int(1 + pmod(xxhash64(text), greatest(length(text) - {_PASSAGE_CHARS}, 1)))"
     drawn = rows.selectExpr("lang", "xxhash64(text) AS draw", f"substring(text, {start}, {_PASSAGE_CHARS}) AS text")
-    return _first_per_language(drawn, count, "draw").select("draw", "lang", "text")
+    return _first_per_language(drawn.distinct(), count, "draw").select("draw", "lang", "text")
 
 
 def _lexicon(rows: DataFrame, size: int) -> DataFrame:
