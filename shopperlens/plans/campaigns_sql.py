@@ -134,7 +134,7 @@ cuts AS (
     SELECT household_key, -1 AS change, row_number() OVER (ORDER BY remaining DESC, spend, household_key) AS turn
     FROM (SELECT *, unnest(range(mailings)) AS remaining FROM mailed WHERE segment = 'Champions')),
 takers AS (FROM mailed WHERE segment IN ('At Risk', 'Potential Loyalists')),
-enough AS (SELECT max(mailings) + (SELECT count(*) FROM cuts) // count(*) + 1 AS level FROM takers),
+enough AS (SELECT max(mailings) + (SELECT count(*) FROM cuts) // greatest(count(*), 1) + 1 AS level FROM takers),
 gains AS (
     SELECT household_key, 1 AS change, row_number() OVER (ORDER BY reached, spend DESC, household_key) AS turn
     FROM (SELECT *, unnest(range(mailings, level)) AS reached FROM takers, enough))
