@@ -69,7 +69,7 @@ def _numbered(pairs: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _best_in_block(tastes: DataFrame, traits: DataFrame, owned: DataFrame, block: range, top: int) -> DataFrame:
-    """Each user's `top` items of one block, with their `score`."""
+    """Each user's `top` items of one block, with their `score`. The block is released before the next is sent."""
     between = f"BETWEEN {block.start} AND {block.stop - 1}"
     factors = _matrix(traits.where(f"id {between}").toArrow().sort_by("id")["features"].combine_chunks())
     shared = tastes.sparkSession.sparkContext.broadcast(np.rint(factors * _FACTOR_SCALE))
@@ -82,7 +82,9 @@ def _best_in_block(tastes: DataFrame, traits: DataFrame, owned: DataFrame, block
                 yield _top_items(batch.slice(first, step), shared.value, block.start, top)
 
     users = tastes.withColumnRenamed("id", "user").repartition(shuffle_partitions(tastes.sparkSession), "user")
-    return users.join(owned_here, "user", "left").mapInArrow(score, "user int, item int, score double")
+    best = materialize(users.join(owned_here, "user", "left").mapInArrow(score, "user int, item int, score double"))
+    shared.destroy()
+    return best
 
 
 def _top_items(users: pa.RecordBatch, traits: np.ndarray, first_item: int, top: int) -> pa.RecordBatch:
