@@ -43,7 +43,8 @@ class MetricsStore:
             if scope and not folders.exists(lines.sparkSession, scope_mark):
                 raise DataCheckError(f"Delivery {delivery} is already merged, but not for the lines with {scope}.")
             return
-        earlier = near_values_of(self._trips.read(self._households.changes.batches()), lines, "basket_id")
+        merged = self._households.changes.batches()
+        earlier = near_values_of(self._trips.read(merged), lines, "basket_id") if merged else self._trips.read([])
         known = earlier.where("frequency = 1").selectExpr(*_TRIP, "true AS known")
         trips = lines.groupBy(*_TRIP).agg(
             F.expr("max(day) AS last_day"),
