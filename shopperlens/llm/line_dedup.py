@@ -2,67 +2,21 @@
 
 1. A line is normalised to its lower-case words without punctuation. Lines with equal words are merged by a hash.
 2. Each distinct line gets a SimHash, which is cut into blocks. Lines that agree on a block are candidates; by the
-   pigeonhole principle, those include all that differ in fewer bits than there are blocks. The projections are
-   sparse: a word votes in one block of every pair, so even in a short line a changed word leaves some blocks alone.
+   pigeonhole principle, those include all that differ in fewer bits than there are blocks. A block that rests on
+   fewer than four words is not used, so the shortest lines match only if they are equal.
 3. Candidates are linked if their edit similarity is high enough.
 4. Of each connected group, the first occurrence in order of (doc_id, line number) stays.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.llm.components import followers
+from shopperlens.llm.edit_similarity import are_similar
 from shopperlens.llm.frames import let, one_per_id, settled, unused_name, written
+from shopperlens.llm.simhash import SimHash, fingerprints, normalised_words
 from shopperlens.sources.folders import scratch
 
-# Votes are counted for many fingerprint bits at once, in the lanes of a long. A panel of seven words is added up in
-# lanes of four bits, and only the panels go through the aggregation, in lanes of sixteen.
-_PANEL_WORDS = 7
-_NARROW_ONES = f"{0x1111111111111111}L"
-_WIDE_ONES = f"{0x0001000100010001}L"
-_VOTE_BITS = 14
-# A line with more distinct words than a lane can count gets one fingerprint for each part of this size.
-_PART_WORDS = (2**_VOTE_BITS - 1) // _PANEL_WORDS * _PANEL_WORDS
-# Fewer words would often agree by chance. Their block is set to zero, which matches nothing.
-_MIN_VOTERS = 4
-
-
-@dataclass(frozen=True)
-class SimHash:
-    """The shape of a fingerprint. More blocks find more distant lines; wider blocks meet less often by chance."""
-
-    blocks: int = 4
-    block_bits: int = 32
-
-    def __post_init__(self):
-        if self.blocks not in range(2, 65, 2) or not 1 <= self.block_bits <= 56:
-            raise ValueError("A fingerprint has an even number of blocks, up to 64, of 1 to 56 bits each.")
-
-    @property
-    def columns(self) -> list[str]:
-        """The 64-bit columns that hold the blocks."""
-        return [f"bits{number}" for number in range(self.blocks // self._blocks_per_column)]
-
-    def vote_mask(self, word_hash: str, column: int) -> str:
-        """SQL for the bits of a column on which a word votes."""
-        if self._blocks_per_column == 2:
-            return f"({2**32 - 1}L << int(({word_hash} >>> {column}) & 32))"
-        return f"IF(({word_hash} >>> {column // 2}) & 1 = {column % 2}, -1L, 0L)"
-
-    def buckets(self) -> Column:
-        """Each block's bits, tagged with the block's number; null for a block of zeros."""
-        keys = []
-        for block in range(self.blocks):
-            column, half = divmod(block, self._blocks_per_column)
-            keys.append(f"nullif((bits{column} >>> {32 * half}) & {2**self.block_bits - 1}L, 0) | {block << 56}L")
-        return F.array(*map(F.expr, keys))
-
-    @property
-    def _blocks_per_column(self) -> int:
-        return 2 if self.block_bits <= 32 else 1
-
 
 def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimHash = SimHash()) -> DataFrame:
     """The documents with repeated and nearly repeated lines cut from `text`, and their number in `lines_removed`.
@@ -88,78 +42,6 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimH
         return _without_lines(documents, settled(_line_numbers(removed)))
 
 
-def fingerprints(documents: DataFrame, simhash: SimHash) -> DataFrame:
-    """The `digest` and SimHash of every `line` with a word. A repeated word votes only once."""
-    lines = documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (number, raw)")
-    words = lines.select("doc_id", "number", _words(F.col("raw")).alias("words"))
-    words = words.selectExpr("doc_id", "number", "xxhash64(words) AS digest", "array_distinct(words) AS voters")
-    panels = words.selectExpr("*", f"explode(sequence(0, greatest(size(voters) - 1, 0), {_PANEL_WORDS})) AS first")
-    panels = panels.selectExpr(
-        *("doc_id", "number", "digest", f"first div {_PART_WORDS} AS part"),
-        f"least(size(voters) - first, {_PANEL_WORDS}) AS seated",
-        *(f"xxhash64(get(voters, first + {seat})) AS word{seat}" for seat in range(_PANEL_WORDS)),
-    )
-    for column in range(len(simhash.columns)):
-        panels = _with_votes(panels, simhash, column)
-
-    counts = (
-        F.expr(f"sum(({name}_at{bit % 4} >>> {bit - bit % 4}) & 15 * {_WIDE_ONES}) AS {name}_{bit}")
-        for name in simhash.columns
-        for bit in range(16)
-    )
-    voters = (F.expr(f"sum({name}_voters) AS {name}_voters") for name in simhash.columns)
-    counted = panels.where("seated > 0").groupBy("doc_id", "number", "digest", "part").agg(*voters, *counts)
-    return counted.selectExpr("struct(doc_id, number) AS line", "digest", "part", *map(_majority, simhash.columns))
-
-
-def are_similar(one: Column, other: Column, percent: int) -> Column:
-    """Whether two normalised lines have at least this edit similarity.
-
-    Bounds from both sides settle most pairs, since the distance itself takes time quadratic in the length.
-    """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)).cast("long") * (100 - percent) / 100).cast("int")
-    words = F.split(one, " "), F.split(other, " ")
-    rewritten = F.zip_with(*words, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
-    unmatched = F.length(one) + F.length(other) + 2 - 2 * _common_characters(*words)
-    return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(F.aggregate(rewritten, F.lit(0), lambda total, cost: total + cost) <= allowed, True)
-        .when(unmatched <= allowed, True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
-    )
-
-
-def _words(line: Column) -> Column:
-    for space in "\t\r\N{NO-BREAK SPACE}":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"\p{P}", ""), " "), "")
-
-
-def _with_votes(panels: DataFrame, simhash: SimHash, column: int) -> DataFrame:
-    """Add a panel's votes on 64 bits: lane i of `<name>_at<shift>` counts those for bit 4i + shift."""
-    name, seats = simhash.columns[column], range(_PANEL_WORDS)
-    masks = [f"IF({seat} < seated, {simhash.vote_mask(f'word{seat}', column)}, 0L)" for seat in seats]
-    panels = panels.selectExpr("*", *(f"{mask} AS {name}_mask{seat}" for seat, mask in enumerate(masks)))
-    ballots = (f"xxhash64(word{seat}, {column}) & {name}_mask{seat} AS {name}_of{seat}" for seat in seats)
-    voters = " + ".join(f"({name}_mask{seat} & {_WIDE_ONES})" for seat in seats)
-    votes = (" + ".join(f"(({name}_of{seat} >>> {shift}) & {_NARROW_ONES})" for seat in seats) for shift in range(4))
-    totals = (f"{total} AS {name}_at{shift}" for shift, total in enumerate(votes))
-    return panels.selectExpr("*", *ballots).selectExpr("*", f"{voters} AS {name}_voters", *totals)
-
-
-def _majority(name: str) -> str:
-    """The bits that more than half of their voters chose. A head start makes just those lanes carry into a flag."""
-
-    def flags(lanes: str) -> str:
-        return f"((({lanes}) >>> {_VOTE_BITS}) & {_WIDE_ONES})"
-
-    full = f"{2**_VOTE_BITS - 1} * {_WIDE_ONES}"
-    head_start = f"(~({name}_voters >>> 1) & {full})"
-    chosen = " | ".join(f"({flags(f'{name}_{bit} + {head_start}')} << {bit})" for bit in range(16))
-    quorate = flags(f"{name}_voters + {2**_VOTE_BITS - _MIN_VOTERS} * {_WIDE_ONES}")
-    return f"({chosen}) & (({quorate} << 16) - {quorate}) AS {name}"
-
-
 def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int) -> DataFrame:
     """The distinct lines that are connected to an earlier one.
 
@@ -199,32 +81,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.where(are_similar(F.col("text"), F.col("other_text"), percent)).select(*pairs.columns)
 
 
-def _common_characters(one: Column, other: Column) -> Column:
-    """The length, with a space after each word, of a common subsequence of two lists of words.
-
-    It is found greedily: after a mismatch, the next three words are looked up in the rest of the other list.
-    """
-
-    def anchored(words: Column) -> Column:
-        return F.transform(
-            words, lambda word, at: F.struct(word.alias("word"), F.xxhash64(F.slice(words, at + 1, 3)).alias("anchor"))
-        )
-
-    def walk(others: Column) -> Column:
-        def step(done: Column, next_: Column) -> Column:
-            ahead = F.array_position(F.slice(others, done.words + 1, F.size(others)), next_).cast("int")
-            advance = F.when(F.get(others, done.words).word == next_.word, 1).otherwise(ahead)
-            gain = F.length(next_.word) + 1
-            return let(advance, lambda by: progress(done.words + by, done.chars + F.when(by > 0, gain).otherwise(0)))
-
-        return F.aggregate(let(one, anchored), progress(F.lit(0), F.lit(0)), step).chars
-
-    def progress(words: Column, chars: Column) -> Column:
-        return F.struct(words.alias("words"), chars.alias("chars"))
-
-    return let(let(other, anchored), walk)
-
-
 def _line_numbers(lines: DataFrame) -> DataFrame:
     """The numbers of these lines by document; no list is longer than its document."""
     return lines.groupBy(F.col("line.doc_id").alias("doc_id")).agg(F.collect_set("line.number").alias("numbers"))
@@ -237,7 +93,7 @@ def _normalised_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         lambda lines: F.transform("numbers", lambda at: F.struct(at.alias("number"), lines[at].alias("raw"))),
     )
     return chosen.select("doc_id", F.inline(picked)).select(
-        F.struct("doc_id", "number").alias("line"), F.array_join(_words(F.col("raw")), " ").alias("text")
+        F.struct("doc_id", "number").alias("line"), F.array_join(normalised_words(F.col("raw")), " ").alias("text")
     )
 
 

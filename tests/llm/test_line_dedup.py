@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shopperlens.llm.line_dedup import SimHash, are_similar, fingerprints, remove_repeated_lines
+from shopperlens.llm.edit_similarity import are_similar
+from shopperlens.llm.line_dedup import remove_repeated_lines
+from shopperlens.llm.simhash import SimHash, fingerprints
 from shopperlens.operators.frames import local_table
 from tests.llm.graphs import groups_of
 from tests.llm.texts import CLASHING_NAMES, documents_of, edited, prose
