@@ -83,10 +83,11 @@ def fit_language_model(
     fitted on one passage from each of at most `passages_per_language` distinct texts, chosen by their hash.
     """
     rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr("string(lang) AS lang", "text")
-    if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
+    texts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1))
+    if len(texts) > MAX_LANGUAGES:
         raise DataCheckError(f"The column lang has more than {MAX_LANGUAGES} values.")
     passages, entries = run_together(
-        lambda: sorted(_passages(rows, passages_per_language).collect()),
+        lambda: sorted(_passages(rows, texts, passages_per_language).collect()),
         lambda: _lexicon(rows, lexicon_size).collect(),
     )
     languages = sorted({passage.lang for passage in passages})
@@ -164,10 +165,14 @@ def _first_per_language(rows: DataFrame, count: int, *order_by) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _passages(rows: DataFrame, count: int) -> DataFrame:
+def _passages(rows: DataFrame, texts: dict[str, int], count: int) -> DataFrame:
+    """The passages with the lowest draws. Each language's number of `texts` says which draws are far too high."""
     start = f"int(1 + pmod(xxhash64(text), greatest(length(text) - {_PASSAGE_CHARS}, 1)))"
-    drawn = rows.selectExpr("lang", "xxhash64(text) AS draw", f"substring(text, {start}, {_PASSAGE_CHARS}) AS text")
-    return _first_per_language(drawn.distinct(), count, "draw").select("draw", "lang", "text")
+    passage = f"substring(text, {start}, {_PASSAGE_CHARS}) AS text"
+    drawn = rows.selectExpr("lang", f"(xxhash64(text) >>> 11) / {2**53} AS draw", passage)
+    limits = (F.when(F.col("lang") == language, (2 * count + 20) / number) for language, number in texts.items())
+    low = drawn.where(F.col("draw") < F.coalesce(*limits, F.lit(1.0))).distinct()
+    return _first_per_language(low, count, "draw").select("draw", "lang", "text")
 
 
 def _lexicon(rows: DataFrame, size: int) -> DataFrame:
