@@ -5,10 +5,14 @@ votes in one block of every pair, so even in a short line a changed word leaves
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ODD_SPACES = "\t\r\N{NO-BREAK SPACE}"
+
 # Votes are counted for many fingerprint bits at once, in the lanes of a long. A panel of seven words is added up in
 # lanes of four bits, and only the panels go through the aggregation, in lanes of sixteen.
 _PANEL_WORDS = 7
@@ -58,8 +62,9 @@ class SimHash:
 
 def normalised_words(line: Column) -> Column:
     """The words of a line in lower case and without punctuation."""
-    for space in "\t\r\N{NO-BREAK SPACE}":
-        line = F.replace(line, F.lit(space), F.lit(" "))
+    # Looking for a character is much cheaper than replacing one that is not there.
+    has_odd_space = reduce(or_, map(line.contains, _ODD_SPACES))
+    line = F.when(has_odd_space, F.regexp_replace(line, f"[{_ODD_SPACES}]", " ")).otherwise(line)
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"\p{P}", ""), " "), "")
 
 

@@ -47,7 +47,7 @@ def test_odd_rows_and_variants_of_a_line(spark):
     rows = [
         (5, "Accept all cookies!\n\nOwn words here.\n---\naccept  ALL cookies\r"),
         (2, "First line.\nAccept all cookies."),
-        (7, "accept, all; cookies"),
+        (7, "accept,\tall;\u00a0cookies"),
         (8, None),
         (9, ""),
         (10, "\n---\n"),
