@@ -22,6 +22,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # The digits that `conv` writes in base 32, and those of RFC 4648.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# A gzip member ends with the highest byte of its content's size, which is zero below 16 MiB.
+_MEMBER_END = b"\0"
 _BATCH_BYTES = 8 * 2**20
 
 
@@ -64,14 +66,19 @@ def field(record: Column, name: str) -> Column:
 def write_warc_files(records: DataFrame, folder: str, compress: bool = True) -> None:
     """Write the `record` bytes, in order of (file, position), to a new folder of `.warc.gz` or `.warc` files.
 
-    There is one file for each range of that order; a compressed one is a single gzip stream.
+    There is one file for each range of that order. In a compressed one every record is a gzip member of its own, so a
+    reader can start at any record's offset.
     """
-    ordered = records.repartitionByRange("file", "position").sortWithinPartitions("file", "position")
+    ordered = records.repartitionByRange("file", "position").sortWithinPartitions("file", "position").select("record")
+    if compress:
+        stored, end, suffix = ordered.mapInArrow(_as_members, "record binary"), _MEMBER_END, ".warc.gz"
+    else:
+        stored, end, suffix = ordered, RECORD_END, ".warc"
     # The text writer passes bytes through unchanged, and ends each record with the separator.
-    unended = ordered.selectExpr(f"string(substring(record, 1, length(record) - {len(RECORD_END)}))")
-    unended.write.text(folder, compression="gzip" if compress else "none", lineSep=RECORD_END.decode())
+    unended = stored.selectExpr(f"string(substring(record, 1, length(record) - {len(end)}))")
+    unended.write.text(folder, compression="none", lineSep=end.decode())
     for path in folders.matching(records.sparkSession, f"{folder}/part-*"):
-        folders.move(records.sparkSession, path, re.sub(r"\.txt(?=(\.gz)?$)", ".warc", path))
+        folders.move(records.sparkSession, path, path.removesuffix(".txt") + suffix)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -90,6 +97,15 @@ def _lines(first: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws("\r\n", F.lit(first), *named, F.lit("\r\n"))
 
 
+def _as_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each record alone. An empty member after a huge record gives it the same last byte as all others."""
+    empty = gzip.compress(b"", mtime=0)
+    for batch in batches:
+        members = (gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in batch["record"])
+        ended = [member if member.endswith(_MEMBER_END) else member + empty for member in members]
+        yield pa.record_batch({"record": pa.array(ended, pa.binary())})
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:

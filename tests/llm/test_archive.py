@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -76,6 +77,20 @@ def test_files_of_another_writer_come_back_byte_for_byte(spark, tmp_path):
     assert b"".join(path.read_bytes() for path in sorted(tmp_path.glob("out/*.warc"))) == b"".join(records)
 
 
+def test_every_compressed_record_can_be_read_from_its_own_offset(spark, tmp_path):
+    records = [foreign_record("resource", "image/png", bytes(range(256)) * size) for size in (0, 3, 2**16, 1)]
+    rows = [("crawl", position, record) for position, record in enumerate(records)]
+    warc.write_warc_files(local_table(spark, rows, "file string, position long, record binary"), f"{tmp_path}/out")
+    rest, members = b"".join(path.read_bytes() for path in sorted(tmp_path.glob("out/*.warc.gz"))), []
+    while rest:
+        inflater = zlib.decompressobj(wbits=31)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert [member for member in members if member] == records
+    assert warc.read_warc_files(spark, f"{tmp_path}/out").count() == len(records)
+
+
 def test_damage_fails_the_job(spark, tmp_path):
     # Both the cut-off file and the altered payload are corrupted on purpose.
     (tmp_path / "cut.warc").write_bytes(foreign_record("resource", "text/plain", b"some text")[:-7])
