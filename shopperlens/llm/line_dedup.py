@@ -18,15 +18,22 @@ from shopperlens.llm.simhash import SimHash, fingerprints, normalised_words
 from shopperlens.sources.folders import scratch
 
 
-def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimHash = SimHash()) -> DataFrame:
-    """The documents with repeated and nearly repeated lines cut from `text`, and their number in `lines_removed`.
+def remove_repeated_lines(
+    documents: DataFrame,
+    percent: int = 80,
+    simhash: SimHash = SimHash(),
+    count_as: str = "lines_removed",
+    tile_lines: int = 512,
+) -> DataFrame:
+    """The documents with repeated and nearly repeated lines cut from `text`, and their number in `count_as`.
 
     Candidates link from an edit similarity of `percent`: one minus the Levenshtein distance of the normalised lines
-    over the longer one's length.
+    over the longer one's length. A crowded bucket is compared in tiles of about `tile_lines` by `tile_lines` lines,
+    which never changes the result.
 
     Lines end at "\\n" and may have any length. Blank lines and those of punctuation alone stay, a null text stays
     null, and a text that loses all its lines becomes empty. Rows that repeat a `doc_id` count once, with the smallest
-    text; rows without one are left out. Other columns pass through, except an earlier `lines_removed`.
+    text; rows without one are left out. Other columns pass through, but for one named as the count.
     """
     if documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count():
         documents = one_per_id(documents, "doc_id", "text")
@@ -38,11 +45,12 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, simhash: SimH
 
         repeated = prints.join(distinct.where("repeated AND part = 0").hint("shuffle_hash"), identity)
         filed = distinct.select(F.col("first").alias("line"), F.explode(simhash.buckets()).alias("bucket")).dropna()
-        removed = repeated.where("line != first").select("line").union(_near_repeats(documents, filed, percent))
-        return _without_lines(documents, settled(_line_numbers(removed)))
+        near = _near_repeats(documents, filed, percent, tile_lines)
+        removed = repeated.where("line != first").select("line").union(near)
+        return _without_lines(documents, settled(_line_numbers(removed)), count_as)
 
 
-def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int) -> DataFrame:
+def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int, tile_lines: int) -> DataFrame:
     """The distinct lines that are connected to an earlier one.
 
     Every line is first compared with the first line of its buckets. After that, only pairs that could still join
@@ -56,24 +64,33 @@ def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int) -> DataF
     led = members.join(leaders, "bucket").where("line != other")
     groups = followers(_verified(led.drop("bucket"), texts, percent))
 
-    contested = _pairs_across_groups(led.drop("other"), groups)
+    contested = _pairs_across_groups(led.drop("other"), groups, tile_lines)
     bridges = _verified(contested, texts, percent).select("component", "outside")
     return groups.union(followers(bridges)).select("node")
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, groups: DataFrame, tile_lines: int) -> DataFrame:
     """Pairs of one bucket and different groups. The largest group of a bucket never meets itself."""
     grouped = members.join(groups.withColumnRenamed("node", "line"), "line", "left")
     grouped = settled(grouped.selectExpr("bucket", "line", "coalesce(component, line) AS component"))
     sizes = grouped.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
-        F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) > 1 AS mixed")
+        F.expr("max(struct(count, component)).component AS largest"),
+        F.expr(f"ceil(sum(count) / {tile_lines}) AS rows"),
+        F.expr(f"ceil((sum(count) - max(count)) / {tile_lines}) AS columns"),
     )
-    contested = settled(grouped.join(settled(buckets.where("mixed")), "bucket"))
+    contested = settled(grouped.join(settled(buckets.where("columns > 0")), "bucket"))
 
-    outsiders = contested.where("component != largest").selectExpr("bucket", "line AS other", "component AS outside")
-    pairs = contested.join(outsiders, "bucket").where("component = largest OR component < outside")
-    return pairs.select("line", "component", "other", "outside")
+    def tiled(lines: DataFrame, own: str, met: str) -> DataFrame:
+        """Each line in one row or column of its bucket's tiles, and there in every tile."""
+        every = F.explode(F.sequence(F.lit(0), F.col(met) - 1))
+        return lines.withColumn(own, F.pmod(F.xxhash64("line"), own)).withColumn(met, every)
+
+    tile = ["bucket", "rows", "columns"]
+    outsiders = tiled(contested.where("component != largest"), "columns", "rows")
+    outsiders = outsiders.selectExpr(*tile, "line AS other", "component AS outside")
+    pairs = tiled(contested, "rows", "columns").join(outsiders, tile)
+    return pairs.where("component = largest OR component < outside").select("line", "component", "other", "outside")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -97,7 +114,7 @@ def _normalised_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
+def _without_lines(documents: DataFrame, removed: DataFrame, count_as: str) -> DataFrame:
     numbers = unused_name(documents, "numbers")
 
     def remainder(lines: Column) -> Column:
@@ -107,4 +124,4 @@ def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
     marked = documents.join(removed.toDF("doc_id", numbers).hint("shuffle_hash"), "doc_id", "left")
     text = F.when(F.isnull(numbers), F.col("text")).otherwise(let(F.split("text", "\n"), remainder))
     count = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
-    return marked.withColumns({"text": text, "lines_removed": count}).drop(numbers)
+    return marked.withColumns({"text": text, count_as: count}).drop(numbers)

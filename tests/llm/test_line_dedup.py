@@ -57,8 +57,8 @@ def test_odd_rows_and_variants_of_a_line(spark):
         (12, giant),
         (13, f"Before.\n{edited(giant, 2, 5)}\nAfter."),
     ]
-    result = remove_repeated_lines(documents_of(spark, rows))
-    assert rows_of(result, "doc_id", "text", "lines_removed") == [
+    result = remove_repeated_lines(documents_of(spark, rows), count_as="cut")
+    assert rows_of(result, "doc_id", "text", "cut") == [
         (2, "First line.\nAccept all cookies.", 0),
         (5, "\nOwn words here.\n---", 2),
         (7, "", 1),
@@ -94,7 +94,7 @@ def test_groups_are_those_of_comparing_all_candidates(cluster):
     ]
     kept = [place for place, (_, first) in groups_of(range(len(lines)), links).items() if place == first]
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
-    result = remove_repeated_lines(documents_of(cluster, rows), simhash=SimHash(blocks=2, block_bits=3))
+    result = remove_repeated_lines(documents_of(cluster, rows), simhash=SimHash(blocks=2, block_bits=3), tile_lines=4)
     assert 20 < len(kept) < len(lines) - 20
     assert rows_of(result, "doc_id", "text") == [
         (start, "\n".join(lines[place] for place in kept if start <= place < start + 4)) for start, _ in rows

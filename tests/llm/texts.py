@@ -24,7 +24,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "id place block bucket line number numbers words content size host path rule score kept length run slot shard "
-    "position cell tokens ids payload address digest fold family count found_run curve_index"
+    "position cell tokens ids payload address digest fold family count found_run curve_index found identity "
+    "lines_removed rows columns"
 ).split()
 
 
