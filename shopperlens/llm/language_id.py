@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopperlens.errors import DataCheckError
@@ -113,17 +113,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Texts of any length are labelled whole, repeated rows each get their row, other columns are ignored, and no rows
     give no rows.
     """
-    texts = documents.selectExpr("doc_id", "coalesce(text, '') AS text")
+    return documents.select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+
+
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """The (lang_pred, score, spans) of `identify_languages` as a struct, to filter rows where they are read."""
     if not model.languages:
-        texts = texts.withColumn("text", F.lit(""))
+        text = F.left(text, F.lit(0))
         model = replace(model, languages=[UNDETERMINED], transitions=np.zeros((1, 1)))
     chunk_bytes = _CHUNK_BYTES_TIMES_LANGUAGES // max(len(model.languages), 4)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, chunk_bytes):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **_labels(model, chunk["text"])})
+    @F.arrow_udf(_LABELS)
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in arrays.text_chunks((pa.record_batch({"text": texts}) for texts in batches), chunk_bytes):
+            yield pa.record_batch(_labels(model, chunk["text"])).to_struct_array()
 
-    return texts.mapInArrow(label, f"{texts.select('doc_id').schema.toDDL()}, {_LABELS}")
+    return label(F.coalesce(text, F.lit("")))
 
 
 def _lettered_words(texts: pa.Array) -> tuple[arrays.Words, np.ndarray]:
