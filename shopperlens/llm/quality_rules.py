@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.llm import arrays
-from shopperlens.llm.frames import settled
-from shopperlens.operators.joins import lookup_join
+from shopperlens.llm.frames import settled, unused_name
+from shopperlens.operators.joins import fits_broadcast, lookup_join
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # A rule is a condition on the measures under which a document fails.
@@ -55,6 +55,21 @@ def judge_documents(
     return judged.withColumn("kept", F.expr("host_passed AND size(failed_rules) = 0"))
 
 
+def passing_documents(
+    documents: DataFrame, host: str = "source", rules: Mapping[str, str] = RULES, max_host_rate: float = 0.5
+) -> DataFrame:
+    """The rows that `judge_documents` keeps, with all their columns. Rows that share or lack an id are judged apart.
+
+    The texts are shuffled only if the list of rejected rows is measured to be too large for a broadcast.
+    """
+    key = unused_name(documents, "identity")
+    identity = F.struct("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("digest"))
+    judged = judge_documents(documents.withColumn("doc_id", identity), host, rules, max_host_rate)
+    rejected = settled(judged.where("NOT kept").select(F.col("doc_id").alias(key)).distinct())
+    rejected = rejected.hint("broadcast" if fits_broadcast(rejected) else "shuffle_hash")
+    return documents.join(rejected, identity == F.col(key), "left_anti")
+
+
 def measure_texts(documents: DataFrame, host: str = "source") -> DataFrame:
     """(doc_id, host) and the `MEASURES` of each text, whose words lie between ASCII white space.
 
