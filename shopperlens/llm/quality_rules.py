@@ -21,7 +21,7 @@ from shopperlens.operators.joins import fits_broadcast, lookup_join
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # A rule is a condition on the measures under which a document fails.
 BASE_RULES = {"too_short": "n_words < 10", "repetitive": "100 * n_repeat_words > 20 * n_words"}
-RULES = BASE_RULES | {"symbol_heavy": "2 * n_symbols > n_words", "overlong_words": "word_chars > 25 * n_words"}
+RULES = BASE_RULES | {"symbol_heavy": "10 * n_symbols > n_words", "overlong_words": "word_chars > 25 * n_words"}
 
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 5

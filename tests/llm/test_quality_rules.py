@@ -57,3 +57,22 @@ def test_rules_are_named_and_repeated_rows_each_count(spark):
         *[(1, ["repetitive", "symbol_heavy"], False)] * 2,
     ]
     assert judge_documents(local_table(spark, [], SCHEMA)).count() == 0
+
+
+def test_menus_fail_the_symbol_rule_and_count_against_their_host(spark):
+    # The menus and the pages around them are made up for the test.
+    rows = [(key, prose(key, 20).replace(" ", " | "), "menus") for key in range(30)]
+    rows += [(30, prose(30, 20), "menus"), (31, f"{prose(31, 20)}##", None), (32, f"{prose(32, 20)}###", None)]
+    rows += [(key, prose(key, 20), f"fine{key % 5}") for key in range(100, 200)]
+    judged = judge_documents(local_table(spark, rows, SCHEMA))
+    assert rows_of(judged.where("NOT kept"), "doc_id", "failed_rules", "host_passed") == [
+        *((key, ["symbol_heavy"], False) for key in range(30)),
+        (30, [], False),
+        (32, ["symbol_heavy"], True),
+    ]
+
+
+def test_the_symbol_rule_rejects_labelled_junk_and_no_clean_document(spark, sample_dir):
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labelled = queries.document_quality(spark, sample_dir).join(labels, "doc_id")
+    assert set(rows_of(labelled.where("n_symbols > 0.1 * n_words"), "quality", "kept")) == {(0, False)}
