@@ -1,22 +1,28 @@
 """Fuzzy line deduplication across a corpus, with DataFrame operations only.
 
 1. A line is normalised to its lower-case words without punctuation. Lines with equal words are merged by a hash.
-2. Each distinct line gets a SimHash, which is cut into blocks. Lines that agree on a block are candidates; by the
-   pigeonhole principle, those include all that differ in fewer bits than there are blocks. A block that rests on
-   fewer than four words is not used, so the shortest lines match only if they are equal.
+2. Each distinct line gets a SimHash, which is cut into blocks. Lines that agree on a block are candidates, which takes
+   nearly the same words, and at least four of them. So every line is also filed in tables of its character n-grams,
+   and lines that meet there are candidates too, unless their sketches are far apart.
 3. Candidates are linked if their edit similarity is high enough.
 4. Of each connected group, the first occurrence in order of (doc_id, line number) stays.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopperlens.llm.components import followers
 from shopperlens.llm.edit_similarity import are_similar
 from shopperlens.llm.frames import let, one_per_id, settled, unused_name, written
+from shopperlens.llm.gram_tables import are_close, gram_buckets, gram_samples
 from shopperlens.llm.simhash import SimHash, fingerprints, normalised_words
 from shopperlens.sources.folders import scratch
 
+# The n-gram tables are shuffled in batches, so that only one batch is on disk at a time.
+_TABLE_BATCHES = 4
+
 
 def remove_repeated_lines(
     documents: DataFrame,
@@ -45,34 +51,49 @@ def remove_repeated_lines(
 
         repeated = prints.join(distinct.where("repeated AND part = 0").hint("shuffle_hash"), identity)
         filed = distinct.select(F.col("first").alias("line"), F.explode(simhash.buckets()).alias("bucket")).dropna()
-        near = _near_repeats(documents, filed, percent, tile_lines)
+        lines = _normalised_lines(documents, distinct.selectExpr("first AS line"))
+        samples = written(gram_samples(lines, percent), f"{folder}/samples")
+        near = _near_repeats(documents, _members(filed, samples), percent, tile_lines)
         removed = repeated.where("line != first").select("line").union(near)
         return _without_lines(documents, settled(_line_numbers(removed)), count_as)
 
 
-def _near_repeats(documents: DataFrame, filed: DataFrame, percent: int, tile_lines: int) -> DataFrame:
+def _members(blocks: DataFrame, samples: DataFrame) -> DataFrame:
+    """(bucket, line, sketch) for all buckets with several lines. Those of SimHash blocks come without a sketch."""
+
+    def in_company(filed: DataFrame) -> DataFrame:
+        shared = settled(filed.groupBy("bucket").count().where("count > 1").select("bucket"))
+        return settled(filed.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
+
+    batches = (in_company(gram_buckets(samples, batch, _TABLE_BATCHES)) for batch in range(_TABLE_BATCHES))
+    sketches = samples.select("line", "width", "sketch").hint("shuffle_hash")
+    sketched = reduce(DataFrame.union, batches).join(sketches, ["line", "width"]).drop("width")
+    return settled(sketched.unionByName(in_company(blocks), allowMissingColumns=True))
+
+
+def _near_repeats(documents: DataFrame, members: DataFrame, percent: int, tile_lines: int) -> DataFrame:
     """The distinct lines that are connected to an earlier one.
 
     Every line is first compared with the first line of its buckets. After that, only pairs that could still join
     two groups are compared. The groups are those that all pairs would give.
     """
-    shared = settled(filed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = settled(filed.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
     texts = settled(_normalised_lines(documents, members.select("line")))
 
-    leaders = settled(members.groupBy("bucket").agg(F.expr("min(line) AS other")))
+    leaders = members.groupBy("bucket").agg(F.expr("min(struct(line, sketch)) AS first"))
+    leaders = settled(leaders.selectExpr("bucket", "first.line AS other", "first.sketch AS other_sketch"))
     led = members.join(leaders, "bucket").where("line != other")
-    groups = followers(_verified(led.drop("bucket"), texts, percent))
+    close = led.where(are_close("sketch", "other_sketch")).select("line", "other")
+    groups = followers(_verified(close, texts, percent))
 
-    contested = _pairs_across_groups(led.drop("other"), groups, tile_lines)
+    contested = _pairs_across_groups(led.drop("other", "other_sketch"), groups, tile_lines)
     bridges = _verified(contested, texts, percent).select("component", "outside")
     return groups.union(followers(bridges)).select("node")
 
 
 def _pairs_across_groups(members: DataFrame, groups: DataFrame, tile_lines: int) -> DataFrame:
-    """Pairs of one bucket and different groups. The largest group of a bucket never meets itself."""
+    """Close pairs of one bucket and different groups. The largest group of a bucket never meets itself."""
     grouped = members.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    grouped = settled(grouped.selectExpr("bucket", "line", "coalesce(component, line) AS component"))
+    grouped = settled(grouped.selectExpr("bucket", "line", "sketch", "coalesce(component, line) AS component"))
     sizes = grouped.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
         F.expr("max(struct(count, component)).component AS largest"),
@@ -88,8 +109,8 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, tile_lines: int)
 
     tile = ["bucket", "rows", "columns"]
     outsiders = tiled(contested.where("component != largest"), "columns", "rows")
-    outsiders = outsiders.selectExpr(*tile, "line AS other", "component AS outside")
-    pairs = tiled(contested, "rows", "columns").join(outsiders, tile)
+    outsiders = outsiders.selectExpr(*tile, "line AS other", "sketch AS other_sketch", "component AS outside")
+    pairs = tiled(contested, "rows", "columns").join(outsiders, tile).where(are_close("sketch", "other_sketch"))
     return pairs.where("component = largest OR component < outside").select("line", "component", "other", "outside")
 
 

@@ -42,6 +42,17 @@ def buckets(line: str) -> set[tuple[int, int]]:
     return found
 
 
+def cut_and_due(spark, lines: list[str]) -> tuple[set[int], set[int]]:
+    """The places of the lines that the default settings cut, and of those that comparing all pairs would cut."""
+    places = range(len(lines))
+    sizes = [len(line) for line in lines]
+    pairs = [(a, b) for a, b in combinations(places, 2) if 5 * min(sizes[a], sizes[b]) >= 4 * max(sizes[a], sizes[b])]
+    groups = groups_of(places, [(one, other) for one, other in pairs if similar(lines[one], lines[other])])
+    result = remove_repeated_lines(documents_of(spark, list(enumerate(lines))))
+    cut = {place for (place,) in rows_of(result.where("lines_removed > 0"), "doc_id")}
+    return cut, {place for place, (_, first) in groups.items() if place != first}
+
+
 def test_odd_rows_and_variants_of_a_line(spark):
     giant = prose(1, 20_000)
     rows = [
@@ -77,7 +88,7 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents_of(spark, [])).count() == 0
 
 
-def test_groups_are_those_of_comparing_all_candidates(cluster):
+def test_groups_are_those_of_comparing_all_pairs(cluster):
     draw, lines = random.Random(3), []
     for seed in range(8):
         line = prose(seed, 14)
@@ -85,13 +96,8 @@ def test_groups_are_those_of_comparing_all_candidates(cluster):
             line = edited(line, 100 * seed + step, draw.randint(1, 3))
             lines += [line, " ".join(sorted(line.split()))]
     draw.shuffle(lines)
-    prints = [buckets(line) for line in lines]
     # Narrow blocks put unrelated lines into one bucket, often in front of those that belong together.
-    links = [
-        (one, other)
-        for one, other in combinations(range(len(lines)), 2)
-        if prints[one] & prints[other] and similar(lines[one], lines[other])
-    ]
+    links = [(one, other) for one, other in combinations(range(len(lines)), 2) if similar(lines[one], lines[other])]
     kept = [place for place, (_, first) in groups_of(range(len(lines)), links).items() if place == first]
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
     result = remove_repeated_lines(documents_of(cluster, rows), simhash=SimHash(blocks=2, block_bits=3), tile_lines=4)
@@ -101,6 +107,13 @@ def test_groups_are_those_of_comparing_all_candidates(cluster):
     ]
 
 
+def test_blocks_hold_the_majority_of_their_voters(spark):
+    rows, simhash = [(key, prose(key, 14)) for key in range(112)], SimHash(blocks=2, block_bits=3)
+    filed = fingerprints(documents_of(spark, rows), simhash).select("line.doc_id", F.explode(simhash.buckets()))
+    expected = [(key, shift // 32 << 56 | bits) for key, line in rows for shift, bits in buckets(line)]
+    assert rows_of(filed.dropna()) == sorted(expected)
+
+
 def test_the_bounds_never_change_a_similarity_verdict(spark):
     pairs = [(prose(seed, 30), edited(prose(seed, 30), seed, seed % 12)) for seed in range(120)]
     pairs += [("abcde", "abcdx"), ("abcd", "abcx"), ("é è ê ë ü", "é è ê e ü"), ("a a a a a a", "a a a a a")]
@@ -116,3 +129,12 @@ def test_most_lines_with_one_other_word_are_candidates_and_unrelated_ones_are_no
     met = rows_of(filed.groupBy("col").agg(F.collect_list("line.doc_id").alias("keys")).where("size(keys) > 1"), "keys")
     assert all(len(set(keys)) == 1 for (keys,) in met)
     assert len({keys[0] for (keys,) in met}) > 0.7 * len(rows)
+
+
+def test_the_defaults_find_reworded_lines_down_to_the_threshold(spark):
+    # The lines and their edits are made up for the test.
+    originals = [prose(seed, 12 + seed) for seed in range(60)]
+    copies = [edited(line, seed, (12 + seed) * (1 + seed % 3) // 12) for seed, line in enumerate(originals)]
+    cut, due = cut_and_due(spark, originals + copies)
+    assert 40 < len(due) < 60
+    assert cut == due
