@@ -33,6 +33,8 @@ class _Scale(NamedTuple):
 
 # Short lines need narrow n-grams, so that some survive an edit. Long lines would share narrow ones by chance.
 _SCALES = (
+    _Scale(1, 16, width=2, grams_per_key=4, tables=128),
+    _Scale(17, 48, width=3, grams_per_key=4, tables=128),
     _Scale(49, 128, width=5, grams_per_key=4, tables=128),
     _Scale(129, 2**31 - 1, width=8, grams_per_key=3, tables=64),
 )

@@ -138,3 +138,18 @@ def test_the_defaults_find_reworded_lines_down_to_the_threshold(spark):
     cut, due = cut_and_due(spark, originals + copies)
     assert 40 < len(due) < 60
     assert cut == due
+
+
+def test_short_lines_and_lines_without_spaces_are_compared_too(spark):
+    # The words, addresses and typing errors are made up for the test.
+    originals = [prose(seed, 1 + seed % 5) for seed in range(100)]
+    originals += [prose(seed, 20).replace(" ", "") for seed in range(100, 110)]
+    originals += ["这是一个没有空格的句子", "spam eggs " * 30 + "spam"]
+    copies = [f"{line[: len(line) // 2]}0{line[len(line) // 2 + 1 :]}" for line in originals]
+    cut, due = cut_and_due(spark, [*originals, *copies, "shanre anin ndenon thenat", "shanre be ndenon thenat"])
+    assert 100 < len(due) < len(originals)
+    assert cut == due
+
+    address = f"https://example.org/{prose(1, 12).replace(' ', '/')}"
+    result = remove_repeated_lines(documents_of(spark, [(1, f"{address}?page=1\n{address}?page=2")]))
+    assert rows_of(result, "text") == [(f"{address}?page=1",)]
