@@ -8,7 +8,7 @@ from shopperlens.analyses.segments import labels
 from shopperlens.functions.calendar import QUARTER_DAYS
 from shopperlens.functions.money import total
 from shopperlens.functions.numeric import ratio
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, partitions_for
 from shopperlens.operators.joins import lookup_join
 
 
@@ -20,10 +20,14 @@ def coupon_loyalty(
     A purchase is a household, product and day. A first purchase is followed if `follow_days` have passed by `last_day`,
     and repeated if the product was bought without a coupon within them. Plain first purchases are the yardstick.
     """
-    purchases = lines.where("product_id IS NOT NULL").groupBy("household_key", "product_id", "day")
+    bought = lines.where("product_id IS NOT NULL").select("household_key", "product_id", "day", "coupon_disc")
+    # Nearly every line is a purchase of its own: grouped before the shuffle, all that a task reads would be in memory.
+    purchase, partitions = ["household_key", "product_id", "day"], partitions_for(lines)
+    purchases = bought.repartition(partitions, *purchase).groupBy(*purchase)
     # The calendar bounds the days of one household and product.
     histories = (
         purchases.agg(F.expr("count_if(coupon_disc < 0) > 0 AS couponed"))
+        .repartition(partitions, "household_key", "product_id")
         .selectExpr("*", "min(day) OVER (PARTITION BY household_key, product_id) AS first_day")
         .groupBy("household_key", "product_id")
         .agg(

@@ -1,5 +1,6 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
+import os
 import re
 from unittest import mock
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import activity_as_of
-from shopperlens.operators import joins
-from shopperlens.plans import dashboard, lifecycle, loading
+from shopperlens.operators import execution, joins
+from shopperlens.plans import coupons, dashboard, lifecycle, loading
 from shopperlens.plans.campaigns import campaign_response_flags
 from shopperlens.plans.quality import clean_discounts, quantile_by_value
 from shopperlens.plans.scoring import rfm_metrics, rfm_segments
@@ -24,6 +25,22 @@ def scanned_columns(frame) -> list[list[str]]:
     return [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: (.*)", plan_of(frame))]
 
 
+def shuffle_sizes(frame, key: str) -> list[int]:
+    return [int(size) for size in re.findall(rf"hashpartitioning\([^)]*{key}#[^)]*, (\d+)\)", plan_of(frame))]
+
+
+@pytest.fixture
+def lines_for_twenty_partitions(awkward_dir, monkeypatch):
+    size = os.path.getsize(f"{awkward_dir}/basket_lines.parquet")
+    monkeypatch.setattr(execution, "_FILE_BYTES_PER_PARTITION", size // 20, raising=False)
+    return awkward_dir
+
+
+def test_purchase_histories_get_more_tasks_as_the_lines_grow(spark, lines_for_twenty_partitions):
+    report = coupons.coupon_loyalty_report(spark, lines_for_twenty_partitions)
+    assert shuffle_sizes(report, "product_id") == [20, 20]
+
+
 def test_metrics_scan_four_columns_once_and_split_a_household_by_basket(spark, sample_dir):
     metrics = rfm_metrics(spark, sample_dir)
     assert scanned_columns(metrics) == [["household_key", "basket_id", "day", "sales_value"]]
