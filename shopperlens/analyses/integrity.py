@@ -110,14 +110,16 @@ def clean_discounts(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"retail_disc": cleaned, "corrected": corrected})
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
+def first_deliveries(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each distinct line with its first `load_day`, its `copies` on that day, and how often it was `resent` later.
 
-    Equal rows of the first delivery are true double scans. Copies are counted where they are read, never gathered.
+    Equal rows of the first delivery are true double scans. The lines are shuffled once, into `partitions` or as many
+    as Spark chooses. The copies of a line meet in one task, which holds only a count for each of their days.
     """
     content = [column for column in lines.columns if column != "load_day"]
+    together = lines.repartition(partitions, *content) if partitions else lines.repartition(*content)
     return (
-        lines.groupBy(*lines.columns)
+        together.groupBy(*lines.columns)
         .count()
         .groupBy(*content)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shopperlens.analyses.integrity import first_deliveries
 from shopperlens.jobs.publish import publish
-from shopperlens.operators.execution import materialize
+from shopperlens.operators.execution import materialize, partitions_for
 from shopperlens.operators.frames import repeat_rows
 
 log = logging.getLogger(__name__)
@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def remove_resent_lines(lines: DataFrame, output_dir: str) -> tuple[DataFrame, int]:
     """Publish the lines without their later copies; return that table and the number of rows dropped."""
-    firsts = materialize(first_deliveries(lines))
+    firsts = materialize(first_deliveries(lines, partitions_for(lines)))
     dropped, most = firsts.selectExpr("coalesce(sum(resent), 0)", "coalesce(max(copies), 1)").first()
     kept = publish(repeat_rows(firsts.drop("resent"), "copies", most), output_dir, "kept_lines")
     log.info("Dropped %d re-sent lines", dropped)

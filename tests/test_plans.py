@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import activity_as_of
+from shopperlens.jobs import resent_lines
 from shopperlens.operators import execution, joins
 from shopperlens.plans import coupons, dashboard, lifecycle, loading
 from shopperlens.plans.campaigns import campaign_response_flags
@@ -41,6 +42,12 @@ def test_purchase_histories_get_more_tasks_as_the_lines_grow(spark, lines_for_tw
     assert shuffle_sizes(report, "product_id") == [20, 20]
 
 
+def test_resent_lines_are_found_in_one_shuffle_that_grows_with_the_lines(spark, lines_for_twenty_partitions):
+    with mock.patch.object(resent_lines, "materialize", wraps=execution.materialize) as computed:
+        loading.resent_line_removal(spark, lines_for_twenty_partitions)
+    assert shuffle_sizes(computed.call_args.args[0].select("*"), "basket_id") == [20]
+
+
 def test_metrics_scan_four_columns_once_and_split_a_household_by_basket(spark, sample_dir):
     metrics = rfm_metrics(spark, sample_dir)
     assert scanned_columns(metrics) == [["household_key", "basket_id", "day", "sales_value"]]
