@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopperlens.operators.execution import run_together
+from shopperlens.operators.execution import run_together, setting
 from shopperlens.sources import folders
 from shopperlens.streaming.job import StreamingJob
 
+# By default a task sorts all its rows by folder before it writes any. Below this many open files it need not.
+_MAX_OPEN_FILES = 8
+
 
 class Feed(NamedTuple):
     """Stored rows, and the integer column that gives their order of arrival."""
@@ -35,7 +38,8 @@ def replay(job: StreamingJob, feeds: Sequence[Feed], deliveries: int = 3) -> Dat
     """
     spark = job.spark
     areas = [f"{job.folder}/replay/{number}" for number in range(len(feeds))]
-    streams = run_together(*(partial(_staged, feed, deliveries, area) for feed, area in zip(feeds, areas)))
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
+        streams = run_together(*(partial(_staged, feed, deliveries, area) for feed, area in zip(feeds, areas)))
     for delivery in range(deliveries):
         for area in areas:
             if folders.exists(spark, waiting := f"{area}/waiting/delivery={delivery}"):

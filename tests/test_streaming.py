@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result whatever the batches, their order and any stop in between."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from shopperlens.streaming.baskets import BasketAssembly
 from shopperlens.streaming.campaigns import ResponseTracker
 from shopperlens.streaming.lapse_alerts import LapseAlerts
 from shopperlens.streaming.redemption_trips import RedemptionMatcher
-from shopperlens.streaming.replay import landed_files
+from shopperlens.streaming.replay import Feed, landed_files, replay
 from shopperlens.streaming.segments import SegmentRefresh
 from shopperlens.streaming.weekly_revenue import WeeklyRevenue
 from tests.datasets import SCHEMAS, awkward_tables, line
@@ -107,3 +108,26 @@ def test_late_lines_go_to_the_side_output(spark, tmp_path):
     query.stop()
     assert rows_of(job.result()) == [(1, None, 1, 3, 1, 4)]
     assert rows_of(job.late_lines()) == [late]
+
+
+def replay_watching_the_files(spark, job, folder: Path):
+    """Replay 100,000 lines from one task, which fails unless files are being written before it has read them all."""
+
+    def watched(batches):
+        yield from batches
+        waiting, deadline = folder / "replay/0/waiting", time.monotonic() + 20
+        while waiting.exists() and not any(waiting.rglob("part-*")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds its rows back.")
+            time.sleep(0.1)
+
+    values = {"basket_id": "id div 10", "product_id": "id", "load_day": "1 + id div 10 % 3 * 10"}
+    fields = BY_TABLE["basket_lines"]
+    columns = (f"CAST({values.get(f.name, 1)} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+    lines = spark.range(100_000, numPartitions=1).selectExpr(*columns)
+    return replay(job, [Feed(lines.mapInArrow(watched, lines.schema))])
+
+
+def test_basket_deliveries_are_written_as_they_are_read(spark, tmp_path):
+    baskets = replay_watching_the_files(spark, BasketAssembly(spark, str(tmp_path)), tmp_path)
+    assert rows_of(baskets) == [(basket, 10, 0, 10, False) for basket in range(10_000)]
