@@ -131,3 +131,8 @@ def replay_watching_the_files(spark, job, folder: Path):
 def test_basket_deliveries_are_written_as_they_are_read(spark, tmp_path):
     baskets = replay_watching_the_files(spark, BasketAssembly(spark, str(tmp_path)), tmp_path)
     assert rows_of(baskets) == [(basket, 10, 0, 10, False) for basket in range(10_000)]
+
+
+def test_weekly_deliveries_are_written_as_they_are_read(spark, tmp_path):
+    weeks = replay_watching_the_files(spark, WeeklyRevenue(spark, str(tmp_path)), tmp_path)
+    assert rows_of(weeks) == [(1, 1, 66_670, 66_670, 33_330, 33_330)]
