@@ -21,7 +21,7 @@ from shopperlens.llm.links import LinkTally
 from shopperlens.operators.frames import local_table
 from tests.llm.graphs import groups_of
 from tests.llm.texts import words_of
-from tests.support import rows_of
+from tests.support import estimated_bytes, rows_of
 
 
 def test_components_of_a_shuffled_path_a_hub_and_repeated_links(spark):
@@ -32,6 +32,12 @@ def test_components_of_a_shuffled_path_a_hub_and_repeated_links(spark):
     assert found == sorted((node, smallest) for node, (_, smallest) in groups.items() if node != smallest)
 
 
+def test_the_size_estimate_of_components_does_not_multiply_with_their_steps(spark):
+    found = followers(spark.range(8).selectExpr("id", "id + 1"))
+    assert rows_of(found) == [(node, 0) for node in range(1, 9)]
+    assert estimated_bytes(found) < 2**20
+
+
 @settings(deadline=None)
 @given(st.sets(st.tuples(st.integers(0, 14), st.integers(0, 14)).filter(lambda link: link[0] < link[1])))
 def test_a_tally_counts_links_and_finds_the_smallest_reachable_id(links):

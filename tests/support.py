@@ -63,6 +63,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark expects a frame to have."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Rows with the declared schema of an input table."""
     return local_table(spark, rows, BY_TABLE[name])
