@@ -13,9 +13,10 @@ from shopperlens.llm.edit_similarity import are_similar
 from shopperlens.llm.line_dedup import remove_repeated_lines
 from shopperlens.llm.simhash import SimHash, fingerprints
 from shopperlens.operators.frames import local_table
+from shopperlens.sources.folders import matching, shared_folder
 from tests.llm.graphs import groups_of
 from tests.llm.texts import CLASHING_NAMES, documents_of, edited, prose
-from tests.support import plan_of, rows_of
+from tests.support import estimated_bytes, plan_of, rows_of
 
 
 def distance(one: str, other: str) -> int:
@@ -88,6 +89,18 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents_of(spark, [])).count() == 0
 
 
+def test_a_chain_of_edits_leaves_no_working_tables_and_a_plain_size_estimate(spark):
+    # The lines are made up for the test: each is similar only to its neighbours.
+    chain = [prose(1, 40)[6 * step : 6 * step + 80] for step in range(6)]
+    files = f"{shared_folder(spark)}/*"
+    before = set(matching(spark, files))
+    result = remove_repeated_lines(documents_of(spark, list(enumerate(chain))))
+    # What stays: the groups of both passes, and the numbers of the lines to cut.
+    assert len(set(matching(spark, files)) - before) <= 3
+    assert estimated_bytes(result) < 2**40
+    assert rows_of(result.where("lines_removed = 0"), "doc_id") == [(0,)]
+
+
 def test_groups_are_those_of_comparing_all_pairs(cluster):
     draw, lines = random.Random(3), []
     for seed in range(8):
