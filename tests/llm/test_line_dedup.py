@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shopperlens.llm import frames
 from shopperlens.llm.edit_similarity import are_similar
+from shopperlens.llm.gram_tables import first_meet_in, gram_buckets, gram_samples, width_of
 from shopperlens.llm.line_dedup import remove_repeated_lines
 from shopperlens.llm.simhash import SimHash, fingerprints
 from shopperlens.operators.frames import local_table
@@ -166,3 +168,30 @@ def test_short_lines_and_lines_without_spaces_are_compared_too(spark):
     address = f"https://example.org/{prose(1, 12).replace(' ', '/')}"
     result = remove_repeated_lines(documents_of(spark, [(1, f"{address}?page=1\n{address}?page=2")]))
     assert rows_of(result, "text") == [(f"{address}?page=1",)]
+
+
+def test_lines_that_share_a_passage_are_compared_without_listing_their_pairs(spark, monkeypatch):
+    # The lines are made up for the test: nearly every pair is a candidate, but only the last five lines are copies.
+    lines = [f"{prose(0, 20)} {prose(seed, 16)}" for seed in range(1, 251)]
+    lines += [edited(line, seed, 2) for seed, line in enumerate(lines[-5:])]
+    sizes, written = [], frames.written
+
+    def counted(frame, path):
+        table = written(frame, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(frames, "written", counted)
+    result = remove_repeated_lines(documents_of(spark, list(enumerate(lines))))
+    assert rows_of(result.where("lines_removed > 0"), "doc_id") == [(place,) for place in range(250, 255)]
+    assert max(sizes) <= 64 * len(lines)
+
+
+def test_lines_that_share_many_tables_meet_first_in_exactly_one(spark):
+    rows = [(key, key, edited(prose(key % 2, 14 + 30 * (key % 2)), key, 1 + key % 4)) for key in range(24)]
+    samples = frames.settled(gram_samples(local_table(spark, rows, "doc_id long, id long, text string"), 80))
+    filed = gram_buckets(samples, 0, 1).withColumn("width", width_of("bucket")).join(samples, ["id", "width"])
+    pairs = filed.join(filed.selectExpr("bucket", "id AS other", "sample AS its_sample"), "bucket").where("id < other")
+    met = rows_of(pairs, "id", "other")
+    assert len(met) > 5 * len(set(met)) > 0
+    assert rows_of(pairs.where(first_meet_in("bucket", "sample", "its_sample")), "id", "other") == sorted(set(met))
