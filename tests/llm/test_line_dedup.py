@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -18,7 +19,7 @@ from shopperlens.operators.frames import local_table
 from shopperlens.sources.folders import matching, shared_folder
 from tests.llm.graphs import groups_of
 from tests.llm.texts import CLASHING_NAMES, documents_of, edited, prose
-from tests.support import estimated_bytes, plan_of, rows_of
+from tests.support import configured, estimated_bytes, plan_of, rows_of
 
 
 def distance(one: str, other: str) -> int:
@@ -195,3 +196,22 @@ def test_lines_that_share_many_tables_meet_first_in_exactly_one(spark):
     met = rows_of(pairs, "id", "other")
     assert len(met) > 5 * len(set(met)) > 0
     assert rows_of(pairs.where(first_meet_in("bucket", "sample", "its_sample")), "id", "other") == sorted(set(met))
+
+
+def test_samples_hold_the_first_gram_of_each_order_and_their_code_can_be_compiled(spark, capsys):
+    def sample(text: str, width: int) -> list[int]:
+        starts = range(max(len(text) + 3 - width, 1))
+        grams = [xxh64_intdigest(f" {text} "[at : at + width].encode("utf-32-be"), 42) >> 33 for at in starts]
+        orders = (int.from_bytes(sha256(bytes([order])).digest()[:4]) | 1 for order in range(64))
+        return [(min(gram * by % 2**32 for gram in grams) + 2**15) % 2**16 - 2**15 for by in orders]
+
+    texts = {size: f"é中🙂{prose(size, 60)}"[:size] for size in (*range(1, 20), 48, 49, 128, 129, 300)}
+    lines = local_table(spark, [(key, key, text) for key, text in texts.items()], "doc_id long, id long, text string")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        samples = gram_samples(lines, 80)
+        samples.explain("codegen")
+        found = rows_of(samples, "id", "width", "sample")
+    # The JVM leaves a method of more than 8,000 bytes to its interpreter.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+    assert {key for key, _, _ in found} == set(texts)
+    assert found == [(key, width, sample(texts[key], width)) for key, width, _ in found]
