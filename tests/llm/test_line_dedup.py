@@ -10,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shopperlens.llm import frames
+from shopperlens.llm import edit_similarity, frames
 from shopperlens.llm.edit_similarity import are_similar
 from shopperlens.llm.gram_tables import first_meet_in, gram_buckets, gram_samples, width_of
 from shopperlens.llm.line_dedup import remove_repeated_lines
-from shopperlens.llm.simhash import SimHash, fingerprints
+from shopperlens.llm.simhash import SimHash, fingerprints, normalised_text, normalised_words
 from shopperlens.operators.frames import local_table
 from shopperlens.sources.folders import matching, shared_folder
 from tests.llm.graphs import groups_of
-from tests.llm.texts import CLASHING_NAMES, documents_of, edited, prose
+from tests.llm.texts import CLASHING_NAMES, ODD_TEXTS, documents_of, edited, prose
 from tests.support import configured, estimated_bytes, plan_of, rows_of
 
 
@@ -123,6 +123,14 @@ def test_groups_are_those_of_comparing_all_pairs(cluster):
     ]
 
 
+def test_the_normalised_text_is_the_normalised_words_joined(spark):
+    lines = [line for line in ODD_TEXTS if line is not None] + [" A - b,   c\t\u00a0d . ", "... a"]
+    table = local_table(spark, [(line,) for line in lines], "line string")
+    forms = table.select(normalised_text(F.col("line")), normalised_words(F.col("line"))).collect()
+    assert [text for text, _ in forms] == [" ".join(words) for _, words in forms]
+    assert "a b c d" in [text for text, _ in forms]
+
+
 def test_blocks_hold_the_majority_of_their_voters(spark):
     rows, simhash = [(key, prose(key, 14)) for key in range(112)], SimHash(blocks=2, block_bits=3)
     filed = fingerprints(documents_of(spark, rows), simhash).select("line.doc_id", F.explode(simhash.buckets()))
@@ -138,6 +146,44 @@ def test_the_bounds_never_change_a_similarity_verdict(spark):
     assert rows_of(verdicts) == sorted((one, other, similar(one, other)) for one, other in pairs)
 
 
+def test_typing_errors_and_shared_passages_are_judged_without_the_distance_of_whole_lines(spark, monkeypatch):
+    # The lines and their typing errors are made up for the test.
+    def mistyped(line: str) -> str:
+        return "".join(letter if at % 64 > 40 or at % 5 else "0" for at, letter in enumerate(line))
+
+    def quoting(seed: int) -> str:
+        return f"{prose(seed, 30)} {prose(0, 50)} {prose(seed + 100, 30)}"
+
+    pairs = [(prose(seed, 200), mistyped(prose(seed, 200)), True) for seed in range(20)]
+    pairs += [(quoting(seed), quoting(seed + 1), False) for seed in range(1, 21)]
+    assert all(similar(one, other) == due for one, other, due in pairs)
+    monkeypatch.setattr(edit_similarity, "within_distance", lambda *_: F.lit(None).cast("boolean"))
+    table = local_table(spark, pairs, "one string, other string, due boolean")
+    verdicts = table.select("one", "other", are_similar(F.col("one"), F.col("other"), 80).alias("similar"))
+    assert rows_of(verdicts) == sorted(pairs)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95, 100])
+def test_the_bounds_hold_around_the_threshold_on_repetitive_and_shifted_text(spark, percent):
+    # The strings are made up for the test: stretches of them are replaced, inserted, deleted or moved.
+    draw, pairs = random.Random(percent), []
+    for _ in range(600):
+        letters = draw.choice(["ab", "é中🙂 x", "abcdefghijklmnopqrstuvwxyz "])
+        one = other = ("".join(draw.choices(letters, k=draw.choice([3, 20, 400]))) * 140)[: draw.randint(129, 400)]
+        changes = draw.randint(1, 4)
+        for _ in range(changes):
+            size = draw.randint(0, 2 * len(one) * (100 - percent) // (100 * changes) + 1)
+            at = draw.choice([0, max(len(other) - size, 0), draw.randint(0, len(other))])
+            head, old, tail = other[:at], other[at : at + size], other[at + size :]
+            new = "".join(draw.choices(draw.choice([letters, "0123"]), k=size))
+            other = head + draw.choice([new + tail, new + tail, new + old + tail, tail, tail + old]) or "0"
+        pairs.append((one, other, 100 * distance(one, other) <= (100 - percent) * max(len(one), len(other))))
+    assert 50 < sum(due for _, _, due in pairs) < 550
+    table = local_table(spark, pairs, "one string, other string, due boolean")
+    verdicts = table.select("one", "other", are_similar(F.col("one"), F.col("other"), percent).alias("similar"))
+    assert rows_of(verdicts) == sorted(pairs)
+
+
 @pytest.mark.parametrize("simhash", [SimHash(), SimHash(block_bits=56)])
 def test_most_lines_with_one_other_word_are_candidates_and_unrelated_ones_are_not(spark, simhash):
     rows = [(key, f"{prose(key, 15)} this\n{prose(key, 15)} {key}") for key in range(500)]
