@@ -14,7 +14,7 @@ from shopperlens.llm import edit_similarity, frames
 from shopperlens.llm.edit_similarity import are_similar
 from shopperlens.llm.gram_tables import first_meet_in, gram_buckets, gram_samples, width_of
 from shopperlens.llm.line_dedup import remove_repeated_lines
-from shopperlens.llm.simhash import SimHash, fingerprints, normalised_text, normalised_words
+from shopperlens.llm.simhash import SimHash, fingerprints, has_word, normalised_text, normalised_words
 from shopperlens.operators.frames import local_table
 from shopperlens.sources.folders import matching, shared_folder
 from tests.llm.graphs import groups_of
@@ -131,6 +131,34 @@ def test_the_normalised_text_is_the_normalised_words_joined(spark):
     assert "a b c d" in [text for text, _ in forms]
 
 
+def test_the_shortcuts_for_normalised_lines_agree_with_their_words(spark):
+    lines = [line for text in ODD_TEXTS if text is not None for line in text.split("\n")] + ["¿…\u00a0-\t", "- + -"]
+    table = local_table(spark, list(enumerate(lines)), "doc_id long, text string")
+    assert table.where(has_word(F.col("text")) != (F.size(normalised_words(F.col("text"))) > 0)).isEmpty()
+    normalised = table.withColumn("text", normalised_text(F.col("text")))
+    found, due = fingerprints(normalised, SimHash(), normalised=True), fingerprints(table, SimHash())
+    assert sorted(found.collect()) == sorted(due.collect())
+
+
+def test_the_files_of_working_tables_follow_the_lines_and_not_the_shuffle_partitions(cluster, monkeypatch):
+    # The lines are made up for the test: each comes once as it is, once in capitals and once with a word added.
+    originals = [prose(seed, 30) for seed in range(300)]
+    lines = [*originals, *map(str.upper, originals), *(f"{line} too" for line in originals)]
+    cores, files, written = cluster.sparkContext.defaultParallelism, [], frames.written
+
+    def counted(frame, path):
+        table = written(frame, path)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(frames, "written", counted)
+    with configured(cluster, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        result = remove_repeated_lines(documents_of(cluster, list(enumerate(lines))))
+    assert rows_of(result.where("lines_removed = 0"), "doc_id", "text") == list(enumerate(originals))
+    # The first table is the one from which the lines are counted.
+    assert max(files[1:]) <= 2 * cores
+
+
 def test_blocks_hold_the_majority_of_their_voters(spark):
     rows, simhash = [(key, prose(key, 14)) for key in range(112)], SimHash(blocks=2, block_bits=3)
     filed = fingerprints(documents_of(spark, rows), simhash).select("line.doc_id", F.explode(simhash.buckets()))
