@@ -191,6 +191,16 @@ def test_typing_errors_and_shared_passages_are_judged_without_the_distance_of_wh
     assert rows_of(verdicts) == sorted(pairs)
 
 
+def test_a_passage_moved_too_far_is_judged_without_the_distance_of_whole_lines(spark, monkeypatch):
+    # The lines are made up for the test: one begins with the passage that the other ends with.
+    passage = prose(0, 100)
+    pairs = [(passage + prose(seed, 30)[:110], prose(seed + 100, 30)[:110] + passage) for seed in range(1, 21)]
+    assert not any(similar(one, other) for one, other in pairs)
+    monkeypatch.setattr(edit_similarity, "within_distance", lambda *_: F.lit(None).cast("boolean"))
+    table = local_table(spark, pairs, "one string, other string")
+    assert rows_of(table.select(are_similar(F.col("one"), F.col("other"), 80))) == [(False,)] * len(pairs)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95, 100])
 def test_the_bounds_hold_around_the_threshold_on_repetitive_and_shifted_text(spark, percent):
     # The strings are made up for the test: stretches of them are replaced, inserted, deleted or moved.
