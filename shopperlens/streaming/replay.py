@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from shopperlens.streaming.job import StreamingJob
 
 # By default a task sorts all its rows by folder before it writes any. Below this many open files it need not.
 _MAX_OPEN_FILES = 8
+# That limit is a session setting. A write that was planned under it fails if another replay takes it back.
+_STAGING = Lock()
 
 
 class Feed(NamedTuple):
@@ -38,7 +41,7 @@ def replay(job: StreamingJob, feeds: Sequence[Feed], deliveries: int = 3) -> Dat
     """
     spark = job.spark
     areas = [f"{job.folder}/replay/{number}" for number in range(len(feeds))]
-    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
+    with _STAGING, setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
         streams = run_together(*(partial(_staged, feed, deliveries, area) for feed, area in zip(feeds, areas)))
     for delivery in range(deliveries):
         for area in areas:
