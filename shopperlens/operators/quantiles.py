@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopperlens.functions.binning import QUINTILES, bin_beyond, bin_of_position, edge_position_exprs
 from shopperlens.functions.numeric import ColumnOrName, round_half_even
-from shopperlens.operators.frames import local_table, stacked
+from shopperlens.operators.frames import local_table
 from shopperlens.operators.ranking import with_position, with_running_totals
 
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
@@ -70,12 +70,13 @@ def bin_by_value(frame: DataFrame, column: str, bins: int = QUINTILES) -> DataFr
 
 
 def _cumulative_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = stacked(
-        frame.where(f"{column} IS NOT NULL")
-        .groupBy(column)
-        .agg(F.expr("count(*) AS _copies"))
-        .selectExpr(f"'{column}' AS column_name", f"{column} AS value", "_copies AS copies")
-        for column in columns
+    # One scan counts all columns. They get their names afterwards, since a number is cheaper to group by.
+    counts = (
+        frame.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .agg(F.expr("count(*) AS copies"))
+        .select(F.lit(list(columns))[F.col("place")].alias("column_name"), "value", "copies")
     )
     weighted = counts.selectExpr("*", "value * copies AS mass")
     return with_running_totals(weighted, ["copies", "mass"], ["value"], within=["column_name"])

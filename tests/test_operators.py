@@ -3,6 +3,7 @@
 import random
 import threading
 from collections import Counter
+from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate, combinations, combinations_with_replacement
 
@@ -94,6 +95,19 @@ def test_describe_agrees_with_pandas(cluster, places):
     np.testing.assert_allclose(actual, expected if places is None else expected.round(places))
 
 
+def test_describe_keeps_equal_values_of_differently_typed_columns_apart(cluster):
+    rows = [(1, 1, Decimal("1.00")), (1, 2**40, Decimal("0.25")), (None, None, None)] * 2
+    frame = local_table(cluster, rows, "place int, copies bigint, value decimal(28,2)")
+    figures = ("column_name", "n", "min", "p50", "max")
+    assert rows_of(describe(frame, frame.columns), *figures) == [
+        ("copies", 4, 1, 2**39 + 0.5, 2**40),
+        ("place", 4, 1, 1, 1),
+        ("value", 4, 0.25, 0.625, 1),
+    ]
+    nothing = [(name, 0, None, None, None) for name in sorted(frame.columns)]
+    assert rows_of(describe(frame.limit(0), frame.columns), *figures) == nothing
+
+
 @pytest.mark.parametrize("count", [7, 8, 104])
 def test_quantile_bins_agree_with_pandas(cluster, count):
     values = pd.Series(random.Random(count).sample(range(1000), count - 2) + [500, 500])

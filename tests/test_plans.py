@@ -12,7 +12,7 @@ from shopperlens.jobs import resent_lines
 from shopperlens.operators import execution, joins
 from shopperlens.plans import coupons, dashboard, lifecycle, loading
 from shopperlens.plans.campaigns import campaign_response_flags
-from shopperlens.plans.quality import clean_discounts, quantile_by_value
+from shopperlens.plans.quality import clean_discounts, line_value_summary, quantile_by_value
 from shopperlens.plans.scoring import rfm_metrics, rfm_segments
 from shopperlens.sources.tables import Tables
 from tests.support import plan_of
@@ -94,6 +94,7 @@ def test_one_late_basket_does_not_widen_the_history_that_is_read(spark):
         (dashboard.revenue_bridge, 1),
         (lifecycle.winback_audience, 2),
         (loading.resent_line_removal, 1),
+        (line_value_summary, 1),
     ],
 )
 def test_passes_over_the_lines_when_only_the_catalogue_fits_a_broadcast(cluster, awkward_dir, query, passes):
