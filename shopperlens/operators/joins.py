stream_basket_totals: read each micro-batch from the stream once

Symptom: Every micro-batch was decoded four times, with all its eleven columns.
Evidence: The ledger write, two searches for basket id ranges and the totals each read it. On 9.5 million lines that was 38,039,896 of 73,998,637 rows read.
Fix: Only the ledger write reads the batch, and it notes the lowest and highest id on the way. The totals and the one remaining range search, which is skipped while no basket is stored, take just their columns from the ledger.
Effect: at 1 GB of input CPU 882 -> 887 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.47 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5079 -> 4780 s, shuffle 25.79 -> 25.79 GB, spill 2.17 -> 2.17 GB, read 35.35 -> 22.73 GB, longest task 24 -> 43 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1098 -> 942 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 4.10 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1109 -> 1109 MB.

@@ -17,6 +17,9 @@ _RANGE_BITS = 34
 # Arrived values are summed up in about 2 ** _BLOCK_BITS blocks, which are merged into at most so many ranges.
 _BLOCK_BITS, _MAX_RANGES = 10, 16
 
+# The lowest and the highest value of a column; both are None if it has none.
+Span = tuple[int | None, int | None]
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
@@ -75,13 +78,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def near_values_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
+def near_values_of(stored: DataFrame, arrived: DataFrame, column: str, span: Span | None = None) -> DataFrame:
     """The stored rows whose integer `column` lies in one of a few ranges that cover the rows that have just arrived.
 
     No other row can match in a join on that column. The ranges reach the Parquet scan, so for values that grow with
     time most of the history is skipped by its statistics. A stray old value adds a narrow range of its own.
+
+    Finding the ranges takes two passes over the arrived rows, or one if the column's `span` in them is given.
     """
-    low, high = arrived.selectExpr(f"min({column})", f"max({column})").first()
+    low, high = span or arrived.selectExpr(f"min({column})", f"max({column})").first()
     if low is None:
         return stored.where("false")
     block = f"bigint({column}) >> {max((high - low).bit_length() - _BLOCK_BITS, 0)}"

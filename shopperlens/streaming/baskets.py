@@ -1,13 +1,13 @@
 """Baskets assembled from the line stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopperlens.analyses.integrity import first_deliveries
 from shopperlens.functions.money import net_value, total
-from shopperlens.operators.execution import materialize, run_together
+from shopperlens.operators.execution import materialize
 from shopperlens.operators.frames import stacked
-from shopperlens.operators.joins import lookup_join, near_values_of
+from shopperlens.operators.joins import Span, lookup_join, near_values_of
 from shopperlens.sources.schemas import BASKET_LINES
 from shopperlens.sources.stored import BatchTable, KeyedTable
 from shopperlens.streaming.job import StreamingJob
@@ -29,7 +29,9 @@ class BasketAssembly(StreamingJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         if not self._baskets.needs(batch):
             return
-        _, arrived = run_together(lambda: self._ledger.append(batch, rows), lambda: self._arrived_baskets(rows))
+        span = self._record(rows, batch)
+        # Every pass over a micro-batch decodes all its columns. Its copy in the ledger gives only those asked for.
+        arrived = self._arrived_baskets(self._ledger.read([batch]), span)
         reopened = arrived.where("reopened").select("basket_id")
         their_lines = lookup_join(near_values_of(self._ledger.read(), reopened, "basket_id"), reopened, ["basket_id"])
         self._baskets.merge(batch, stacked([arrived.where("NOT reopened"), first_delivery_totals(their_lines)]))
@@ -37,9 +39,20 @@ class BasketAssembly(StreamingJob):
     def result(self) -> DataFrame:
         return self._baskets.read().selectExpr("*", "basket_total = 0 AS fully_zero")
 
-    def _arrived_baskets(self, lines: DataFrame) -> DataFrame:
+    def _record(self, lines: DataFrame, batch: int) -> Span | None:
+        """Add a batch to the ledger and return the span of its basket ids, unless an earlier attempt has added it."""
+        if self._ledger.has(batch):
+            return None
+        ids = Observation()
+        watched = lines.observe(ids, F.expr("min(basket_id) AS low"), F.expr("max(basket_id) AS high"))
+        self._ledger.append(batch, watched)
+        return ids.get["low"], ids.get["high"]
+
+    def _arrived_baskets(self, lines: DataFrame, span: Span | None) -> DataFrame:
         """Plain totals of a batch. They are final unless the basket is `reopened` by a second load or batch."""
-        known = near_values_of(self._baskets.read(), lines, "basket_id").selectExpr("basket_id", "true AS known")
+        stored = self._baskets.read()
+        nearby = near_values_of(stored, lines, "basket_id", span) if self._baskets.changes.batches() else stored
+        known = nearby.selectExpr("basket_id", "true AS known")
         baskets = lines.groupBy("basket_id").agg(
             F.expr("count(*) AS n_lines"),
             net_value().alias("basket_total"),

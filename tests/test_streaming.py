@@ -3,14 +3,17 @@
 import random
 import time
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopperlens.plans import streams_sql
 from shopperlens.plans.streams import stream_weekly_revenue
 from shopperlens.sources.schemas import BY_TABLE
+from shopperlens.sources.stored import BatchTable
 from shopperlens.sources.tables import Tables
 from shopperlens.streaming.baskets import BasketAssembly
 from shopperlens.streaming.campaigns import ResponseTracker
@@ -20,7 +23,7 @@ from shopperlens.streaming.replay import Feed, landed_files, replay
 from shopperlens.streaming.segments import SegmentRefresh
 from shopperlens.streaming.weekly_revenue import WeeklyRevenue
 from tests.datasets import SCHEMAS, awkward_tables, line
-from tests.support import assert_same_table, rows_of, run_sql, stop_during_write
+from tests.support import assert_same_table, rows_of, run_sql, stop_during_write, table
 
 
 class Landing:
@@ -82,6 +85,50 @@ def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(spark, awkward
         assert_same_table(totals, run_sql(awkward_dir, streams_sql.STREAM_WEEKLY_REVENUE))
 
 
+def test_basket_assembly_reads_a_batch_once_and_seeks_known_baskets_in_one_pass(spark, tmp_path):
+    from_stream, from_ledger = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    read = BatchTable.read
+
+    def tallied(rows, tally):
+        return rows.where(F.udf(lambda: tally.add(1) is None, "boolean").asNondeterministic()())
+
+    def counting_read(stored: BatchTable, batches=None):
+        rows = read(stored, batches)
+        return tallied(rows, from_ledger) if batches and "load_day" in rows.columns else rows
+
+    job, lines = BasketAssembly(spark, str(tmp_path)), table(spark, "basket_lines", [line(1, 7, 1, 2)])
+    with mock.patch.object(BatchTable, "read", counting_read):
+        job.merge(tallied(lines, from_stream), 0)
+        assert (from_stream.value, from_ledger.value) == (1, 1)
+        job.merge(tallied(lines, from_stream), 1)
+        assert (from_stream.value, from_ledger.value) == (2, 3)
+
+
+@pytest.mark.parametrize("stopped_write", [None, 1, 2])
+def test_basket_assembly_takes_empty_batches_repeats_and_odd_ids(spark, tmp_path, stopped_write):
+    landing, job = Landing(spark, tmp_path), BasketAssembly(spark, str(tmp_path / "job"))
+    lowest, highest = -(2**63), 2**63 - 1
+    batches = [
+        [],
+        [line(1, None, 1, 4)],
+        [line(1, lowest, 1, 2), line(1, lowest, 1, 2), line(1, 5, 1, None), line(1, highest, 1, 3)],
+        [],
+        [line(1, lowest, 1, 2, load_day=9), line(1, highest, 9, -3)],
+    ]
+    for rows in batches:
+        landing.deliver(rows)
+        if stopped_write and rows is batches[-1]:
+            with stop_during_write(stopped_write):
+                job.start(landing.stream).awaitTermination()
+        job.start(landing.stream).awaitTermination()
+    assert rows_of(job.result()) == [
+        (None, 1, 0, 4, False),
+        (lowest, 2, 1, 4, False),
+        (5, 1, 0, 0, True),
+        (highest, 2, 0, 0, True),
+    ]
+
+
 def test_alerts_are_raised_for_silent_households_then_corrected_and_withdrawn(spark, tmp_path):
     landing, job = Landing(spark, tmp_path), LapseAlerts(spark, str(tmp_path / "job"))
 
