@@ -11,10 +11,11 @@ from shopperlens.functions.numeric import ratio
 from shopperlens.operators.frames import side_by_side, stacked
 
 
-def source_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The numbers of rows and columns of each named table."""
+def source_shapes(tables: Mapping[str, DataFrame], counted: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The numbers of rows and columns of each named table. One whose `n_rows` is already `counted` is not read."""
+    counts = {name: frame.selectExpr("count(*) AS n_rows") for name, frame in tables.items()} | dict(counted or {})
     return stacked(
-        frame.selectExpr("count(*) AS n_rows", f"{len(frame.columns)} AS n_cols").select(_named(name), "*")
+        counts[name].select(_named(name), "n_rows", F.lit(len(frame.columns)).alias("n_cols"))
         for name, frame in tables.items()
     )
 

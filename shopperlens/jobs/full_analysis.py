@@ -50,9 +50,10 @@ def run_analysis(
     with folders.scratch(spark, "sources") as staging:
         sources = _parse_once(Tables(spark, input_dir, null_tokens, file_names or {}), staging)
         lines = sources["basket_lines"]
-        segments, flags = run_together(
+        segments, flags, quality = run_together(
             lambda: segment_households(lines, reference_day, strict=strict),
             lambda: materialize(campaigns.response_flags(lines, sources["campaign_targets"], sources["campaigns"])),
+            lambda: materialize(profiling.data_quality_report(lines, sources["demographics"])),
         )
         overlay = checked_overlay(segments, sources["demographics"])
 
@@ -61,7 +62,7 @@ def run_analysis(
 
         counts, *_ = run_together(
             partial(export_overlay, overlay, output_dir, single_file),
-            *(partial(write_report, *report) for report in _reports(sources, overlay, flags).items()),
+            *(partial(write_report, *report) for report in _reports(sources, overlay, flags, quality).items()),
         )
     return counts
 
@@ -98,17 +99,19 @@ def _parse_once(tables: Tables, staging_dir: str) -> dict[str, DataFrame]:
     return dict(zip(NEEDED_COLUMNS, run_together(*(partial(staged, name) for name in NEEDED_COLUMNS))))
 
 
-def _reports(sources: dict[str, DataFrame], overlay: DataFrame, flags: DataFrame) -> dict[str, Report]:
+def _reports(
+    sources: dict[str, DataFrame], overlay: DataFrame, flags: DataFrame, quality: DataFrame
+) -> dict[str, Report]:
     """The reports by name, slowest first. Some run jobs while they are built, hence the functions."""
     lines, demographics = sources["basket_lines"], sources["demographics"]
     targets, redemptions = sources["campaign_targets"], sources["coupon_redemptions"]
     segments = overlay.select(*SEGMENT_COLUMNS)
+    counted = {"basket_lines": quality.selectExpr("n_lines AS n_rows")}
     return {
         "line_values": lambda: describe(lines, schemas.MONEY_COLUMNS),
         "household_metrics": lambda: describe(segments, METRICS),
-        "data_quality": lambda: profiling.data_quality_report(lines, demographics),
         "demographic_mix": lambda: segment_mix(overlay),
-        "source_shapes": lambda: profiling.source_shapes(sources),
+        "source_shapes": lambda: profiling.source_shapes(sources, counted),
         "segmentation_audit": lambda: score_reports.segmentation_audit(segments, demographics),
         "score_bucket_sizes": lambda: score_reports.score_bucket_sizes(segments),
         "score_distribution": lambda: score_reports.score_distribution(segments),
@@ -119,4 +122,5 @@ def _reports(sources: dict[str, DataFrame], overlay: DataFrame, flags: DataFrame
         "targeting_gap": lambda: campaigns.targeting_gap(segments, targets),
         "redemption_by_segment": lambda: coupons.redemption_by_segment(segments, redemptions),
         "redemption_concentration": lambda: coupons.redemption_concentration(segments, redemptions),
+        "data_quality": lambda: quality,
     }

@@ -10,7 +10,7 @@ from shopperlens.analyses.segments import segment_households
 from shopperlens.errors import DataCheckError
 from shopperlens.jobs.export import EXPORT_NAME, export_segments, read_export, verify_export
 from shopperlens.jobs.frozen_edges import save_edges, score_with_saved_edges
-from shopperlens.jobs.full_analysis import read_report
+from shopperlens.jobs.full_analysis import NEEDED_COLUMNS, read_report, run_analysis
 from shopperlens.jobs.resent_lines import remove_resent_lines
 from shopperlens.jobs.segment_table import SegmentTable
 from shopperlens.jobs.snapshots import SegmentHistory, SnapshotTable
@@ -64,6 +64,17 @@ def test_the_full_analysis_replaces_stale_and_partial_outputs(spark, awkward_dir
         assert_same_table(read_report(spark, str(tmp_path), name), run_sql(awkward_dir, statement))
 
 
+@pytest.mark.parametrize("lines", [[], [line(1, 1, 5, 2)] * 2 + [line(2, None, 6, None), line(2, 3, None, 0)]])
+def test_source_shapes_count_repeated_and_incomplete_lines_and_empty_tables(spark, tmp_path, lines):
+    tables = {"basket_lines": lines, "campaign_targets": [(1, 1, None)] * 3}
+    run_analysis(spark, datasets.write(tmp_path / "in", tables), str(tmp_path / "out"), reference_day=712)
+    shapes = read_report(spark, str(tmp_path / "out"), "source_shapes")
+    assert shapes.dtypes == [("table_name", "string"), ("n_rows", "bigint"), ("n_cols", "int")]
+    assert rows_of(shapes) == sorted(
+        (name, len(tables.get(name, [])), len(columns)) for name, columns in NEEDED_COLUMNS.items()
+    )
+
+
 def test_the_export_is_plain_csv_that_other_tools_read(spark, awkward_dir, tmp_path):
     segments, demographics = scoring.rfm_segments(spark, awkward_dir), Tables(spark, awkward_dir).demographics
     (tmp_path / "notes.txt").write_text("not ours")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shopperlens.analyses.activity import activity_as_of
 from shopperlens.jobs import resent_lines
+from shopperlens.jobs.full_analysis import run_analysis, segment_summary
 from shopperlens.operators import execution, joins
 from shopperlens.plans import coupons, dashboard, lifecycle, loading
 from shopperlens.plans.campaigns import campaign_response_flags
 from shopperlens.plans.quality import clean_discounts, line_value_summary, quantile_by_value
 from shopperlens.plans.scoring import rfm_metrics, rfm_segments
+from shopperlens.sources.folders import new_folder
 from shopperlens.sources.tables import Tables
 from tests.support import plan_of
 
@@ -83,6 +85,12 @@ def test_one_late_basket_does_not_widen_the_history_that_is_read(spark):
     assert joins.near_values_of(spark.range(100_000), arrived, "id").count() == 10_001
 
 
+def whole_analysis(spark, data_dir):
+    folder = new_folder(spark, "output")
+    run_analysis(spark, data_dir, folder, reference_day=712)
+    return segment_summary(spark, folder)
+
+
 @pytest.mark.parametrize(
     ("query", "passes"),
     [
@@ -95,6 +103,7 @@ def test_one_late_basket_does_not_widen_the_history_that_is_read(spark):
         (lifecycle.winback_audience, 2),
         (loading.resent_line_removal, 1),
         (line_value_summary, 1),
+        (whole_analysis, 5),
     ],
 )
 def test_passes_over_the_lines_when_only_the_catalogue_fits_a_broadcast(cluster, awkward_dir, query, passes):
